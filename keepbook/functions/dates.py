@@ -41,7 +41,7 @@ def financial_year(day: ColumnOrName) -> Column:
 def each_date(dates: Iterable[date]) -> Column:
     """A column that repeats a row once for every distinct date.
 
-    A single date stays a constant, which Spark drops from grouping and join keys.
+    A single date stays a constant, which Spark drops from join keys.
     """
     days = [F.lit(day) for day in sorted(set(dates))]
     return days[0] if len(days) == 1 else F.explode(F.array(*days))

@@ -49,6 +49,15 @@ def whole_money(amount: Column) -> Column:
     return F.rint(amount).cast("bigint")
 
 
+def rounded_amounts(saved: Column, cost: Column) -> list[Column]:
+    """Revenue saved, cost and benefit of an offer, each rounded from its exact value."""
+    return [
+        whole_money(saved).alias("expected_revenue_saved"),
+        whole_money(cost).alias("retention_cost"),
+        whole_money(saved - cost).alias("expected_benefit"),
+    ]
+
+
 @dataclass(frozen=True)
 class Stakes:
     """What an offer to one account plays for: four columns of doubles."""
@@ -71,16 +80,18 @@ class Stakes:
         return self.saved(discount) - self.cost(discount)
 
     def amounts(self, discount: Column) -> list[Column]:
-        """Revenue saved, cost and benefit of a discount, each rounded from its exact value."""
-        return [
-            whole_money(self.saved(discount)).alias("expected_revenue_saved"),
-            whole_money(self.cost(discount)).alias("retention_cost"),
-            whole_money(self.benefit(discount)).alias("expected_benefit"),
-        ]
-
-    def benefits_at(self, levels_pct: Column) -> Column:
-        """The rounded benefit of each discount in an array of whole percentages."""
-        return F.transform(levels_pct, lambda level: whole_money(self.benefit(level / 100)))
+        return rounded_amounts(self.saved(discount), self.cost(discount))
+
+    def curve(self, levels_pct: Column) -> Column:
+        """The rounded amounts at each discount in an array of whole percentages."""
+
+        def exact(level: Column) -> Column:
+            return F.array(self.saved(level / 100), self.cost(level / 100))
+
+        def point(level: Column, amounts: Column) -> Column:
+            return F.struct(level.alias("discount_pct"), *rounded_amounts(amounts[0], amounts[1]))
+
+        return F.zip_with(levels_pct, F.transform(levels_pct, exact), point)
 
     def breakeven(self) -> Column:
         """The deepest discount that still pays, by bisection; null if the smallest does not."""

@@ -71,24 +71,19 @@ def latest_versions(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return changes.groupBy(*key).agg(winner).select("winner.*")
 
 
-def keep_latest(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge one change per key into stored rows, keeping a stored row that is newer still."""
-    version, rival = F.struct(*VERSION), F.col("rival")
-
-    def against(rows: DataFrame, others: DataFrame) -> DataFrame:
-        return rows.join(others.select(*key, version.alias("rival")), list(key), "left")
-
-    once_changed = stored.where(F.col("source_record_id").isNotNull())
-    kept = against(stored, changes).where(rival.isNull() | (version > rival))
-    applied = against(changes, once_changed).where(rival.isNull() | (version >= rival))
-    return kept.unionByName(applied).select(*stored.columns)
+def keep_latest(
+    rows: DataFrame, key: Sequence[str], version: Sequence[str] = tuple(VERSION)
+) -> DataFrame:
+    """Of the stored and the changed row of each key, the one with the later ``version``."""
+    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, version))
+    numbered = rows.withColumn("_place", F.row_number().over(latest_first))
+    return numbered.where(F.col("_place") == 1).drop("_place")
 
 
-def overwrite_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge one change per key into stored rows unconditionally; null is a key like any other."""
-    changed = changes.select(F.struct(*key).alias("_changed"))
-    kept = stored.join(changed, F.struct(*key) == F.col("_changed"), "left_anti")
-    return kept.unionByName(changes)
+def add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sum of every other column per key, in the type that the column has."""
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in key]
+    return rows.groupBy(*key).agg(*sums)
 
 
 def subscription_versions(subscriptions: DataFrame, daily_changes: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Point-in-time features: what was known about each account on a snapshot date.
 
 All snapshot dates are built together. Each activity table is scanned once, cut to the dates that
-some window can reach, freed of repeats and reduced by one aggregation per account and date. Both
-steps combine rows before they shuffle, so neither an account with a third of all tickets nor a
-row that was sent a million times lands in one task. The aggregates share their partitioning, so
-joining them costs no further shuffle.
+some window can reach, freed of repeats and reduced by one aggregation per account and date. Every
+step combines rows before it shuffles, so neither an account with a third of all tickets nor a row
+that was sent a million times lands in one task. Only the aggregates are joined.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,6 +15,8 @@ from pyspark.sql import functions as F
 from keepbook.functions.dates import days_as_months, each_date
 from keepbook.functions.numbers import at_least_one, clip, ratio
 from keepbook.functions.risk import annual_revenue, leaves_soon_after, still_there
+from keepbook.operators.frames import without_repeats
+from keepbook.operators.skew import lookup_join
 from keepbook.settings import HORIZON_DAYS
 from keepbook.sources.tables import Catalog
 
@@ -129,7 +130,7 @@ def with_features(accounts: DataFrame, tables: Catalog, dates: Sequence[date]) -
 def with_plan(accounts: DataFrame, price_plans: DataFrame) -> DataFrame:
     """Add the plan's tier and feature count; null for an unknown plan."""
     plans = price_plans.select("plan_id", "tier", "features_available")
-    return accounts.join(plans, "plan_id", "left")
+    return lookup_join(accounts, plans, ["plan_id"], spread_by=["customer_id"])
 
 
 def with_contract(accounts: DataFrame, customers: DataFrame, price_plans: DataFrame) -> DataFrame:
@@ -150,7 +151,8 @@ def with_contract(accounts: DataFrame, customers: DataFrame, price_plans: DataFr
 
 def with_engagement(accounts: DataFrame, usage: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Add the last quarter's usage to accounts with a plan, reading only that quarter."""
-    months = _usage_months(usage, dates, QUARTER_DAYS)
+    quarter = _in_reach("month_start", dates, QUARTER_DAYS)
+    months = _usage_months(usage.where(quarter), F.collect_set(_usage_month()))
     totals = _by_account(months, "month_start", dates, QUARTER_DAYS, _engagement_measures())
     return _attach(accounts, totals).withColumns(_engagement_ratios())
 
@@ -181,7 +183,7 @@ def with_support(accounts: DataFrame, tickets: DataFrame, dates: Sequence[date])
 def with_billing(accounts: DataFrame, invoices: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Add how often and how badly the account paid late or not at all."""
     in_reach = invoices.where(_in_reach("invoice_date", dates, BILLING_DAYS))
-    distinct = invoice_facts(in_reach).dropDuplicates(["invoice_id"])
+    distinct = without_repeats(invoice_facts(in_reach), ["invoice_id"])
     late = F.count_if(F.col("days_late") > 0)
     measures = {
         "p180_invoices": F.count("*"),
@@ -195,7 +197,7 @@ def with_billing(accounts: DataFrame, invoices: DataFrame, dates: Sequence[date]
 
 
 def ticket_facts(tickets: DataFrame) -> DataFrame:
-    """Tickets without their text, so that what is shuffled or kept as state is of fixed width."""
+    """Tickets without their text, so that what is shuffled is narrow and of fixed width."""
     return tickets.select(
         "ticket_id",
         "customer_id",
@@ -253,13 +255,16 @@ def _by_account(
     Measures pick shorter windows by ``age_days``, the days from the row to the snapshot.
     """
     age = F.col("age_days")
-    return (
+    known = (
         rows.withColumn("snapshot_date", each_date(dates))
         .withColumn("age_days", F.datediff("snapshot_date", day))
         .where(age >= 0 if days is None else age.between(0, days - 1))
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
+    totals = [measure.alias(name) for name, measure in measures.items()]
+    if len(set(dates)) > 1:
+        return known.groupBy(*SNAPSHOT_KEY).agg(*totals)
+    # Spark drops a constant date from the join that follows; grouping alike spares a shuffle.
+    return known.groupBy("customer_id").agg(each_date(dates).alias("snapshot_date"), *totals)
 
 
 def _attach(accounts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -280,7 +285,7 @@ def _with_tickets(
     more_measures: Mapping[str, Column],
 ) -> DataFrame:
     in_reach = tickets.where(_in_reach("created_at", dates, days))
-    distinct = ticket_facts(in_reach).dropDuplicates(["ticket_id"])
+    distinct = without_repeats(ticket_facts(in_reach), ["ticket_id"])
     recent = F.col("age_days") < RECENT_SUPPORT_DAYS
     hours = _during(recent, "resolution_hours")
     measures = {
@@ -296,19 +301,30 @@ def _with_tickets(
     return _attach(accounts, totals).withColumn("tickets_per_seat_90d", per_seat)
 
 
-def _usage_months(usage: DataFrame, dates: Sequence[date], days: int) -> DataFrame:
-    months = usage.where(_in_reach("month_start", dates, days))
-    return months.dropDuplicates(["customer_id", "month_start"])
+def _usage_month() -> Column:
+    return F.struct(
+        "month_start", "logins", "active_days", "seats_active", "features_used", "api_calls"
+    )
+
+
+def _usage_months(usage: DataFrame, months: Column) -> DataFrame:
+    """The rows that the aggregate ``months`` picks for each account, partitioned by account.
+
+    An account has one distinct row per calendar month, so a set of them stays small. Gathering it
+    drops the repeats, and it is the only shuffle that usage needs, however many dates are built.
+    """
+    accounts = usage.groupBy("customer_id").agg(months.alias("months"))
+    return accounts.select("customer_id", F.inline_outer("months"))
 
 
 def _usage_history(usage: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Two quarters of usage per account and date, and its last active month however old."""
     half_year = 2 * QUARTER_DAYS
-    # Older months feed only a maximum: they need three columns and no removal of repeats.
-    older = usage.where(
-        (F.col("month_start") <= min(dates) - timedelta(days=half_year)) & (F.col("logins") > 0)
-    ).select("customer_id", "month_start", "logins")
-    months = _usage_months(usage, dates, half_year).unionByName(older, allowMissingColumns=True)
+    in_reach = _in_reach("month_start", dates, half_year)
+    recent = F.collect_set(F.when(in_reach, _usage_month()))
+    last_active_before = F.max(F.when(~in_reach & (F.col("logins") > 0), _usage_month()))
+    past = usage.where(F.col("month_start") <= max(dates))
+    months = _usage_months(past, F.array_append(recent, last_active_before))
     quarter_before = F.col("age_days").between(QUARTER_DAYS, half_year - 1)
     measures = _engagement_measures() | {
         "previous_logins": F.sum(_during(quarter_before, "logins")),

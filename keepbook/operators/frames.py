@@ -15,6 +15,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key``, for fixed-width rows that are copies whenever their keys are equal.
+
+    Copies collapse within each task before the shuffle. Unlike with ``distinct``, columns that no
+    later step uses are not even read.
+    """
+    others = [F.max(name).alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*others).select(*rows.columns)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A handful of rows as a DataFrame. Going through Arrow spares starting Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keepbook.functions.dates import each_date
 from keepbook.operators import features
 from keepbook.operators.features import FEATURES, SNAPSHOT_KEY
-from keepbook.operators.frames import small_frame, union_all
+from keepbook.operators.frames import small_frame, union_all, without_repeats
 from keepbook.sources.schemas import SPECS
 from keepbook.sources.tables import Catalog
 
@@ -94,8 +94,7 @@ def _audit_accounts(tables: Catalog, activity: Activity, dates: Sequence[date])
     if activity.lookback_days is not None:
         used &= age < activity.lookback_days
     return (
-        tables[activity.table]
-        .dropDuplicates(list(SPECS[activity.table].key))
+        without_repeats(tables[activity.table], SPECS[activity.table].key)
         .withColumn("snapshot_date", each_date(dates))
         .groupBy(*SNAPSHOT_KEY)
         .agg(

@@ -1,7 +1,7 @@
 """Retention offers for a whole book at once.
 
-Accounts need ``mrr``, ``churn_probability_90d``, ``price_sensitivity`` and ``segment``. Sweeps and
-the search for the break-even point are array expressions within a row: they shuffle nothing.
+Accounts need ``mrr``, ``churn_probability_90d``, ``price_sensitivity`` and ``segment``. An account's
+discount levels are unfolded and reduced again in the task that holds it: they are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepbook.functions.lookups import first_that_holds
-from keepbook.functions.numbers import whole
+from keepbook.functions.numbers import or_zero, whole
 from keepbook.functions.offers import (
     OUTREACH_COST,
     Stakes,
@@ -117,31 +117,18 @@ def benefit_curves(
     )
 
 
-def with_sweep(
+def with_curve(
     accounts: DataFrame,
     levels_pct: Sequence[int] = SWEEP_LEVELS,
     horizon_months: int = DEFAULT_HORIZON_MONTHS,
 ) -> DataFrame:
-    """Add the account's ``benefit_curve`` as an array, and its highest point as ``best_offer``.
-
-    Of levels with the same rounded benefit, the smallest discount is the best.
-    """
+    """Add the ``benefit_curve`` as an array, and the first of its highest points, ``best_offer``."""
     staked, stakes = with_stakes(accounts, horizon_months)
-    levels = _levels(levels_pct)
-
-    def point(level: Column) -> Column:
-        return F.struct(level.alias("discount_pct"), *stakes.amounts(level / 100))
-
-    peak = F.array_position("_benefits", F.array_max("_benefits")).cast("int")
-    return (
-        staked.withColumn("_benefits", stakes.benefits_at(levels))
-        .withColumn("_best_level", F.element_at(levels, peak))
-        .select(
-            *accounts.columns,
-            point(F.col("_best_level")).alias("best_offer"),
-            F.transform(levels, point).alias("benefit_curve"),
-        )
-    )
+    curve = stakes.curve(_levels(levels_pct)).alias("benefit_curve")
+    benefits = F.col("benefit_curve.expected_benefit")
+    peak = F.array_position(benefits, F.array_max(benefits)).cast("int")
+    best = F.element_at("benefit_curve", peak)
+    return staked.select(*accounts.columns, curve).withColumn("best_offer", best)
 
 
 def best_offers(
@@ -149,11 +136,19 @@ def best_offers(
     levels_pct: Sequence[int] = SWEEP_LEVELS,
     horizon_months: int = DEFAULT_HORIZON_MONTHS,
 ) -> DataFrame:
-    """Every account's best discount; where nothing pays, the level that loses least."""
+    """Every account's best discount; where nothing pays, the level that loses least.
+
+    Of levels with the same rounded benefit the smallest is the best. Both go into one number,
+    because the maximum of a struct would make Spark sort the levels of all accounts.
+    """
+    staked, stakes = with_stakes(accounts, horizon_months)
+    level, span = F.col("best_discount_pct"), max(levels_pct) + 1
+    merit = whole_money(stakes.benefit(level / 100)) * span - level
     return (
-        with_sweep(accounts, levels_pct, horizon_months)
-        .select("customer_id", "best_offer.*")
-        .withColumnRenamed("discount_pct", "best_discount_pct")
+        staked.withColumn("best_discount_pct", F.explode(_levels(levels_pct)))
+        .groupBy("customer_id", *vars(stakes).values())
+        .agg(F.pmod(-F.max(merit), F.lit(span)).cast("int").alias("best_discount_pct"))
+        .select("customer_id", level, *stakes.amounts(level / 100))
         .withColumn("is_worthwhile", F.col("expected_benefit") > 0)
     )
 
@@ -164,12 +159,11 @@ def recoverable_total(
     levels_pct: Sequence[int] = PORTFOLIO_LEVELS,
 ) -> DataFrame:
     """What making every at-risk account its best offer would net, where that offer pays."""
-    staked, stakes = with_stakes(accounts.where(is_at_risk(threshold)))
-    best = F.col("best")
-    return staked.select(F.array_max(stakes.benefits_at(_levels(levels_pct))).alias("best")).agg(
+    gain = F.when(F.col("is_worthwhile"), F.col("expected_benefit"))
+    return best_offers(accounts.where(is_at_risk(threshold)), levels_pct).agg(
         F.count("*").alias("at_risk_accounts"),
-        F.count_if(best > 0).alias("worthwhile_accounts"),
-        F.coalesce(F.sum(F.when(best > 0, best)), F.lit(0)).alias("recoverable_value"),
+        F.count_if("is_worthwhile").alias("worthwhile_accounts"),
+        or_zero(F.sum(gain)).alias("recoverable_value"),
     )
 
 

@@ -8,6 +8,7 @@ from keepbook.functions.numbers import or_zero
 from keepbook.functions.offers import DEEPEST_DISCOUNT
 from keepbook.operators import offers
 from keepbook.operators.skew import salted_left_join
+from keepbook.sources.workspace import materialize
 
 LONGEST_HORIZON_MONTHS = 36
 SECONDS_PER_HOUR = 3600
@@ -32,10 +33,10 @@ ACCOUNT_COLUMNS = [
 
 
 def screen(requests: DataFrame, book: DataFrame) -> DataFrame:
-    """Fill the defaults of distinct requests, attach their accounts and give each an ``outcome``.
+    """Fill the defaults of stored, distinct requests and attach their accounts and ``outcome``.
 
-    The outcome is 'invalid', 'not_found' or 'ok'. The join is salted, because one account may draw
-    a large share of all requests.
+    The outcome is 'invalid', 'not_found' or 'ok'. One account may draw a large share of all
+    requests, so its yearly benefit curve is worked out once, and the join is salted.
     """
     discount = F.coalesce("discount_pct", F.lit(offers.DEFAULT_DISCOUNT))
     horizon = F.coalesce("horizon_months", F.lit(offers.DEFAULT_HORIZON_MONTHS))
@@ -45,7 +46,10 @@ def screen(requests: DataFrame, book: DataFrame) -> DataFrame:
         & horizon.between(1, LONGEST_HORIZON_MONTHS)
     )
     obstacles = {"invalid": ~is_valid, "not_found": F.col("churn_probability_90d").isNull()}
-    accounts = book.select(*ACCOUNT_COLUMNS)
+    asked = requests.select("customer_id").distinct()
+    accounts = materialize(
+        offers.with_curve(asked.join(book.select(*ACCOUNT_COLUMNS), "customer_id"))
+    )
     return salted_left_join(requests, accounts, ["customer_id"], ["request_id"]).withColumns(
         {
             "discount_pct": discount,
@@ -56,8 +60,8 @@ def screen(requests: DataFrame, book: DataFrame) -> DataFrame:
 
 
 def answers(screened: DataFrame) -> DataFrame:
-    """The accepted requests with their economics and advice, and the account's yearly sweep."""
-    accepted = offers.with_sweep(screened.where(F.col("outcome") == "ok"))
+    """The accepted requests with their economics and advice."""
+    accepted = screened.where(F.col("outcome") == "ok")
     return offers.evaluate(accepted, F.col("discount_pct"), F.col("horizon_months"))
 
 

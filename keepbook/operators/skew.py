@@ -10,10 +10,12 @@ from keepbook.sources.workspace import materialize
 
 # Keys beyond the heaviest HOT_KEYS each hold at most 1/HOT_KEYS of the rows, and join unsplit.
 HOT_KEYS = 10_000
-ROWS_PER_SPLIT = 500_000
+ROWS_PER_SPLIT = 2_000
+MAX_SPLITS = 10_000
 
-# Up to this many keys of fixed width (some tens of megabytes) are sent to every executor.
+# What may be sent to every executor: this many keys of fixed width, or files of this size.
 BROADCAST_KEYS = 2_000_000
+BROADCAST_BYTES = 4 * 2**20
 
 
 def salted_left_join(
@@ -28,13 +30,14 @@ def salted_left_join(
     Facts are split by a hash of ``spread_by``, so a retried task splits them the same way. Only
     the dimension rows of heavy keys are repeated.
     """
+    wanted_splits = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(MAX_SPLITS))
     hot = F.broadcast(
         facts.groupBy(*key)
-        .agg(F.ceil(F.count("*") / rows_per_split).alias("_splits"))
-        .where(F.col("_splits") > 1)
-        .orderBy(F.desc("_splits"), *key)
+        .count()
+        .where(F.col("count") > rows_per_split)
+        .orderBy(F.desc("count"), *key)
         .limit(HOT_KEYS)
-        .select(F.struct(*key).alias("_key"), "_splits")
+        .select(F.struct(*key).alias("_key"), wanted_splits.alias("_splits"))
     )
     splits = at_least_one("_splits")
     salts = (
@@ -50,6 +53,20 @@ def salted_left_join(
     return left.join(right, [*key, "_salt"], "left").drop("_salt")
 
 
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """A left join to a table of few keys: broadcast if its files are small, else salted."""
+    size = lookup._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    if size <= broadcast_bytes:
+        return facts.join(F.broadcast(lookup), list(key), "left")
+    return salted_left_join(facts, lookup, key, spread_by)
+
+
 def flag_keys(
     rows: DataFrame, keys: DataFrame, flag: str, broadcast_keys: int = BROADCAST_KEYS
 ) -> DataFrame:

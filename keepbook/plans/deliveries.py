@@ -5,14 +5,16 @@ merge into it, and the result depends neither on repeats nor on the order of del
 """
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keepbook.functions.lookups import first_that_holds
 from keepbook.operators import changes
+from keepbook.operators.changes import keep_latest
 from keepbook.session import run_concurrently
 from keepbook.sources import files
+from keepbook.sources.merging import MergedTable, id_block
 from keepbook.sources.schemas import (
     CHANGE_TARGETS,
     CUSTOMERS,
@@ -20,7 +22,7 @@ from keepbook.sources.schemas import (
     USAGE_MONTHLY,
     TableSpec,
 )
-from keepbook.sources.stored import StoredTable, id_block
+from keepbook.sources.stored import StoredTable
 from keepbook.sources.tables import Catalog, Tables
 from keepbook.sources.workspace import materialize, output_folder
 
@@ -34,7 +36,11 @@ def csv_record_validation(
     judged = changes.judge_records(tables["csv_records"], tables)
     outputs = {f"accepted/{s.name}": changes.accepted_rows(judged, s) for s in CHANGE_TARGETS}
     outputs["quarantine/csv_records"] = changes.rejected_records(judged)
-    run_concurrently(spark, lambda n: StoredTable(spark, output_dir, n).replace(outputs[n]), outputs)
+
+    def store(name: str) -> None:
+        StoredTable(spark, output_dir, name).replace(outputs[name])
+
+    run_concurrently(spark, store, outputs)
     return judged.select("record_id", "target_table", "verdict")
 
 
@@ -43,13 +49,13 @@ def upsert_customers(
 ) -> DataFrame:
     """Merge customer changes: the latest record of a customer replaces its row or adds one."""
     output_dir = output_folder(spark, output_dir, "customers")
-    tables = Tables(spark, data_dir)
-    table = StoredTable(spark, output_dir, CUSTOMERS.name, partition_by="id_block")
+    tables, spec = Tables(spark, data_dir), CUSTOMERS
+    table = MergedTable(spark, output_dir, spec.name, "id_block", key=spec.key, combine=keep_latest)
     block = {"id_block": id_block("customer_id")}
-    table.fill_once(changes.unversioned(tables["customers"]).withColumns(block))
-    winners = materialize(_winners(CUSTOMERS, CUSTOMERS.key, tables, output_dir).withColumns(block))
-    table.merge(winners, partial(changes.keep_latest, key=CUSTOMERS.key))
-    return table.read(winners.schema).select(*CUSTOMERS.columns, "source_record_id")
+    table.fill_once(changes.unversioned(tables[spec.name]).withColumns(block))
+    winners = materialize(_winners(spec, spec.key, tables, output_dir).withColumns(block))
+    table.merge(winners)
+    return table.read(winners.schema).select(*spec.columns, "source_record_id")
 
 
 def upsert_usage_monthly(
@@ -60,15 +66,17 @@ def upsert_usage_monthly(
     ``change_kind`` says how a row relates to the source table: 'kept', 'updated' or 'inserted'.
     """
     output_dir = output_folder(spark, output_dir, "usage")
-    tables = Tables(spark, data_dir)
-    table = StoredTable(spark, output_dir, USAGE_MONTHLY.name, partition_by="month_start")
-    initial = changes.unversioned(tables["usage_monthly"].distinct())
-    table.fill_once(initial.withColumn("change_kind", F.lit("kept")))
-    winners = _winners(USAGE_MONTHLY, USAGE_MONTHLY.key, tables, output_dir).withColumns(
-        {"loaded_on": F.col("source_delivered_on"), "change_kind": F.lit("inserted")}
+    tables, spec = Tables(spark, data_dir), USAGE_MONTHLY
+    table = MergedTable(spark, output_dir, spec.name, "month_start", key=spec.key, combine=_restate)
+    initial = changes.unversioned(tables[spec.name].distinct())
+    table.fill_once(initial.withColumn("in_source", F.lit(True)))
+    winners = _winners(spec, spec.key, tables, output_dir).withColumns(
+        {"loaded_on": F.col("source_delivered_on"), "in_source": F.lit(False)}
     )
-    table.merge(materialize(winners), _merge_usage)
-    return table.read(winners.schema).select(*USAGE_MONTHLY.columns, "change_kind")
+    table.merge(materialize(winners))
+    kinds = {"kept": F.col("source_record_id").isNull(), "updated": F.col("in_source")}
+    kind = first_that_holds(kinds, "inserted").alias("change_kind")
+    return table.read(winners.schema).select(*spec.columns, kind)
 
 
 def subscription_history_merge(
@@ -81,10 +89,11 @@ def subscription_history_merge(
     """
     output_dir = output_folder(spark, output_dir, "subscriptions")
     tables = Tables(spark, data_dir)
-    key = [*SUBSCRIPTIONS.key, "source_delivered_on"]
-    log = StoredTable(spark, output_dir, "subscription_changes", partition_by="source_delivered_on")
+    day = "source_delivered_on"
+    key = [*SUBSCRIPTIONS.key, day]
+    log = MergedTable(spark, output_dir, "subscription_changes", day, key=key, combine=keep_latest)
     winners = materialize(_winners(SUBSCRIPTIONS, key, tables, output_dir))
-    log.merge(winners, partial(changes.keep_latest, key=key))
+    log.merge(winners)
     versions = changes.subscription_versions(tables["subscriptions"], log.read(winners.schema))
     return StoredTable(spark, output_dir, "subscription_history").replace(versions)
 
@@ -98,12 +107,7 @@ def _winners(spec: TableSpec, key: Sequence[str], tables: Catalog, output_dir: s
     return changes.latest_versions(changes.accepted_rows(judged, spec), key)
 
 
-def _merge_usage(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Merge the winners, marking as 'updated' those whose key the source table had."""
-    key = list(USAGE_MONTHLY.key)
-    original = stored.where(F.col("change_kind") != "inserted").select(
-        *key, F.lit("updated").alias("kind")
-    )
-    kind = F.coalesce("kind", "change_kind")
-    marked = winners.join(original, key, "left").withColumn("change_kind", kind).drop("kind")
-    return changes.keep_latest(stored, marked, key)
+def _restate(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the latest row of each key, remembering whether the source table had that key."""
+    in_source = F.max("in_source").over(Window.partitionBy(*key))
+    return keep_latest(rows.withColumn("in_source", in_source), key)

@@ -110,8 +110,8 @@ def offer_request_quotes(
     """
     output_dir = output_folder(spark, output_dir, "quotes")
     tables = Tables(spark, data_dir)
-    requests = tables["offer_requests"].distinct()
-    screened = materialize(quotes.screen(requests, segmented_book(tables, as_of)))
+    requests = materialize(tables["offer_requests"].distinct())
+    screened = quotes.screen(requests, segmented_book(tables, as_of))
     outputs = {"answered_requests": quotes.answers, "rejected_requests": quotes.refusals}
 
     def store(name: str) -> DataFrame:

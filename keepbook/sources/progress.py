@@ -15,11 +15,17 @@ class Progress:
     output_dir: str
     run: str
 
+    def has_begun(self) -> bool:
+        return bool(files.names_in(self.spark, self._folder()))
+
     def is_done(self, step: str) -> bool:
         return files.exists(self.spark, self._marker(step))
 
     def mark_done(self, step: str) -> None:
         files.write_json(self.spark, self._marker(step), {"run": self.run, "step": step})
 
+    def _folder(self) -> str:
+        return files.join(self.output_dir, "_progress", self.run)
+
     def _marker(self, step: str) -> str:
-        return files.join(self.output_dir, "_progress", self.run, f"{step}.json")
+        return files.join(self._folder(), f"{step}.json")

@@ -4,22 +4,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from keepbook.operators.book import with_customer
+from keepbook.operators.changes import add_up
 from keepbook.operators.features import BILLING_DAYS, invoice_facts
 from keepbook.settings import REPORTING_DATE
+from keepbook.sources.merging import MergedTable
 from keepbook.sources.schemas import INVOICES
-from keepbook.sources.stored import StoredTable
 from keepbook.sources.tables import Tables, stream_table
 from keepbook.sources.workspace import materialize, output_folder
+from keepbook.streaming.batches import first_arrivals
 from keepbook.streaming.runner import run_available
 
 STEP_DAYS = 30
 COUNTS = ["invoices", "late_invoices", "failed_invoices"]
 STORED_WINDOWS = (
     "segment string, window_end date, invoices bigint, late_invoices bigint, "
-    "failed_invoices bigint, year int, last_batch bigint"
+    "failed_invoices bigint, year int"
 )
 
 
@@ -32,28 +33,30 @@ def stream_rolling_late_payments(
 ) -> DataFrame:
     """Track each segment's late and failed payments over 180-day windows that end every 30 days.
 
-    One window ends on ``as_of``. The stream only removes repeats; each batch is then counted per
-    customer before it meets the customer table, so a heavy customer does not skew that join.
+    One window ends on ``as_of``, which must therefore stay the same for one ``output_dir``.
     """
     output_dir = output_folder(spark, output_dir, "late-payments")
     customers = Tables(spark, data_dir)["customers"]
-    table = StoredTable(spark, output_dir, "rolling_late_payments", partition_by="year")
+    key = ["segment", "window_end"]
+    table = MergedTable(spark, output_dir, "rolling_late_payments", "year", key=key, combine=add_up)
 
-    def count(invoices: DataFrame, number: int) -> None:
-        counts = window_counts(invoices, customers, as_of).withColumns(
-            {"year": F.year("window_end"), "last_batch": F.lit(number).cast("bigint")}
-        )
-        table.merge(materialize(counts), add_counts, f"batch-{number}")
+    def count(batch: DataFrame, number: int) -> None:
+        invoices = first_arrivals(batch, "invoice_id", output_dir, "counted_invoices", number)
+        counts = window_counts(invoices, customers, as_of).withColumn("year", F.year("window_end"))
+        table.merge(materialize(counts), f"batch-{number}")
 
-    invoices = invoice_facts(stream_table(spark, data_dir, INVOICES, files_per_batch))
-    run_available(invoices.dropDuplicates(["invoice_id"]), output_dir, table.name, count)
+    stream = invoice_facts(stream_table(spark, data_dir, INVOICES, files_per_batch))
+    run_available(stream, output_dir, table.name, count)
     rate = (F.col("late_invoices") / F.col("invoices")).alias("late_payment_rate")
-    stored = table.read_or_empty(StructType.fromDDL(STORED_WINDOWS))
-    return stored.select("segment", "window_end", *COUNTS, rate)
+    return table.read_or_empty(STORED_WINDOWS).select(*key, *COUNTS, rate)
 
 
 def window_counts(invoices: DataFrame, customers: DataFrame, anchor: date) -> DataFrame:
-    """Count distinct invoices into every window that holds them; only the counts are repeated."""
+    """Count distinct invoices into every window that holds them.
+
+    Invoices are counted per customer and 30-day step before they meet the customer table, so a
+    heavy customer does not skew that join, and only counts are repeated over the windows.
+    """
     days_to_step = F.pmod(F.datediff(F.lit(anchor), "invoice_date"), F.lit(STEP_DAYS))
     steps = invoices.groupBy(
         "customer_id", F.date_add("invoice_date", days_to_step).alias("step_end")
@@ -68,14 +71,3 @@ def window_counts(invoices: DataFrame, customers: DataFrame, anchor: date) -> Da
         .groupBy("segment", F.date_add("step_end", "later").alias("window_end"))
         .agg(*[F.sum(name).alias(name) for name in COUNTS])
     )
-
-
-def add_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch's counts to the stored ones, except to windows that already include it."""
-    mark = F.struct("segment", "window_end", "last_batch")
-    fresh = batch.join(stored.select(mark.alias("seen")), mark == F.col("seen"), "left_anti")
-    return (
-        stored.unionByName(fresh)
-        .groupBy("segment", "window_end", "year")
-        .agg(*[F.sum(name).alias(name) for name in COUNTS], F.max("last_batch").alias("last_batch"))
-    )

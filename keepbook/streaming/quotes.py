@@ -3,22 +3,21 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from keepbook.operators import quotes
 from keepbook.operators.book import segmented_book
+from keepbook.operators.changes import add_up
 from keepbook.settings import REPORTING_DATE
 from keepbook.sources.schemas import OFFER_REQUESTS
 from keepbook.sources.stored import StoredTable
 from keepbook.sources.tables import Tables, stream_table
 from keepbook.sources.workspace import materialize, output_folder
+from keepbook.streaming.batches import BATCH, first_arrivals, store_batch
 from keepbook.streaming.runner import run_available
 
-TOTALS = ["requests", "worthwhile", "worthwhile_benefit"]
 STORED_TOTALS = (
     "hour_start timestamp, outcome string, requests bigint, worthwhile bigint, "
-    "worthwhile_benefit bigint, batch int"
+    "worthwhile_benefit bigint"
 )
 
 
@@ -38,20 +37,15 @@ def stream_offer_quotes(
     book = segmented_book(Tables(spark, data_dir), as_of)
     accounts = materialize(book.select(*quotes.ACCOUNT_COLUMNS))
 
-    def table(name: str) -> StoredTable:
-        return StoredTable(spark, output_dir, name, partition_by="batch")
-
-    def answer(requests: DataFrame, number: int) -> None:
-        def store(name: str, rows: DataFrame) -> DataFrame:
-            return table(name).replace_partitions(rows.withColumn("batch", F.lit(number)), [number])
-
-        screened = materialize(quotes.screen(materialize(requests), accounts))
-        answered = store("answered_requests", quotes.answers(screened))
-        rejected = store("rejected_requests", quotes.refusals(screened))
+    def answer(batch: DataFrame, number: int) -> None:
+        requests = first_arrivals(batch, "request_id", output_dir, "received_requests", number)
+        screened = quotes.screen(requests, accounts)
+        answered = store_batch(quotes.answers(screened), output_dir, "answered_requests", number)
+        rejected = store_batch(quotes.refusals(screened), output_dir, "rejected_requests", number)
         both = answered.unionByName(rejected, allowMissingColumns=True)
-        store("hourly_quotes", quotes.hourly_totals(both))
+        store_batch(quotes.hourly_totals(both), output_dir, "hourly_quotes", number)
 
-    requests = stream_table(spark, data_dir, OFFER_REQUESTS, files_per_batch)
-    run_available(requests.dropDuplicates(["request_id"]), output_dir, "offer_quotes", answer)
-    batches = table("hourly_quotes").read_or_empty(StructType.fromDDL(STORED_TOTALS))
-    return batches.groupBy("hour_start", "outcome").agg(*[F.sum(n).alias(n) for n in TOTALS])
+    stream = stream_table(spark, data_dir, OFFER_REQUESTS, files_per_batch)
+    run_available(stream, output_dir, "offer_quotes", answer)
+    batches = StoredTable(spark, output_dir, "hourly_quotes", BATCH).read_or_empty(STORED_TOTALS)
+    return add_up(batches, ["hour_start", "outcome"])

@@ -1,15 +1,11 @@
 """Running a stream through everything that has arrived."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepbook.operators.changes import overwrite_keys
 from keepbook.sources import files
-from keepbook.sources.stored import StoredTable
-from keepbook.sources.workspace import materialize
 
 # No record is ever too late, so state has no watermark to bound it and must not live on the heap.
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -35,16 +31,6 @@ def run_available(
     query.awaitTermination()
 
 
-def upsert_available(stream: DataFrame, table: StoredTable, key: Sequence[str]) -> DataFrame:
-    """Keep the latest row per ``key`` of a streaming aggregation in ``table``, and return it."""
-
-    def upsert(batch: DataFrame, number: int) -> None:
-        table.merge(materialize(batch), partial(overwrite_keys, key=key), step=f"batch-{number}")
-
-    run_available(stream, table.folder, table.name, upsert)
-    return table.read_or_empty(stream.schema)
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start queries with RocksDB state, unless the session has chosen a store of its own."""

@@ -1,16 +1,18 @@
 """Scoring runs as they arrive."""
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keepbook.operators.changes import keep_latest
 from keepbook.operators.score_history import account_states
 from keepbook.settings import AT_RISK_THRESHOLD
+from keepbook.sources.merging import MergedTable, id_block
 from keepbook.sources.schemas import MODEL_SCORES
-from keepbook.sources.stored import StoredTable, id_block
 from keepbook.sources.tables import stream_table
-from keepbook.sources.workspace import output_folder
-from keepbook.streaming.runner import upsert_available
+from keepbook.sources.workspace import materialize, output_folder
+from keepbook.streaming.runner import run_available
 
 
 def stream_account_risk_state(
@@ -22,7 +24,15 @@ def stream_account_risk_state(
 ) -> DataFrame:
     """Keep each account's current risk and band change, and flag those that are newly at risk."""
     output_dir = output_folder(spark, output_dir, "risk-state")
+    most_runs = partial(keep_latest, version=["runs"])
+    table = MergedTable(
+        spark, output_dir, "account_risk_state", "id_block", key=["customer_id"], combine=most_runs
+    )
+
+    def upsert(changed: DataFrame, number: int) -> None:
+        table.merge(materialize(changed), f"batch-{number}")
+
     scores = stream_table(spark, data_dir, MODEL_SCORES, files_per_batch)
     states = account_states(scores, threshold).withColumn("id_block", id_block("customer_id"))
-    table = StoredTable(spark, output_dir, "account_risk_state", partition_by="id_block")
-    return upsert_available(states, table, ["customer_id"]).drop("id_block")
+    run_available(states, output_dir, table.name, upsert)
+    return table.read_or_empty(states.schema).drop("id_block")

@@ -1,7 +1,5 @@
 """Support tickets as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +7,18 @@ from keepbook.functions.dates import month_of
 from keepbook.functions.numbers import ratio
 from keepbook.operators import changes
 from keepbook.operators.features import ticket_facts
+from keepbook.sources.merging import MergedTable, id_block
 from keepbook.sources.schemas import CSV_RECORDS, SUPPORT_TICKETS
-from keepbook.sources.stored import StoredTable, id_block
 from keepbook.sources.tables import Tables, stream_table
 from keepbook.sources.workspace import materialize, output_folder
-from keepbook.streaming.runner import run_available, upsert_available
+from keepbook.streaming.batches import first_arrivals, store_batch
+from keepbook.streaming.runner import run_available
+
+# Means are stored as sums and counts, so that a batch can simply be added.
+STORED_LOAD = (
+    "customer_id bigint, month_start date, tickets bigint, high_sev bigint, escalations bigint, "
+    "csat_sum bigint, surveys bigint, resolution_hours decimal(18,1), resolved bigint"
+)
 
 
 def stream_ticket_upsert(
@@ -29,22 +34,20 @@ def stream_ticket_upsert(
     """
     output_dir = output_folder(spark, output_dir, "tickets")
     tables, spec = Tables(spark, data_dir), SUPPORT_TICKETS
-    table = StoredTable(spark, output_dir, spec.name, partition_by="id_block")
-    quarantine = StoredTable(spark, output_dir, f"quarantine/{spec.name}_records", "batch")
-    initial = changes.unversioned(tables[spec.name].distinct())
-    initial = initial.withColumn("id_block", id_block("ticket_id"))
+    table = MergedTable(
+        spark, output_dir, spec.name, "id_block", key=spec.key, combine=changes.keep_latest
+    )
+    block = {"id_block": id_block("ticket_id")}
+    initial = changes.unversioned(tables[spec.name].distinct()).withColumns(block)
     table.fill_once(initial)
 
     def merge(records: DataFrame, number: int) -> None:
         judged = changes.judge_records(records, tables, [spec])
-        quarantine.write_partitions(
-            changes.rejected_records(judged).withColumn("batch", F.lit(number))
-        )
+        rejected = changes.rejected_records(judged)
+        store_batch(rejected, output_dir, f"quarantine/{spec.name}_records", number)
         winners = changes.latest_versions(changes.accepted_rows(judged, spec), spec.key)
-        rows = winners.withColumns(
-            {"loaded_on": F.col("source_delivered_on"), "id_block": id_block("ticket_id")}
-        )
-        table.merge(materialize(rows), partial(changes.keep_latest, key=spec.key), f"batch-{number}")
+        rows = winners.withColumns({"loaded_on": F.col("source_delivered_on"), **block})
+        table.merge(materialize(rows), f"batch-{number}")
 
     records = stream_table(spark, data_dir, CSV_RECORDS, files_per_batch)
     run_available(records.where(F.col("target_table") == spec.name), output_dir, spec.name, merge)
@@ -59,18 +62,35 @@ def stream_support_load(
 ) -> DataFrame:
     """Keep each account's monthly support load; a ticket counts once, however late or often."""
     output_dir = output_folder(spark, output_dir, "support-load")
-    tickets = stream_table(spark, data_dir, SUPPORT_TICKETS, files_per_batch)
-    load = (
-        ticket_facts(tickets)
-        .dropDuplicates(["ticket_id"])
-        .groupBy("customer_id", month_of("created_at").alias("month_start"))
-        .agg(
-            F.count("*").alias("tickets"),
-            F.count_if("is_serious").alias("high_sev"),
-            F.sum("is_escalated").alias("escalations"),
-            F.avg("csat_score").alias("avg_csat"),
-            ratio(F.sum("resolution_hours"), F.count("resolution_hours")).alias("avg_resolution_h"),
-        )
+    key = ["customer_id", "month_start"]
+    table = MergedTable(
+        spark, output_dir, "support_load", "month_start", key=key, combine=changes.add_up
+    )
+
+    def count(batch: DataFrame, number: int) -> None:
+        tickets = first_arrivals(batch, "ticket_id", output_dir, "counted_tickets", number)
+        table.merge(materialize(monthly_load(tickets)), f"batch-{number}")
+
+    stream = ticket_facts(stream_table(spark, data_dir, SUPPORT_TICKETS, files_per_batch))
+    run_available(stream, output_dir, table.name, count)
+    return table.read_or_empty(STORED_LOAD).select(
+        *key,
+        "tickets",
+        "high_sev",
+        "escalations",
+        ratio("csat_sum", "surveys").alias("avg_csat"),
+        ratio("resolution_hours", "resolved").alias("avg_resolution_h"),
+    )
+
+
+def monthly_load(tickets: DataFrame) -> DataFrame:
+    """The sums and counts of distinct tickets per account and month."""
+    return tickets.groupBy("customer_id", month_of("created_at").alias("month_start")).agg(
+        F.count("*").alias("tickets"),
+        F.count_if("is_serious").alias("high_sev"),
+        F.sum("is_escalated").alias("escalations"),
+        F.sum("csat_score").alias("csat_sum"),
+        F.count("csat_score").alias("surveys"),
+        F.sum("resolution_hours").alias("resolution_hours"),
+        F.count("resolution_hours").alias("resolved"),
     )
-    table = StoredTable(spark, output_dir, "support_load", partition_by="month_start")
-    return upsert_available(load, table, ["customer_id", "month_start"])
