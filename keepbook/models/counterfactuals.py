@@ -1,76 +1,70 @@
-"""Reason codes from the model: how much lower would the risk be if this one thing were healthy?"""
+"""Reason codes from the model: how much lower would the risk be if this one thing were healthy?
+
+Scoring, explaining and pricing an account all happen within its row, so nothing is shuffled.
+"""
 
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepbook.drivers import DRIVERS, Driver
+from keepbook.drivers import DRIVER_FEATURES, DRIVERS, Driver
 from keepbook.models.churn import ChurnModel
-from keepbook.models.encoding import with_slot
+from keepbook.models.encoding import as_input
+from keepbook.models.whatif import rescored
 from keepbook.operators.book import with_economics, with_reasons
-from keepbook.session import task_slots
 from keepbook.settings import GROSS_MARGIN
 from keepbook.sources.schemas import SCORED_CUSTOMERS
 
 
 def swap_drivers(model: ChurnModel, snapshot: DataFrame) -> DataFrame:
-    """One row per account and driver, re-scored with only that driver moved to its healthy value.
-
-    A driver only ever moves towards health, so a strength is never reported as a weakness. All
-    scenarios of an account are made and scored in the task that holds the account.
-    """
-    scenarios = F.array(*[_scenario(model, driver) for driver in DRIVERS])
-    accounts = model.encoding.encode(snapshot).select(
-        "customer_id", "inputs", scenarios.alias("scenarios")
-    )
-    spread = accounts.repartition(task_slots(snapshot.sparkSession), "customer_id")
-    swapped = (
-        model.predict_inputs(spread, "probability")
-        .select("customer_id", "probability", "inputs", F.inline_outer("scenarios"))
-        .withColumn("inputs", with_slot(F.col("inputs"), F.col("slot"), _swapped_input()))
-    )
-    probability = F.col("probability")
-    moved = F.col("swapped_value") != F.col("current_value")
+    """One row per account and driver, re-scored with only that driver moved to its healthy value."""
+    probability = F.col("probabilities")[0]
+    scenarios = [
+        F.struct(
+            F.lit(driver.feature).alias("feature"),
+            F.col(driver.feature).cast("double").alias("current_value"),
+            _healthier(model, driver).alias("swapped_value"),
+            probability.alias("probability"),
+            F.col("probabilities")[order].alias("swapped_probability"),
+        )
+        for order, driver in enumerate(DRIVERS, start=1)
+    ]
     return (
-        model.predict_inputs(swapped, "rescored")
-        .withColumn("swapped_probability", F.when(moved, F.col("rescored")).otherwise(probability))
-        .withColumn("contribution", probability - F.col("swapped_probability"))
-        .drop("inputs", "slot", "rescored")
+        _with_probabilities(model, snapshot)
+        .select("customer_id", F.inline_outer(F.array(*scenarios)))
+        .withColumn("contribution", F.col("probability") - F.col("swapped_probability"))
     )
 
 
 def score_and_explain(
     model: ChurnModel, snapshot: DataFrame, gross_margin: Decimal | float = GROSS_MARGIN
 ) -> DataFrame:
-    """The scored table for the accounts of one stored snapshot."""
-    explained = (
-        swap_drivers(model, snapshot)
-        .groupBy("customer_id")
-        .agg(
-            F.max("probability").alias("probability"),
-            F.sort_array(F.collect_list(F.struct("driver_order", "contribution"))).alias(
-                "contributions"
-            ),
-        )
+    """The scored table for the accounts of one snapshot."""
+    probability = F.col("probabilities")[0]
+    contributions = F.transform(
+        F.slice("probabilities", 2, len(DRIVERS)),
+        lambda swapped, at: F.struct(
+            (at + 1).alias("driver_order"), (probability - swapped).alias("contribution")
+        ),
     )
-    accounts = snapshot.join(with_reasons(explained), "customer_id")
-    priced = with_economics(accounts, "probability", gross_margin)
+    scored = _with_probabilities(model, snapshot).withColumns(
+        {"probability": probability, "contributions": contributions}
+    )
+    priced = with_economics(with_reasons(scored), "probability", gross_margin)
     return priced.withColumnRenamed("snapshot_date", "scored_at").select(*SCORED_CUSTOMERS.columns)
 
 
-def _scenario(model: ChurnModel, driver: Driver) -> Column:
+def _with_probabilities(model: ChurnModel, snapshot: DataFrame) -> DataFrame:
+    encoded = model.encoding.encode(snapshot)
+    healthier = F.array(*[as_input(_healthier(model, driver)) for driver in DRIVERS])
+    probabilities = rescored(snapshot.sparkSession, model, DRIVER_FEATURES, healthier)
+    return encoded.withColumn("probabilities", probabilities)
+
+
+def _healthier(model: ChurnModel, driver: Driver) -> Column:
+    """A driver only ever moves towards health, so a strength is never reported as a weakness."""
     current = F.col(driver.feature).cast("double")
     healthy = F.lit(model.healthy_values[driver.feature]).cast("double")
     healthier = (F.least if driver.higher_is_worse else F.greatest)(current, healthy)
-    return F.struct(
-        F.lit(driver.feature).alias("feature"),
-        F.lit(DRIVERS.index(driver) + 1).alias("driver_order"),
-        F.lit(model.encoding.features.index(driver.feature)).alias("slot"),
-        current.alias("current_value"),
-        F.when(current.isNotNull(), healthier).alias("swapped_value"),
-    )
-
-
-def _swapped_input() -> Column:
-    return F.coalesce("swapped_value", F.get("inputs", F.col("slot")))
+    return F.when(current.isNotNull(), healthier)

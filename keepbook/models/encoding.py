@@ -70,12 +70,11 @@ class Encoding:
 
     def _number(self, feature: str) -> Column:
         if feature not in self.categories:
-            return F.coalesce(F.col(feature).cast("double"), F.lit(MISSING))
+            return as_input(F.col(feature))
         known = self.categories[feature]
         return or_zero(position_in(known, feature)).cast("double") if known else F.lit(0.0)
 
 
-def with_slot(inputs: Column, index: Column, value: Column) -> Column:
-    """An array of inputs with the one at the zero-based ``index`` replaced."""
-    before, after = F.slice(inputs, 1, index), F.slice(inputs, index + 2, F.size(inputs))
-    return F.concat(before, F.array(value), after)
+def as_input(number: Column) -> Column:
+    """A numeric feature as the trees take it."""
+    return F.coalesce(number.cast("double"), F.lit(MISSING))

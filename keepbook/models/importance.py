@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepbook.models.churn import ChurnModel
-from keepbook.models.encoding import with_slot
+from keepbook.models.whatif import rescored
 from keepbook.operators.evaluation import ranking_metrics
 from keepbook.operators.features import LABEL
 from keepbook.operators.frames import small_frame
-from keepbook.session import task_slots
+from keepbook.session import task_count
 from keepbook.settings import SEED
 
 SHUFFLES = 4
 ACCOUNTS_PER_RING = 500
-UNSHUFFLED = -1
 
 
 def rank_features(
@@ -26,30 +25,25 @@ def rank_features(
     All features and shuffles are scored in one job and measured by one grouped AUC. A feature on
     which no tree splits cannot change a prediction, so it gets 0 without being scored.
     """
-    names = list(model.encoding.features)
-    size = snapshot.count()
+    spark, size = snapshot.sparkSession, snapshot.count()
+    names, used = list(model.encoding.features), model.used_features()
     accounts = model.encoding.encode(snapshot).select("customer_id", LABEL, "inputs")
-    slots = F.lit([names.index(name) for name in model.used_features()]).cast("array<int>")
-    slot = F.col("slot")
-    shuffled = (
+    donated = F.array(*[F.col("donor")[names.index(name)] for name in used])
+    cases = (
         with_donors(accounts, size, shuffles, seed)
-        .withColumn("slot", F.explode(slots))
-        .withColumn("inputs", with_slot(F.col("inputs"), slot, F.get("donor", slot)))
-        .drop("donor")
+        .withColumn("scores", rescored(spark, model, used, donated))
+        .select("shuffle", LABEL, F.posexplode_outer("scores").alias("scenario", "score"))
     )
-    untouched = accounts.withColumns({"shuffle": F.lit(0), "slot": F.lit(UNSHUFFLED)})
-    cases = model.predict_inputs(shuffled.unionByName(untouched), "score")
-    aucs = ranking_metrics(cases, ["slot", "shuffle"]).groupBy("slot").agg(F.avg("roc_auc"))
+    aucs = ranking_metrics(cases, ["scenario", "shuffle"]).groupBy("scenario").avg("roc_auc")
     mean_auc = dict(aucs.collect())
 
-    baseline = mean_auc.get(UNSHUFFLED)
-    losses = {
-        name: None if baseline is None else baseline - mean_auc.get(index, baseline)
-        for index, name in enumerate(names)
-    }
+    baseline = mean_auc.get(0)
+    losses = dict.fromkeys(names, None if baseline is None else 0.0)
+    if baseline is not None:
+        losses |= {name: baseline - mean_auc[at] for at, name in enumerate(used, start=1)}
     ranking = sorted(names, key=lambda name: (-(losses[name] or 0), name))
     return small_frame(
-        snapshot.sparkSession,
+        spark,
         [(name, size, baseline, losses[name], rank) for rank, name in enumerate(ranking, start=1)],
         "feature string, accounts bigint, baseline_auc double, importance double, "
         "importance_rank int",
@@ -63,6 +57,7 @@ def with_donors(accounts: DataFrame, size: int, shuffles: int, seed: int) -> Dat
     value is handed on exactly once, as in a full shuffle, but nothing needs a global order.
     """
     rings = max(math.ceil(size / ACCOUNTS_PER_RING), 1)
+    tasks = task_count(accounts.sparkSession, size * shuffles, min_rows=10 * ACCOUNTS_PER_RING)
     ring = Window.partitionBy("shuffle", "ring").orderBy("draw", "customer_id")
     so_far = ring.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     donor = F.coalesce(F.lead("inputs").over(ring), F.first("inputs").over(so_far))
@@ -70,7 +65,7 @@ def with_donors(accounts: DataFrame, size: int, shuffles: int, seed: int) -> Dat
         accounts.withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
         .withColumn("draw", F.xxhash64(F.lit(seed), "shuffle", "customer_id"))
         .withColumn("ring", F.pmod("draw", F.lit(rings)))
-        .repartition(task_slots(accounts.sparkSession), "shuffle", "ring")
+        .repartition(tasks, "shuffle", "ring")
         .withColumn("donor", donor)
         .drop("draw", "ring")
     )

@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keepbook.operators.features import LABEL
+from keepbook.session import task_count
 from keepbook.sources.workspace import cached
 
 # The mean loss is charged this much per squared coefficient.
@@ -38,13 +38,15 @@ def odds_ratios(snapshot: DataFrame, features: Sequence[str]) -> Mapping[str, fl
     All are None unless the stored ``snapshot`` has both leavers and stayers.
     """
     terms = [*features, "intercept"]
-    if snapshot.agg(F.avg(LABEL)).first()[0] in (None, 0, 1):
+    accounts, rate = snapshot.agg(F.count("*"), F.avg(LABEL)).first()
+    if rate in (None, 0, 1):
         return dict.fromkeys(terms)
     inputs = F.array(*standardized(snapshot, [F.col(name) for name in features]))
     regression = LogisticRegression(
         labelCol=LABEL, regParam=2 * PENALTY, standardization=False, tol=1e-13, maxIter=500
     )
-    model = regression.fit(snapshot.select(array_to_vector(inputs).alias("features"), LABEL))
+    examples = snapshot.select(array_to_vector(inputs).alias("features"), LABEL)
+    model = regression.fit(examples.coalesce(task_count(snapshot.sparkSession, accounts)))
     return dict(zip(terms, map(math.exp, [*model.coefficients.toArray(), model.intercept])))
 
 
@@ -55,8 +57,9 @@ def hazard_ratios(spells: DataFrame, features: Sequence[str]) -> Mapping[str, fl
     ``exited`` on it. Each Newton step is one Spark aggregation of weighted moments per last day,
     so what comes back grows with the length of the study and not with the accounts.
     """
-    inputs = F.array(F.lit(1.0), *standardized(spells, [F.col(name) for name in features]))
-    with cached(spells.select("last_day", "exited", inputs.alias("inputs"))) as accounts:
+    inputs = [F.lit(1.0), *standardized(spells, [F.col(name) for name in features])]
+    numbered = [value.alias(f"x{slot}") for slot, value in enumerate(inputs)]
+    with cached(spells.select("last_day", "exited", *numbered)) as accounts:
         coefficients = np.zeros(len(features))
         loss, step = _cox_newton_step(accounts, coefficients)
         for _ in range(MAX_NEWTON_STEPS):
@@ -78,7 +81,9 @@ def _cox_newton_step(accounts: DataFrame, coefficients: np.ndarray) -> tuple[flo
     if not exits.any():
         return 0.0, -coefficients
     # Inputs start with a 1, so each matrix holds the total weight and both orders of moments.
-    leaving_study = np.array([day.moments.toArray() for day in days]).reshape(-1, size + 1, size + 1)
+    leaving_study = np.zeros((len(days), size + 1, size + 1))
+    row, column = np.triu_indices(size + 1)
+    leaving_study[:, row, column] = leaving_study[:, column, row] = [day.moments for day in days]
     if not np.isfinite(leaving_study).all():
         return math.inf, np.zeros(size)
     at_risk = np.cumsum(leaving_study, axis=0)
@@ -94,16 +99,21 @@ def _cox_newton_step(accounts: DataFrame, coefficients: np.ndarray) -> tuple[flo
     return loss + PENALTY * coefficients @ coefficients, -np.linalg.solve(hessian, gradient)
 
 
-def _daily_moments(accounts: DataFrame, coefficients: np.ndarray) -> list:
-    """Per last day, latest first: the hazard-weighted sum of outer products, and the exits."""
-    inputs = [F.col("inputs")[slot + 1] for slot in range(len(coefficients))]
-    hazard = F.exp(sum(x * float(beta) for x, beta in zip(inputs, coefficients)))
-    outer = F.flatten(F.transform("inputs", lambda x: F.transform("inputs", lambda y: x * y)))
-    exited = F.col("exited").cast("double")
-    days = accounts.groupBy("last_day").agg(
-        F.count("*").alias("accounts"),
-        F.count_if("exited").alias("exits"),
-        F.array(*[F.sum(x * exited) for x in inputs]).alias("exit_inputs"),
-        Summarizer.sum(array_to_vector(outer), hazard).alias("moments"),
+def _daily_moments(accounts: DataFrame, coefficients: np.ndarray) -> list[Row]:
+    """Per last day, latest first: the exits, and hazard-weighted sums of all products of inputs."""
+    slots = range(1, len(coefficients) + 1)
+    hazard = F.exp(sum(F.col(f"x{slot}") * float(beta) for slot, beta in zip(slots, coefficients)))
+    exit_inputs = [F.expr(f"sum(if(exited, x{slot}, 0))") for slot in slots]
+    pairs = zip(*np.triu_indices(len(coefficients) + 1))
+    moments = [F.expr(f"sum(hazard * x{row} * x{column})") for row, column in pairs]
+    days = (
+        accounts.withColumn("hazard", hazard)
+        .groupBy("last_day")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if("exited").alias("exits"),
+            F.array(*exit_inputs).alias("exit_inputs"),
+            F.array(*moments).alias("moments"),
+        )
     )
     return sorted(days.collect(), key=lambda day: day.last_day, reverse=True)

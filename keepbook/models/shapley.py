@@ -2,187 +2,54 @@
 
 For the trees the values are exact, with the training rows that went down each branch as the
 background (Lundberg et al., "From local explanations to global understanding with explainable AI
-for trees", 2020). A leaf pays out when the few conditions on its path all hold, so its values
-depend only on which of them an account meets and can be tabulated beforehand (Yang, "Fast
-TreeSHAP", 2021). Each fold's values are then scaled from the trees' margin to its calibrated
+for trees", 2020). Each fold's values are then scaled from the trees' margin to its calibrated
 probability, so that ``baseline + sum(values)`` is the model's prediction.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cache
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepbook.models.churn import ChurnModel, part_path
-from keepbook.session import run_concurrently, task_slots
-from keepbook.sources import files
-
-
-class Split(NamedTuple):
-    """A node's test: left at or below a threshold, or for a set of categories."""
-
-    slot: int
-    values: Sequence[float]
-    is_categorical: bool
-
-    def goes_left(self, inputs: np.ndarray) -> np.ndarray:
-        column = inputs[self.slot]
-        return np.isin(column, self.values) if self.is_categorical else column <= self.values[0]
-
-
-class Leaf(NamedTuple):
-    """Per feature on a leaf's path: its slot, its (split, goes left) turns, and its value table."""
-
-    slots: Sequence[int]
-    turns: Sequence[Sequence[tuple[int, bool]]]
-    table: np.ndarray
-
-
-class Tree(NamedTuple):
-    splits: dict[int, Split]
-    leaves: Sequence[Leaf]
-    mean: float
-
-
-@dataclass(frozen=True)
-class FoldExplainer:
-    """One fold's trees and calibration as arrays; its size is bounded by the training settings."""
-
-    trees: Sequence[Tree]
-    boundaries: np.ndarray
-    rates: np.ndarray
-
-    def probability(self, margin_above_mean: np.ndarray | float) -> np.ndarray:
-        margin = sum(tree.mean for tree in self.trees) + margin_above_mean
-        return np.interp(1 / (1 + np.exp(-2 * margin)), self.boundaries, self.rates)
-
-    def margin_values(self, inputs: np.ndarray) -> np.ndarray:
-        """Exact Shapley values of the margin; ``inputs`` and the result are features by rows."""
-        values = np.zeros_like(inputs)
-        for tree in self.trees:
-            left = {node: split.goes_left(inputs) for node, split in tree.splits.items()}
-            for leaf in tree.leaves:
-                pattern = np.zeros(inputs.shape[1], dtype=np.intp)
-                for bit, turns in enumerate(leaf.turns):
-                    met = np.logical_and.reduce([left[node] == side for node, side in turns])
-                    pattern += met * (1 << bit)
-                for slot, by_pattern in zip(leaf.slots, leaf.table):
-                    values[slot] += by_pattern.take(pattern)
-        return values
+from keepbook.models.churn import ChurnModel
+from keepbook.models.whatif import load_forests
+from keepbook.session import task_count
 
-    def values(self, inputs: np.ndarray) -> np.ndarray:
-        """The margin's values, scaled to add up to the change in calibrated probability."""
-        values = self.margin_values(inputs)
-        moved = values.sum(axis=0)
-        change = self.probability(moved) - self.probability(0.0)
-        return values * np.divide(change, moved, out=np.zeros_like(moved), where=moved != 0)
+# Explaining an account takes about as long as shuffling a few hundred, so small tasks pay.
+MIN_ACCOUNTS_PER_TASK = 1_000
 
 
 def shapley_values(model: ChurnModel, snapshot: DataFrame) -> DataFrame:
-    """One row per account and feature, ranked within the account, for a saved model."""
-    spark = snapshot.sparkSession
-    explainers = load_explainers(spark, model)
-    baselines = [float(fold.probability(0.0)) for fold in explainers] or [model.base_rate]
-    shared = spark.sparkContext.broadcast(explainers)
-    width = len(model.encoding.features)
+    """One row per account of a stored snapshot and feature, ranked within the account."""
+    spark, features = snapshot.sparkSession, list(model.encoding.features)
+    forests = load_forests(spark, model)
+    baselines = [float(forest.probability(forest.mean_margin)) for forest in forests]
 
     @F.arrow_udf("array<double>")
-    def explain(batch: pa.Array) -> pa.Array:
-        inputs = np.ascontiguousarray(batch.flatten().to_numpy().reshape(-1, width).T)
-        values = np.zeros_like(inputs)
-        for fold in shared.value:
-            values += fold.values(inputs) / len(shared.value)
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * width
-        return pa.ListArray.from_arrays(offsets, values.T.ravel())
-
+    def explain(rows: pa.Array) -> pa.Array:
+        inputs = rows.flatten().to_numpy().reshape(-1, len(features)).T
+        values = np.zeros(inputs.shape)
+        for forest, baseline in zip(forests, baselines):
+            parts = forest.shapley(inputs)
+            moved = parts.sum(axis=0)
+            change = (forest.probability(forest.mean_margin + moved) - baseline) / len(forests)
+            values += parts * np.divide(change, moved, out=np.zeros_like(moved), where=moved != 0)
+        return pa.array(list(values.T), pa.list_(pa.float64()))
+
+    tasks = task_count(spark, snapshot.count(), MIN_ACCOUNTS_PER_TASK)
     accounts = model.encoding.encode(snapshot).select("customer_id", "inputs")
-    scored = model.predict_inputs(accounts.repartition(task_slots(spark), "customer_id"), "p")
-    entries = F.arrays_zip(
-        F.col("values").alias("value"), F.lit(list(model.encoding.features)).alias("feature")
-    )
+    entries = F.arrays_zip(F.col("values").alias("value"), F.lit(features).alias("feature"))
     largest_first = F.posexplode_outer(F.sort_array(entries, asc=False)).alias("place", "entry")
     return (
-        scored.withColumn("values", explain("inputs"))
-        .select("customer_id", "p", largest_first)
+        model.predict_inputs(accounts.repartition(tasks, "customer_id"), "probability")
+        .withColumn("values", explain("inputs"))
+        .select("customer_id", "probability", largest_first)
         .select(
             "customer_id",
             F.col("entry.feature"),
             F.col("entry.value").alias("shapley_value"),
             (F.col("place") + 1).alias("reason_rank"),
-            F.lit(sum(baselines) / len(baselines)).alias("baseline_probability"),
-            F.col("p").alias("probability"),
+            F.lit(float(np.mean(baselines or model.base_rate))).alias("baseline_probability"),
+            "probability",
         )
     )
-
-
-def load_explainers(spark: SparkSession, model: ChurnModel) -> list[FoldExplainer]:
-    """Tabulate every fold from the node table that Spark saves with a tree ensemble."""
-
-    def load(index: int) -> FoldExplainer:
-        fold = model.folds[index]
-        saved = spark.read.parquet(files.join(part_path(model.folds_dir, index, "trees"), "data"))
-        nodes = defaultdict(dict)
-        for node in saved.select("treeID", "nodeData.*").collect():
-            nodes[node.treeID][node.id] = node
-        weights = fold.trees.treeWeights
-        return FoldExplainer(
-            [_tabulate(nodes[tree], weight) for tree, weight in enumerate(weights)],
-            fold.calibration.boundaries.toArray(),
-            fold.calibration.predictions.toArray(),
-        )
-
-    return run_concurrently(spark, load, range(len(model.folds)))
-
-
-def _tabulate(nodes: dict[int, Row], weight: float) -> Tree:
-    splits, leaves, mean = {}, [], 0.0
-    pending = [(nodes[0], [])]
-    while pending:
-        node, path = pending.pop()
-        if node.leftChild >= 0:
-            test = node.split
-            splits[node.id] = Split(
-                test.featureIndex, test.leftCategoriesOrThreshold, test.numCategories > 0
-            )
-            for child in (nodes[node.leftChild], nodes[node.rightChild]):
-                pending.append((child, [*path, (node, child)]))
-            continue
-        turns, shares = defaultdict(list), defaultdict(lambda: 1.0)
-        for parent, child in path:
-            turns[parent.split.featureIndex].append((parent.id, child.id == parent.leftChild))
-            shares[parent.split.featureIndex] *= child.rawCount / parent.rawCount
-        payout = weight * node.prediction
-        mean += payout * math.prod(shares.values())
-        if turns:
-            table = payout * _path_values(np.array(list(shares.values())))
-            leaves.append(Leaf(list(turns), list(turns.values()), table))
-    return Tree(splits, leaves, mean)
-
-
-def _path_values(shares: np.ndarray) -> np.ndarray:
-    """Shapley values of reaching a leaf, by feature and by bit pattern of the conditions met.
-
-    Reaching it is a product with one factor per feature: whether its condition is met if the
-    feature is known, else the share of training rows that meet it. A product's Shapley values are
-    the integral of its gradient from 'all unknown' to 'all known' (Owen, "Multilinear extensions
-    of games", 1972), which is a polynomial that Gauss quadrature integrates exactly.
-    """
-    size = len(shares)
-    met = (np.arange(2**size) >> np.arange(size)[:, None]) & 1
-    gap = met - shares[:, None]
-    points, weights = _quadrature(size)
-    factors = shares[:, None, None] + gap[:, :, None] * points
-    return gap * ((factors.prod(axis=0) / factors) @ weights)
-
-
-@cache
-def _quadrature(size: int) -> tuple[np.ndarray, np.ndarray]:
-    points, weights = np.polynomial.legendre.leggauss(size)
-    return (points + 1) / 2, weights / 2

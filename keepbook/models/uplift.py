@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keepbook.drivers import DRIVER_FEATURES
 from keepbook.models.linear import standardized
 from keepbook.operators.features import LABEL, NUMERIC_FEATURES
+from keepbook.session import task_count
 
 # How large each kind of coefficient is expected to be, in log-odds: the offer's own effect is left
 # free, while the ways in which it differs between accounts are held back most.
@@ -57,7 +58,8 @@ def predict_uplift(training: DataFrame, accounts: DataFrame) -> DataFrame:
             labelCol=LABEL, regParam=1 / cases, standardization=False, tol=1e-5
         )
         design = array_to_vector(_design((~F.col("is_holdout")).cast("double"))).alias("features")
-        model = regression.fit(training.select("*", inputs).select(design, LABEL))
+        examples = training.select("*", inputs).select(design, LABEL)
+        model = regression.fit(examples.repartition(task_count(training.sparkSession, cases)))
         scored = accounts.select("*", inputs).withColumns(
             {name: _risk(model, _design(F.lit(offered))) for name, offered in arms.items()}
         )

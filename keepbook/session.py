@@ -1,5 +1,6 @@
 """Spark session defaults, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -20,6 +21,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Fitting a model passes over its rows hundreds of times, so a task must be worth starting.
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 1_000_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,7 +46,7 @@ def run_concurrently(
         return [future.result() for future in futures]
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many partitions keep every core busy in a stage that is bound by computation."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+def task_count(spark: SparkSession, rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
+    """Partitions for work that is bound by computation: one per core, if there are enough rows."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))
+    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 1)
