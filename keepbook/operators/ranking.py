@@ -70,7 +70,9 @@ def with_running_sums(
             ],
         )
     )
-    within_slice = with_windowed_sums(sliced, ["_slice", *by], order, amounts)
+    # Left to itself the window would hash the slices, and some tasks would get several.
+    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    within_slice = with_windowed_sums(one_per_task, ["_slice", *by], order, amounts)
     sums = [name for name in within_slice.columns if name not in sliced.columns]
     return (
         within_slice.select("*", part)

@@ -17,8 +17,13 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained query over the source tables."""
-    parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _with_prerequisites(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return self_contained(_texts()[name])
+
+
+def self_contained(text: str) -> str:
+    """A query with the statements that it uses, directly or not, put in front of it."""
+    parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _prerequisites(text))
+    return f"WITH {parts}\nSELECT * FROM (\n{text})" if parts else text
 
 
 @cache
@@ -27,8 +32,8 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
-def _with_prerequisites(name: str) -> list[str]:
-    header = re.match(r"-- uses: (.*)", _texts()[name])
+def _prerequisites(text: str) -> list[str]:
+    header = re.match(r"-- uses: (.*)", text)
     used = header[1].split(", ") if header else []
-    ordered = [part for prerequisite in used for part in _with_prerequisites(prerequisite)]
-    return list(dict.fromkeys([*ordered, name]))
+    ordered = [part for name in used for part in (*_prerequisites(_texts()[name]), name)]
+    return list(dict.fromkeys(ordered))

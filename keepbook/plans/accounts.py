@@ -13,6 +13,7 @@ from keepbook.operators import book, concentration, worklists
 from keepbook.operators.frames import union_all
 from keepbook.operators.worklists import PageRequest
 from keepbook.settings import AT_RISK_THRESHOLD, REPORTING_DATE
+from keepbook.sources.schemas import SCORED_CUSTOMERS
 from keepbook.sources.tables import Tables
 from keepbook.sources.workspace import materialize
 
@@ -27,6 +28,7 @@ DEFAULT_PAGES = MappingProxyType(
 DEFAULT_SEARCH = "café|labs.*ltd"
 
 PAGE_COLUMNS = ["customer_id", "segment", "risk_band", "primary_reason", "mrr", "revenue_at_risk"]
+SORTABLE_COLUMNS = [*SCORED_CUSTOMERS.columns, "company_name"]
 
 
 def action_list(
@@ -48,14 +50,19 @@ def action_list_pages(
     threshold: Decimal = AT_RISK_THRESHOLD,
     pages: Mapping[str, PageRequest] = DEFAULT_PAGES,
 ) -> DataFrame:
-    """Answer named requests for filtered, sorted pages of the at-risk accounts."""
+    """Answer named requests for filtered, sorted pages of the at-risk accounts.
+
+    Any column of the scored table can be the sort; activity is read only if one calls for it.
+    """
     tables = Tables(spark, data_dir)
-    explained = book.explained_book(tables, as_of).where(is_at_risk(threshold))
-    accounts = book.with_customer(explained, tables["customers"], "segment", "company_name")
-    needed = {*PAGE_COLUMNS, *(request.sort for request in pages.values())}
-    if any(request.search for request in pages.values()):
-        needed.add("company_name")
-    at_risk = materialize(accounts.select([name for name in accounts.columns if name in needed]))
+    needed = {*PAGE_COLUMNS, *(r.sort for r in pages.values() if r.sort in SORTABLE_COLUMNS)}
+    needed |= {"company_name" for request in pages.values() if request.search}
+    accounts = book.segmented_book(tables, as_of)
+    if not needed <= {*accounts.columns, "company_name"}:
+        accounts = book.scored_customers(tables, as_of)
+    if "company_name" in needed:
+        accounts = book.with_customer(accounts, tables["customers"], "company_name")
+    at_risk = materialize(accounts.where(is_at_risk(threshold)).select(*sorted(needed)))
     return union_all(
         worklists.page(at_risk, request).select(
             F.lit(name).alias("page_name"), "list_position", "total_matches", *PAGE_COLUMNS

@@ -26,8 +26,13 @@ WITH numbers AS (
            greatest(earlier / nullif(sum(earlier) OVER whole, 0), 0.0001) AS b,
            greatest(later / nullif(sum(later) OVER whole, 0), 0.0001) AS c
     FROM counts WINDOW whole AS (PARTITION BY feature)
+), names AS (
+    SELECT unnest([*COLUMNS(*)]) AS feature
+    FROM (SELECT alias(COLUMNS(* EXCLUDE (customer_id, snapshot_date, churned_90d)))
+          FROM (SELECT count(COLUMNS(*)) FROM feature_snapshots))
 )
-SELECT feature, count(*) AS bins, sum((c - b) * ln(c / b)) FILTER (comparable) AS psi,
+SELECT feature, count(b) AS bins, sum((c - b) * ln(c / b)) FILTER (comparable) AS psi,
        psi > 0.2 AS drifted
-FROM shares
+FROM names
+LEFT JOIN shares USING (feature)
 GROUP BY feature

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from keepbook.sources.stored import StoredTable
 
 CSV_FOLDER = "scored_customers.csv"
 
+# A prime and its golden section: a hash that any database can compute within 32 bits.
+HASH_MODULUS = 46_337
+HASH_FACTOR = 28_638
+
 
 def write_scored(scored: DataFrame, output_dir: str, scored_at: date) -> DataFrame:
     """Replace the stored run of one date, and return it as read back."""
@@ -49,13 +54,12 @@ def read_scored_jdbc(
 ) -> DataFrame:
     """The scored table of a database, read over several connections, for the serving layer.
 
-    Each connection takes a share of the ids by remainder. A large prime goes first, so that ids
-    which come in clumps or in even steps still spread evenly.
+    Each connection takes a range of a hash of the id, so ids that come in clumps or in even steps
+    still spread evenly.
     """
-    shares = [
-        f"MOD(MOD(ABS(customer_id), 1000003), {connections}) = {share}"
-        for share in range(connections)
-    ]
+    hashed = f"MOD(MOD(ABS(customer_id), {HASH_MODULUS}) * {HASH_FACTOR}, {HASH_MODULUS})"
+    bounds = [HASH_MODULUS * share // connections for share in range(connections + 1)]
+    shares = [f"{hashed} BETWEEN {low} AND {high - 1}" for low, high in pairwise(bounds)]
     flat = spark.read.jdbc(url, table, predicates=shares, properties=dict(properties or {}))
     return for_serving(flat)
 

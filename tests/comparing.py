@@ -1,12 +1,14 @@
 """Running the plain SQL statements, and comparing results regardless of row order."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keepbook import plain_sql
 from keepbook.sources.schemas import SPECS
@@ -25,6 +27,12 @@ def by_key(frame: DataFrame, *key: str) -> dict:
     return keyed
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    tasks = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def duck(data_dir: str, query: str) -> list[dict]:
     """The result of a DuckDB query over the source tables of a folder."""
     with duckdb.connect() as connection:
