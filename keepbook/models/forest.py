@@ -1,15 +1,15 @@
 """One fold's fitted trees as lookup tables, for explaining a batch of accounts inside a task.
 
 Explanations score every account dozens of times with one feature changed, and Spark's model would
-walk every tree from the top each time. Here a feature value maps to the set of leaves that it
-leaves open, one bit per leaf, and an account ends in the leaf that all its values leave open
-(Lucchese et al., "QuickScorer", 2015). Changing one feature is then a single lookup per tree.
+walk every tree from the top each time. Here a feature value maps to the set of leaves that it bars,
+one bit per leaf, and an account ends in the first leaf that none of its values bars (Lucchese et
+al., "QuickScorer", 2015). Changing one feature is then a single lookup per tree.
 
 ``inputs`` are always features by accounts.
 """
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark import cloudpickle
@@ -36,21 +36,15 @@ class Forest:
             cuts[split["featureIndex"]].update(tested)
         self.cuts = [np.array([*sorted(values), np.inf]) for values in cuts]
 
-        leaves = [list(_leaves(tree, tree[0])) for tree in trees]
-        self.payouts = np.zeros((len(trees), max(map(len, leaves))))
+        most_leaves = (max(map(len, trees)) + 1) // 2
+        bits = np.min_scalar_type(2**most_leaves - 1)
+        self.barred = [np.zeros((len(values), len(trees)), bits) for values in self.cuts]
+        self.payouts = np.zeros((len(trees), most_leaves))
         # Per leaf and feature, the share of training rows that the feature lets through.
-        self.shares = np.ones((*self.payouts.shape, features))
-        every_leaf = np.array([2 ** len(found) - 1 for found in leaves], dtype=np.uint64)
-        every_leaf = every_leaf.astype(np.min_scalar_type(every_leaf.max()))
-        self.open_leaves = [np.tile(every_leaf, (len(values), 1)) for values in self.cuts]
-        for tree, weight in enumerate(weights):
-            for leaf, (prediction, path) in enumerate(leaves[tree]):
-                self.payouts[tree, leaf] = weight * prediction
-                for split, turns_left, share in path:
-                    slot = split["featureIndex"]
-                    barred = _goes_left(split, self.cuts[slot]) != turns_left
-                    self.open_leaves[slot][barred, tree] &= every_leaf[tree] ^ (1 << leaf)
-                    self.shares[tree, leaf, slot] *= share
+        self.shares = np.ones((len(trees), most_leaves, features))
+        for tree, nodes in enumerate(trees):
+            self._enter(tree, nodes, nodes[0], first=0)
+        self.payouts *= np.array(weights)[:, None]
         self.mean_margin = float((self.payouts * self.shares.prod(axis=2)).sum())
 
     def probability(self, margin: np.ndarray | float) -> np.ndarray:
@@ -59,15 +53,15 @@ class Forest:
 
     def rescore(self, inputs: np.ndarray, slots: Sequence[int], values: np.ndarray) -> np.ndarray:
         """Probabilities as things are, then with each of ``slots`` alone set to its ``values``."""
-        own = [self._open(slot, column) for slot, column in enumerate(inputs)]
-        barred, barred_twice = np.zeros_like(own[0]), np.zeros_like(own[0])
-        for open_leaves in own:
-            barred_twice |= barred & ~open_leaves
-            barred |= ~open_leaves
-        margins = [self._margin(~barred)]
+        own = [self._barred_by(slot, column) for slot, column in enumerate(inputs)]
+        once, twice = np.zeros_like(own[0]), np.zeros_like(own[0])
+        for barred in own:
+            twice |= once & barred
+            once |= barred
+        margins = [self._margin(once)]
         for slot, column in zip(slots, values):
-            barred_by_others = barred_twice | (barred & own[slot])
-            margins.append(self._margin(self._open(slot, column) & ~barred_by_others))
+            by_others = twice | (once & ~own[slot])
+            margins.append(self._margin(by_others | self._barred_by(slot, column)))
         return self.probability(np.array(margins))
 
     def shapley(self, inputs: np.ndarray) -> np.ndarray:
@@ -80,7 +74,7 @@ class Forest:
         bins = [np.searchsorted(cuts, column) for cuts, column in zip(self.cuts, inputs)]
         values = np.zeros(inputs.shape)
         for tree, shares in enumerate(self.shares):
-            own = np.array([table[:, tree].take(at) for table, at in zip(self.open_leaves, bins)])
+            own = ~np.array([barred[:, tree].take(at) for barred, at in zip(self.barred, bins)])
             slots = np.argsort(shares, axis=1)[:, : max((shares < 1).sum(axis=1).max(), 1)]
             tables = _product_values(np.take_along_axis(shares, slots, axis=1))
             places = np.arange(slots.shape[1], dtype=own.dtype)[:, None]
@@ -89,23 +83,29 @@ class Forest:
                 values[slots[leaf]] += (self.payouts[tree, leaf] * tables[leaf]).take(passing, 1)
         return values
 
-    def _open(self, slot: int, values: np.ndarray) -> np.ndarray:
-        return self.open_leaves[slot][np.searchsorted(self.cuts[slot], values)]
-
-    def _margin(self, reached: np.ndarray) -> np.ndarray:
-        first_of_tree = np.arange(0, self.payouts.size, self.payouts.shape[1])
-        return self.payouts.take(first_of_tree + np.bitwise_count(reached - 1)).sum(axis=1)
-
-
-def _leaves(tree: Tree, node: Mapping, path: tuple = ()) -> Iterator[tuple[float, tuple]]:
-    """Each leaf's prediction, and the (split, turns left, share of rows) steps that lead to it."""
-    if node["leftChild"] < 0:
-        yield node["prediction"], path
-        return
-    for side in ("leftChild", "rightChild"):
-        child = tree[node[side]]
-        step = node["split"], side == "leftChild", child["rawCount"] / node["rawCount"]
-        yield from _leaves(tree, child, (*path, step))
+    def _barred_by(self, slot: int, values: np.ndarray) -> np.ndarray:
+        return self.barred[slot][np.searchsorted(self.cuts[slot], values)]
+
+    def _margin(self, barred: np.ndarray) -> np.ndarray:
+        first_open = np.bitwise_count(barred & ~(barred + 1))
+        offsets = np.arange(0, self.payouts.size, self.payouts.shape[1])
+        return self.payouts.take(offsets + first_open).sum(axis=1)
+
+    def _enter(self, tree: int, nodes: Tree, node: Mapping, first: int) -> int:
+        """Number the leaves below ``node`` from ``first`` on, and return the next free number."""
+        if node["leftChild"] < 0:
+            self.payouts[tree, first] = node["prediction"]
+            return first + 1
+        left, right = nodes[node["leftChild"]], nodes[node["rightChild"]]
+        middle = self._enter(tree, nodes, left, first)
+        end = self._enter(tree, nodes, right, middle)
+        slot = node["split"]["featureIndex"]
+        goes_left = _goes_left(node["split"], self.cuts[slot])
+        branches = (left, first, middle, goes_left), (right, middle, end, ~goes_left)
+        for child, low, high, taken in branches:
+            self.barred[slot][~taken, tree] |= 2**high - 2**low
+            self.shares[tree, low:high, slot] *= child["rawCount"] / node["rawCount"]
+        return end
 
 
 def _goes_left(split: Mapping, values: np.ndarray) -> np.ndarray:

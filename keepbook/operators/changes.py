@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from keepbook.functions.csv_text import parse_field, split_fields
 from keepbook.functions.lookups import any_of, first_that_holds
+from keepbook.functions.numbers import or_zero
+from keepbook.functions.risk import MONEY_SUM_TYPE
 from keepbook.operators import quality
 from keepbook.operators.skew import flag_keys
 from keepbook.sources.schemas import CHANGE_TARGETS, SUBSCRIPTIONS, TableSpec
@@ -110,6 +112,37 @@ def subscription_versions(subscriptions: DataFrame, daily_changes: DataFrame) ->
     )
 
 
+def revenue_movements(subscriptions: DataFrame, changed: DataFrame) -> DataFrame:
+    """Monthly revenue and seats won or lost by one change per subscription, by kind of movement.
+
+    Only an active subscription pays. One without a stored row had no revenue before.
+    """
+
+    def paying(rows: DataFrame, name: str) -> DataFrame:
+        terms = F.struct("mrr", F.col("seats_licensed").cast("bigint").alias("seats"))
+        return rows.select("subscription_id", F.when(F.col("status") == "Active", terms).alias(name))
+
+    before, after = F.col("before"), F.col("after")
+    kinds = {
+        "new": F.col("is_stored").isNull() & after.isNotNull(),
+        "reactivation": before.isNull() & after.isNotNull(),
+        "churn": before.isNotNull() & after.isNull(),
+        "expansion": after.mrr > before.mrr,
+        "contraction": after.mrr < before.mrr,
+    }
+    stored = paying(subscriptions, "before").withColumn("is_stored", F.lit(True))
+    return (
+        paying(changed, "after")
+        .join(stored, "subscription_id", "left")
+        .groupBy(first_that_holds(kinds, "unchanged").alias("movement"))
+        .agg(
+            F.count("*").alias("subscriptions"),
+            F.sum(or_zero(after.mrr) - or_zero(before.mrr)).cast(MONEY_SUM_TYPE).alias("mrr_change"),
+            F.sum(or_zero(after.seats) - or_zero(before.seats)).alias("seat_change"),
+        )
+    )
+
+
 def _by_target(specs: Sequence[TableSpec], value: Callable[[TableSpec], Column]) -> Column:
     """``value`` of the table that a record is addressed to; null for any other table."""
     return F.coalesce(*[F.when(F.col("target_table") == spec.name, value(spec)) for spec in specs])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from keepbook.functions.numbers import floor_div, or_zero, ratio
-from keepbook.functions.risk import leaves_soon_after, still_there
+from keepbook.functions.risk import MONEY_SUM_TYPE, leaves_soon_after, still_there
 from keepbook.operators.features import LABEL
 from keepbook.operators.ranking import with_rank, with_running_sums, with_windowed_sums
 from keepbook.settings import HORIZON_DAYS
@@ -145,6 +145,19 @@ def sweep_thresholds(cases: DataFrame) -> DataFrame:
     )
 
 
+def expected_against_actual_loss(priced_cases: DataFrame) -> DataFrame:
+    """Per run and band, the yearly revenue expected to leave within the horizon, and what left."""
+    arr = F.col("arr")
+    bands = priced_cases.groupBy("scored_at", "risk_band").agg(
+        F.count("*").alias("accounts"),
+        F.sum(LABEL).alias("leavers"),
+        F.sum(arr).cast(MONEY_SUM_TYPE).alias("arr"),
+        F.sum(arr * F.col("score")).cast(MONEY_SUM_TYPE).alias("expected_loss"),
+        F.sum(arr * F.col(LABEL)).cast(MONEY_SUM_TYPE).alias("actual_loss"),
+    )
+    return bands.withColumn("actual_to_expected", ratio("actual_loss", "expected_loss"))
+
+
 def leavers_among(run: DataFrame, churn_events: DataFrame, scored_at: date) -> DataFrame:
     """The rows of one scoring run whose account left within the horizon, with its exit."""
     first, last = (scored_at + timedelta(days=days) for days in (1, HORIZON_DAYS))

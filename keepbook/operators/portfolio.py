@@ -7,8 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepbook.functions.numbers import at_least_one, exact_ratio, or_zero, percent, ratio, whole
-from keepbook.functions.risk import BANDS, MONEY_SUM_TYPE, bucket_index, bucket_label, is_at_risk
+from keepbook.functions.risk import (
+    BANDS,
+    MONEY_SUM_TYPE,
+    PROBABILITY_TYPE,
+    bucket_index,
+    bucket_label,
+    is_at_risk,
+)
 from keepbook.operators.frames import small_frame
+from keepbook.operators.offers import recoverable_total
 from keepbook.settings import AT_RISK_THRESHOLD
 
 HISTOGRAM_BINS = range(5, 51)
@@ -30,6 +38,17 @@ def kpis(book: DataFrame, threshold: Decimal = AT_RISK_THRESHOLD) -> DataFrame:
     )
 
 
+def headline(book: DataFrame, threshold: Decimal = AT_RISK_THRESHOLD) -> DataFrame:
+    """:func:`kpis`, with the threshold and the net gain of all best offers that pay."""
+    recoverable = recoverable_total(book, threshold).select("recoverable_value")
+    return kpis(book, threshold).withColumns(
+        {
+            "risk_threshold": F.lit(threshold).cast(PROBABILITY_TYPE),
+            "recoverable_value": recoverable.scalar(),
+        }
+    )
+
+
 def band_summary(book: DataFrame) -> DataFrame:
     """Accounts and money in each band that has accounts, and the band's share of the book."""
     bands = book.groupBy("risk_band").agg(

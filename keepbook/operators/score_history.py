@@ -1,11 +1,14 @@
 """Looking across scoring runs."""
 
+from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepbook.functions.risk import is_at_risk, risk_band
+from keepbook.functions.lookups import position_in
+from keepbook.functions.risk import BANDS, MONEY_SUM_TYPE, is_at_risk, risk_band
 from keepbook.operators.book import with_customer
 from keepbook.settings import AT_RISK_THRESHOLD
 
@@ -41,6 +44,39 @@ def account_states(model_scores: DataFrame, threshold: Decimal = AT_RISK_THRESHO
     )
 
 
+def run_dates(model_scores: DataFrame) -> list[date]:
+    """The dates of all scoring runs, oldest first."""
+    return sorted(row.scored_at for row in model_scores.select("scored_at").distinct().collect())
+
+
+def band_moves(history: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """Accounts and money by their band in one of ``runs`` and in the run before; null if unscored.
+
+    Each priced score is the end of one move and the start of the next, so one aggregation pairs
+    them up. A run's ``revenue_at_risk_change`` adds up to the change in its total.
+    """
+    dates = F.lit(list(runs)).cast("array<date>")
+    starts, loss = F.col("starts_move"), F.col("revenue_at_risk")
+    later_run = F.array_position(dates, F.col("scored_at")).cast("int") + starts.cast("int")
+    moves = (
+        history.withColumn("starts_move", F.explode(F.lit([True, False])))
+        .where(later_run.between(2, len(runs)))
+        .groupBy("customer_id", F.element_at(dates, later_run).alias("scored_at"))
+        .agg(
+            F.max(F.when(starts, position_in(BANDS, "risk_band"))).alias("from_band"),
+            F.max(F.when(~starts, position_in(BANDS, "risk_band"))).alias("to_band"),
+            F.max("arr").alias("arr"),
+            F.sum(F.when(starts, -loss).otherwise(loss)).alias("change"),
+        )
+    )
+    bands = [F.get(F.lit(list(BANDS)), F.col(n) - 1).alias(n) for n in ("from_band", "to_band")]
+    return moves.groupBy("scored_at", *bands).agg(
+        F.count("*").alias("accounts"),
+        F.sum("arr").cast(MONEY_SUM_TYPE).alias("arr"),
+        F.sum("change").cast(MONEY_SUM_TYPE).alias("revenue_at_risk_change"),
+    )
+
+
 def sketched_reach(
     model_scores: DataFrame, customers: DataFrame, threshold: Decimal = AT_RISK_THRESHOLD
 ) -> DataFrame:

@@ -58,6 +58,16 @@ def portfolio_kpis(
     return portfolio.kpis(book.priced_book(Tables(spark, data_dir), as_of), threshold)
 
 
+def dashboard_headline(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    threshold: Decimal = AT_RISK_THRESHOLD,
+) -> DataFrame:
+    """The headline row with its threshold, and what the best offers could win back."""
+    return portfolio.headline(book.segmented_book(Tables(spark, data_dir), as_of), threshold)
+
+
 def risk_bands(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Accounts and money per risk band, with each band's share of the book."""
     return portfolio.band_summary(book.priced_book(Tables(spark, data_dir), as_of))

@@ -98,6 +98,17 @@ def subscription_history_merge(
     return StoredTable(spark, output_dir, "subscription_history").replace(versions)
 
 
+def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the delivered subscription changes do to monthly revenue, downgrades included.
+
+    Churn reports see only accounts that leave altogether, but revenue often shrinks long before.
+    """
+    tables, spec = Tables(spark, data_dir), SUBSCRIPTIONS
+    judged = changes.judge_records_for(spec, tables["csv_records"], tables)
+    latest = changes.latest_versions(changes.accepted_rows(judged, spec), spec.key)
+    return changes.revenue_movements(tables[spec.name], latest)
+
+
 def _winners(spec: TableSpec, key: Sequence[str], tables: Catalog, output_dir: str) -> DataFrame:
     """Quarantine a table's bad records by day of delivery; return the latest good one per key."""
     judged = changes.judge_records_for(spec, tables["csv_records"], tables)

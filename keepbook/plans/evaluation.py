@@ -17,16 +17,22 @@ def validation_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """ROC AUC, average precision and Brier score of every run whose 90 days have passed."""
-    tables = Tables(spark, data_dir)
-    has_matured = F.col("scored_at") <= as_of - timedelta(days=HORIZON_DAYS)
-    runs = tables["model_scores"].where(has_matured)
-    cases = evaluation.scored_cases(runs, tables["churn_events"])
+    cases = _matured_cases(Tables(spark, data_dir), as_of)
     metrics = materialize(evaluation.ranking_metrics(cases, ["scored_at"]))
     path = files.join(output_folder(spark, output_dir, "validation"), "validation_metrics.json")
     files.write_json(spark, path, [run.asDict() for run in sorted(metrics.collect())])
     return metrics
 
 
+def revenue_loss_backtest(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Expected against actual lost revenue: scores can fit the accounts and still miss the money."""
+    tables = Tables(spark, data_dir)
+    priced = book.priced_scores(_matured_cases(tables, as_of), tables["subscriptions"])
+    return evaluation.expected_against_actual_loss(priced)
+
+
 def lift_table(spark: SparkSession, data_dir: str, scored_at: date = VALID_DATE) -> DataFrame:
     """Each risk decile's churn, its lift over the base rate and its share of all leavers."""
     return evaluation.lift_by_decile(_cases(Tables(spark, data_dir), scored_at))
@@ -73,3 +79,8 @@ def isotonic_calibration(
 def _cases(tables: Catalog, scored_at: date) -> DataFrame:
     run = book.scoring_run(tables["model_scores"], scored_at)
     return evaluation.scored_cases(run, tables["churn_events"])
+
+
+def _matured_cases(tables: Catalog, as_of: date) -> DataFrame:
+    has_matured = F.col("scored_at") <= as_of - timedelta(days=HORIZON_DAYS)
+    return evaluation.scored_cases(tables["model_scores"].where(has_matured), tables["churn_events"])

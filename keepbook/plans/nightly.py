@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ from keepbook.settings import (
 from keepbook.sources import files
 from keepbook.sources.csv_files import read_csv
 from keepbook.sources.progress import Progress
+from keepbook.sources.schemas import WAREHOUSE_TABLES
 from keepbook.sources.scored import read_scored, write_scored
-from keepbook.sources.tables import Tables
+from keepbook.sources.tables import Tables, fingerprint
 from keepbook.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -37,7 +39,7 @@ class Night:
     """The refresh of one reporting date.
 
     Stages hand over only through what they write, and each replaces its own output, so a night can
-    stop anywhere and be run again.
+    stop anywhere and be run again. If the source tables or a setting have changed, it starts over.
     """
 
     spark: SparkSession
@@ -61,7 +63,7 @@ class Night:
         }
         if stop_after not in (None, *stages):
             raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(stages)}.")
-        progress = Progress(self.spark, self.output_dir, f"night-{self.as_of}")
+        progress = self._progress()
         ran = []
         for name, stage in stages.items():
             if not progress.is_done(name):
@@ -96,6 +98,17 @@ class Night:
             for name, total in totals.items()
         )
 
+    def _progress(self) -> Progress:
+        """The record of this date's latest attempt, or of a new one if that had other inputs."""
+        chosen = self.train_date, self.valid_date, self.threshold, self.gross_margin, self.settings
+        inputs = f"inputs-{fingerprint(self.spark, self.data_dir, WAREHOUSE_TABLES, chosen)}"
+        attempts = (Progress(self.spark, self.output_dir, f"night-{self.as_of}-{n}") for n in count())
+        latest, unused = next((a, b) for a, b in pairwise(attempts) if not b.has_begun())
+        if latest.is_done(inputs):
+            return latest
+        unused.mark_done(inputs)
+        return unused
+
     def _build_snapshots(self) -> None:
         dates = [self.train_date, self.valid_date, self.as_of]
         snapshots.feature_snapshots(self.spark, self.data_dir, self.output_dir, dates, self.as_of)

@@ -104,7 +104,7 @@ def score_history_publish(
     history = StoredTable(spark, output_dir, "score_history", partition_by="scored_at")
     progress = Progress(spark, output_dir, history.name)
     if not dates:
-        runs = [row[0] for row in tables["model_scores"].select("scored_at").distinct().collect()]
+        runs = score_history.run_dates(tables["model_scores"])
         dates = [day for day in runs if not progress.is_done(str(day))]
     pending = tables["model_scores"].where(F.col("scored_at").isin(list(dates)))
     rows = book.priced_scores(pending, tables["subscriptions"]).select(
@@ -116,6 +116,13 @@ def score_history_publish(
     return portfolio.band_ladders(history.read(rows.schema))
 
 
+def band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why did revenue at risk change? Accounts and money that moved between bands in each run."""
+    tables = Tables(spark, data_dir)
+    history = book.priced_scores(tables["model_scores"], tables["subscriptions"])
+    return score_history.band_moves(history, score_history.run_dates(tables["model_scores"]))
+
+
 def approx_at_risk_reach(
     spark: SparkSession, data_dir: str, threshold: Decimal = AT_RISK_THRESHOLD
 ) -> DataFrame:

@@ -43,8 +43,10 @@ def stream_table(
     return reader.parquet(table_path(folder, "{" + spec.name + "}"))
 
 
-def fingerprint(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]) -> str:
-    """A short digest that changes whenever one of the tables is rewritten or grows."""
+def fingerprint(
+    spark: SparkSession, data_dir: str, specs: Iterable[TableSpec], settings: object = None
+) -> str:
+    """A short digest that changes with ``settings``, and when a table is rewritten or grows."""
     paths = [table_path(data_dir, spec.name) for spec in specs]
     versions = [(path, files.size_and_change_time(spark, path)) for path in paths]
-    return hashlib.sha256(repr(versions).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((versions, settings)).encode()).hexdigest()[:16]

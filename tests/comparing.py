@@ -27,6 +27,11 @@ def by_key(frame: DataFrame, *key: str) -> dict:
     return keyed
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The operators that Spark runs, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def largest_share(frame: DataFrame) -> float:
     """The share of a result's rows that its busiest task produces."""
     tasks = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())

@@ -179,6 +179,38 @@ def test_deliveries_may_come_in_any_order_and_again(spark, tmp_path, job, expect
     assert_same_rows(merged, expected(everything))
 
 
+def test_revenue_movements_are_told_apart(spark, tmp_path):
+    delivered = {1: ("Active", 1500), 2: ("Active", 400), 3: ("Churned", 1000), 4: ("Active", 1000)}
+    delivered |= {5: ("Active", 70), 6: ("Active", 30), 7: ("Churned", 99)}
+    data_dir = rows.write_tables(
+        tmp_path,
+        price_plans=[rows.plan()],
+        customers=[rows.customer(n) for n in delivered],
+        subscriptions=[*map(rows.subscription, [1, 2, 3, 4]), rows.subscription(5, status="Churned")],
+        csv_records=[
+            rows.record(n, "subscriptions", f"100{n},{n},1,2024-01-01,,{status},{mrr},0,Annual,8")
+            for n, (status, mrr) in delivered.items()
+        ],
+    )
+    assert sorted(map(tuple, deliveries.mrr_movements(spark, data_dir).collect())) == [
+        ("churn", 1, -1000, -10),
+        ("contraction", 1, -600, -2),
+        ("expansion", 1, 500, -2),
+        ("new", 1, 30, 8),
+        ("reactivation", 1, 70, 8),
+        ("unchanged", 2, 0, -2),
+    ]
+
+
+def test_revenue_movements_bridge_the_stored_and_the_merged_table(spark, small_dir):
+    before, after = (
+        sum(row["mrr"] for row in read(small_dir, "subscriptions") if row["status"] == "Active")
+        for read in (rows.read_rows, merged_rows)
+    )
+    movements = deliveries.mrr_movements(spark, small_dir).collect()
+    assert before + sum(movement.mrr_change for movement in movements) == after != before
+
+
 def test_usage_months_without_records_are_not_rewritten(spark, tmp_path):
     def files_after(folder: str, delivery: list[dict]) -> dict[int, set[Path]]:
         data_dir = rows.write_tables(tmp_path / folder, **STORED, csv_records=delivery)

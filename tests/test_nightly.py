@@ -1,6 +1,7 @@
 """The whole night, stopped and resumed."""
 
 import logging
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from keepbook.models.churn import TrainingSettings
 from keepbook.plans import bi
 from keepbook.plans.nightly import Night, nightly_refresh
+from tests import rows
 from tests.comparing import assert_same_rows, records, sql_rows
 from tests.faults import stopped_at
 
@@ -38,6 +40,18 @@ def test_a_stopped_night_resumes_without_redoing_stages(spark, small_dir, tmp_pa
     assert "revenue_at_risk" in caplog.text
 
 
+def test_a_night_starts_over_when_its_inputs_change(spark, tmp_path):
+    data_dir = rows.write_tables(tmp_path / "in")
+
+    def builds_snapshots(threshold: str) -> bool:
+        night = Night(spark, data_dir, str(tmp_path / "out"), threshold=Decimal(threshold))
+        return night.run(stop_after="snapshots") == ["snapshots"]
+
+    assert [*map(builds_snapshots, ["0.1", "0.1", "0.2", "0.1"])] == [True, False, True, True]
+    rows.append_rows(data_dir, "subscriptions", [rows.subscription()])
+    assert builds_snapshots("0.1")
+
+
 def test_an_unknown_stage_is_refused(spark, empty_dir, tmp_path):
     with pytest.raises(ValueError, match="Unknown stage"):
         Night(spark, empty_dir, str(tmp_path)).run(stop_after="breakfast")

@@ -1,17 +1,21 @@
 """Every job whose result SQL can state, against that statement run by DuckDB."""
 
+import re
+
 import pytest
 
 from keepbook import plain_sql
 from keepbook.cli import jobs
-from tests.comparing import assert_same_rows, records, sql_rows
+from tests.comparing import assert_same_rows, physical_plan, records, sql_rows
 
 # The night trains a model, and is compared with its statement along with its other tests.
 STATED = sorted(set(jobs()) & set(plain_sql.names()) - {"nightly_refresh"})
 
 
 def check(spark, data_dir: str, name: str) -> None:
-    assert_same_rows(records(jobs()[name](spark, data_dir)), sql_rows(data_dir, name))
+    result = jobs()[name](spark, data_dir)
+    assert_same_rows(records(result), sql_rows(data_dir, name))
+    assert not re.search("Cartesian|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keepbook.operators import skew
-from tests.comparing import assert_same_rows, largest_share, records
+from tests.comparing import assert_same_rows, largest_share, physical_plan, records
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -32,7 +32,7 @@ def test_a_salted_join_splits_hot_and_null_keys(facts, dimension):
 def test_a_lookup_is_broadcast_only_within_its_size(facts, dimension, allowed_bytes, is_shuffled):
     joined = skew.lookup_join(facts, dimension, ["key"], ["id"], allowed_bytes)
     assert_same_rows(records(joined), records(facts.join(dimension, "key", "left")))
-    assert ("SortMergeJoin" in joined._jdf.queryExecution().toString()) == is_shuffled
+    assert ("SortMergeJoin" in physical_plan(joined)) == is_shuffled
 
 
 @pytest.mark.parametrize("allowed_keys", [0, 100])
