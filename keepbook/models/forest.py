@@ -18,6 +18,9 @@ from pyspark import cloudpickle
 Tree = Mapping[int, Mapping]
 MAX_DEPTH = 6
 
+# Re-scoring runs twice as fast in pieces whose bit sets fit the processor's cache.
+ACCOUNTS_IN_CACHE = 512
+
 
 class Forest:
     """Trees and their calibration; the size depends on the training settings, not on the data."""
@@ -53,16 +56,9 @@ class Forest:
 
     def rescore(self, inputs: np.ndarray, slots: Sequence[int], values: np.ndarray) -> np.ndarray:
         """Probabilities as things are, then with each of ``slots`` alone set to its ``values``."""
-        own = [self._barred_by(slot, column) for slot, column in enumerate(inputs)]
-        once, twice = np.zeros_like(own[0]), np.zeros_like(own[0])
-        for barred in own:
-            twice |= once & barred
-            once |= barred
-        margins = [self._margin(once)]
-        for slot, column in zip(slots, values):
-            by_others = twice | (once & ~own[slot])
-            margins.append(self._margin(by_others | self._barred_by(slot, column)))
-        return self.probability(np.array(margins))
+        pieces = 1 + inputs.shape[1] // ACCOUNTS_IN_CACHE
+        parts = zip(np.array_split(inputs, pieces, axis=1), np.array_split(values, pieces, axis=1))
+        return self.probability(np.hstack([self._margins(own, slots, new) for own, new in parts]))
 
     def shapley(self, inputs: np.ndarray) -> np.ndarray:
         """Exact Shapley values of the margin, with the training rows as background.
@@ -71,7 +67,7 @@ class Forest:
         passes if the feature is known, else the share of training rows that do. So a leaf's values
         depend only on which features pass (Yang, "Fast TreeSHAP", 2021).
         """
-        bins = [np.searchsorted(cuts, column) for cuts, column in zip(self.cuts, inputs)]
+        bins = list(map(np.searchsorted, self.cuts, inputs))
         values = np.zeros(inputs.shape)
         for tree, shares in enumerate(self.shares):
             own = ~np.array([barred[:, tree].take(at) for barred, at in zip(self.barred, bins)])
@@ -83,8 +79,20 @@ class Forest:
                 values[slots[leaf]] += (self.payouts[tree, leaf] * tables[leaf]).take(passing, 1)
         return values
 
-    def _barred_by(self, slot: int, values: np.ndarray) -> np.ndarray:
-        return self.barred[slot][np.searchsorted(self.cuts[slot], values)]
+    def _margins(self, inputs: np.ndarray, slots: Sequence[int], values: np.ndarray) -> np.ndarray:
+        bins = list(map(np.searchsorted, self.cuts, inputs))
+        own = [barred[at] for barred, at in zip(self.barred, bins)]
+        once, twice = np.zeros_like(own[0]), np.zeros_like(own[0])
+        for barred in own:
+            twice |= once & barred
+            once |= barred
+        margins = np.tile(self._margin(once), (1 + len(slots), 1))
+        for margin, slot, column in zip(margins[1:], slots, values):
+            new_bins = np.searchsorted(self.cuts[slot], column)
+            moved = np.flatnonzero(new_bins != bins[slot])
+            by_others = twice[moved] | (once[moved] & ~own[slot][moved])
+            margin[moved] = self._margin(by_others | self.barred[slot][new_bins[moved]])
+        return margins
 
     def _margin(self, barred: np.ndarray) -> np.ndarray:
         first_open = np.bitwise_count(barred & ~(barred + 1))
