@@ -29,7 +29,8 @@ def jobs() -> dict[str, Job]:
             module = importlib.import_module(entry.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 is_own = function.__module__ == entry.name and not name.startswith("_")
-                if is_own and [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]:
+                parameters = list(inspect.signature(function).parameters)
+                if is_own and parameters[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return found
 

@@ -18,7 +18,7 @@ from keepbook.sources.schemas import SCORED_CUSTOMERS
 
 
 def swap_drivers(model: ChurnModel, snapshot: DataFrame) -> DataFrame:
-    """One row per account and driver, re-scored with only that driver moved to its healthy value."""
+    """One row per account and driver, re-scored with only that driver at its healthy value."""
     probability = F.col("probabilities")[0]
     scenarios = [
         F.struct(

@@ -1,6 +1,5 @@
 """Re-scoring accounts with one feature changed at a time, in the task that holds the account."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,11 +21,11 @@ def load_forests(spark: SparkSession, model: ChurnModel) -> list[Forest]:
     def load(index: int) -> Forest:
         trees, calibration = model.folds[index]
         saved = spark.read.parquet(files.join(part_path(model.folds_dir, index, "trees"), "data"))
-        nodes = defaultdict(dict)
+        nodes = [{} for _ in range(trees.getNumTrees)]
         for row in saved.toArrow().to_pylist():
             nodes[row["treeID"]][row["nodeData"]["id"]] = row["nodeData"]
         steps = calibration.boundaries.toArray(), calibration.predictions.toArray()
-        return Forest([nodes[n] for n in sorted(nodes)], trees.treeWeights, steps, trees.numFeatures)
+        return Forest(nodes, trees.treeWeights, steps, trees.numFeatures)
 
     return run_concurrently(spark, load, range(len(model.folds)))
 

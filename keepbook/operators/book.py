@@ -1,5 +1,6 @@
 """The book: scored accounts with their risk priced in money and explained by reasons."""
 
+from collections.abc import Iterable
 from datetime import date
 from decimal import Decimal
 
@@ -14,6 +15,19 @@ from keepbook.settings import GROSS_MARGIN
 from keepbook.sources.schemas import SCORED_CUSTOMERS
 from keepbook.sources.tables import Catalog
 
+# The part of the scored table that follows from a score and a subscription alone.
+PRICED_COLUMNS = (
+    "customer_id",
+    "mrr",
+    "arr",
+    "churn_probability_90d",
+    "churn_probability_12m",
+    "risk_band",
+    "gross_margin_arr",
+    "revenue_at_risk",
+    "scored_at",
+)
+
 
 def scoring_run(model_scores: DataFrame, scored_at: date) -> DataFrame:
     """The outside model's scores of one date."""
@@ -107,21 +121,35 @@ def priced_scores(
     return with_economics(scores.join(subscriptions, "customer_id"), "churn_score", gross_margin)
 
 
-def priced_book(tables: Catalog, as_of: date, gross_margin: Decimal = GROSS_MARGIN) -> DataFrame:
-    """The outside model's run of ``as_of``, priced."""
-    run = scoring_run(tables["model_scores"], as_of)
-    return priced_scores(run, tables["subscriptions"], gross_margin)
-
-
-def explained_book(tables: Catalog, as_of: date) -> DataFrame:
-    """The outside model's run of ``as_of``, priced and with its reasons."""
-    run = with_reasons(with_contributions(scoring_run(tables["model_scores"], as_of)))
-    return priced_scores(run, tables["subscriptions"])
-
+def outside_book(
+    tables: Catalog,
+    as_of: date,
+    columns: Iterable[str] = tuple(SCORED_CUSTOMERS.columns),
+    gross_margin: Decimal = GROSS_MARGIN,
+) -> DataFrame:
+    """The scored table from the outside model's run of ``as_of``, with accounts alive or not.
 
-def segmented_book(tables: Catalog, as_of: date) -> DataFrame:
-    """The explained book with each account's segment, which is all that offers need."""
-    return with_customer(explained_book(tables, as_of), tables["customers"], "segment")
+    It has the priced columns and ``columns``. Only the tables that those need are joined.
+    """
+    wanted, dates = {*PRICED_COLUMNS, *columns}, [as_of]
+    run = scoring_run(tables["model_scores"], as_of)
+    if wanted & {"reasons", "primary_reason", "price_sensitivity"}:
+        run = with_reasons(with_contributions(run))
+    accounts = priced_scores(run, tables["subscriptions"], gross_margin)
+    accounts = accounts.withColumn("snapshot_date", F.lit(as_of))
+    if wanted & {"segment", "industry", "state", "tenure_months"}:
+        accounts = features.with_profile(accounts, tables["customers"])
+    if wanted & {"tier", *features.ENGAGEMENT, *features.MOMENTUM}:
+        accounts = features.with_plan(accounts, tables["price_plans"])
+    if wanted & features.MOMENTUM.keys():
+        accounts = features.with_usage(accounts, tables["usage_monthly"], dates)
+    elif wanted & features.ENGAGEMENT.keys():
+        accounts = features.with_engagement(accounts, tables["usage_monthly"], dates)
+    if wanted & features.SUPPORT.keys():
+        accounts = features.with_recent_support(accounts, tables["support_tickets"], dates)
+    if wanted & features.BILLING.keys():
+        accounts = features.with_billing(accounts, tables["invoices"], dates)
+    return accounts.select([name for name in SCORED_CUSTOMERS.columns if name in wanted])
 
 
 def with_customer(rows: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
@@ -132,23 +160,3 @@ def with_customer(rows: DataFrame, customers: DataFrame, *columns: str) -> DataF
 def named_accounts(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows of known customers, with their ``company_name``."""
     return rows.join(customers.select("customer_id", "company_name"), "customer_id")
-
-
-def with_key_facts(book: DataFrame, tables: Catalog, as_of: date) -> DataFrame:
-    """Add the contract and the last quarter's usage and support, which is what dashboards show."""
-    accounts = _with_contract_and_support(book, tables, as_of)
-    return features.with_engagement(accounts, tables["usage_monthly"], [as_of])
-
-
-def scored_customers(tables: Catalog, as_of: date) -> DataFrame:
-    """The full scored table from the outside model's run, whether or not an account is alive."""
-    accounts = _with_contract_and_support(explained_book(tables, as_of), tables, as_of)
-    accounts = features.with_usage(accounts, tables["usage_monthly"], [as_of])
-    accounts = features.with_billing(accounts, tables["invoices"], [as_of])
-    return accounts.select(*SCORED_CUSTOMERS.columns)
-
-
-def _with_contract_and_support(book: DataFrame, tables: Catalog, as_of: date) -> DataFrame:
-    dated = book.withColumn("snapshot_date", F.lit(as_of))
-    accounts = features.with_contract(dated, tables["customers"], tables["price_plans"])
-    return features.with_recent_support(accounts, tables["support_tickets"], [as_of])

@@ -120,7 +120,8 @@ def revenue_movements(subscriptions: DataFrame, changed: DataFrame) -> DataFrame
 
     def paying(rows: DataFrame, name: str) -> DataFrame:
         terms = F.struct("mrr", F.col("seats_licensed").cast("bigint").alias("seats"))
-        return rows.select("subscription_id", F.when(F.col("status") == "Active", terms).alias(name))
+        is_active = F.col("status") == "Active"
+        return rows.select("subscription_id", F.when(is_active, terms).alias(name))
 
     before, after = F.col("before"), F.col("after")
     kinds = {
@@ -130,6 +131,7 @@ def revenue_movements(subscriptions: DataFrame, changed: DataFrame) -> DataFrame
         "expansion": after.mrr > before.mrr,
         "contraction": after.mrr < before.mrr,
     }
+    mrr, seats = (F.sum(or_zero(after[term]) - or_zero(before[term])) for term in ("mrr", "seats"))
     stored = paying(subscriptions, "before").withColumn("is_stored", F.lit(True))
     return (
         paying(changed, "after")
@@ -137,8 +139,8 @@ def revenue_movements(subscriptions: DataFrame, changed: DataFrame) -> DataFrame
         .groupBy(first_that_holds(kinds, "unchanged").alias("movement"))
         .agg(
             F.count("*").alias("subscriptions"),
-            F.sum(or_zero(after.mrr) - or_zero(before.mrr)).cast(MONEY_SUM_TYPE).alias("mrr_change"),
-            F.sum(or_zero(after.seats) - or_zero(before.seats)).alias("seat_change"),
+            mrr.cast(MONEY_SUM_TYPE).alias("mrr_change"),
+            seats.alias("seat_change"),
         )
     )
 

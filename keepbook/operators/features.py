@@ -133,20 +133,22 @@ def with_plan(accounts: DataFrame, price_plans: DataFrame) -> DataFrame:
     return lookup_join(accounts, plans, ["plan_id"], spread_by=["customer_id"])
 
 
+def with_profile(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add who the customer is and how long it has been with us; null for an unknown one."""
+    profiles = customers.select(
+        "customer_id", "signup_date", "segment", "industry", "acquisition_channel", "state"
+    )
+    tenure = days_as_months(F.datediff("snapshot_date", "signup_date"))
+    return accounts.join(profiles, "customer_id", "left").withColumn("tenure_months", tenure)
+
+
 def with_contract(accounts: DataFrame, customers: DataFrame, price_plans: DataFrame) -> DataFrame:
-    """Add who the customer is, what it bought and how long it has been with us.
+    """Add the customer's profile, its plan and its yearly revenue.
 
     Subscriptions hold today's terms only, so a past snapshot sees today's price and seats.
     """
-    profiles = customers.select(
-        "customer_id", "signup_date", "segment", "industry", "acquisition_channel", "state"
-    )
-    return with_plan(accounts.join(profiles, "customer_id", "left"), price_plans).withColumns(
-        {
-            "tenure_months": days_as_months(F.datediff("snapshot_date", "signup_date")),
-            "arr": annual_revenue("mrr"),
-        }
-    )
+    described = with_plan(with_profile(accounts, customers), price_plans)
+    return described.withColumn("arr", annual_revenue("mrr"))
 
 
 def with_engagement(accounts: DataFrame, usage: DataFrame, dates: Sequence[date]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Retention offers for a whole book at once.
 
-Accounts need ``mrr``, ``churn_probability_90d``, ``price_sensitivity`` and ``segment``. An account's
-discount levels are unfolded and reduced again in the task that holds it: they are never shuffled.
+Accounts need ``mrr``, ``churn_probability_90d`` and the ``OFFER_FACTS``. An account's discount
+levels are unfolded and reduced again in the task that holds it: they are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -23,6 +23,8 @@ from keepbook.functions.offers import (
 from keepbook.functions.risk import annual_probability, is_at_risk
 from keepbook.settings import AT_RISK_THRESHOLD, GROSS_MARGIN
 
+OFFER_FACTS = ("segment", "price_sensitivity", "primary_reason")
+
 DEFAULT_DISCOUNT = 0.15
 DEFAULT_HORIZON_MONTHS = 12
 
@@ -69,7 +71,7 @@ def evaluate(
     horizon_months: Column | int = DEFAULT_HORIZON_MONTHS,
     gross_margin: Decimal | float = GROSS_MARGIN,
 ) -> DataFrame:
-    """Value one discount for every account, and advise on it; also needs ``primary_reason``."""
+    """Value one discount for every account, and advise on it."""
     staked, stakes = with_stakes(accounts, horizon_months, gross_margin)
     discount = F.lit(discount)
     before, after = stakes.annual_risk, F.col("_risk_with_offer")
@@ -122,7 +124,7 @@ def with_curve(
     levels_pct: Sequence[int] = SWEEP_LEVELS,
     horizon_months: int = DEFAULT_HORIZON_MONTHS,
 ) -> DataFrame:
-    """Add the ``benefit_curve`` as an array, and the first of its highest points, ``best_offer``."""
+    """Add the ``benefit_curve`` as an array, and its first highest point as ``best_offer``."""
     staked, stakes = with_stakes(accounts, horizon_months)
     curve = stakes.curve(_levels(levels_pct)).alias("benefit_curve")
     benefits = F.col("benefit_curve.expected_benefit")

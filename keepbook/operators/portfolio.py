@@ -20,6 +20,15 @@ from keepbook.operators.offers import recoverable_total
 from keepbook.settings import AT_RISK_THRESHOLD
 
 HISTOGRAM_BINS = range(5, 51)
+BAND_FACTS = (
+    "seat_utilisation",
+    "feature_adoption",
+    "t90_tickets",
+    "t90_avg_csat",
+    "late_payment_rate_180d",
+    "discount_pct",
+    "tenure_months",
+)
 
 
 def kpis(book: DataFrame, threshold: Decimal = AT_RISK_THRESHOLD) -> DataFrame:
@@ -98,7 +107,7 @@ def band_ladders(history: DataFrame) -> DataFrame:
 
 
 def reason_summary(book: DataFrame, threshold: Decimal = AT_RISK_THRESHOLD) -> DataFrame:
-    """The at-risk accounts by primary reason, ranked by the revenue that each reason puts at risk."""
+    """The at-risk accounts by primary reason, ranked by the revenue that each puts at risk."""
     by_reason = (
         book.where(is_at_risk(threshold))
         .groupBy("primary_reason")

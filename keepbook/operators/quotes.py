@@ -21,15 +21,7 @@ REQUEST_COLUMNS = [
     "horizon_months",
     "outcome",
 ]
-ACCOUNT_COLUMNS = [
-    "customer_id",
-    "segment",
-    "mrr",
-    "churn_probability_90d",
-    "price_sensitivity",
-    "primary_reason",
-    "reasons",
-]
+ACCOUNT_COLUMNS = ["customer_id", "mrr", "churn_probability_90d", *offers.OFFER_FACTS, "reasons"]
 
 
 def screen(requests: DataFrame, book: DataFrame) -> DataFrame:

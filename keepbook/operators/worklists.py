@@ -12,6 +12,19 @@ from keepbook.operators.book import named_accounts
 from keepbook.operators.ranking import with_rank
 from keepbook.settings import AT_RISK_THRESHOLD
 
+# What the action list shows of an account besides its risk and money.
+KEY_FACTS = (
+    "segment",
+    "tier",
+    "state",
+    "primary_reason",
+    "reasons",
+    "discount_pct",
+    "seat_utilisation",
+    "t90_tickets",
+    "tenure_months",
+)
+
 DEFAULT_SORT = "revenue_at_risk"
 MAX_PAGE_SIZE = 500
 

@@ -1,5 +1,7 @@
 """Batch jobs. Each takes a session and the folder of source tables, and returns a DataFrame.
 
 Jobs that write tables also take an ``output_dir``; without one they write into a new folder under
-``spark.checkpoint.dir``. The ``sql`` folder states the same results as plain SQL for the tests.
+``spark.checkpoint.dir``. Jobs about scored accounts take a ``scored_source``, such as the output
+folder of a night; without one they use the outside model's scores. The ``sql`` folder states the
+same results as plain SQL for the tests.
 """

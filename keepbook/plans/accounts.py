@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepbook.functions.risk import is_at_risk
-from keepbook.operators import book, concentration, worklists
+from keepbook.operators import concentration, worklists
+from keepbook.operators.book import named_accounts, with_customer
 from keepbook.operators.frames import union_all
 from keepbook.operators.worklists import PageRequest
+from keepbook.plans.books import open_book
 from keepbook.settings import AT_RISK_THRESHOLD, REPORTING_DATE
-from keepbook.sources.schemas import SCORED_CUSTOMERS
 from keepbook.sources.tables import Tables
 from keepbook.sources.workspace import materialize
 
@@ -28,7 +29,6 @@ DEFAULT_PAGES = MappingProxyType(
 DEFAULT_SEARCH = "café|labs.*ltd"
 
 PAGE_COLUMNS = ["customer_id", "segment", "risk_band", "primary_reason", "mrr", "revenue_at_risk"]
-SORTABLE_COLUMNS = [*SCORED_CUSTOMERS.columns, "company_name"]
 
 
 def action_list(
@@ -36,11 +36,12 @@ def action_list(
     data_dir: str,
     as_of: date = REPORTING_DATE,
     threshold: Decimal = AT_RISK_THRESHOLD,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """Every at-risk account ranked by expected loss, with its name, reasons and key facts."""
     tables = Tables(spark, data_dir)
-    accounts = book.with_key_facts(book.explained_book(tables, as_of), tables, as_of)
-    return worklists.prioritized(accounts, tables["customers"], threshold)
+    book = open_book(tables, as_of, scored_source, worklists.KEY_FACTS)
+    return worklists.prioritized(book, tables["customers"], threshold)
 
 
 def action_list_pages(
@@ -49,20 +50,15 @@ def action_list_pages(
     as_of: date = REPORTING_DATE,
     threshold: Decimal = AT_RISK_THRESHOLD,
     pages: Mapping[str, PageRequest] = DEFAULT_PAGES,
+    scored_source: str | None = None,
 ) -> DataFrame:
-    """Answer named requests for filtered, sorted pages of the at-risk accounts.
-
-    Any column of the scored table can be the sort; activity is read only if one calls for it.
-    """
+    """Answer named requests for pages of the at-risk accounts, sorted by any scored column."""
     tables = Tables(spark, data_dir)
-    needed = {*PAGE_COLUMNS, *(r.sort for r in pages.values() if r.sort in SORTABLE_COLUMNS)}
-    needed |= {"company_name" for request in pages.values() if request.search}
-    accounts = book.segmented_book(tables, as_of)
-    if not needed <= {*accounts.columns, "company_name"}:
-        accounts = book.scored_customers(tables, as_of)
-    if "company_name" in needed:
-        accounts = book.with_customer(accounts, tables["customers"], "company_name")
-    at_risk = materialize(accounts.where(is_at_risk(threshold)).select(*sorted(needed)))
+    sorts = [request.sort for request in pages.values()]
+    book = open_book(tables, as_of, scored_source, [*PAGE_COLUMNS, *sorts])
+    if "company_name" in sorts or any(request.search for request in pages.values()):
+        book = with_customer(book, tables["customers"], "company_name")
+    at_risk = materialize(book.where(is_at_risk(threshold)))
     return union_all(
         worklists.page(at_risk, request).select(
             F.lit(name).alias("page_name"), "list_position", "total_matches", *PAGE_COLUMNS
@@ -77,19 +73,25 @@ def account_search(
     pattern: str = DEFAULT_SEARCH,
     as_of: date = REPORTING_DATE,
     threshold: Decimal = AT_RISK_THRESHOLD,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """The at-risk accounts whose company name matches a regular expression, in any case."""
     tables = Tables(spark, data_dir)
-    named = book.named_accounts(book.priced_book(tables, as_of), tables["customers"])
+    named = named_accounts(open_book(tables, as_of, scored_source), tables["customers"])
     found = named.where(is_at_risk(threshold) & worklists.name_matches(pattern))
     return found.select("customer_id", "company_name", "churn_probability_90d", "revenue_at_risk")
 
 
-def account_lookup(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def account_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    scored_source: str | None = None,
+) -> DataFrame:
     """The scored record of every account that an offer was requested for."""
     tables = Tables(spark, data_dir)
-    accounts = book.explained_book(tables, as_of)
-    return worklists.requested_accounts(tables["offer_requests"], accounts)
+    book = open_book(tables, as_of, scored_source, ["reasons"])
+    return worklists.requested_accounts(tables["offer_requests"], book)
 
 
 def pareto_revenue_at_risk(
@@ -97,8 +99,9 @@ def pareto_revenue_at_risk(
     data_dir: str,
     as_of: date = REPORTING_DATE,
     share: Decimal = concentration.PARETO_SHARE,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """The accounts that together hold the first 80% of all revenue at risk."""
     tables = Tables(spark, data_dir)
-    named = book.named_accounts(book.priced_book(tables, as_of), tables["customers"])
+    named = named_accounts(open_book(tables, as_of, scored_source), tables["customers"])
     return concentration.pareto_accounts(named, share)

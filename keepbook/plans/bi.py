@@ -5,12 +5,14 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepbook.operators import book, cohorts, concentration, features, history, star
+from keepbook.operators import cohorts, concentration, history, star
 from keepbook.operators.frames import small_frame
+from keepbook.plans.books import open_book
 from keepbook.session import run_concurrently
 from keepbook.settings import AT_RISK_THRESHOLD, REPORTING_DATE
 from keepbook.sources import files
 from keepbook.sources.csv_files import read_csv, write_csv
+from keepbook.sources.schemas import SCORED_CUSTOMERS
 from keepbook.sources.tables import Catalog, Tables
 from keepbook.sources.workspace import output_folder
 
@@ -26,9 +28,15 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.customer_dimension(tables["customers"], tables["subscriptions"])
 
 
-def fact_scored(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def fact_scored(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    scored_source: str | None = None,
+) -> DataFrame:
     """The main fact: the scored table with flat reasons, a month key and a risk bucket."""
-    return star.scored_fact(book.scored_customers(Tables(spark, data_dir), as_of))
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, SCORED_CUSTOMERS.columns)
+    return star.scored_fact(book)
 
 
 def fact_monthly(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -42,12 +50,16 @@ def fact_cohort(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 
 
 def bi_star_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    scored_source: str | None = None,
 ) -> DataFrame:
-    """Export the star schema of the outside model's run as six CSV folders."""
+    """Export the star schema of one scoring run as six CSV folders."""
     tables = Tables(spark, data_dir)
-    scored = book.scored_customers(tables, as_of)
-    return export_star(scored, tables, output_folder(spark, output_dir, "star"), as_of)
+    book = open_book(tables, as_of, scored_source, SCORED_CUSTOMERS.columns)
+    return export_star(book, tables, output_folder(spark, output_dir, "star"), as_of)
 
 
 def export_star(scored: DataFrame, tables: Catalog, output_dir: str, as_of: date) -> DataFrame:
@@ -65,12 +77,15 @@ def export_star(scored: DataFrame, tables: Catalog, output_dir: str, as_of: date
 
 
 def star_relationship_check(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """Check that every fact row finds exactly one row in each of its dimensions."""
     tables = Tables(spark, data_dir)
-    scored = features.with_plan(book.explained_book(tables, as_of), tables["price_plans"])
-    return star.relationship_report(star.star_schema(scored, tables, as_of))
+    book = open_book(tables, as_of, scored_source, ["tier", "reasons"])
+    return star.relationship_report(star.star_schema(book, tables, as_of))
 
 
 def portfolio_measures_cube(
@@ -78,28 +93,31 @@ def portfolio_measures_cube(
     data_dir: str,
     as_of: date = REPORTING_DATE,
     threshold: Decimal = AT_RISK_THRESHOLD,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """The count, money and risk measures for every combination of segment, tier and state."""
-    return star.measures_cube(_sliceable(Tables(spark, data_dir), as_of), threshold=threshold)
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, star.SLICERS)
+    return star.measures_cube(book, threshold=threshold)
 
 
 def top_accounts_risk_share(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, top: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    top: int = 20,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """The share of revenue at risk that the worst accounts hold, overall and in each segment."""
-    tables = Tables(spark, data_dir)
-    accounts = book.with_customer(book.priced_book(tables, as_of), tables["customers"], "segment")
-    return concentration.top_share(accounts, top)
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, ["segment"])
+    return concentration.top_share(book, top)
 
 
 def segment_tier_matrix(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """Predicted churn and revenue at risk, with segments down and plan tiers across."""
-    return star.tier_matrix(_sliceable(Tables(spark, data_dir), as_of))
-
-
-def _sliceable(tables: Catalog, as_of: date) -> DataFrame:
-    priced = book.priced_book(tables, as_of)
-    accounts = book.with_customer(priced, tables["customers"], "segment", "state")
-    return features.with_plan(accounts, tables["price_plans"])
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, ["segment", "tier"])
+    return star.tier_matrix(book)

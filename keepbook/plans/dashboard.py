@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepbook.functions.numbers import or_zero
-from keepbook.operators import book, cohorts, features, history, portfolio, worklists
+from keepbook.operators import cohorts, history, portfolio, worklists
 from keepbook.operators.frames import union_all
+from keepbook.operators.offers import OFFER_FACTS
+from keepbook.plans.books import open_book
 from keepbook.session import run_concurrently
 from keepbook.settings import AT_RISK_THRESHOLD, REPORTING_DATE
 from keepbook.sources.stored import StoredTable
@@ -27,35 +29,16 @@ CONTROL_COLUMNS = {
     "v_action_list": "revenue_at_risk",
 }
 
-# What the views read of the scored table.
-VIEW_INPUTS = [
-    "customer_id",
-    "scored_at",
-    "segment",
-    "tier",
-    "state",
-    "mrr",
-    "arr",
-    "discount_pct",
-    "tenure_months",
-    "seat_utilisation",
-    "t90_tickets",
-    "churn_probability_90d",
-    "risk_band",
-    "revenue_at_risk",
-    "primary_reason",
-    "reasons",
-]
-
 
 def portfolio_kpis(
     spark: SparkSession,
     data_dir: str,
     as_of: date = REPORTING_DATE,
     threshold: Decimal = AT_RISK_THRESHOLD,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """The headline row: accounts, accounts at risk, predicted churn and revenue at risk."""
-    return portfolio.kpis(book.priced_book(Tables(spark, data_dir), as_of), threshold)
+    return portfolio.kpis(open_book(Tables(spark, data_dir), as_of, scored_source), threshold)
 
 
 def dashboard_headline(
@@ -63,14 +46,21 @@ def dashboard_headline(
     data_dir: str,
     as_of: date = REPORTING_DATE,
     threshold: Decimal = AT_RISK_THRESHOLD,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """The headline row with its threshold, and what the best offers could win back."""
-    return portfolio.headline(book.segmented_book(Tables(spark, data_dir), as_of), threshold)
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, OFFER_FACTS)
+    return portfolio.headline(book, threshold)
 
 
-def risk_bands(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def risk_bands(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    scored_source: str | None = None,
+) -> DataFrame:
     """Accounts and money per risk band, with each band's share of the book."""
-    return portfolio.band_summary(book.priced_book(Tables(spark, data_dir), as_of))
+    return portfolio.band_summary(open_book(Tables(spark, data_dir), as_of, scored_source))
 
 
 def churn_reasons(
@@ -78,16 +68,23 @@ def churn_reasons(
     data_dir: str,
     as_of: date = REPORTING_DATE,
     threshold: Decimal = AT_RISK_THRESHOLD,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """The at-risk accounts' revenue at risk by primary reason, ranked."""
-    return portfolio.reason_summary(book.explained_book(Tables(spark, data_dir), as_of), threshold)
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, ["primary_reason"])
+    return portfolio.reason_summary(book, threshold)
 
 
-def segment_risk(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def segment_risk(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    scored_source: str | None = None,
+) -> DataFrame:
     """Risk, money, seat use and support load by segment and plan tier."""
-    tables = Tables(spark, data_dir)
-    accounts = book.with_key_facts(book.priced_book(tables, as_of), tables, as_of)
-    return portfolio.segment_summary(accounts)
+    facts = ["segment", "tier", "seat_utilisation", "t90_tickets"]
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, facts)
+    return portfolio.segment_summary(book)
 
 
 def risk_histogram(
@@ -95,21 +92,32 @@ def risk_histogram(
     data_dir: str,
     as_of: date = REPORTING_DATE,
     bins: Sequence[int] = (5, 20, 50),
+    scored_source: str | None = None,
 ) -> DataFrame:
     """Accounts and yearly revenue over equal probability buckets, at several resolutions."""
-    return portfolio.histogram(book.priced_book(Tables(spark, data_dir), as_of), bins)
+    return portfolio.histogram(open_book(Tables(spark, data_dir), as_of, scored_source), bins)
 
 
-def band_profile(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def band_profile(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    scored_source: str | None = None,
+) -> DataFrame:
     """Raw usage, support and billing facts per band, as a check that the scores mean something."""
-    tables = Tables(spark, data_dir)
-    accounts = book.with_key_facts(book.priced_book(tables, as_of), tables, as_of)
-    return portfolio.band_facts(features.with_billing(accounts, tables["invoices"], [as_of]))
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, portfolio.BAND_FACTS)
+    return portfolio.band_facts(book)
 
 
-def filter_options(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def filter_options(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    scored_source: str | None = None,
+) -> DataFrame:
     """The segments, bands and reasons by which the book can be filtered, in display order."""
-    return portfolio.filter_choices(book.segmented_book(Tables(spark, data_dir), as_of))
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, ["segment", "primary_reason"])
+    return portfolio.filter_choices(book)
 
 
 def dashboard_views_refresh(
@@ -118,12 +126,12 @@ def dashboard_views_refresh(
     output_dir: str | None = None,
     as_of: date = REPORTING_DATE,
     threshold: Decimal = AT_RISK_THRESHOLD,
+    scored_source: str | None = None,
 ) -> DataFrame:
-    """Store the seven dashboard views of the outside model's run, with a control total for each."""
+    """Store the seven dashboard views of one scoring run, with a control total for each."""
     tables = Tables(spark, data_dir)
-    accounts = book.with_key_facts(book.explained_book(tables, as_of), tables, as_of)
-    scored = materialize(accounts.select(*VIEW_INPUTS))
-    return store_views(scored, tables, output_folder(spark, output_dir, "views"), as_of, threshold)
+    book = materialize(open_book(tables, as_of, scored_source, worklists.KEY_FACTS))
+    return store_views(book, tables, output_folder(spark, output_dir, "views"), as_of, threshold)
 
 
 def store_views(

@@ -27,7 +27,7 @@ def validation_metrics(
 def revenue_loss_backtest(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Expected against actual lost revenue: scores can fit the accounts and still miss the money."""
+    """Expected against actual lost revenue: scores may fit the accounts yet miss the money."""
     tables = Tables(spark, data_dir)
     priced = book.priced_scores(_matured_cases(tables, as_of), tables["subscriptions"])
     return evaluation.expected_against_actual_loss(priced)
@@ -83,4 +83,5 @@ def _cases(tables: Catalog, scored_at: date) -> DataFrame:
 
 def _matured_cases(tables: Catalog, as_of: date) -> DataFrame:
     has_matured = F.col("scored_at") <= as_of - timedelta(days=HORIZON_DAYS)
-    return evaluation.scored_cases(tables["model_scores"].where(has_matured), tables["churn_events"])
+    runs = tables["model_scores"].where(has_matured)
+    return evaluation.scored_cases(runs, tables["churn_events"])

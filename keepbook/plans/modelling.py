@@ -97,16 +97,7 @@ def counterfactual_contributions(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """For every account and driver, the risk that would go if only that driver were healthy."""
-    model, snapshot = _model_and_snapshot(spark, data_dir, model_dir, as_of)
-    return counterfactuals.swap_drivers(model, snapshot).select(
-        "customer_id",
-        "feature",
-        "current_value",
-        "swapped_value",
-        "probability",
-        "swapped_probability",
-        "contribution",
-    )
+    return counterfactuals.swap_drivers(*_model_and_snapshot(spark, data_dir, model_dir, as_of))
 
 
 def shapley_reasons(
@@ -119,12 +110,13 @@ def shapley_reasons(
 def permutation_importance(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, valid_date: date = VALID_DATE
 ) -> DataFrame:
-    """Rank the features by the validation AUC lost when each is shuffled; file it with the model."""
+    """Rank the features by the validation AUC lost when each is shuffled, and file that too."""
     model_dir = _model_folder(spark, data_dir, model_dir)
     ranking = importance.rank_features(*_model_and_snapshot(spark, data_dir, model_dir, valid_date))
     write_csv(ranking.coalesce(1), files.join(model_dir, "feature_importance.csv"))
-    top = [row.asDict() for row in ranking.select("feature", "importance").take(FEATURES_IN_DOCUMENT)]
-    document = read_metrics(spark, model_dir) | {"importance": top}
+    top = ranking.where(F.col("importance_rank") <= FEATURES_IN_DOCUMENT)
+    listed = _as_records(top.select("importance_rank", "feature", "importance"))
+    document = read_metrics(spark, model_dir) | {"importance": listed}
     files.write_json(spark, files.join(model_dir, METRICS_DOCUMENT), document)
     return ranking
 
@@ -172,7 +164,8 @@ def logistic_baseline(
 ) -> DataFrame:
     """Odds ratios of the churn drivers: a baseline for the boosted model that can be read."""
     snapshot = build_snapshots(Tables(spark, data_dir), [train_date], as_of)
-    ratios = linear.odds_ratios(materialize(snapshot.select(*DRIVER_FEATURES, LABEL)), DRIVER_FEATURES)
+    accounts = materialize(snapshot.select(*DRIVER_FEATURES, LABEL))
+    ratios = linear.odds_ratios(accounts, DRIVER_FEATURES)
     return small_frame(spark, ratios.items(), "term string, odds_ratio double")
 
 
@@ -195,7 +188,7 @@ def time_to_churn_hazards(
 
 
 def _as_records(report: DataFrame) -> list[dict]:
-    """A report of at most ten rows, in the order of its first column."""
+    """A report of a few rows, in the order of its first column."""
     return [row.asDict() for row in sorted(report.collect())]
 
 

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
-from itertools import count, pairwise
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +80,7 @@ class Night:
         return self.spark.read.parquet(self._path("views", "v_portfolio_kpis"))
 
     def control_totals(self) -> DataFrame:
-        """Accounts and yearly revenue in the main outputs; those of the reporting date must agree."""
+        """Accounts and yearly revenue in the main outputs; today's four must agree."""
         outputs = {
             "features_train": self._snapshots(self.train_date),
             "features_valid": self._snapshots(self.valid_date),
@@ -102,12 +102,15 @@ class Night:
         """The record of this date's latest attempt, or of a new one if that had other inputs."""
         chosen = self.train_date, self.valid_date, self.threshold, self.gross_margin, self.settings
         inputs = f"inputs-{fingerprint(self.spark, self.data_dir, WAREHOUSE_TABLES, chosen)}"
-        attempts = (Progress(self.spark, self.output_dir, f"night-{self.as_of}-{n}") for n in count())
-        latest, unused = next((a, b) for a, b in pairwise(attempts) if not b.has_begun())
-        if latest.is_done(inputs):
-            return latest
-        unused.mark_done(inputs)
-        return unused
+
+        def attempt(number: int) -> Progress:
+            return Progress(self.spark, self.output_dir, f"night-{self.as_of}-attempt-{number}")
+
+        unused = next(number for number in count(1) if not attempt(number).has_begun())
+        if attempt(unused - 1).is_done(inputs):
+            return attempt(unused - 1)
+        attempt(unused).mark_done(inputs)
+        return attempt(unused)
 
     def _build_snapshots(self) -> None:
         dates = [self.train_date, self.valid_date, self.as_of]

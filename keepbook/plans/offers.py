@@ -6,8 +6,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from keepbook.operators import offers, quotes
-from keepbook.operators.book import segmented_book
-from keepbook.operators.offers import DEFAULT_DISCOUNT, DEFAULT_HORIZON_MONTHS
+from keepbook.operators.offers import DEFAULT_DISCOUNT, DEFAULT_HORIZON_MONTHS, OFFER_FACTS
+from keepbook.plans.books import open_book
 from keepbook.session import run_concurrently
 from keepbook.settings import AT_RISK_THRESHOLD, GROSS_MARGIN, REPORTING_DATE
 from keepbook.sources.stored import StoredTable
@@ -22,10 +22,11 @@ def offer_evaluation(
     discount: float = DEFAULT_DISCOUNT,
     horizon_months: int = DEFAULT_HORIZON_MONTHS,
     gross_margin: Decimal = GROSS_MARGIN,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """Value one discount for every account: risk removed, revenue saved, cost, benefit, return."""
-    accounts = segmented_book(Tables(spark, data_dir), as_of)
-    return offers.evaluate(accounts, discount, horizon_months, gross_margin).select(
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, OFFER_FACTS)
+    return offers.evaluate(book, discount, horizon_months, gross_margin).select(
         "customer_id",
         "churn_probability_12m",
         "churn_probability_12m_with_offer",
@@ -43,18 +44,22 @@ def offer_recommendations(
     data_dir: str,
     as_of: date = REPORTING_DATE,
     discount: float = DEFAULT_DISCOUNT,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """Advise for every account whether to offer the discount, with a sentence that says why."""
-    advised = offers.evaluate(segmented_book(Tables(spark, data_dir), as_of), discount)
-    return advised.select("customer_id", "recommendation", "rationale")
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, OFFER_FACTS)
+    return offers.evaluate(book, discount).select("customer_id", "recommendation", "rationale")
 
 
 def breakeven_discount(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """The deepest discount that still pays for itself: how far a negotiation can go."""
-    evaluated = offers.evaluate(segmented_book(Tables(spark, data_dir), as_of))
-    return evaluated.select("customer_id", "breakeven_discount_pct")
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, OFFER_FACTS)
+    return offers.evaluate(book).select("customer_id", "breakeven_discount_pct")
 
 
 def benefit_curve(
@@ -62,10 +67,11 @@ def benefit_curve(
     data_dir: str,
     as_of: date = REPORTING_DATE,
     horizon_months: int = DEFAULT_HORIZON_MONTHS,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """Every account's revenue saved, cost and benefit at each discount from 0% to 40%."""
-    accounts = segmented_book(Tables(spark, data_dir), as_of)
-    return offers.benefit_curves(accounts, horizon_months=horizon_months)
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, OFFER_FACTS)
+    return offers.benefit_curves(book, horizon_months=horizon_months)
 
 
 def best_offer(
@@ -73,10 +79,11 @@ def best_offer(
     data_dir: str,
     as_of: date = REPORTING_DATE,
     horizon_months: int = DEFAULT_HORIZON_MONTHS,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """The discount with the highest net benefit for every account, and whether it pays at all."""
-    accounts = segmented_book(Tables(spark, data_dir), as_of)
-    return offers.best_offers(accounts, horizon_months=horizon_months)
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, OFFER_FACTS)
+    return offers.best_offers(book, horizon_months=horizon_months)
 
 
 def recoverable_value(
@@ -84,9 +91,11 @@ def recoverable_value(
     data_dir: str,
     as_of: date = REPORTING_DATE,
     threshold: Decimal = AT_RISK_THRESHOLD,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """The net gain if every at-risk account that is worth an offer got its best one."""
-    return offers.recoverable_total(segmented_book(Tables(spark, data_dir), as_of), threshold)
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, OFFER_FACTS)
+    return offers.recoverable_total(book, threshold)
 
 
 def portfolio_discount_whatif(
@@ -94,14 +103,19 @@ def portfolio_discount_whatif(
     data_dir: str,
     as_of: date = REPORTING_DATE,
     gross_margin: Decimal = GROSS_MARGIN,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """What if the whole book got one discount? Totals for each level from 0% to 40%."""
-    accounts = segmented_book(Tables(spark, data_dir), as_of)
-    return offers.blanket_discounts(accounts, gross_margin=gross_margin)
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, OFFER_FACTS)
+    return offers.blanket_discounts(book, gross_margin=gross_margin)
 
 
 def offer_request_quotes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """Answer each discount request with its economics, advice and the account's best offer.
 
@@ -110,8 +124,8 @@ def offer_request_quotes(
     """
     output_dir = output_folder(spark, output_dir, "quotes")
     tables = Tables(spark, data_dir)
-    requests = materialize(tables["offer_requests"].distinct())
-    screened = quotes.screen(requests, segmented_book(tables, as_of))
+    book = open_book(tables, as_of, scored_source, quotes.ACCOUNT_COLUMNS)
+    screened = quotes.screen(materialize(tables["offer_requests"].distinct()), book)
     outputs = {"answered_requests": quotes.answers, "rejected_requests": quotes.refusals}
 
     def store(name: str) -> DataFrame:

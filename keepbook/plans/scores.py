@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from keepbook.functions.risk import is_at_risk
 from keepbook.operators import book, concentration, portfolio, quality, score_history
 from keepbook.settings import AT_RISK_THRESHOLD, GROSS_MARGIN, REPORTING_DATE
-from keepbook.sources import scored
+from keepbook.sources import files, scored
 from keepbook.sources.progress import Progress
 from keepbook.sources.stored import StoredTable
 from keepbook.sources.tables import Tables
 from keepbook.sources.workspace import materialize, output_folder
 
-PRICED_COLUMNS = ["mrr", "arr", "churn_probability_90d", "churn_probability_12m", "risk_band"]
-
 
 def score_economics(
     spark: SparkSession,
@@ -27,9 +25,13 @@ def score_economics(
     gross_margin: Decimal = GROSS_MARGIN,
 ) -> DataFrame:
     """Turn each account's 90-day probability into a yearly one, a band and revenue at risk."""
-    return book.priced_book(Tables(spark, data_dir), as_of, gross_margin).select(
+    return book.outside_book(Tables(spark, data_dir), as_of, (), gross_margin).select(
         "customer_id",
-        *PRICED_COLUMNS,
+        "mrr",
+        "arr",
+        "churn_probability_90d",
+        "churn_probability_12m",
+        "risk_band",
         is_at_risk(threshold).alias("is_at_risk"),
         "gross_margin_arr",
         "revenue_at_risk",
@@ -59,23 +61,23 @@ def publish_scored_table(
     """
     output_dir = output_folder(spark, output_dir, "scored")
     tables = Tables(spark, data_dir)
-    quality.check_scores(book.priced_book(tables, as_of))
+    quality.check_scores(book.outside_book(tables, as_of, columns=()))
     run = book.scoring_run(tables["model_scores"], as_of)
     unmatched = run.join(tables["subscriptions"], "customer_id", "left_anti")
     set_aside = StoredTable(spark, output_dir, "unmatched_scores", partition_by="scored_at")
     set_aside.replace_partitions(unmatched, [as_of])
-    return scored.write_scored(book.scored_customers(tables, as_of), output_dir, as_of)
+    return scored.write_scored(book.outside_book(tables, as_of), output_dir, as_of)
 
 
 def scored_csv_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Hand the scored table over as CSV, and read it back the way the serving layer does."""
-    output_dir = output_folder(spark, output_dir, "handover")
+    path = files.join(output_folder(spark, output_dir, "handover"), scored.CSV_FOLDER)
     # Sorting samples its input before it reads it, which would compute the table twice.
-    table = materialize(book.scored_customers(Tables(spark, data_dir), as_of))
-    scored.write_scored_csv(table, output_dir)
-    return scored.read_scored_csv(spark, output_dir).select(
+    table = materialize(book.outside_book(Tables(spark, data_dir), as_of))
+    scored.write_scored_csv(table, path)
+    return scored.read_scored_csv(spark, path).select(
         "customer_id",
         "company_name",
         "segment",
@@ -107,9 +109,7 @@ def score_history_publish(
         runs = score_history.run_dates(tables["model_scores"])
         dates = [day for day in runs if not progress.is_done(str(day))]
     pending = tables["model_scores"].where(F.col("scored_at").isin(list(dates)))
-    rows = book.priced_scores(pending, tables["subscriptions"]).select(
-        "customer_id", *PRICED_COLUMNS, "revenue_at_risk", "scored_at"
-    )
+    rows = book.priced_scores(pending, tables["subscriptions"]).select(*book.PRICED_COLUMNS)
     history.replace_partitions(rows, dates)
     for day in dates:
         progress.mark_done(str(day))

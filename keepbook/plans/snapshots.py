@@ -119,7 +119,7 @@ def billing_features(
 def leakage_audit(
     spark: SparkSession, data_dir: str, dates: Sequence[date] = SNAPSHOT_DATES
 ) -> DataFrame:
-    """Fail if later rows change a snapshot; else count the rows it used and those that came late."""
+    """Fail if later rows change a snapshot; else count the rows used and those that came late."""
     tables = Tables(spark, data_dir)
     leakage.assert_no_leakage(tables, dates)
     return leakage.source_row_audit(tables, dates)

@@ -19,6 +19,17 @@ HASH_MODULUS = 46_337
 HASH_FACTOR = 28_638
 
 
+def read_scored_source(spark: SparkSession, source: str, scored_at: date) -> DataFrame:
+    """The run of one date from a JDBC URL, a path that ends in ``.csv``, or an output folder."""
+    if source.startswith("jdbc:"):
+        runs = read_scored_jdbc(spark, source)
+    elif source.endswith(".csv"):
+        runs = read_scored_csv(spark, source)
+    else:
+        return read_scored(spark, source, scored_at)
+    return runs.where(F.col("scored_at") == scored_at).select(*SCORED_CUSTOMERS.columns)
+
+
 def write_scored(scored: DataFrame, output_dir: str, scored_at: date) -> DataFrame:
     """Replace the stored run of one date, and return it as read back."""
     return _table(scored.sparkSession, output_dir).replace_partitions(scored, [scored_at])
@@ -30,16 +41,14 @@ def read_scored(spark: SparkSession, output_dir: str, scored_at: date) -> DataFr
     return runs.where(F.col("scored_at") == scored_at)
 
 
-def write_scored_csv(scored: DataFrame, output_dir: str) -> None:
+def write_scored_csv(scored: DataFrame, path: str) -> None:
     """Write CSV with the reasons as JSON; files in name order run from the largest loss down."""
     ordered = scored.orderBy(F.desc("revenue_at_risk"), "customer_id")
-    flat = ordered.withColumn("reasons", F.to_json("reasons"))
-    write_csv(flat, files.join(output_dir, CSV_FOLDER))
+    write_csv(ordered.withColumn("reasons", F.to_json("reasons")), path)
 
 
-def read_scored_csv(spark: SparkSession, output_dir: str) -> DataFrame:
+def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
     """The hand-over files as the serving layer uses them."""
-    path = files.join(output_dir, CSV_FOLDER)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No scored files at {path}; score and export the accounts first.")
     return for_serving(read_csv(spark, path, SCORED_CUSTOMERS.ddl.replace(REASONS_TYPE, "string")))

@@ -22,11 +22,11 @@ class Tables(dict):
 
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__()
-        self._spark = spark
+        self.spark = spark
         self._data_dir = data_dir
 
     def __missing__(self, name: str) -> DataFrame:
-        reader = self._spark.read.schema(SPECS[name].ddl)
+        reader = self.spark.read.schema(SPECS[name].ddl)
         self[name] = reader.parquet(table_path(self._data_dir, name))
         return self[name]
 

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keepbook.operators import quotes
-from keepbook.operators.book import segmented_book
 from keepbook.operators.changes import add_up
+from keepbook.plans.books import open_book
 from keepbook.settings import REPORTING_DATE
 from keepbook.sources.schemas import OFFER_REQUESTS
 from keepbook.sources.stored import StoredTable
@@ -27,6 +27,7 @@ def stream_offer_quotes(
     output_dir: str | None = None,
     as_of: date = REPORTING_DATE,
     files_per_batch: int | None = None,
+    scored_source: str | None = None,
 ) -> DataFrame:
     """Price each discount request once, and keep hourly totals of what was asked and would pay.
 
@@ -34,7 +35,7 @@ def stream_offer_quotes(
     ``hourly_quotes``, so a batch that is repeated after a failure replaces its own rows.
     """
     output_dir = output_folder(spark, output_dir, "quote-stream")
-    book = segmented_book(Tables(spark, data_dir), as_of)
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, quotes.ACCOUNT_COLUMNS)
     accounts = materialize(book.select(*quotes.ACCOUNT_COLUMNS))
 
     def answer(batch: DataFrame, number: int) -> None:

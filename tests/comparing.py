@@ -62,8 +62,8 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not wrong, f"{wrong} in {got}"
+        wrong = {name: wanted[name] for name in got if not _same(got[name], wanted[name])}
+        assert not wrong, f"expected {wrong} in {got}"
 
 
 def _same(left, right) -> bool:

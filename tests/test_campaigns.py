@@ -6,7 +6,6 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from keepbook.models.uplift import predict_uplift
 from keepbook.operators import experiments
@@ -60,8 +59,9 @@ def test_the_sample_has_the_shape_of_the_book(spark, request, tables):
     assert len(sample) == min(1500, len(book))
     assert_same_rows(sample.values(), book[taken][columns].to_dict("records"))
     for _, band in taken.groupby(book.risk_band):
-        assert abs(band.sum() - len(sample) * len(band) / len(book)) < 1
-        assert abs(band.iloc[: len(band) // 2].sum() - band.sum() / 2) <= 2.5 * math.sqrt(band.sum())
+        drawn, from_lower_ids = band.sum(), band.iloc[: len(band) // 2].sum()
+        assert abs(drawn - len(sample) * len(band) / len(book)) < 1
+        assert abs(from_lower_ids - drawn / 2) <= 2.5 * math.sqrt(drawn)
 
 
 def test_the_sample_does_not_depend_on_the_layout(spark, as_if_large):
@@ -76,7 +76,8 @@ def test_mean_uplift_matches_the_past_campaigns(spark, medium_dir):
     predicted = campaigns.uplift_model(spark, medium_dir).toPandas()
     offers = pd.DataFrame(duck(medium_dir, LIVING_OFFERS))
     is_past = offers.pop("offered_on") < UPLIFT_TEST_FROM
-    assert_same_rows(predicted[offers.columns].to_dict("records"), offers[~is_past].to_dict("records"))
+    expected = offers[~is_past].to_dict("records")
+    assert_same_rows(predicted[offers.columns].to_dict("records"), expected)
     assert predicted[["risk_without_offer", "risk_with_offer"]].stack().between(0, 1).all()
     assert abs(predicted.uplift.mean() - observed_effect(offers[is_past])) < 0.04
 

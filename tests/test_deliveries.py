@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from operator import itemgetter
 from pathlib import Path
 from random import Random
 
@@ -84,10 +85,11 @@ def expected_customers(data_dir: str) -> list[dict]:
 
 
 def expected_usage(data_dir: str) -> list[dict]:
-    given = {(r["customer_id"], r["month_start"]) for r in rows.read_rows(data_dir, "usage_monthly")}
+    key = itemgetter("customer_id", "month_start")
+    given = set(map(key, rows.read_rows(data_dir, "usage_monthly")))
     merged = merged_rows(data_dir, "usage_monthly")
     for row in merged:
-        kind = "updated" if (row["customer_id"], row["month_start"]) in given else "inserted"
+        kind = "updated" if key(row) in given else "inserted"
         row["change_kind"] = "kept" if row.pop("source_record_id") is None else kind
     return merged
 
@@ -182,11 +184,12 @@ def test_deliveries_may_come_in_any_order_and_again(spark, tmp_path, job, expect
 def test_revenue_movements_are_told_apart(spark, tmp_path):
     delivered = {1: ("Active", 1500), 2: ("Active", 400), 3: ("Churned", 1000), 4: ("Active", 1000)}
     delivered |= {5: ("Active", 70), 6: ("Active", 30), 7: ("Churned", 99)}
+    active = [rows.subscription(n) for n in (1, 2, 3, 4)]
     data_dir = rows.write_tables(
         tmp_path,
         price_plans=[rows.plan()],
         customers=[rows.customer(n) for n in delivered],
-        subscriptions=[*map(rows.subscription, [1, 2, 3, 4]), rows.subscription(5, status="Churned")],
+        subscriptions=[*active, rows.subscription(5, status="Churned")],
         csv_records=[
             rows.record(n, "subscriptions", f"100{n},{n},1,2024-01-01,,{status},{mrr},0,Annual,8")
             for n, (status, mrr) in delivered.items()

@@ -85,7 +85,8 @@ def test_a_snapshot_without_the_features_is_refused(model, snapshot):
 def test_without_leavers_the_model_is_a_constant_that_explains_nothing(spark, tmp_path, accounts):
     data_dir = rows.write_tables(tmp_path, subscriptions=[*map(rows.subscription, range(accounts))])
     scored = records(modelling.score_customers(spark, data_dir))
-    assert [(row["churn_probability_90d"], row["reasons"]) for row in scored] == [(0, [])] * accounts
+    assert [row["churn_probability_90d"] for row in scored] == [0] * accounts
+    assert [row["reasons"] for row in scored] == [[]] * accounts
     values = records(modelling.shapley_reasons(spark, data_dir))
     assert [row["shapley_value"] for row in values] == [0] * 40 * accounts
     ranking = records(modelling.permutation_importance(spark, data_dir))
@@ -143,8 +144,8 @@ def test_shapley_values_are_mean_marginal_contributions():
     assert forest.mean_margin == pytest.approx(margin(accounts[0], ()))
 
 
-def test_a_forest_works_where_the_package_is_not_installed(spark, model, tmp_path):
+def test_a_forest_works_where_the_package_is_not_installed(spark, model):
     task = "import pickle, sys; sys.modules['keepbook'] = None; pickle.load(sys.stdin.buffer)()"
     forest = whatif.load_forests(spark, model)[0]
     shipped = cloudpickle.dumps(lambda: forest.shapley(np.zeros((40, 1))))
-    subprocess.run([sys.executable, "-c", task], input=shipped, cwd=tmp_path, check=True, timeout=60)
+    subprocess.run([sys.executable, "-c", task], input=shipped, check=True, timeout=60)

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from keepbook.functions.dates import month_ends
 from keepbook.operators import leakage
@@ -133,8 +132,8 @@ def test_snapshots_have_the_declared_columns(spark, empty_dir):
 def test_the_audit_catches_a_feature_that_sees_the_future(spark, odd_dir):
     def leaky(tables, dates, observed_through):
         all_time = tables["support_tickets"].groupBy("customer_id").count()
-        honest = build_snapshots(tables, dates, observed_through)
-        return honest.join(all_time, "customer_id", "left").withColumn("t90_tickets", F.col("count"))
+        honest = build_snapshots(tables, dates, observed_through).drop("t90_tickets")
+        return honest.join(all_time.toDF("customer_id", "t90_tickets"), "customer_id", "left")
 
     with pytest.raises(leakage.LeakageError, match=str(TRAIN_DATE)):
         leakage.assert_no_leakage(Tables(spark, odd_dir), [TRAIN_DATE], leaky)
@@ -142,6 +141,7 @@ def test_the_audit_catches_a_feature_that_sees_the_future(spark, odd_dir):
 
 def test_a_rerun_replaces_only_its_dates_and_reports_them(spark, odd_dir, tmp_path, caplog):
     snapshots.feature_snapshots(spark, odd_dir, str(tmp_path), [TRAIN_DATE, VALID_DATE])
+    caplog.clear()
     with caplog.at_level(logging.INFO, "keepbook"):
         snapshots.feature_snapshots(spark, odd_dir, str(tmp_path), [VALID_DATE, REPORTING_DATE])
     stored = snapshots.snapshot_table(spark, str(tmp_path)).read(SNAPSHOT_DDL)

@@ -27,7 +27,8 @@ def training_accounts(data_dir: str) -> tuple[pd.DataFrame, np.ndarray]:
 
 
 def exit_dates(data_dir: str) -> dict:
-    return {row["customer_id"]: row["churn_date"] for row in rows.read_rows(data_dir, "churn_events")}
+    events = rows.read_rows(data_dir, "churn_events")
+    return {event["customer_id"]: event["churn_date"] for event in events}
 
 
 @TABLES

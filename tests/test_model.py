@@ -73,7 +73,8 @@ def test_the_metrics_document_describes_the_validation(spark, training, snapshot
 
 def test_drivers_move_only_towards_the_healthy_values_of_training(swaps, snapshots):
     for driver in DRIVERS:
-        healthy = snapshots[TRAIN_DATE][driver.feature].astype(float).quantile(driver.healthy_quantile)
+        in_training = snapshots[TRAIN_DATE][driver.feature].astype(float)
+        healthy = in_training.quantile(driver.healthy_quantile)
         current = snapshots[REPORTING_DATE][driver.feature].astype(float)
         moved = current.clip(**{"upper" if driver.higher_is_worse else "lower": healthy})
         found = swaps[swaps.feature == driver.feature].sort_values("customer_id")
@@ -110,8 +111,9 @@ def test_scores_are_priced_and_explained_by_the_swaps(spark, medium_dir, trainin
             from_price / total if total else 0.2, abs=0.000501
         )
         assert float(account["churn_probability_90d"]) == pytest.approx(risk, abs=0.0000501)
-        assert account["revenue_at_risk"] == round(account["arr"] * account["churn_probability_12m"])
-        assert account["gross_margin_arr"] == round(account["arr"] / 2)
+        arr = account["arr"]
+        assert account["revenue_at_risk"] == round(arr * account["churn_probability_12m"])
+        assert account["gross_margin_arr"] == round(arr / 2)
 
 
 def test_shapley_values_add_up_to_the_prediction(spark, small_dir, training):

@@ -48,7 +48,8 @@ def test_every_published_probability_is_rounded_from_its_exact_yearly_value(spar
 
 
 def test_each_further_step_of_discount_removes_less_risk(spark):
-    levels = book(spark, ("1000", "0.3", "0.6")).withColumn("d", F.explode(F.lit([0, 0.1, 0.2, 0.3])))
+    account = book(spark, ("1000", "0.3", "0.6"))
+    levels = account.withColumn("d", F.explode(F.lit([0, 0.1, 0.2, 0.3])))
     removed = [row["risk_reduction_pp"] for row in records(offers.evaluate(levels, F.col("d")))]
     steps = [more - less for less, more in pairwise(removed)]
     assert removed[0] == 0 and steps[0] > steps[1] > steps[2] > 0

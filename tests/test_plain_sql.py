@@ -1,19 +1,26 @@
 """Every job whose result SQL can state, against that statement run by DuckDB."""
 
 import re
+from inspect import signature
 
 import pytest
 
 from keepbook import plain_sql
 from keepbook.cli import jobs
+from keepbook.plans.scores import publish_scored_table
+from keepbook.sources.schemas import SPECS
 from tests.comparing import assert_same_rows, physical_plan, records, sql_rows
+from tests.rows import read_rows, write_tables
+
+JOBS = jobs()
 
 # The night trains a model, and is compared with its statement along with its other tests.
-STATED = sorted(set(jobs()) & set(plain_sql.names()) - {"nightly_refresh"})
+STATED = sorted(set(JOBS) & set(plain_sql.names()) - {"nightly_refresh"})
+ABOUT_SCORES = [name for name in STATED if "scored_source" in signature(JOBS[name]).parameters]
 
 
 def check(spark, data_dir: str, name: str) -> None:
-    result = jobs()[name](spark, data_dir)
+    result = JOBS[name](spark, data_dir)
     assert_same_rows(records(result), sql_rows(data_dir, name))
     assert not re.search("Cartesian|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
@@ -31,3 +38,18 @@ def test_on_odd_rows_spread_over_tasks(spark, odd_dir, as_if_large, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, empty_dir, name)
+
+
+@pytest.fixture(scope="module")
+def published_dir(spark, odd_dir, tmp_path_factory) -> str:
+    """The odd book without the outside model's scores, but with the table published from them."""
+    others = {name: read_rows(odd_dir, name) for name in SPECS if name != "model_scores"}
+    folder = write_tables(tmp_path_factory.mktemp("published"), **others)
+    publish_scored_table(spark, odd_dir, folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", ABOUT_SCORES)
+def test_on_a_scored_table_written_earlier(spark, odd_dir, published_dir, name):
+    result = JOBS[name](spark, published_dir, scored_source=published_dir)
+    assert_same_rows(records(result), sql_rows(odd_dir, name))

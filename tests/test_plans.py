@@ -23,7 +23,8 @@ def shuffles(frame: DataFrame) -> list[str]:
 def scan(frame: DataFrame, table: str, capsys) -> str:
     """What the plan says about its only scan of ``table``."""
     frame.explain("formatted")
-    [found] = [node for node in capsys.readouterr().out.split("\n\n") if f"/{table}.parquet" in node]
+    nodes = capsys.readouterr().out.split("\n\n")
+    [found] = [node for node in nodes if f"/{table}.parquet" in node]
     return found
 
 
@@ -50,11 +51,13 @@ def test_twelve_snapshots_scan_each_table_once(spark, tiny_dir, capsys, table, p
 
 
 def test_the_scored_table_shuffles_each_source_by_account_once(spark, tiny_dir):
-    keys = shuffles(book.scored_customers(Tables(spark, tiny_dir), REPORTING_DATE))
+    keys = shuffles(book.outside_book(Tables(spark, tiny_dir), REPORTING_DATE))
     assert sorted(keys) == ["customer_id"] * 6 + ["invoice_id", "ticket_id"]
 
 
-@pytest.mark.parametrize("job", [offers.best_offer, offers.benefit_curve, offers.breakeven_discount])
+@pytest.mark.parametrize(
+    "job", [offers.best_offer, offers.benefit_curve, offers.breakeven_discount]
+)
 def test_discount_levels_are_never_shuffled(spark, tiny_dir, job):
     assert shuffles(job(spark, tiny_dir)) == ["customer_id"] * 3
 

@@ -84,7 +84,8 @@ def test_publishing_replaces_its_own_date_and_sets_unmatched_scores_aside(spark,
     published = spark.read.parquet(str(tmp_path / "scored_customers"))
     assert set(by_key(published, "scored_at")) == {VALID_DATE, REPORTING_DATE}
     assert [(name, kind) for name, kind, *_ in SCORED_CUSTOMERS.fields] == published.dtypes
-    assert set(by_key(spark.read.parquet(str(tmp_path / "unmatched_scores")), "customer_id")) == {404}
+    unmatched = spark.read.parquet(str(tmp_path / "unmatched_scores"))
+    assert set(by_key(unmatched, "customer_id")) == {404}
 
 
 @pytest.mark.parametrize("probabilities", [["0.2", "0.3"], ["1.5"]])
@@ -113,7 +114,7 @@ def test_the_csv_hand_over_keeps_all_columns_and_is_ordered_by_loss(
     spark, odd_dir, tmp_path, as_if_large
 ):
     scores.scored_csv_reload(spark, odd_dir, str(tmp_path))
-    served = scored.read_scored_csv(spark, str(tmp_path)).drop("company_name")
+    served = scored.read_scored_source(spark, str(tmp_path / scored.CSV_FOLDER), REPORTING_DATE)
     assert_same_rows(records(served), sql_rows(odd_dir, "publish_scored_table"))
     parts = sorted((tmp_path / scored.CSV_FOLDER).glob("*.csv"))
     losses = [float(r.revenue_at_risk) for p in parts for r in read_csv(spark, str(p)).collect()]
@@ -122,7 +123,7 @@ def test_the_csv_hand_over_keeps_all_columns_and_is_ordered_by_loss(
 
 def test_missing_scored_files_are_reported_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="score and export the accounts first"):
-        scored.read_scored_csv(spark, str(tmp_path))
+        scored.read_scored_csv(spark, str(tmp_path / scored.CSV_FOLDER))
 
 
 def test_database_connections_share_out_every_id_once(spark, monkeypatch):

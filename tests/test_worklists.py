@@ -3,7 +3,7 @@
 import pytest
 
 from keepbook.operators import portfolio, star, worklists
-from keepbook.operators.book import priced_book, segmented_book
+from keepbook.operators.book import outside_book
 from keepbook.operators.worklists import PageRequest
 from keepbook.plans import accounts
 from keepbook.settings import REPORTING_DATE
@@ -44,12 +44,12 @@ def test_a_search_ignores_case_but_neither_normalises_nor_crosses_lines(spark, o
 
 def test_accounts_are_looked_up_by_id(spark, odd_dir):
     known = [row["customer_id"] for row in sql_rows(odd_dir, "score_economics")[:2]]
-    book = priced_book(Tables(spark, odd_dir), REPORTING_DATE)
+    book = outside_book(Tables(spark, odd_dir), REPORTING_DATE)
     assert set(by_key(worklists.accounts_by_id(book, [*known, 404]), "customer_id")) == set(known)
 
 
 def test_measures_for_one_slicer_are_that_layer_of_the_cube(spark, odd_dir):
-    measured = star.measures(segmented_book(Tables(spark, odd_dir), REPORTING_DATE), ["segment"])
+    measured = star.measures(outside_book(Tables(spark, odd_dir), REPORTING_DATE), ["segment"])
     layer = [r for r in sql_rows(odd_dir, "portfolio_measures_cube") if r["grouping_level"] == 3]
     assert_same_rows(records(measured), [{c: row[c] for c in measured.columns} for row in layer])
 
@@ -57,4 +57,4 @@ def test_measures_for_one_slicer_are_that_layer_of_the_cube(spark, odd_dir):
 @pytest.mark.parametrize("bins", [[], [4], [20, 51]])
 def test_a_histogram_has_five_to_fifty_bins(spark, empty_dir, bins):
     with pytest.raises(ValueError, match="5 to 50"):
-        portfolio.histogram(priced_book(Tables(spark, empty_dir), REPORTING_DATE), bins)
+        portfolio.histogram(outside_book(Tables(spark, empty_dir), REPORTING_DATE), bins)
