@@ -61,7 +61,7 @@ def lookup_join(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """A left join to a table of few keys: broadcast if its files are small, else salted."""
-    size = lookup._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if size <= broadcast_bytes:
         return facts.join(F.broadcast(lookup), list(key), "left")
     return salted_left_join(facts, lookup, key, spread_by)

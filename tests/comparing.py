@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from keepbook import plain_sql
 from keepbook.sources.schemas import SPECS
 
+# Settings for the plans of large tables: nothing is broadcast unasked, and no tasks are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def records(frame: DataFrame) -> list[dict]:
     """A small result as dictionaries."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from keepbook.session import build_session
+from tests.comparing import AS_IF_LARGE
 from tests.odd_book import odd_tables
 from tests.rows import write_tables
 
@@ -30,15 +31,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Plan as for large tables: nothing is broadcast unasked, and partitions are not merged."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
+    for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_LARGE:
         spark.conf.unset(name)
 
 

@@ -1,6 +1,8 @@
 """Every job whose result SQL can state, against that statement run by DuckDB."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from inspect import signature
 
 import pytest
@@ -9,7 +11,7 @@ from keepbook import plain_sql
 from keepbook.cli import jobs
 from keepbook.plans.scores import publish_scored_table
 from keepbook.sources.schemas import SPECS
-from tests.comparing import assert_same_rows, physical_plan, records, sql_rows
+from tests.comparing import AS_IF_LARGE, assert_same_rows, physical_plan, records, sql_rows
 from tests.rows import read_rows, write_tables
 
 JOBS = jobs()
@@ -19,25 +21,28 @@ STATED = sorted(set(JOBS) & set(plain_sql.names()) - {"nightly_refresh"})
 ABOUT_SCORES = [name for name in STATED if "scored_source" in signature(JOBS[name]).parameters]
 
 
-def check(spark, data_dir: str, name: str) -> None:
-    result = JOBS[name](spark, data_dir)
-    assert_same_rows(records(result), sql_rows(data_dir, name))
-    assert not re.search("Cartesian|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_given_tables(spark, small_dir, name):
-    check(spark, small_dir, name)
-
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows and plans of the selected jobs. One such job leaves most cores idle, so several run.
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_spread_over_tasks(spark, odd_dir, as_if_large, name):
-    check(spark, odd_dir, name)
+    The odd book gets the plans of large tables, which spread its rows over many tasks.
+    """
+    spread_out = spark.newSession()
+    for setting in AS_IF_LARGE.items():
+        spread_out.conf.set(*setting)
 
+    def run(name: str, tables: str, data_dir: str) -> tuple[list[dict], str]:
+        result = JOBS[name](spread_out if tables == "odd_dir" else spark, data_dir)
+        return records(result), physical_plan(result)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_a_job_returns_what_its_statement_does
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +54,15 @@ def published_dir(spark, odd_dir, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_a_job_returns_what_its_statement_does(request, results, name, tables):
+    rows, plan = results[name, tables].result()
+    assert_same_rows(rows, sql_rows(request.getfixturevalue(tables), name))
+    assert not re.search("Cartesian|NestedLoopJoin|BatchEvalPython", plan)
+
+
 @pytest.mark.parametrize("name", ABOUT_SCORES)
-def test_on_a_scored_table_written_earlier(spark, odd_dir, published_dir, name):
+def test_a_scored_table_written_earlier_gives_the_same(spark, odd_dir, published_dir, name):
     result = JOBS[name](spark, published_dir, scored_source=published_dir)
     assert_same_rows(records(result), sql_rows(odd_dir, name))
