@@ -57,7 +57,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, destination = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("keepbook").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "WARN"))
+    result = job(spark, **options)
     if destination:
         result.write.parquet(destination)
     else:

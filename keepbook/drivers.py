@@ -30,6 +30,7 @@ DRIVERS = (
 )
 
 DRIVER_FEATURES = tuple(driver.feature for driver in DRIVERS)
+DRIVER_ORDERS = {feature: order for order, feature in enumerate(DRIVER_FEATURES, start=1)}
 
 # The drivers that money can fix; their share of an account's risk is its price sensitivity.
 PRICE_FEATURES = ("discount_pct", "late_payment_rate_180d", "p180_failed")

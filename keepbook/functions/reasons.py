@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keepbook.drivers import DRIVER_FEATURES, DRIVERS, PRICE_FEATURES
+from keepbook.drivers import DRIVER_FEATURES, DRIVER_ORDERS, DRIVERS, PRICE_FEATURES
 
 MAX_REASONS = 3
 MIN_CONTRIBUTION = Decimal("0.004")
@@ -53,7 +53,7 @@ def primary_reason(reasons: Column) -> Column:
 
 def price_sensitivity(contributions: Column, sum_type: str) -> Column:
     """The share of all added risk that comes from drivers which a discount can fix."""
-    price_orders = [DRIVER_FEATURES.index(feature) + 1 for feature in PRICE_FEATURES]
+    price_orders = [DRIVER_ORDERS[feature] for feature in PRICE_FEATURES]
 
     def total(entries: Column) -> Column:
         zero = F.lit(0).cast(sum_type)

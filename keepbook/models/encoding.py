@@ -14,9 +14,10 @@ from keepbook.operators.frames import feature_values
 # Spark's trees take no nulls. This lies below every real value, so one split sets them apart.
 MISSING = -1e30
 
-# A text feature has at most this many categories of its own; rare, unseen and missing values share
-# the code 0.
+# A text feature has at most this many categories of its own, each seen this often. Rare, unseen and
+# missing values share the code 0.
 MAX_CATEGORIES = 254
+MIN_CATEGORY_ROWS = 10
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,7 @@ class Encoding:
                 .dropna()
                 .groupBy("feature", "value")
                 .count()
+                .where(F.col("count") >= MIN_CATEGORY_ROWS)
                 .withColumn("place", F.row_number().over(by_frequency))
                 .where(F.col("place") <= MAX_CATEGORIES)
             )

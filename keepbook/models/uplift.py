@@ -4,15 +4,16 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepbook.drivers import DRIVER_FEATURES
 from keepbook.models.linear import standardized
 from keepbook.operators.features import LABEL, NUMERIC_FEATURES
-from keepbook.session import task_count
+from keepbook.sources.workspace import cached
 
 # How large each kind of coefficient is expected to be, in log-odds: the offer's own effect is left
 # free, while the ways in which it differs between accounts are held back most.
@@ -54,15 +55,11 @@ def predict_uplift(training: DataFrame, accounts: DataFrame) -> DataFrame:
         tamed = [F.signum(name) * F.log1p(F.abs(name)) for name in NUMERIC_FEATURES]
         annual = (F.col("billing_cycle") == "Annual").cast("int")
         inputs = F.array(*standardized(training, [*tamed, annual])).alias("_inputs")
-        regression = LogisticRegression(
-            labelCol=LABEL, regParam=1 / cases, standardization=False, tol=1e-5
-        )
-        design = array_to_vector(_design((~F.col("is_holdout")).cast("double"))).alias("features")
-        examples = training.select("*", inputs).select(design, LABEL)
-        model = regression.fit(examples.repartition(task_count(training.sparkSession, cases)))
-        scored = accounts.select("*", inputs).withColumns(
-            {name: _risk(model, _design(F.lit(offered))) for name, offered in arms.items()}
-        )
+        model = _fit_both_arms(training.select("is_holdout", LABEL, inputs), cases, rate)
+        scored = accounts.select("*", inputs)
+        for name, offered in arms.items():
+            predicted = model.transform(scored.withColumn("features", _design(F.lit(offered))))
+            scored = predicted.withColumnRenamed("prediction", name).drop("features")
     uplift = F.col("risk_without_offer") - F.col("risk_with_offer")
     return scored.withColumn("uplift", uplift).drop("_inputs")
 
@@ -88,18 +85,23 @@ def fit_discount_response(cases: DataFrame) -> ResponseFit:
     return ResponseFit(int(counts.sum()), int(leavers.sum()), *map(float, found))
 
 
+def _fit_both_arms(training: DataFrame, cases: int, rate: float) -> Transformer:
+    """Newton's method, which needs a handful of passes however correlated the features are."""
+    # Spark multiplies this penalty by the labels' total variance; the scales assume that it is 1.
+    regression = GeneralizedLinearRegression(
+        family="binomial", labelCol=LABEL, regParam=1 / (cases * rate * (1 - rate))
+    )
+    design = _design((~F.col("is_holdout")).cast("double")).alias("features")
+    with cached(training.select(design, LABEL)) as examples:
+        return regression.fit(examples)
+
+
 def _design(offered: Column) -> Column:
     """Scaling a column sets how hard the common penalty holds back its coefficient."""
     drivers = [F.col("_inputs")[NUMERIC_FEATURES.index(name)] for name in DRIVER_FEATURES]
     effects = F.array(offered * OFFER_SCALE, *[offered * INTERACTION_SCALE * x for x in drivers])
     risks = F.transform("_inputs", lambda value: value * FEATURE_SCALE)
-    return F.concat(risks, effects)
-
-
-def _risk(model: LogisticRegressionModel, design: Column) -> Column:
-    terms = F.zip_with(design, F.lit(model.coefficients.toArray().tolist()), lambda x, w: x * w)
-    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
-    return 1 / (1 + F.exp(-log_odds))
+    return array_to_vector(F.concat(risks, effects))
 
 
 def _profile(

@@ -7,9 +7,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepbook.drivers import DRIVER_FEATURES
+from keepbook.drivers import DRIVER_ORDERS
 from keepbook.functions import reasons, risk
-from keepbook.functions.lookups import position_in
+from keepbook.functions.lookups import look_up
 from keepbook.operators import features
 from keepbook.settings import GROSS_MARGIN
 from keepbook.sources.schemas import SCORED_CUSTOMERS
@@ -65,12 +65,12 @@ def with_contributions(scores: DataFrame) -> DataFrame:
     entries = F.transform(
         F.coalesce("driver_scores", F.array()),
         lambda entry: F.struct(
-            position_in(DRIVER_FEATURES, entry.feature).alias("driver_order"),
+            look_up(entry.feature, DRIVER_ORDERS).alias("driver_order"),
             (F.col("churn_score") - entry.score).cast(risk.PROBABILITY_TYPE).alias("contribution"),
         ),
     )
     usable = F.filter(
-        entries, lambda entry: (entry.driver_order > 0) & entry.contribution.isNotNull()
+        entries, lambda entry: entry.driver_order.isNotNull() & entry.contribution.isNotNull()
     )
     first_of_each = F.filter(
         "contributions",

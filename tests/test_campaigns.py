@@ -12,6 +12,7 @@ from keepbook.operators import experiments
 from keepbook.operators.features import NUMERIC_FEATURES
 from keepbook.plans import campaigns
 from keepbook.plans.campaigns import UPLIFT_TEST_FROM
+from keepbook.settings import TRAIN_DATE
 from keepbook.sources.schemas import SPECS
 from tests import rows
 from tests.comparing import assert_same_rows, by_key, duck, records, sql_rows
@@ -110,6 +111,19 @@ def test_uplift_is_found_where_the_offer_works(spark):
     assert observed_effect(predicted[is_promising]) > observed_effect(predicted[~is_promising])
 
 
+@pytest.mark.parametrize("held_out", [[], [1, 2]])
+def test_uplift_stays_finite_with_one_arm_or_perfectly_separated_arms(spark, tmp_path, held_out):
+    past = [rows.offer(n, n, TRAIN_DATE, None if n in held_out else "0.1") for n in (1, 2, 3, 4)]
+    data_dir = rows.write_tables(
+        tmp_path,
+        subscriptions=[rows.subscription(n) for n in (1, 2, 3, 4)],
+        churn_events=[rows.exit_event(n, date(2025, 11, 1)) for n in (1, 2)],
+        retention_offers=[*past, rows.offer(9, 4, UPLIFT_TEST_FROM, "0.1")],
+    )
+    [case] = campaigns.uplift_model(spark, data_dir).collect()
+    assert case.uplift == pytest.approx(1 if held_out else 0, abs=0.1)
+
+
 @pytest.mark.parametrize(
     "job", [campaigns.holdout_assignment, campaigns.stratified_band_sample, campaigns.uplift_model]
 )

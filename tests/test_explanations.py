@@ -81,6 +81,18 @@ def test_a_snapshot_without_the_features_is_refused(model, snapshot):
         model.predict(snapshot.drop("t90_tickets"))
 
 
+def test_a_snapshot_whose_horizon_is_still_open_cannot_be_learnt_from(spark, tiny_dir):
+    with pytest.raises(ValueError, match="no labels yet"):
+        modelling.train_churn_model(spark, tiny_dir, as_of=TRAIN_DATE)
+
+
+def test_a_text_feature_may_differ_for_every_account(snapshot):
+    few = snapshot.where(F.col("customer_id") < 2000)
+    named = few.withColumn("industry", F.col("customer_id").cast("string"))
+    model = ChurnModel.fit(named, TrainingSettings(max_trees=1), explainable=False)
+    assert model.folds and model.encoding.categories["industry"] == []
+
+
 @pytest.mark.parametrize("accounts", [0, 3])
 def test_without_leavers_the_model_is_a_constant_that_explains_nothing(spark, tmp_path, accounts):
     data_dir = rows.write_tables(tmp_path, subscriptions=[*map(rows.subscription, range(accounts))])
