@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keepbook.functions.lookups import first_that_holds, position_in
 from keepbook.functions.numbers import floor_div, or_zero, percent, ratio, whole
 from keepbook.operators.book import named_accounts
+from keepbook.operators.frames import without_repeats
 from keepbook.operators.ranking import with_rank
 
 # Buckets of tickets in an account's last quarter, each with the most that it holds.
@@ -28,13 +29,12 @@ def churn_by_ticket_load(subscriptions: DataFrame, tickets: DataFrame, as_of: da
     account brings one row per calendar day to the join.
     """
     days = (
-        tickets.select("ticket_id", "customer_id", "created_at", "csat_score")
-        .distinct()
+        without_repeats(tickets, ["ticket_id"])
         .groupBy("customer_id", "created_at")
         .agg(
             F.count("*").alias("tickets"),
             F.sum("csat_score").alias("csat_sum"),
-            F.count("csat_score").alias("surveys"),
+            F.count("csat_score").alias("ratings"),
         )
     )
     age = F.datediff(F.coalesce("end_date", F.lit(as_of)), "created_at")
@@ -44,7 +44,7 @@ def churn_by_ticket_load(subscriptions: DataFrame, tickets: DataFrame, as_of: da
         .groupBy("customer_id", "subscription_id", _has_churned().alias("has_churned"))
         .agg(
             or_zero(F.sum(recent)).alias("tickets"),
-            ratio(F.sum("csat_sum"), F.sum("surveys")).alias("csat"),
+            ratio(F.sum("csat_sum"), F.sum("ratings")).alias("csat"),
         )
     )
     fits = {name: F.col("tickets") <= most for name, most in TICKET_BUCKETS.items()}

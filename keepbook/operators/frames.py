@@ -16,10 +16,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per ``key``, for fixed-width rows that are copies whenever their keys are equal.
+    """One row per ``key``, for rows that are copies whenever their keys are equal.
 
     Copies collapse within each task before the shuffle. Unlike with ``distinct``, columns that no
-    later step uses are not even read.
+    later step uses are not even read; but where text is used, ``distinct`` is faster.
     """
     others = [F.max(name).alias(name) for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*others).select(*rows.columns)

@@ -3,7 +3,6 @@
 from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +16,12 @@ from keepbook.sources.tables import Catalog
 
 SnapshotBuilder = Callable[[Catalog, Sequence[date], date], DataFrame]
 
-
-class Activity(NamedTuple):
-    """A table that features draw on, its date column, and how many days back (None: all)."""
-
-    table: str
-    day: str
-    lookback_days: int | None
-
-
-ACTIVITIES = (
-    Activity("usage_monthly", "month_start", None),
-    Activity("support_tickets", "created_at", features.SUPPORT_DAYS),
-    Activity("invoices", "invoice_date", features.BILLING_DAYS),
-)
+# The activity tables, and how many days back features draw on each (None: all).
+LOOKBACK_DAYS = {
+    "usage_monthly": None,
+    "support_tickets": features.SUPPORT_DAYS,
+    "invoices": features.BILLING_DAYS,
+}
 
 
 class LeakageError(AssertionError):
@@ -62,7 +53,7 @@ def source_row_audit(tables: Catalog, dates: Sequence[date]) -> DataFrame:
     The last are no leak by date, but a live run on that day would not have seen them.
     """
     alive = features.living_accounts(tables["subscriptions"], tables["churn_events"], dates)
-    accounts = union_all(_audit_accounts(tables, activity, dates) for activity in ACTIVITIES)
+    accounts = union_all(_audit_accounts(tables, name, dates) for name in LOOKBACK_DAYS)
     key = ["snapshot_date", "source_table"]
     totals = (
         accounts.join(alive, SNAPSHOT_KEY, "left_semi")
@@ -77,30 +68,29 @@ def source_row_audit(tables: Catalog, dates: Sequence[date]) -> DataFrame:
     )
     every_pair = small_frame(
         alive.sparkSession,
-        [(day, activity.table) for day in sorted(set(dates)) for activity in ACTIVITIES],
+        [(day, name) for day in sorted(set(dates)) for name in LOOKBACK_DAYS],
         "snapshot_date date, source_table string",
     )
     return every_pair.join(F.broadcast(totals), key, "left").fillna(0)
 
 
 def _cut_off(tables: Catalog, day: date) -> Catalog:
-    past = {a.table: tables[a.table].where(F.col(a.day) <= day) for a in ACTIVITIES}
+    past = {name: tables[name].where(F.col(SPECS[name].dated_by) <= day) for name in LOOKBACK_DAYS}
     return ChainMap(past, tables)
 
 
-def _audit_accounts(tables: Catalog, activity: Activity, dates: Sequence[date]) -> DataFrame:
-    age = F.datediff("snapshot_date", activity.day)
-    used = age >= 0
-    if activity.lookback_days is not None:
-        used &= age < activity.lookback_days
+def _audit_accounts(tables: Catalog, name: str, dates: Sequence[date]) -> DataFrame:
+    spec, days = SPECS[name], LOOKBACK_DAYS[name]
+    age = F.datediff("snapshot_date", spec.dated_by)
+    used = age >= 0 if days is None else age.between(0, days - 1)
     return (
-        without_repeats(tables[activity.table], SPECS[activity.table].key)
+        without_repeats(tables[name], spec.key)
         .withColumn("snapshot_date", each_date(dates))
         .groupBy(*SNAPSHOT_KEY)
         .agg(
-            F.lit(activity.table).alias("source_table"),
+            F.lit(name).alias("source_table"),
             F.count_if(used).alias("rows_used"),
-            F.max(F.when(used, F.col(activity.day))).alias("max_date_used"),
+            F.max(F.when(used, F.col(spec.dated_by))).alias("max_date_used"),
             F.count_if(age < 0).alias("rows_after"),
             F.count_if(used & (F.col("loaded_on") > F.col("snapshot_date"))).alias(
                 "rows_loaded_late"

@@ -16,12 +16,16 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns in file order, its key, and the tables that its columns point to."""
+    """A table's columns in file order, its key, and the tables that its columns point to.
+
+    ``dated_by`` is the column that says when an activity took place.
+    """
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     references: Mapping[str, str] = field(default_factory=dict)
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -96,6 +100,7 @@ USAGE_MONTHLY = TableSpec(
         Field("loaded_on", "date"),
     ),
     references={"customer_id": "customers"},
+    dated_by="month_start",
 )
 
 SUPPORT_TICKETS = TableSpec(
@@ -113,6 +118,7 @@ SUPPORT_TICKETS = TableSpec(
         Field("loaded_on", "date"),
     ),
     references={"customer_id": "customers"},
+    dated_by="created_at",
 )
 
 INVOICES = TableSpec(
@@ -128,6 +134,7 @@ INVOICES = TableSpec(
         Field("loaded_on", "date"),
     ),
     references={"customer_id": "customers"},
+    dated_by="invoice_date",
 )
 
 CHURN_EVENTS = TableSpec(

@@ -36,7 +36,7 @@ def stream_offer_quotes(
     """
     output_dir = output_folder(spark, output_dir, "quote-stream")
     book = open_book(Tables(spark, data_dir), as_of, scored_source, quotes.ACCOUNT_COLUMNS)
-    accounts = materialize(book.select(*quotes.ACCOUNT_COLUMNS))
+    accounts = materialize(book) if files_per_batch else book
 
     def answer(batch: DataFrame, number: int) -> None:
         requests = first_arrivals(batch, "request_id", output_dir, "received_requests", number)

@@ -17,7 +17,7 @@ from keepbook.streaming.runner import run_available
 # Means are stored as sums and counts, so that a batch can simply be added.
 STORED_LOAD = (
     "customer_id bigint, month_start date, tickets bigint, high_sev bigint, escalations bigint, "
-    "csat_sum bigint, surveys bigint, resolution_hours decimal(18,1), resolved bigint"
+    "csat_sum bigint, ratings bigint, resolution_hours decimal(18,1), resolved bigint"
 )
 
 
@@ -78,7 +78,7 @@ def stream_support_load(
         "tickets",
         "high_sev",
         "escalations",
-        ratio("csat_sum", "surveys").alias("avg_csat"),
+        ratio("csat_sum", "ratings").alias("avg_csat"),
         ratio("resolution_hours", "resolved").alias("avg_resolution_h"),
     )
 
@@ -90,7 +90,7 @@ def monthly_load(tickets: DataFrame) -> DataFrame:
         F.count_if("is_serious").alias("high_sev"),
         F.sum("is_escalated").alias("escalations"),
         F.sum("csat_score").alias("csat_sum"),
-        F.count("csat_score").alias("surveys"),
+        F.count("csat_score").alias("ratings"),
         F.sum("resolution_hours").alias("resolution_hours"),
         F.count("resolution_hours").alias("resolved"),
     )
