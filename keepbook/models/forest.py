@@ -35,6 +35,7 @@ class Forest:
         self.calibration = calibration
         cuts = [set() for _ in range(features)]
         for split in (n["split"] for tree in trees for n in tree.values() if n["leftChild"] >= 0):
+            # A category is cut at every code; for a number, ``numCategories`` is negative.
             tested = range(split["numCategories"]) or split["leftCategoriesOrThreshold"]
             cuts[split["featureIndex"]].update(tested)
         self.cuts = [np.array([*sorted(values), np.inf]) for values in cuts]
@@ -79,6 +80,22 @@ class Forest:
                 values[slots[leaf]] += (self.payouts[tree, leaf] * tables[leaf]).take(passing, 1)
         return values
 
+    def as_probability(self, parts: np.ndarray) -> np.ndarray:
+        """Turn parts of the margin into parts of the calibrated probability, keeping their signs.
+
+        The raising and the lowering parts are credited as two players (Shrikumar et al., "Learning
+        important features through propagating activation differences", 2017). A single scale would
+        wipe out or blow up the parts of an account in which they nearly cancel.
+        """
+        up, down = parts.clip(min=0), parts.clip(max=0)
+        values = np.zeros(parts.shape)
+        for own, other in ((up, down), (down, up)):
+            push = own.sum(axis=0)
+            for start in (self.mean_margin, self.mean_margin + other.sum(axis=0)):
+                gain = self.probability(start + push) - self.probability(start)
+                values += own * gain / np.where(push == 0, 1, 2 * push)
+        return values
+
     def _margins(self, inputs: np.ndarray, slots: Sequence[int], values: np.ndarray) -> np.ndarray:
         bins = list(map(np.searchsorted, self.cuts, inputs))
         own = [barred[at] for barred, at in zip(self.barred, bins)]

@@ -2,7 +2,7 @@
 
 For the trees the values are exact, with the training rows that went down each branch as the
 background (Lundberg et al., "From local explanations to global understanding with explainable AI
-for trees", 2020). Each fold's values are then scaled from the trees' margin to its calibrated
+for trees", 2020). Each fold's values are then carried from the trees' margin to its calibrated
 probability, so that ``baseline + sum(values)`` is the model's prediction.
 """
 
@@ -29,11 +29,8 @@ def shapley_values(model: ChurnModel, snapshot: DataFrame) -> DataFrame:
     def explain(rows: pa.Array) -> pa.Array:
         inputs = rows.flatten().to_numpy().reshape(-1, len(features)).T
         values = np.zeros(inputs.shape)
-        for forest, baseline in zip(forests, baselines):
-            parts = forest.shapley(inputs)
-            moved = parts.sum(axis=0)
-            change = (forest.probability(forest.mean_margin + moved) - baseline) / len(forests)
-            values += parts * np.divide(change, moved, out=np.zeros_like(moved), where=moved != 0)
+        for forest in forests:
+            values += forest.as_probability(forest.shapley(inputs)) / len(forests)
         return pa.array(list(values.T), pa.list_(pa.float64()))
 
     tasks = task_count(spark, snapshot.count(), MIN_ACCOUNTS_PER_TASK)

@@ -19,7 +19,7 @@ from keepbook.models.churn import ChurnModel, TrainingSettings
 from keepbook.operators import evaluation
 from keepbook.operators.features import LABEL, SNAPSHOT_KEY, build_snapshots
 from keepbook.operators.frames import small_frame, union_all
-from keepbook.session import run_concurrently
+from keepbook.session import run_concurrently, side_by_side
 from keepbook.settings import GROSS_MARGIN, REPORTING_DATE, TRAIN_DATE, VALID_DATE
 from keepbook.sources import files
 from keepbook.sources.csv_files import write_csv
@@ -30,6 +30,11 @@ from keepbook.sources.workspace import materialize, output_folder, work_root
 
 METRICS_DOCUMENT = "metrics.json"
 FEATURES_IN_DOCUMENT = 20
+VALIDATION_REPORTS = (
+    evaluation.ranking_metrics,
+    evaluation.lift_by_decile,
+    evaluation.reliability_bins,
+)
 BACKTEST_DATES = (date(2025, 6, 30), date(2025, 9, 30), date(2025, 12, 31), date(2026, 3, 31))
 
 
@@ -62,21 +67,24 @@ def train_and_validate(
     """Fit and save a model from stored snapshots; return it with its validation cases."""
     spark = snapshots.sparkSession
     model = ChurnModel.fit(_on(snapshots, train_date), settings)
-    predictions = model.predict(_on(snapshots, valid_date), "score")
-    cases = materialize(predictions.select(*SNAPSHOT_KEY, LABEL, "score"))
-    reports = [evaluation.ranking_metrics, evaluation.lift_by_decile, evaluation.reliability_bins]
-    [figures], lift, reliability = run_concurrently(
-        spark, lambda report: _as_records(report(cases)), reports
-    )
-    figures |= {
-        "train_snapshot": train_date,
-        "valid_snapshot": valid_date,
-        "n_train": model.training_accounts,
-        "n_valid": figures.pop("accounts"),
-    }
-    document = {"metrics": figures, "lift": lift, "reliability": reliability}
-    files.write_json(spark, files.join(model_dir, METRICS_DOCUMENT), document)
-    return model.save(spark, model_dir), cases
+
+    def validate() -> DataFrame:
+        predictions = model.predict(_on(snapshots, valid_date), "score")
+        cases = materialize(predictions.select(*SNAPSHOT_KEY, LABEL, "score"))
+        [figures], lift, reliability = run_concurrently(
+            spark, lambda report: _as_records(report(cases)), VALIDATION_REPORTS
+        )
+        figures |= {
+            "train_snapshot": train_date,
+            "valid_snapshot": valid_date,
+            "n_train": model.training_accounts,
+            "n_valid": figures.pop("accounts"),
+        }
+        document = {"metrics": figures, "lift": lift, "reliability": reliability}
+        files.write_json(spark, files.join(model_dir, METRICS_DOCUMENT), document)
+        return cases
+
+    return side_by_side(spark, lambda: model.save(spark, model_dir), validate)
 
 
 def score_customers(
@@ -212,11 +220,11 @@ def _model_and_snapshot(
     """The saved model, or a newly trained one, and the snapshot to apply it to."""
     model_dir = _model_folder(spark, data_dir, model_dir)
     if ChurnModel.is_saved(spark, model_dir):
-        steps = [
+        return side_by_side(
+            spark,
             lambda: ChurnModel.load(spark, model_dir),
             lambda: _snapshots(spark, data_dir, [day], date.max),
-        ]
-        return tuple(run_concurrently(spark, lambda step: step(), steps))
+        )
     snapshots = _snapshots(spark, data_dir, [TRAIN_DATE, VALID_DATE, day], date.max)
     model, _ = train_and_validate(snapshots, model_dir, TRAIN_DATE, VALID_DATE)
     return model, _on(snapshots, day)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keepbook.functions.risk import is_at_risk
 from keepbook.operators import book, concentration, portfolio, quality, score_history
+from keepbook.session import side_by_side
 from keepbook.settings import AT_RISK_THRESHOLD, GROSS_MARGIN, REPORTING_DATE
 from keepbook.sources import files, scored
 from keepbook.sources.progress import Progress
@@ -65,8 +66,12 @@ def publish_scored_table(
     run = book.scoring_run(tables["model_scores"], as_of)
     unmatched = run.join(tables["subscriptions"], "customer_id", "left_anti")
     set_aside = StoredTable(spark, output_dir, "unmatched_scores", partition_by="scored_at")
-    set_aside.replace_partitions(unmatched, [as_of])
-    return scored.write_scored(book.outside_book(tables, as_of), output_dir, as_of)
+    published, _ = side_by_side(
+        spark,
+        lambda: scored.write_scored(book.outside_book(tables, as_of), output_dir, as_of),
+        lambda: set_aside.replace_partitions(unmatched, [as_of]),
+    )
+    return published
 
 
 def scored_csv_reload(

@@ -49,6 +49,11 @@ def run_concurrently(
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
+    """The results of independent steps, run at once."""
+    return tuple(run_concurrently(spark, lambda step: step(), steps))
+
+
 def task_count(spark: SparkSession, rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
     """Partitions for work that is bound by computation: one per core, if there are enough rows."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))

@@ -25,8 +25,10 @@ def read_scored_source(spark: SparkSession, source: str, scored_at: date) -> Dat
         runs = read_scored_jdbc(spark, source)
     elif source.endswith(".csv"):
         runs = read_scored_csv(spark, source)
+    elif _table(spark, source).has_partition(scored_at):
+        runs = _table(spark, source).read(SCORED_CUSTOMERS.ddl)
     else:
-        return read_scored(spark, source, scored_at)
+        raise FileNotFoundError(f"{source} holds no accounts scored on {scored_at}.")
     return runs.where(F.col("scored_at") == scored_at).select(*SCORED_CUSTOMERS.columns)
 
 

@@ -156,6 +156,14 @@ def test_shapley_values_are_mean_marginal_contributions():
     assert forest.mean_margin == pytest.approx(margin(accounts[0], ()))
 
 
+def test_parts_that_cancel_keep_their_signs_and_stay_within_the_calibration():
+    one_step = np.array([0.5, 0.500001]), np.array([0.1, 0.3])
+    forest = Forest([{0: {"leftChild": -1, "prediction": 0.0}}], [1], one_step, features=3)
+    accounts = np.array([[0.75, 0.25, -1], [1, 0, -0.999], [0, 0, 0]])
+    expected = [[0.075, 0.025, -0.1], [0.2, 0, 0], [0, 0, 0]]
+    np.testing.assert_allclose(forest.as_probability(accounts.T).T, expected, atol=1e-12)
+
+
 def test_a_forest_works_where_the_package_is_not_installed(spark, model):
     task = "import pickle, sys; sys.modules['keepbook'] = None; pickle.load(sys.stdin.buffer)()"
     forest = whatif.load_forests(spark, model)[0]

@@ -124,6 +124,8 @@ def test_the_csv_hand_over_keeps_all_columns_and_is_ordered_by_loss(
 def test_missing_scored_files_are_reported_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="score and export the accounts first"):
         scored.read_scored_csv(spark, str(tmp_path / scored.CSV_FOLDER))
+    with pytest.raises(FileNotFoundError, match="no accounts scored on 2026-06-30"):
+        scored.read_scored_source(spark, str(tmp_path), REPORTING_DATE)
 
 
 def test_database_connections_share_out_every_id_once(spark, monkeypatch):
