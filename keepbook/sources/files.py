@@ -17,6 +17,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same wherever it is used."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
@@ -38,10 +44,9 @@ def size_and_change_time(spark: SparkSession, path: str) -> tuple[int, int]:
     return size, file_system.getFileStatus(location).getModificationTime()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON document; dates and decimals become text."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     file_system, location = locate(spark, path)
-    content = json.dumps(document, indent=2, default=str).encode()
     stream = file_system.create(location, True)
     try:
         stream.write(content)
@@ -49,6 +54,11 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON document; dates and decimals become text."""
+    write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by :func:`write_json`."""
     file_system, location = locate(spark, path)
