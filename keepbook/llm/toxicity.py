@@ -5,22 +5,23 @@ positive-unlabelled learning (Kiryo et al., 2017) needs none: given the class pr
 clean text is the loss on unlabelled text less the toxic share of it. Whenever that estimate falls
 below zero the model is overfitting, and training steps back.
 
-Features are the presence of words and word beginnings, so a toxic passage counts as much at the
-end of a long text as it does alone.
+Features are the logarithmic counts of words and word beginnings. They are not divided by the
+length, so a toxic passage counts as much at the end of a long text as it does alone.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepbook.llm.arrays import changes, offsets_of, owners
+from keepbook.llm.arrays import offsets_of, owners
 from keepbook.llm.tasks import blocks, ship_package, with_columns
 from keepbook.llm.texts import ALPHANUMERIC, Texts
 from keepbook.sources import files
@@ -43,25 +44,26 @@ class Training:
     max_positives: int = 10_000
     max_unlabelled: int = 40_000
     max_features: int = 2_000
-    min_evidence: float = 15.0
-    steps: int = 400
+    min_evidence: float = 13.0
+    steps: int = 300
     step_size: float = 0.1
-    penalty: float = 0.5
+    step_back: float = 0.1
+    penalty: float = 0.2
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the presence of hashed features."""
+    """A logistic model over hashed features."""
 
     features: list[int]
     weights: list[float]
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
-        found = _found(texts, self._index)
-        return _sigmoid(_margins(found, np.array(self.weights), self.bias))
+        """How toxic each text is, from 0 to 1."""
+        design = _Design.of(_found(texts, self._index))
+        return design.scores(np.array(self.weights), self.bias)
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -73,7 +75,7 @@ class ToxicityModel:
         files.write_json(spark, path, document)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model written by :meth:`save`."""
         return cls(**files.read_json(spark, path))
 
@@ -99,7 +101,7 @@ def train_toxicity_model(
             yield with_columns(block.drop_columns("text"), found=_found(block["text"], index))
 
     patterns = (
-        sample.mapInArrow(with_features, "positive long, unlabelled long, found array<int>")
+        sample.mapInArrow(with_features, "positive long, unlabelled long, found array<long>")
         .groupBy("found")
         .agg(F.sum("positive").alias("positive"), F.sum("unlabelled").alias("unlabelled"))
         .withColumn("order", F.xxhash64("found"))
@@ -107,13 +109,13 @@ def train_toxicity_model(
         .sort_by("order")
     )
     positive, unlabelled = patterns["positive"].to_numpy(), patterns["unlabelled"].to_numpy()
-    found = patterns["found"].combine_chunks()
-    weights, bias = fit_non_negative(found, positive, unlabelled, len(features), prior, training)
+    design = _Design.of(patterns["found"].combine_chunks())
+    weights, bias = _fit_non_negative(design, positive, unlabelled, len(features), prior, training)
     return ToxicityModel(features, weights.tolist(), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score") -> DataFrame:
-    """Put the probability that the whole ``text`` is toxic in the column ``score`` of every row.
+    """Put how toxic the whole ``text`` is, from 0 to 1, in the column ``score`` of every row.
 
     A null or empty text has no features, and gets the lowest score that the model gives.
     """
@@ -125,7 +127,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(toxicity_of(docs.sparkSession, model) < threshold)
 
 
-def toxicity_of(spark: SparkSession, model: ToxicityModel, text: str = "text"):
+def toxicity_of(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:
     """The model's score as a column."""
     ship_package(spark)
 
@@ -137,39 +139,56 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel, text: str = "text"):
     return toxicity(text)
 
 
-def fit_non_negative(
-    found: pa.ListArray,
+class _Design(NamedTuple):
+    """A sparse matrix of texts by features."""
+
+    texts: int
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, found: pa.ListArray) -> Self:
+        column, count = np.divmod(found.flatten().to_numpy(), 2**32)
+        return cls(len(found), pc.list_parent_indices(found).to_numpy(), column, np.log2(1 + count))
+
+    def scores(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        margins = np.bincount(self.row, weights[self.column] * self.value, self.texts) + bias
+        return np.exp(-np.logaddexp(0, -margins))
+
+
+def _fit_non_negative(
+    design: _Design,
     positive: np.ndarray,
     unlabelled: np.ndarray,
     size: int,
     prior: float,
     training: Training,
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the non-negative risk under the logistic loss, by Adam.
+    """Weights and bias that minimise the non-negative risk under the sigmoid loss, by Adam.
 
-    Row ``i`` has the features ``found[i]``, and stands for so many positive and unlabelled texts.
-    Weights are kept from falling below zero, so that no added text can hide a toxic passage.
+    Each row stands for so many positive and unlabelled texts. Weights are kept from falling below
+    zero, so that no added text can hide a toxic passage.
     """
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
     theta = np.append(np.zeros(size), np.log(prior / (1 - prior)))
     if size == 0:
         return theta[:-1], float(theta[-1])
-    toxic_mass = prior * positive / positive.sum()
-    clean_mass = unlabelled / unlabelled.sum() - toxic_mass
-    row, column = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
-    # The penalty shrinks with the sample as the noise in a feature's gradient does.
-    reach = np.bincount(column, (unlabelled / unlabelled.sum())[row], size)
-    penalty = training.penalty * prior * np.sqrt(reach / positive.sum())
+    _, row, column, value = design
+    all_mass, toxic_mass = unlabelled / unlabelled.sum(), prior * positive / positive.sum()
+    clean_mass = all_mass - toxic_mass
+    # A weight's penalty follows the sampling noise in its gradient.
+    noise = prior * np.sqrt(np.bincount(column, all_mass[row] * value**2, size) / positive.sum())
 
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, training.steps + 1):
-        margins = np.bincount(row, theta[column], len(found)) + theta[-1]
-        chance = _sigmoid(margins)
-        if clean_mass @ np.logaddexp(0, margins) >= 0:
-            slopes = toxic_mass * (chance - 1) + clean_mass * chance
+        scores = design.scores(theta[:-1], theta[-1])
+        if clean_mass @ scores >= 0:
+            mass, penalty = clean_mass - toxic_mass, training.penalty * noise
         else:
-            slopes = -clean_mass * chance
-        gradient = np.append(np.bincount(column, slopes[row], size) + penalty, slopes.sum())
+            mass, penalty = -training.step_back * clean_mass, 0
+        slopes = 4 * mass * scores * (1 - scores)
+        gradient = np.append(np.bincount(column, slopes[row] * value, size) + penalty, slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
@@ -244,19 +263,9 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _found(column: pa.Array, index: pd.Index) -> pa.ListArray:
-    """For each text, the ascending places in ``index`` of the features that it has."""
+    """For each text and each feature of ``index`` that it has: its place * 2**32 + its count."""
     text, feature = _features(column)
     place = index.get_indexer(feature)
-    pairs = np.sort(text[place >= 0] << 32 | place[place >= 0])
-    pairs = pairs[changes(pairs)]
+    pairs, counts = np.unique(text[place >= 0] << 32 | place[place >= 0], return_counts=True)
     offsets = offsets_of(np.bincount(pairs >> 32, minlength=len(column)))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), pairs.astype(np.int32))
-
-
-def _margins(found: pa.ListArray, weights: np.ndarray, bias: float) -> np.ndarray:
-    row, column = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
-    return np.bincount(row, weights[column], len(found)) + bias
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), pairs << 32 | counts)
