@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepbook.llm.columns import shelve, text_or_empty, unshelve
-from keepbook.llm.tasks import blocks, with_columns
+from keepbook.llm.tasks import arrow_schema, blocks, with_columns
 from keepbook.llm.word_bpe import shared_encoder
 from keepbook.sources.workspace import materialize
 
@@ -43,10 +43,11 @@ def encode(
     rows, encoder = shelve(docs), shared_encoder(docs.sparkSession, vocabulary)
     added = StructType.fromDDL("ids array<int>" + ", decoded string" * decoded)
     schema = StructType(rows.schema.fields + added.fields)
+    types = arrow_schema(docs.sparkSession, schema)
 
     def finished(part: pa.RecordBatch | pa.Table, ids: pa.ListArray):
-        text = {"decoded": encoder().decode(ids).cast(part["text"].type)} if decoded else {}
-        return with_columns(part, ids=ids, **text)
+        text = {"decoded": encoder().decode(ids)} if decoded else {}
+        return with_columns(part, ids=ids, **text).cast(types)
 
     def encode_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, ENCODED_AT_ONCE):
@@ -65,7 +66,9 @@ def encode(
     trees = materialize(rows.where(is_long).withColumn("tree", F.monotonically_increasing_id()))
     leaves = (
         trees.select("tree", "text")
-        .mapInArrow(lambda batches: _leaves(batches, leaf_size), "tree long, place long, text string")
+        .mapInArrow(
+            lambda batches: _leaves(batches, leaf_size), "tree long, place long, text string"
+        )
         .repartition("tree", "place")
         .mapInArrow(encode_leaves, "tree long, place long, ids array<int>")
     )
@@ -109,7 +112,8 @@ def concatenate(
 
     join, reach = bounds[half], FIRST_WINDOW
     while True:
-        before, after = text[max(join - reach, bounds[0]) : join], text[join : min(join + reach, bounds[-1])]
+        before = text[max(join - reach, bounds[0]) : join]
+        after = text[join : min(join + reach, bounds[-1])]
         window, tail, head = (
             np.array(encode_one(part), np.int32) for part in (before + after, before, after)
         )
@@ -117,29 +121,37 @@ def concatenate(
         from_right = _splice(
             right[::-1], head[::-1], window[::-1], after, whole=join + reach >= bounds[-1]
         )
-        if from_left and from_right and from_left[1] + from_right[1] <= len(window):
-            middle = window[from_left[1] : len(window) - from_right[1]]
-            return np.concatenate([left[: from_left[0]], middle, right[len(right) - from_right[0] :]])
+        if from_left and from_right and from_left.skipped + from_right.skipped <= len(window):
+            middle = window[from_left.skipped : len(window) - from_right.skipped]
+            ending = right[len(right) - from_right.kept :]
+            return np.concatenate([left[: from_left.kept], middle, ending])
         reach *= 2
 
 
+class _Splice(NamedTuple):
+    """How many ids are kept of a side, and how many of the window are skipped for them."""
+
+    kept: int
+    skipped: int
+
+
 def _splice(
     side: np.ndarray, edge: np.ndarray, window: np.ndarray, edge_text: str, whole: bool
-) -> tuple[int, int] | None:
-    """How many ids to keep of a side and to skip of the window, or None while they disagree.
+) -> _Splice | None:
+    """Where to pass from the ids of a side to those of the window, or None while they disagree.
 
     ``edge`` is the side's part of the window encoded alone. It begins where the window begins and
     ends where the side ends, so ids that it shares with both stand at the same place in the text.
     """
     if whole:
-        return 0, 0
+        return _Splice(0, 0)
     like_window, like_side = _equal_start(edge, window), _equal_start(edge[::-1], side[::-1])
     # Normalising reorders a run of combining marks as a whole, so the window must reach past it.
     starters = sum(not unicodedata.category(character).startswith("M") for character in edge_text)
     if like_window + like_side - len(edge) < AGREEING_IDS or starters < FIRST_WINDOW // 2:
         return None
     first_agreed = len(edge) - like_side
-    return len(side) - like_side + 1, first_agreed + 1
+    return _Splice(len(side) - like_side + 1, first_agreed + 1)
 
 
 def _equal_start(one: np.ndarray, other: np.ndarray) -> int:
@@ -154,4 +166,6 @@ def _leaves(batches: Iterable[pa.RecordBatch], leaf_size: int) -> Iterator[pa.Re
             bounds = leaf_bounds(len(text), leaf_size)
             parts = pa.array([text[start:end] for start, end in pairwise(bounds)], whole.type)
             places = np.arange(len(parts))
-            yield pa.record_batch({"tree": np.full_like(places, tree), "place": places, "text": parts})
+            yield pa.record_batch(
+                {"tree": np.full_like(places, tree), "place": places, "text": parts}
+            )

@@ -58,10 +58,11 @@ def render_maximal_conversations(
     later_parts = prefixes.where(F.col("place") > part_turns).select(
         *_TURN, F.floor((F.col("place") - 1) / part_turns).alias("part")
     )
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "message", "role", "text")))
     parts = (
         attach(rows, later_parts, _TURN, _TURN)
         .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "message", "role", "text"))).alias("turns"))
+        .agg(in_order.alias("turns"))
     )
     last_part = F.floor((F.col("place") - 1) / part_turns)
     wanted = _maximal(prefixes).select(
@@ -122,7 +123,8 @@ def _loss_spans(turns: Column, template: ChatTemplate) -> Column:
         start = done["length"] + F.length(_header(turn, template))
         end = start + F.length(_body(turn, template))
         with_turn = F.array_append(done["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["role"].isin(*template.trained_roles), with_turn).otherwise(done["spans"])
+        is_trained = turn["role"].isin(*template.trained_roles)
+        spans = F.when(is_trained, with_turn).otherwise(done["spans"])
         return F.struct(end.alias("length"), spans.alias("spans"))
 
     nothing = F.array().cast("array<struct<start:long,end:long>>")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepbook.llm.arrays import changes, scaled
-from keepbook.llm.tasks import blocks, ship_package
+from keepbook.llm.tasks import arrow_schema, blocks, ship_package
 from keepbook.llm.texts import Texts
 from keepbook.operators.frames import union_all
 from keepbook.sources.workspace import materialize
@@ -81,10 +81,11 @@ class ChunkedCorpus:
         return Answers(sent.groupBy("shard").applyInArrow(send_back, _PARCELS), reply)
 
     def rewrite(
-        self, step: Callable[..., pa.Table], schema: StructType, *known: Answers
+        self, step: Callable[..., pa.Table], schema: StructType | str, *known: Answers
     ) -> DataFrame:
         """``step(rows, *known)`` for every chunk, with replies in the order of its questions."""
-        return self._each_chunk(lambda _, *inputs: step(*inputs), schema, known)
+        types = arrow_schema(self._chunks.sparkSession, schema)
+        return self._each_chunk(lambda _, *inputs: step(*inputs).cast(types), schema, known)
 
     def _each_chunk(self, step, schema: StructType | str, known: tuple[Answers, ...]) -> DataFrame:
         kinds = [answers.kind for answers in known]

@@ -33,7 +33,9 @@ def estimate_counts(
     key in every chunk.
     """
     return corpus.ask(
-        lambda rows: sparse_sketch(keys_of(rows)), merged_estimates, (_ENTRY, _ESTIMATE), shard_bytes
+        lambda rows: sparse_sketch(keys_of(rows)), merged_estimates, (
+            _ENTRY, _ESTIMATE
+        ), shard_bytes
     )
 
 

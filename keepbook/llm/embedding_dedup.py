@@ -50,7 +50,7 @@ class CollisionSearch:
 
     @property
     def half_width(self) -> float:
-        """On a Gaussian line, the gap of two unit vectors is normal, with their distance as scale."""
+        """On a Gaussian line two unit vectors' gap is normal, with their distance as scale."""
         return self.window * math.sqrt(2 - 2 * self.threshold) + 1e-9
 
     @property
@@ -94,7 +94,9 @@ def near_duplicate_vectors(
     )
     usable = rows.where("usable")
     ids = usable.select("vec_id", "content").distinct()
-    copies = ids.groupBy("content").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    copies = ids.groupBy("content").agg(
+        F.min("vec_id").alias("first"), F.count("*").alias("copies")
+    )
     distinct = materialize(
         usable.select("content", "space", "values")
         .dropDuplicates(["content"])
@@ -124,7 +126,8 @@ def near_duplicate_vectors(
         .groupBy("vec_id")
         .agg(F.max("n_links").alias("n_links"))
     )
-    return per_id.join(connected_components(links).toDF("vec_id", "parent"), "vec_id", "left").select(
+    parents = connected_components(links).toDF("vec_id", "parent")
+    return per_id.join(parents, "vec_id", "left").select(
         "vec_id",
         "n_links",
         F.coalesce("parent", "vec_id").alias("component_id"),
@@ -156,7 +159,9 @@ def _tiles(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     )
 
 
-def _in_cells(batches: Iterable[pa.RecordBatch], search: CollisionSearch) -> Iterator[pa.RecordBatch]:
+def _in_cells(
+    batches: Iterable[pa.RecordBatch], search: CollisionSearch
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = pc.list_value_length(batch["values"]).to_numpy()
         shapes = np.column_stack([lengths, batch["planes"].to_numpy()])
@@ -181,7 +186,9 @@ def _cells(matrix: np.ndarray, planes: int, search: CollisionSearch) -> Iterator
         yield sides @ (1 << np.arange(planes))
 
 
-def collision_counts(queries: np.ndarray, others: np.ndarray, search: CollisionSearch) -> np.ndarray:
+def collision_counts(
+    queries: np.ndarray, others: np.ndarray, search: CollisionSearch
+) -> np.ndarray:
     """For unit vectors, on how many lines each of ``others`` is in the window of each query."""
     lines = np.random.default_rng([search.seed, 2]).standard_normal(
         (search.projections, queries.shape[1])

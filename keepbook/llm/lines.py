@@ -36,7 +36,9 @@ def hashed_lines(rows: DataFrame, site: Column, normalise: Callable[[Column], Co
 
 def flagged(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """``lines`` with ``flag``: whether a line is among the distinct ``keys``."""
-    marked = attach(lines, keys.withColumn("flag", F.lit(True)), keys.columns, ["document", "number"])
+    marked = attach(
+        lines, keys.withColumn("flag", F.lit(True)), keys.columns, ["document", "number"]
+    )
     return marked.withColumn("flag", F.col("flag").isNotNull())
 
 

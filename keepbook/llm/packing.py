@@ -87,7 +87,9 @@ def assemble_windows(pieces: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     windows = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
-    return windows.select("sequence_id", joined.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return windows.select(
+        "sequence_id", joined.alias("ids"), F.col("pieces.offset").alias("offsets")
+    )
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ class Schedule:
     quanta: np.ndarray
 
     def sent(self, cycles: np.ndarray, queue: np.ndarray) -> np.ndarray:
-        """The tokens that a queue sends in its first ``cycles``: what it earned less its deficit."""
+        """The tokens a queue sends in its first ``cycles``: what it earned less its deficit."""
         length, quantum = self.lengths[queue], self.quanta[queue]
         earned = np.minimum(cycles, self.cycle_of(length, queue) + 1) * quantum
         return np.minimum(earned // _UNITS, length)
@@ -138,7 +140,8 @@ def _queues(
 ) -> tuple[DataFrame, Schedule]:
     """The ``queue`` of every run, which is one source's documents in one task, and the schedule."""
     sizes = runs.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    largest = sizes.orderBy(F.desc("tokens"), "source").take(len(weights) + 1 if weights else max_queues)
+    most = len(weights) + 1 if weights else max_queues
+    largest = sizes.orderBy(F.desc("tokens"), "source").take(most)
     lengths = [row.tokens for row in largest]
     if weights and (unnamed := [row.source for row in largest if row.source not in weights]):
         raise ValueError(f"The weights lack the source {unnamed[0]!r}.")

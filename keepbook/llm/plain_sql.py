@@ -37,7 +37,9 @@ lines AS (
         '[0-9]+', '0', 'g') AS normal
     FROM ({_LINES}) WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ),
-judged AS (SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, normal) > 20 AS goes FROM lines),
+judged AS (
+    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, normal) > 20 AS goes FROM lines
+),
 by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS repeated, count(*) FILTER (goes) AS removed,
            sum(CASE WHEN goes THEN 0 ELSE length(normal) END) < 0.5 * sum(length(normal)) AS thin

@@ -127,7 +127,9 @@ def _repeated_words(words: Column) -> Column:
 def _covered(windows: Column) -> Column:
     """The words under windows that have an equal. Sorting makes equal windows neighbours."""
     size = REPEAT_WINDOW_WORDS
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("at")))
+    placed = F.transform(
+        windows, lambda window, at: F.struct(window.alias("words"), at.alias("at"))
+    )
 
     def repeated_starts(ordered: Column) -> Column:
         def has_equal(window: Column, place: Column) -> Column:

@@ -52,9 +52,8 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     """
     margin = max(STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits) * min_sites, 1)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
-    possible = materialize(
-        lines.groupBy("line").agg(estimate.alias("sites")).where(F.col("sites") >= min_sites - margin)
-    )
+    estimated = lines.groupBy("line").agg(estimate.alias("sites"))
+    possible = materialize(estimated.where(F.col("sites") >= min_sites - margin))
     certain = F.col("sites") > min_sites + margin
     counted = (
         flagged(lines, possible.where(~certain).select("line"))

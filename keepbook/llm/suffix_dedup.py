@@ -11,6 +11,7 @@ instead, bucketed by all their ``min_bytes`` bytes. Hashes only route and speed
 match is verified on the bytes.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -110,7 +111,8 @@ class _Search:
     def kinds(self) -> tuple[np.dtype, np.dtype]:
         """A document's claim to a segment, and the reply with one bit for each suffix."""
         head = [("bucket", "<u4"), ("doc", "<i8"), ("count", "<u2"), ("lead", "<u2")]
-        return np.dtype([*head, ("bytes", "u1", self.width)]), np.dtype(("u1", (-(-self.reach // 8),)))
+        claim = np.dtype([*head, ("bytes", "u1", self.width)])
+        return claim, np.dtype(("u1", (math.ceil(self.reach / 8),)))
 
     def anchors(self, chunk: pa.Table) -> np.ndarray:
         """The hash of every segment's anchor."""

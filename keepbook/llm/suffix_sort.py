@@ -106,12 +106,13 @@ class _Suffixes:
         stride = width
         while stride:
             now = np.flatnonzero((place + 1) & (2 * stride - 1) == stride)
-            below, above = passed.take(now - stride, mode="clip"), passed.take(now + stride, mode="clip")
+            below, above = (passed.take(now + step, mode="clip") for step in (-stride, stride))
             low = np.where(place[now] >= stride, below, 0)
             high = np.where(place[now] + stride < count[now], above, width)
             while (open_ := np.flatnonzero(low < high)).size:
                 middle = (low[open_] + high[open_]) >> 1
-                _, ours, theirs = self._compare(moving[now[open_]], order[left[now[open_]] + middle])
+                asking = now[open_]
+                _, ours, theirs = self._compare(moving[asking], order[left[asking] + middle])
                 low[open_] = np.where(ours >= theirs, middle + 1, low[open_])
                 high[open_] = np.where(ours >= theirs, high[open_], middle)
             passed[now] = low
@@ -134,7 +135,7 @@ class _Suffixes:
         return np.where(depth < self.sizes[suffix], value, -1)
 
     def verify(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, bool]:
-        """The common extensions of neighbours, and whether the bytes bear out these and the order."""
+        """Neighbours' common extensions, and whether the bytes bear out these and the order."""
         common, before, after = self._compare(left, right)
         data, starts = self.hashes.data, self.starts
         return common, bool(((before < after) | (before < 0)).all()) and all(
@@ -151,6 +152,8 @@ def _powers(base: int, count: int) -> np.ndarray:
     powers[0] = 1
     while done < count:
         more = min(done, count - done)
-        np.multiply(powers[:more], np.uint64(pow(base, done, 2**64)), out=powers[done : done + more])
+        np.multiply(
+            powers[:more], np.uint64(pow(base, done, 2**64)), out=powers[done : done + more]
+        )
         done += more
     return powers

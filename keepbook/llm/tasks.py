@@ -9,8 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from keepbook.llm.arrays import slices
+from keepbook.operators.frames import as_schema
 from keepbook.sources import files
 from keepbook.sources.workspace import work_root
 
@@ -55,3 +58,9 @@ def blocks(
 def with_columns(rows: pa.RecordBatch | pa.Table, **columns: pa.Array):
     """``rows`` with these columns replaced, or added at the end."""
     return type(rows).from_pydict({**dict(zip(rows.column_names, rows.columns)), **columns})
+
+
+def arrow_schema(spark: SparkSession, schema: StructType | str) -> pa.Schema:
+    """The types that Spark wants back from a group, which for timestamps are not those it sent."""
+    is_large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    return to_arrow_schema(as_schema(schema), prefers_large_types=is_large)

@@ -208,7 +208,8 @@ def _sample(texts: DataFrame, confirmed: DataFrame, training: Training) -> DataF
             .withColumns({"positive": F.lit(positive), "unlabelled": F.lit(1 - positive)})
         )
 
-    ids = drawn(confirmed, training.max_positives, 1).union(drawn(texts, training.max_unlabelled, 0))
+    positives = drawn(confirmed, training.max_positives, positive=1)
+    ids = positives.union(drawn(texts, training.max_unlabelled, positive=0))
     flags = ("positive", "unlabelled")
     return (
         texts.join(F.broadcast(ids), "doc_id")
@@ -235,7 +236,7 @@ def _telling_features(sample: DataFrame, training: Training) -> list[int]:
         for seen, chance in ((hits, share), (texts - hits, 1 - share))
     )
     telling = counts.where((hits > texts * share) & (evidence >= training.min_evidence))
-    best = telling.orderBy(F.desc(evidence), "feature").select("feature").take(training.max_features)
+    best = telling.orderBy(F.desc(evidence), "feature").take(training.max_features)
     return [row.feature for row in best]
 
 

@@ -136,7 +136,9 @@ class _Merges:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"]]
         self._never = len(pairs)
         self._merged_ids = np.array([vocabulary[left + right] for left, right in pairs], np.int32)
-        self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in pairs])
+        self._pairs = pd.Index(
+            [vocabulary[left] << 32 | vocabulary[right] for left, right in pairs]
+        )
 
         self._kinds = np.zeros(_LAST_CODE_POINT + 1, np.uint8)
         self._lower = np.arange(_LAST_CODE_POINT + 1, dtype=np.uint32)
@@ -151,7 +153,8 @@ class _Merges:
         """Whether each word is an ordinary one."""
         points, offsets = _code_points(words)
         others = np.flatnonzero(self._kinds.take(points, mode="clip") == _OTHER)
-        return (np.diff(np.searchsorted(others, offsets)) == 0) & (np.diff(offsets) <= _LONGEST_WORD)
+        has_others = np.diff(np.searchsorted(others, offsets)) > 0
+        return ~has_others & (np.diff(offsets) <= _LONGEST_WORD)
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """Split words into runs of letters, runs of symbols and single digits, and merge those."""

@@ -24,8 +24,10 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
-    """``rows`` with further columns, each of which holds its own name."""
-    return rows.select("*", *[F.lit(name).alias(name) for name in (*CLASHING, *more)])
+    """``rows`` with further columns, each of which holds its own name, and one of nested types."""
+    nested = F.expr("struct(timestamp '2026-01-02 03:04:05' AS at, map('k', array(1.5)) AS tags)")
+    named = [F.lit(name).alias(name) for name in (*CLASHING, *more)]
+    return rows.select("*", *named, nested.alias("nested"))
 
 
 def assert_clashing_columns_survive(rows: list) -> None:
@@ -35,7 +37,9 @@ def assert_clashing_columns_survive(rows: list) -> None:
 def prose(seed: int, words: int) -> str:
     """Random words, so that two texts share next to nothing."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdefghiéß", k=draw.randint(2, 9))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices("abcdefghiéß", k=draw.randint(2, 9))) for _ in range(words)
+    )
 
 
 def odd_documents() -> list[tuple]:

@@ -58,7 +58,9 @@ def test_concatenated_halves_equal_the_whole(vocabulary, text, leaf_size):
     _, library, encoder = vocabulary
     bounds = bpe.leaf_bounds(len(text), leaf_size)
     leaves = [np.array(ids_of(library, text[a:b]), np.int32) for a, b in zip(bounds, bounds[1:])]
-    assert bpe.concatenate(text, bounds, leaves, encoder.encode_one).tolist() == ids_of(library, text)
+    assert bpe.concatenate(
+        text, bounds, leaves, encoder.encode_one
+    ).tolist() == ids_of(library, text)
 
 
 def test_joins_in_ordinary_text_need_only_small_windows(vocabulary):
@@ -66,7 +68,9 @@ def test_joins_in_ordinary_text_need_only_small_windows(vocabulary):
     text, windows = corpora.prose(1, 5_000), []
     bounds = bpe.leaf_bounds(len(text), 4_000)
     leaves = [np.array(ids_of(library, text[a:b])) for a, b in zip(bounds, bounds[1:])]
-    bpe.concatenate(text, bounds, leaves, lambda part: windows.append(part) or ids_of(library, part))
+    bpe.concatenate(
+        text, bounds, leaves, lambda part: windows.append(part) or ids_of(library, part)
+    )
     assert max(map(len, windows)) == 2 * bpe.FIRST_WINDOW
 
 

@@ -14,9 +14,13 @@ from tests.llm.corpora import documents, odd_documents, prose, tally
 
 
 def test_lines_go_by_their_distinct_sites_not_by_their_count(spark):
-    rows = [(n, f"own {n}\n \n  Log in\r\nrare\n" if n < 2 else "Log in", f"s{n}") for n in range(3)]
+    rows = [
+        (n, f"own {n}\n \n  Log in\r\nrare\n" if n < 2 else "Log in", f"s{n}") for n in range(3)
+    ]
     rows += [(n, "rare\nrare", "s0") for n in range(3, 40)] + [(40, "rare\nLog in", None)]
-    result = {r.doc_id: r for r in remove_cross_site_lines(documents(spark, rows), min_sites=3).collect()}
+    result = {
+        r.doc_id: r for r in remove_cross_site_lines(documents(spark, rows), min_sites=3).collect()
+    }
     assert [(result[n].text, result[n].n_lines_removed) for n in (0, 2, 3, 40)] == [
         ("own 0\n \nrare\n", 1),
         ("", 1),
@@ -64,14 +68,18 @@ def test_the_measures_of_a_text(spark):
     }
     measures = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
     result = apply_quality_rules(documents(spark, list(enumerate(cases))))
-    assert tally(result, "text", *measures) == Counter((text, *want) for text, want in cases.items())
+    assert tally(result, "text", *measures) == Counter(
+        (text, *want) for text, want in cases.items()
+    )
 
 
 def test_a_hosts_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     footer = "Page {} of this site is brought to you by our kind and generous sponsors"
     rows = [(n, f"{prose(n, 40)}\n{footer.format(n * 7)}", "shop") for n in range(2)]
     rows += [(2, f" {footer.format(5).upper()}\nshort", "shop"), (3, footer.format(1), "blog")]
-    rows += [(4, footer.format(1), "wiki")] * 5 + [(5 + n, footer.format(n), None) for n in range(3)]
+    rows += [(4, footer.format(1), "wiki")] * 5 + [
+        (5 + n, footer.format(n), None) for n in range(3)
+    ]
     result = apply_quality_rules(documents(spark, rows), rules=QualityRules(max_host_documents=2))
     by_id = {row.doc_id: row for row in result.collect()}
     assert [(by_id[n].text, by_id[n].n_lines_removed, by_id[n].kept) for n in (0, 2, 3, 4, 5)] == [
@@ -102,6 +110,8 @@ def test_no_documents(spark, operator):
 
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
     facts = spark.range(9_000).select("id", fingerprint(F.least("id", F.lit(50))).alias("key"))
-    lookup = spark.range(0, 60, 2).select(fingerprint("id").alias("key"), F.col("id").alias("value"))
+    lookup = spark.range(0, 60, 2).select(
+        fingerprint("id").alias("key"), F.col("id").alias("value")
+    )
     broadcast, salted = (attach(facts, lookup, ["key"], ["id"], limit) for limit in (100, 0))
     assert tally(salted, "id", "value") == tally(broadcast, "id", "value")

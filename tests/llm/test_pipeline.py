@@ -37,7 +37,9 @@ def sha256(content: bytes) -> str:
 )
 def test_a_query_returns_what_its_statement_does(spark, small_dir, query, statement):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{small_dir}/documents.parquet'")
+        connection.execute(
+            f"CREATE VIEW documents AS SELECT * FROM '{small_dir}/documents.parquet'"
+        )
         result = connection.execute(statement)
         columns = [column[0] for column in result.description]
         expected = [dict(zip(columns, row)) for row in result.fetchall()]
@@ -49,11 +51,22 @@ def test_the_digests_of_tokens_and_of_kept_bytes(spark, tiny_dir):
     library = Tokenizer.from_file(tokenizer_path())
     encoded = [library.encode(text, add_special_tokens=False).ids for text in docs.text]
     assert Counter(map(tuple, queries.token_digests(spark, tiny_dir).collect())) == Counter(
-        (n, len(ids), sha256(" ".join(map(str, ids)).encode()), sha256(library.decode(ids, False).encode()))
+        (
+            n,
+            len(ids),
+            sha256(" ".join(map(str, ids)).encode()),
+            sha256(library.decode(ids, False).encode()),
+        )
         for n, ids in zip(docs.doc_id, encoded)
     )
     assert Counter(map(tuple, queries.repeated_byte_report(spark, tiny_dir).collect())) == Counter(
-        (n, len(data), gone.sum(), (b"\0" + gone.tobytes()).count(b"\0\1"), sha256(bytes(compress(data, ~gone))))
+        (
+            n,
+            len(data),
+            gone.sum(),
+            (b"\0" + gone.tobytes()).count(b"\0\1"),
+            sha256(bytes(compress(data, ~gone))),
+        )
         for n, data, gone in covered_by_earlier(list(zip(docs.doc_id, docs.text)), bytes, 50)
     )
 
@@ -63,9 +76,13 @@ def run_on(spark, tmp_path, rows: list[tuple], labels: list[tuple]) -> dict:
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs = corpora.with_clashing_columns(docs, "n_removed", "n_lines_removed", "score")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    small_frame(spark, labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    small_frame(
+        spark, labels, "doc_id long, toxic int"
+    ).write.parquet(str(tmp_path / "labels.parquet"))
     corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-    stages = {name: spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES}
+    stages = {
+        name: spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES
+    }
     assert all(stage.dtypes == docs.dtypes for stage in list(stages.values())[:-1])
     return {name: stage.collect() for name, stage in stages.items()}
 

@@ -77,7 +77,9 @@ def test_window_removal_keeps_the_layout_of_what_stays(spark):
 
 
 @pytest.mark.parametrize(
-    "size, chunk_bytes, frequent", [(50, 4_000, 20_000), (50, 2**21, 20_000), (50, 9_000, 5), (7, 9_000, 40)]
+    "size, chunk_bytes, frequent", [
+        (50, 4_000, 20_000), (50, 2**21, 20_000), (50, 9_000, 5), (7, 9_000, 40)
+    ]
 )
 def test_byte_removal_equals_brute_force(spark, size, chunk_bytes, frequent):
     rows = collage(2, 150) + odd_documents()
@@ -87,7 +89,9 @@ def test_byte_removal_equals_brute_force(spark, size, chunk_bytes, frequent):
     expected = Counter()
     for doc_id, data, covered in covered_by_earlier(rows, bytes, size):
         edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
-        expected[doc_id, len(data), tuple(edges), np.frombuffer(data, "u1")[~covered].tobytes()] += 1
+        expected[
+            doc_id, len(data), tuple(edges), np.frombuffer(data, "u1")[~covered].tobytes()
+        ] += 1
     found = Counter(
         (row.doc_id, row.n_bytes, sum(map(tuple, row.removed_spans), ()), bytes(row.kept_bytes))
         for row in result

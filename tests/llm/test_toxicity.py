@@ -44,9 +44,13 @@ def test_an_insult_counts_at_the_end_of_a_very_long_text(model):
 def test_odd_documents_are_scored_and_kept_as_they_are(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model.json"))
     loaded = ToxicityModel.load(spark, str(tmp_path / "model.json"))
-    docs = corpora.with_clashing_columns(documents(spark, [*odd_documents(), (1, rude(1))]), "score")
+    docs = corpora.with_clashing_columns(
+        documents(spark, [*odd_documents(), (1, rude(1))]), "score"
+    )
     scores = toxicity.score_toxicity(docs, loaded).collect()
-    assert [row.score for row in scores] == model.scores(pa.array([r.text for r in scores])).tolist()
+    assert [row.score for row in scores] == model.scores(
+        pa.array([r.text for r in scores])
+    ).tolist()
     kept = toxicity.drop_toxic(docs, loaded, 0.3).collect()
     assert tally(kept, "doc_id", "text", "source") == Counter(odd_documents())
     corpora.assert_clashing_columns_survive(kept)
@@ -72,5 +76,9 @@ def test_accuracy_on_held_out_documents(spark, medium_dir):
 def test_held_out_labels_and_the_layout_never_reach_the_model(spark, small_dir):
     docs, labels = (queries.read_table(spark, small_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    flipped = labels.withColumn("toxic", F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic")))
-    assert queries.toxicity_model(docs.repartition(5), flipped) == queries.toxicity_model(docs, labels)
+    flipped = labels.withColumn(
+        "toxic", F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    )
+    assert queries.toxicity_model(
+        docs.repartition(5), flipped
+    ) == queries.toxicity_model(docs, labels)
