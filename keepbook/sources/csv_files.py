@@ -6,9 +6,15 @@ is null, and a quoted empty field is the empty string.
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
+from keepbook.functions.csv_text import ends_inside_quotes, parse_field, split_fields
+from keepbook.functions.lookups import any_of
+from keepbook.operators.ranking import with_running_sums
+from keepbook.operators.skew import flag_keys
 from keepbook.sources.schemas import TableSpec
+from keepbook.sources.workspace import materialize
 
 _DIALECT = {
     "header": True,
@@ -29,22 +35,99 @@ def read_csv(spark: SparkSession, path: str, ddl: str | None = None) -> DataFram
 
     A record that does not fit fails the job.
     """
-    reader = _reader(spark, may_hold_line_breaks=True).option("mode", "FAILFAST")
+    # Spark reads the empty string as null unless null is given some other spelling.
+    reader = spark.read.options(
+        **_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, emptyValue="", mode="FAILFAST"
+    )
     return (reader.schema(ddl) if ddl else reader).csv(path)
 
 
 def read_delivery(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a source table by position; a record that does not fit keeps its text in ``unparsed``.
 
-    Quoted line breaks tie a file to one task, so large tables with text should come as many files.
+    Records end in LF or CRLF, and even a single file is read by many tasks.
     """
-    has_text = any(field.type == "string" for field in spec.fields)
-    reader = _reader(spark, may_hold_line_breaks=has_text).schema(f"{spec.ddl}, unparsed string")
-    return reader.option("columnNameOfCorruptRecord", "unparsed").csv(path)
+    split = F.explode(F.array(split_fields(F.col("record"), keep_quoted_empty=True)))
+    records = read_records(spark, path).select("record", split.alias("fields"))
+    texts = [F.get("fields", at) for at in range(len(spec.fields))]
+    values = [
+        parse_field(text, field.type) if field.type == "date" else text.try_cast(field.type)
+        for text, field in zip(texts, spec.fields)
+    ]
+    misfits = [text.isNotNull() & value.isNull() for text, value in zip(texts, values)]
+    is_malformed = any_of([~F.array_size("fields").eqNullSafe(len(texts)), *misfits])
+    unparsed = F.when(is_malformed, F.col("record"))
+    return records.select(*values, unparsed).toDF(*spec.columns, "unparsed")
 
 
-def _reader(spark: SparkSession, may_hold_line_breaks: bool) -> DataFrameReader:
-    # Spark reads the empty string as null unless null is given some other spelling.
-    return spark.read.options(
-        **_DIALECT, multiLine=may_hold_line_breaks, nullValue=uuid.uuid4().hex, emptyValue=""
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of every ``record`` after the header of each file, line breaks in quotes included.
+
+    Spark's own reader would give a whole file to one task, and alter those line breaks. Here the
+    files are split into lines. Each line says whether it ends inside quotes for either way that it
+    may begin. Chaining that within the splits, and then over them, shows where records start.
+    """
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.pmod(F.monotonically_increasing_id(), F.lit(2**33)).alias("place"),
+        line,
+        ends_inside_quotes(line).alias("if_outside"),
+        (~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("if_inside"),
+    )
+    lines = materialize(_chained(lines, Window.partitionBy("file", "split").orderBy("place")))
+    splits = lines.groupBy("file", "split").agg(
+        *[F.max_by(name, "place").alias(name) for name in ("if_outside", "if_inside")]
+    )
+    splits = _chained(splits, Window.partitionBy("file").orderBy("split"))
+    placed = flag_keys(lines, splits.where("before_if_outside").select("file", "split"), "carried")
+
+    def actual(prefix: str) -> Column:
+        inside, outside = F.col(f"{prefix}if_inside"), F.col(f"{prefix}if_outside")
+        return F.when(F.col("carried"), inside).otherwise(outside)
+
+    is_whole = ~actual("before_") & ~actual("")
+    is_header = F.col("is_first") & (F.col("split") == 0)
+    fragments = placed.where(~is_whole).select(
+        "file",
+        "split",
+        "place",
+        "value",
+        is_header.alias("is_header"),
+        (~actual("before_")).cast("int").alias("starts"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "value")))
+    joined = (
+        with_running_sums(fragments, ["file"], ["split", "place"], ["starts"])
+        .groupBy("file", "running_starts")
+        .agg(
+            F.array_join(in_order.value, "\n").alias("value"), F.max("is_header").alias("is_header")
+        )
+        .where(~F.col("is_header"))
+    )
+    records = placed.where(is_whole & ~is_header).select(line).union(joined.select(line))
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.where(~line.isin("", "\r")).select(bare.alias("record"))
+
+
+def _chained(parts: DataFrame, order: WindowSpec) -> DataFrame:
+    """Let ``if_outside`` and ``if_inside`` speak of a whole run of parts up to each one's end.
+
+    A part keeps the state, flips it, or sets it whatever it was. So the state is the one last set,
+    flipped as often as parts did since. The ``before_`` columns hold it at each part's beginning.
+    """
+    outside, inside = F.col("if_outside"), F.col("if_inside")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flipped = F.count_if(outside & ~inside).over(so_far) % 2 == 1
+    last_set = F.last(F.when(outside == inside, outside != F.col("flipped")), True).over(so_far)
+    starts = {"if_outside": False, "if_inside": True}
+    return (
+        parts.withColumns({"flipped": flipped, "is_first": F.row_number().over(order) == 1})
+        .withColumn("last_set", last_set)
+        .withColumns(
+            {n: F.coalesce("last_set", F.lit(s)) != F.col("flipped") for n, s in starts.items()}
+        )
+        .withColumns({f"before_{n}": F.lag(n, default=s).over(order) for n, s in starts.items()})
+        .drop("flipped", "last_set")
     )

@@ -1,6 +1,8 @@
 """Loading CSV files into typed tables."""
 
+import csv
 from datetime import date
+from random import Random
 
 import pytest
 
@@ -9,7 +11,7 @@ from keepbook.sources.csv_files import read_csv, read_delivery, write_csv
 from keepbook.sources.schemas import CUSTOMERS, WAREHOUSE_TABLES
 from keepbook.sources.tables import Tables
 from tests import rows
-from tests.comparing import by_key, records
+from tests.comparing import by_key, largest_share, records
 from tests.odd_book import AWKWARD_TEXT
 
 # Made up for the test: most of these records are deliberately broken.
@@ -98,3 +100,42 @@ def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path):
     write_csv(spark.createDataFrame(list(written.values()), CUSTOMERS.ddl), path)
     assert by_key(read_csv(spark, path, CUSTOMERS.ddl), "customer_id") == written
     assert by_key(read_delivery(spark, path, CUSTOMERS).drop("unparsed"), "customer_id") == written
+
+
+def test_hand_written_crlf_records_keep_every_value(spark, tmp_path):
+    # Made up for the test: the third record has a stray quote.
+    (tmp_path / "customers.csv").write_bytes(
+        b'\xef\xbb\xbfid,"name\r\nin full",c,d,e,f,g,h\r\n'
+        b'1,"a\r\nb",2024-01-01,SMB,"\r\n\r\n","c\nd\re","",\r\n'
+        b"\r\n"
+        b'2,"""\r\n""",2024-01-01,SMB,,,,"x\r"\r\n'
+        b'3,Disk 5",2024-01-01,SMB,,,,\r\n'
+        b"4,Last,2024-01-01,SMB,,,,North"
+    )
+    read = by_key(read_delivery(spark, str(tmp_path / "customers.csv"), CUSTOMERS), "customer_id")
+    texts = ["company_name", "industry", "acquisition_channel", "city", "state", "unparsed"]
+    assert {n: [row[name] for name in texts] for n, row in read.items()} == {
+        1: ["a\r\nb", "\r\n\r\n", "c\nd\re", "", None, None],
+        2: ['"\r\n"', None, None, None, "x\r", None],
+        None: [None, None, None, None, None, '3,Disk 5",2024-01-01,SMB,,,,'],
+        4: ["Last", None, None, None, "North", None],
+    }
+
+
+def test_one_file_is_read_by_many_tasks_wherever_the_splits_fall(spark, tmp_path):
+    chance, parts = Random(1), ['"', ",", "\n", "\r\n", "name", "\nplain line" * 40]
+    names = {n: "".join(chance.choices(parts, [9, 9, 9, 9, 9, 1], k=6)) for n in range(200)}
+    with open(tmp_path / "customers.csv", "w", newline="") as file:
+        lines = [[n, name, "2024-01-01", "SMB", "", "", "", name] for n, name in names.items()]
+        csv.writer(file).writerows([CUSTOMERS.columns, *lines])
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 400)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    read = read_delivery(session, str(tmp_path / "customers.csv"), CUSTOMERS)
+    assert {
+        n: (row["company_name"], row["state"]) for n, row in by_key(read, "customer_id").items()
+    } == {
+        n: (name, name) for n, name in names.items()
+    }
+    assert largest_share(read) < 0.3
