@@ -6,7 +6,7 @@ step combines rows before it shuffles, so neither an account with a third of all
 that was sent a million times lands in one task. Only the aggregates are joined.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from keepbook.functions.dates import days_as_months, each_date
 from keepbook.functions.numbers import at_least_one, clip, ratio
 from keepbook.functions.risk import annual_revenue, leaves_soon_after, still_there
-from keepbook.operators.frames import without_repeats
+from keepbook.operators.frames import digests, without_repeats
 from keepbook.operators.skew import lookup_join
-from keepbook.settings import HORIZON_DAYS
+from keepbook.session import run_concurrently
+from keepbook.settings import HORIZON_DAYS, REPORTING_DATE
 from keepbook.sources.tables import Catalog
+from keepbook.sources.workspace import materialize
 
 SNAPSHOT_KEY = ["customer_id", "snapshot_date"]
 LABEL = "churned_90d"
@@ -107,6 +109,49 @@ def build_snapshots(tables: Catalog, dates: Sequence[date], observed_through: da
     )
 
 
+def build_cases(tables: Catalog, wanted: DataFrame) -> DataFrame:
+    """The snapshot rows of the ``wanted`` pairs of account and date only, all with their label.
+
+    Activity is summed per account and day and meets only that account's dates, so the work follows
+    the pairs and not the number of different dates.
+    """
+    cases = materialize(wanted.select(*SNAPSHOT_KEY).distinct())
+    first, last = cases.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    span = [first, last] if first else [REPORTING_DATE]
+    accounts = (
+        cases.join(tables["subscriptions"], "customer_id")
+        .join(tables["churn_events"].select("customer_id", "churn_date"), "customer_id", "left")
+        .where((F.col("start_date") <= F.col("snapshot_date")) & still_there("snapshot_date"))
+    )
+    return with_features(accounts, tables, span, cases).select(
+        *SNAPSHOT_KEY, *FEATURES, leaves_soon_after("snapshot_date").alias(LABEL)
+    )
+
+
+def input_digests(
+    tables: Catalog, dates: Sequence[date], observed_through: date
+) -> dict[date, list]:
+    """For each date, numbers that change whenever a source row that its snapshot can see does."""
+    starts = tables["subscriptions"].select("customer_id", "start_date")
+    visible_from = [
+        (tables["price_plans"], F.lit(min(dates))),
+        (tables["customers"].join(starts, "customer_id"), "start_date"),
+        (tables["subscriptions"].drop("end_date", "status"), "start_date"),
+        (tables["churn_events"].drop("churn_reason"), F.date_sub("churn_date", HORIZON_DAYS)),
+        (tables["usage_monthly"].drop("loaded_on"), "month_start"),
+        (ticket_facts(tables["support_tickets"]), "created_at"),
+        (invoice_facts(tables["invoices"]), "invoice_date"),
+    ]
+    by_day = run_concurrently(starts.sparkSession, lambda source: digests(*source), visible_from)
+    return {
+        day: [
+            day + timedelta(days=HORIZON_DAYS) <= observed_through,
+            *[sum(digest for since, digest in table.items() if since <= day) for table in by_day],
+        ]
+        for day in dates
+    }
+
+
 def living_accounts(
     subscriptions: DataFrame, churn_events: DataFrame, dates: Sequence[date]
 ) -> DataFrame:
@@ -119,12 +164,17 @@ def living_accounts(
     )
 
 
-def with_features(accounts: DataFrame, tables: Catalog, dates: Sequence[date]) -> DataFrame:
-    """Add all five feature families to subscription rows that carry a ``snapshot_date``."""
+def with_features(
+    accounts: DataFrame, tables: Catalog, dates: Sequence[date], cases: DataFrame | None = None
+) -> DataFrame:
+    """Add all five feature families to subscription rows that carry a ``snapshot_date``.
+
+    With ``cases``, the distinct pairs of account and date, ``dates`` need only span those.
+    """
     accounts = with_contract(accounts, tables["customers"], tables["price_plans"])
-    accounts = with_usage(accounts, tables["usage_monthly"], dates)
-    accounts = with_support(accounts, tables["support_tickets"], dates)
-    return with_billing(accounts, tables["invoices"], dates)
+    accounts = with_usage(accounts, tables["usage_monthly"], dates, cases)
+    accounts = with_support(accounts, tables["support_tickets"], dates, cases)
+    return with_billing(accounts, tables["invoices"], dates, cases)
 
 
 def with_plan(accounts: DataFrame, price_plans: DataFrame) -> DataFrame:
@@ -159,14 +209,18 @@ def with_engagement(accounts: DataFrame, usage: DataFrame, dates: Sequence[date]
     return _attach(accounts, totals).withColumns(_engagement_ratios())
 
 
-def with_momentum(accounts: DataFrame, usage: DataFrame, dates: Sequence[date]) -> DataFrame:
+def with_momentum(
+    accounts: DataFrame, usage: DataFrame, dates: Sequence[date], cases: DataFrame | None = None
+) -> DataFrame:
     """Add the trend against the quarter before, and the time since the last login."""
-    return _attach(accounts, _usage_history(usage, dates)).withColumns(_momentum())
+    return _attach(accounts, _usage_history(usage, dates, cases)).withColumns(_momentum())
 
 
-def with_usage(accounts: DataFrame, usage: DataFrame, dates: Sequence[date]) -> DataFrame:
+def with_usage(
+    accounts: DataFrame, usage: DataFrame, dates: Sequence[date], cases: DataFrame | None = None
+) -> DataFrame:
     """Add engagement and momentum from a single pass over the usage table."""
-    return with_momentum(accounts, usage, dates).withColumns(_engagement_ratios())
+    return with_momentum(accounts, usage, dates, cases).withColumns(_engagement_ratios())
 
 
 def with_recent_support(
@@ -176,26 +230,42 @@ def with_recent_support(
     return _with_tickets(accounts, tickets, dates, RECENT_SUPPORT_DAYS, {})
 
 
-def with_support(accounts: DataFrame, tickets: DataFrame, dates: Sequence[date]) -> DataFrame:
+def with_support(
+    accounts: DataFrame, tickets: DataFrame, dates: Sequence[date], cases: DataFrame | None = None
+) -> DataFrame:
     """Add the recent support features and, from the same pass, those of the whole year."""
-    yearly = {"t365_tickets": F.count("*"), "t365_avg_csat": F.avg("csat_score")}
-    return _with_tickets(accounts, tickets, dates, SUPPORT_DAYS, yearly)
+    yearly = {
+        "t365_tickets": F.sum("tickets"),
+        "t365_avg_csat": ratio(F.sum("csat"), F.sum("ratings")),
+    }
+    return _with_tickets(accounts, tickets, dates, SUPPORT_DAYS, yearly, cases)
 
 
-def with_billing(accounts: DataFrame, invoices: DataFrame, dates: Sequence[date]) -> DataFrame:
+def with_billing(
+    accounts: DataFrame, invoices: DataFrame, dates: Sequence[date], cases: DataFrame | None = None
+) -> DataFrame:
     """Add how often and how badly the account paid late or not at all."""
     in_reach = invoices.where(_in_reach("invoice_date", dates, BILLING_DAYS))
     distinct = without_repeats(invoice_facts(in_reach), ["invoice_id"])
-    late = F.count_if(F.col("days_late") > 0)
+    amounts = {
+        "invoices": (F.sum, F.lit(1)),
+        "late": (F.sum, (F.col("days_late") > 0).cast("int")),
+        "failed": (F.sum, F.col("has_failed").cast("int")),
+        "days_late": (F.sum, F.col("days_late")),
+        "most_days_late": (F.max, F.col("days_late")),
+    }
     measures = {
-        "p180_invoices": F.count("*"),
-        "p180_late": late,
-        "p180_failed": F.count_if("has_failed"),
-        "p180_avg_days_late": F.avg("days_late"),
-        "p180_max_days_late": F.max("days_late"),
-        "late_payment_rate_180d": late / F.count("*"),
+        "p180_invoices": F.sum("invoices"),
+        "p180_late": F.sum("late"),
+        "p180_failed": F.sum("failed"),
+        "p180_avg_days_late": F.sum("days_late") / F.sum("invoices"),
+        "p180_max_days_late": F.max("most_days_late"),
+        "late_payment_rate_180d": F.sum("late") / F.sum("invoices"),
     }
-    return _attach(accounts, _by_account(distinct, "invoice_date", dates, BILLING_DAYS, measures))
+    activity = _activity(distinct, "invoice_date", amounts, daily=cases is not None)
+    return _attach(
+        accounts, _by_account(activity, "invoice_date", dates, BILLING_DAYS, measures, cases)
+    )
 
 
 def ticket_facts(tickets: DataFrame) -> DataFrame:
@@ -244,12 +314,23 @@ def _during(window: Column, column: str) -> Column:
     return F.when(window, F.col(column))
 
 
+def _activity(
+    rows: DataFrame, day: str, amounts: Mapping[str, tuple[Callable, Column]], daily: bool
+) -> DataFrame:
+    """Each row's amounts, or if ``daily`` their aggregates, of which no account can have many."""
+    if daily:
+        totals = [total(amount).alias(name) for name, (total, amount) in amounts.items()]
+        return rows.groupBy("customer_id", day).agg(*totals)
+    return rows.select("customer_id", day, *[amount.alias(n) for n, (_, amount) in amounts.items()])
+
+
 def _by_account(
     rows: DataFrame,
     day: str,
     dates: Sequence[date],
     days: int | None,
     measures: Mapping[str, Column],
+    cases: DataFrame | None = None,
 ) -> DataFrame:
     """Aggregate, per account and date, the rows of the ``days`` up to that date (None: all).
 
@@ -257,10 +338,12 @@ def _by_account(
     Measures pick shorter windows by ``age_days``, the days from the row to the snapshot.
     """
     age = F.col("age_days")
-    known = (
-        rows.withColumn("snapshot_date", each_date(dates))
-        .withColumn("age_days", F.datediff("snapshot_date", day))
-        .where(age >= 0 if days is None else age.between(0, days - 1))
+    if cases is None:
+        dated = rows.withColumn("snapshot_date", each_date(dates))
+    else:
+        dated = rows.join(cases, "customer_id")
+    known = dated.withColumn("age_days", F.datediff("snapshot_date", day)).where(
+        age >= 0 if days is None else age.between(0, days - 1)
     )
     totals = [measure.alias(name) for name, measure in measures.items()]
     if len(set(dates)) > 1:
@@ -285,20 +368,32 @@ def _with_tickets(
     dates: Sequence[date],
     days: int,
     more_measures: Mapping[str, Column],
+    cases: DataFrame | None = None,
 ) -> DataFrame:
     in_reach = tickets.where(_in_reach("created_at", dates, days))
     distinct = without_repeats(ticket_facts(in_reach), ["ticket_id"])
-    recent = F.col("age_days") < RECENT_SUPPORT_DAYS
-    hours = _during(recent, "resolution_hours")
+    amounts = {
+        "tickets": F.lit(1),
+        "serious": F.col("is_serious").cast("int"),
+        "escalated": F.col("is_escalated"),
+        "csat": F.col("csat_score"),
+        "ratings": F.col("csat_score").isNotNull().cast("int"),
+        "hours": F.col("resolution_hours"),
+        "resolved": F.col("resolution_hours").isNotNull().cast("int"),
+    }
+    is_recent = F.col("age_days") < RECENT_SUPPORT_DAYS
+    recent = {name: F.sum(_during(is_recent, name)) for name in amounts}
     measures = {
-        "t90_tickets": F.count_if(recent),
-        "t90_high_sev": F.count_if(recent & F.col("is_serious")),
-        "t90_escalations": F.sum(_during(recent, "is_escalated")),
-        "t90_avg_csat": F.avg(_during(recent, "csat_score")),
-        "t90_avg_resolution_h": ratio(F.sum(hours), F.count(hours)),
+        "t90_tickets": recent["tickets"],
+        "t90_high_sev": recent["serious"],
+        "t90_escalations": recent["escalated"],
+        "t90_avg_csat": ratio(recent["csat"], recent["ratings"]),
+        "t90_avg_resolution_h": ratio(recent["hours"], recent["resolved"]),
         **more_measures,
     }
-    totals = _by_account(distinct, "created_at", dates, days, measures)
+    summed = {name: (F.sum, amount) for name, amount in amounts.items()}
+    activity = _activity(distinct, "created_at", summed, daily=cases is not None)
+    totals = _by_account(activity, "created_at", dates, days, measures, cases)
     per_seat = F.col("t90_tickets") / at_least_one("seats_licensed")
     return _attach(accounts, totals).withColumn("tickets_per_seat_90d", per_seat)
 
@@ -319,7 +414,7 @@ def _usage_months(usage: DataFrame, months: Column) -> DataFrame:
     return accounts.select("customer_id", F.inline_outer("months"))
 
 
-def _usage_history(usage: DataFrame, dates: Sequence[date]) -> DataFrame:
+def _usage_history(usage: DataFrame, dates: Sequence[date], cases: DataFrame | None) -> DataFrame:
     """Two quarters of usage per account and date, and its last active month however old."""
     half_year = 2 * QUARTER_DAYS
     in_reach = _in_reach("month_start", dates, half_year)
@@ -333,7 +428,7 @@ def _usage_history(usage: DataFrame, dates: Sequence[date]) -> DataFrame:
         "previous_seats_active": F.avg(_during(quarter_before, "seats_active")),
         "last_active_month": F.max(_during(F.col("logins") > 0, "month_start")),
     }
-    return _by_account(months, "month_start", dates, None, measures)
+    return _by_account(months, "month_start", dates, None, measures, cases)
 
 
 def _engagement_measures() -> dict[str, Column]:

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +32,25 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame with these columns."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(schema)]
+    return spark.range(0).select(*nulls)
+
+
+def digests(rows: DataFrame, by: Column | str) -> dict:
+    """For each of the few values of ``by``, a number that changes when its rows do."""
+    # A hash skips nulls, so it is also told where they are.
+    values = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
+    total = F.sum(F.xxhash64(*values).cast("decimal(20,0)"))
+    return {value: int(digest) for value, digest in rows.groupBy(by).agg(total).collect()}
+
+
 def feature_values(
     rows: DataFrame, features: Sequence[str], kind: str, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -18,6 +18,11 @@ BROADCAST_KEYS = 2_000_000
 BROADCAST_BYTES = 4 * 2**20
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Rows of fixed width, marked for a broadcast if their ``count`` allows it."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+
 def salted_left_join(
     facts: DataFrame,
     dimension: DataFrame,
