@@ -88,15 +88,14 @@ def add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*sums)
 
 
-def subscription_versions(subscriptions: DataFrame, daily_changes: DataFrame) -> DataFrame:
-    """The dated versions of every subscription, from at most one change per subscription and day.
+def subscription_versions(candidates: DataFrame) -> DataFrame:
+    """The dated versions of subscriptions, from their loaded rows and at most one change a day.
 
     A change that repeats the terms in force opens no new version.
     """
     terms = F.struct(*SUBSCRIPTIONS.columns).alias("terms")
     delivered = F.col("source_delivered_on")
     valid_from = F.coalesce(delivered, "start_date").alias("valid_from")
-    candidates = unversioned(subscriptions).unionByName(daily_changes)
     in_order = Window.partitionBy("subscription_id").orderBy(delivered.asc_nulls_first())
     return (
         candidates.select("subscription_id", terms, delivered, valid_from)

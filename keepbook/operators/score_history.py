@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepbook.functions.lookups import position_in
@@ -15,35 +15,54 @@ from keepbook.settings import AT_RISK_THRESHOLD
 # 2**14 registers: a standard error of 0.8% in at most 16 kB per sketch.
 SKETCH_LOG_REGISTERS = 14
 
+RECENT_RUNS = (
+    "customer_id bigint, runs bigint, "
+    "history array<struct<scored_at:date,churn_score:decimal(6,4)>>"
+)
 
-def account_states(model_scores: DataFrame, threshold: Decimal = AT_RISK_THRESHOLD) -> DataFrame:
-    """Each account's latest risk, how it changed, and since when it has been at risk.
 
-    Works on a stream too. The state is one date and score per run, since a run that arrives late
-    may fall anywhere in the account's history.
+def single_runs(model_scores: DataFrame) -> DataFrame:
+    """Each of distinct scores as a history of its own, for :func:`recent_runs`."""
+    history = F.array(F.struct("scored_at", "churn_score")).alias("history")
+    return model_scores.select("customer_id", F.lit(1).cast("bigint").alias("runs"), history)
+
+
+def recent_runs(
+    histories: DataFrame, key: Sequence[str], threshold: Decimal = AT_RISK_THRESHOLD
+) -> DataFrame:
+    """Join the histories of each account: the number of its ``runs``, and those that still matter.
+
+    These are the last two, and all back to the last one below the threshold. No run that arrives
+    late can make an older one matter again.
     """
-    latest_first = F.sort_array(F.collect_set(F.struct("scored_at", "churn_score")), asc=False)
+    latest_first = F.sort_array(F.flatten(F.collect_list("history")), asc=False)
+    joined = histories.groupBy(*key).agg(F.sum("runs").alias("runs"), latest_first.alias("history"))
+    kept = F.greatest(_streak(threshold) + 1, F.lit(2))
+    return joined.withColumn("history", F.slice("history", 1, kept))
+
+
+def account_states(histories: DataFrame, threshold: Decimal = AT_RISK_THRESHOLD) -> DataFrame:
+    """From :func:`recent_runs`: the latest risk, how it changed, and since when it is high."""
     latest, previous = F.get("history", 0), F.get("history", 1)
-    at_risk = F.transform("history", lambda run: is_at_risk(threshold, run.churn_score))
-    streak = F.array_position(F.array_append(at_risk, False), False).cast("int") - 1
-    return (
-        model_scores.groupBy("customer_id")
-        .agg(latest_first.alias("history"))
-        .withColumn("streak", streak)
-        .select(
-            "customer_id",
-            F.size("history").cast("bigint").alias("runs"),
-            latest.scored_at.alias("scored_at"),
-            latest.churn_score.alias("churn_score"),
-            risk_band(latest.churn_score).alias("risk_band"),
-            previous.churn_score.alias("previous_score"),
-            risk_band(previous.churn_score).alias("previous_band"),
-            (F.col("streak") == 1).alias("newly_at_risk"),
-            F.get("history", F.col("streak") - 1).scored_at.alias("at_risk_since"),
-        )
+    return histories.withColumn("streak", _streak(threshold)).select(
+        "customer_id",
+        "runs",
+        latest.scored_at.alias("scored_at"),
+        latest.churn_score.alias("churn_score"),
+        risk_band(latest.churn_score).alias("risk_band"),
+        previous.churn_score.alias("previous_score"),
+        risk_band(previous.churn_score).alias("previous_band"),
+        (F.col("streak") == 1).alias("newly_at_risk"),
+        F.get("history", F.col("streak") - 1).scored_at.alias("at_risk_since"),
     )
 
 
+def _streak(threshold: Decimal) -> Column:
+    """How many of the latest runs in ``history`` are at risk."""
+    at_risk = F.transform("history", lambda run: is_at_risk(threshold, run.churn_score))
+    return F.array_position(F.array_append(at_risk, False), False).cast("int") - 1
+
+
 def run_dates(model_scores: DataFrame) -> list[date]:
     """The dates of all scoring runs, oldest first."""
     return sorted(row.scored_at for row in model_scores.select("scored_at").distinct().collect())

@@ -5,16 +5,21 @@ merge into it, and the result depends neither on repeats nor on the order of del
 """
 
 from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepbook.functions.lookups import first_that_holds
+from keepbook.functions.numbers import or_zero
 from keepbook.operators import changes
 from keepbook.operators.changes import keep_latest
+from keepbook.operators.frames import small_frame
+from keepbook.plans.warehouse import DELIVERY_LOG, RECONCILIATION, load_tables
 from keepbook.session import run_concurrently
-from keepbook.sources import files
-from keepbook.sources.merging import MergedTable, id_block
+from keepbook.sources.ledger import Ledger
+from keepbook.sources.merging import MergedTable
 from keepbook.sources.schemas import (
     CHANGE_TARGETS,
     CUSTOMERS,
@@ -26,6 +31,51 @@ from keepbook.sources.stored import StoredTable
 from keepbook.sources.tables import Catalog, Tables
 from keepbook.sources.workspace import materialize, output_folder
 
+# The column whose sum is a table's control total.
+CONTROL_COLUMNS = {
+    "subscriptions": "mrr",
+    "usage_monthly": "logins",
+    "support_tickets": "resolution_hours",
+    "invoices": "amount",
+}
+
+# In the warehouse a customer keeps one subscription.
+WAREHOUSE_KEYS = {
+    **{spec.name: spec.key for spec in CHANGE_TARGETS},
+    "subscriptions": ("customer_id",),
+}
+
+RECONCILIATION_DDL = (
+    "delivered_on date, table_name string, rejected bigint, superseded bigint, inserted bigint, "
+    "updated bigint, row_count bigint, control_total decimal(28,2)"
+)
+
+
+def warehouse_delivery_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the change records, day by day, into the warehouse that reports read, and reconcile.
+
+    A warehouse that has not been loaded is first filled from the tables of ``data_dir``. Readers
+    see a day in all tables or in none. Rejects stay in ``quarantine/csv_records``. A day is merged
+    again only if more of its records arrive, and a row never gives way to an older record.
+    """
+    tables = Tables(spark, data_dir)
+    warehouse = Ledger(spark, output_folder(spark, output_dir, "warehouse"))
+    if not warehouse.notes.get("loaded"):
+        parsed = F.lit(None).cast("string")
+        load_tables(warehouse, lambda spec: tables[spec.name].withColumn("unparsed", parsed))
+
+    log = _logged_records(warehouse, tables)
+    for day in _pending_days(warehouse, log):
+        merge = partial(_merge_day, warehouse, log.where(F.col("delivered_on") == day), day)
+        merged = run_concurrently(spark, merge, CHANGE_TARGETS)
+        lines = small_frame(spark, merged, RECONCILIATION_DDL)
+        others = _reconciliation(warehouse).where(F.col("delivered_on") != day)
+        warehouse.replace(RECONCILIATION, others.unionByName(lines).coalesce(1))
+        warehouse.commit()
+    return _reconciliation(warehouse)
+
 
 def csv_record_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -47,15 +97,18 @@ def csv_record_validation(
 def upsert_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge customer changes: the latest record of a customer replaces its row or adds one."""
-    output_dir = output_folder(spark, output_dir, "customers")
+    """Merge customer changes: the latest record of a customer replaces its row or adds one.
+
+    Only the changed rows are written. Other jobs see them when they read ``output_dir``.
+    """
+    ledger = Ledger(spark, output_folder(spark, output_dir, "customers"))
     tables, spec = Tables(spark, data_dir), CUSTOMERS
-    table = MergedTable(spark, output_dir, spec.name, "id_block", key=spec.key, combine=keep_latest)
-    block = {"id_block": id_block("customer_id")}
-    table.fill_once(changes.unversioned(tables[spec.name]).withColumns(block))
-    winners = materialize(_winners(spec, spec.key, tables, output_dir).withColumns(block))
-    table.merge(winners)
-    return table.read(winners.schema).select(*spec.columns, "source_record_id")
+    if spec.name not in ledger:
+        ledger.replace(spec.name, tables[spec.name])
+    winners = materialize(_winners(spec, spec.key, tables, ledger))
+    ledger.merge(spec.name, winners, spec.key, keep_latest)
+    ledger.commit()
+    return ledger.read(spec.name, winners.schema).select(*spec.columns, "source_record_id")
 
 
 def upsert_usage_monthly(
@@ -70,9 +123,11 @@ def upsert_usage_monthly(
     table = MergedTable(spark, output_dir, spec.name, "month_start", key=spec.key, combine=_restate)
     initial = changes.unversioned(tables[spec.name].distinct())
     table.fill_once(initial.withColumn("in_source", F.lit(True)))
-    winners = _winners(spec, spec.key, tables, output_dir).withColumns(
+    ledger = Ledger(spark, output_dir)
+    winners = _winners(spec, spec.key, tables, ledger).withColumns(
         {"loaded_on": F.col("source_delivered_on"), "in_source": F.lit(False)}
     )
+    ledger.commit()
     table.merge(materialize(winners))
     kinds = {"kept": F.col("source_record_id").isNull(), "updated": F.col("in_source")}
     kind = first_that_holds(kinds, "inserted").alias("change_kind")
@@ -85,17 +140,23 @@ def subscription_history_merge(
     """Keep dated versions of each subscription, closing a version when the next one arrives.
 
     Each day's winning changes are kept in a log, because a late delivery can turn a change that
-    merely repeated the terms into one that restores them.
+    merely repeated the terms into one that restores them. Only the subscriptions that a delivery
+    names have their versions rebuilt and written.
     """
-    output_dir = output_folder(spark, output_dir, "subscriptions")
-    tables = Tables(spark, data_dir)
-    day = "source_delivered_on"
-    key = [*SUBSCRIPTIONS.key, day]
-    log = MergedTable(spark, output_dir, "subscription_changes", day, key=key, combine=keep_latest)
-    winners = materialize(_winners(SUBSCRIPTIONS, key, tables, output_dir))
-    log.merge(winners)
-    versions = changes.subscription_versions(tables["subscriptions"], log.read(winners.schema))
-    return StoredTable(spark, output_dir, "subscription_history").replace(versions)
+    ledger = Ledger(spark, output_folder(spark, output_dir, "subscriptions"))
+    tables, key = Tables(spark, data_dir), [*SUBSCRIPTIONS.key, "source_delivered_on"]
+    winners = materialize(_winners(SUBSCRIPTIONS, key, tables, ledger))
+    log, history = "subscription_changes", "subscription_history"
+    if log in ledger:
+        ledger.merge(log, winners, key, keep_latest)
+        touched = ledger.matching(log, winners.schema, winners.select(*SUBSCRIPTIONS.key))
+    else:
+        ledger.replace(log, changes.unversioned(tables["subscriptions"]).unionByName(winners))
+        touched = ledger.read(log, winners.schema)
+    versions = changes.subscription_versions(touched)
+    ledger.upsert(history, versions, SUBSCRIPTIONS.key)
+    ledger.commit()
+    return ledger.read(history, versions.schema)
 
 
 def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,15 +170,76 @@ def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.revenue_movements(tables[spec.name], latest)
 
 
-def _winners(spec: TableSpec, key: Sequence[str], tables: Catalog, output_dir: str) -> DataFrame:
-    """Quarantine a table's bad records by day of delivery; return the latest good one per key."""
+def _winners(spec: TableSpec, key: Sequence[str], tables: Catalog, ledger: Ledger) -> DataFrame:
+    """Add a table's bad records to its quarantine, and return the latest good one per key."""
     judged = changes.judge_records_for(spec, tables["csv_records"], tables)
-    folder = files.join(output_dir, "quarantine")
-    quarantine = StoredTable(judged.sparkSession, folder, f"{spec.name}_records", "delivered_on")
-    quarantine.write_partitions(changes.rejected_records(judged))
+    ledger.upsert(
+        f"quarantine/{spec.name}_records", changes.rejected_records(judged), ["record_id"]
+    )
     return changes.latest_versions(changes.accepted_rows(judged, spec), key)
 
 
+def _logged_records(warehouse: Ledger, tables: Catalog) -> DataFrame:
+    """Judge and log the records that are new, and return all that were ever delivered."""
+    records = tables["csv_records"]
+    known = warehouse.matching(DELIVERY_LOG, "record_id bigint", records.select("record_id"))
+    judged = changes.judge_records(records.join(known, "record_id", "left_anti"), tables)
+    if not judged.isEmpty():
+        warehouse.append(DELIVERY_LOG, judged, ["delivered_on", "target_table"])
+        warehouse.upsert("quarantine/csv_records", changes.rejected_records(judged), ["record_id"])
+        warehouse.commit()
+    return warehouse.read(DELIVERY_LOG, judged.schema)
+
+
+def _reconciliation(warehouse: Ledger) -> DataFrame:
+    return warehouse.read(RECONCILIATION, RECONCILIATION_DDL)
+
+
+def _pending_days(warehouse: Ledger, log: DataFrame) -> list[date]:
+    """The days of which the reconciliation does not account for every logged record."""
+    addressed = F.count_if(F.col("target_table").isin(list(WAREHOUSE_KEYS)))
+    logged = log.groupBy("delivered_on").agg(addressed).collect()
+    accounted = F.sum(sum(map(F.col, ("rejected", "superseded", "inserted", "updated"))))
+    merged = _reconciliation(warehouse).groupBy("delivered_on").agg(accounted)
+    return sorted(day for day, _ in set(logged) - set(merged.collect()))
+
+
+def _merge_day(warehouse: Ledger, records: DataFrame, day: date, spec: TableSpec) -> tuple:
+    """Merge one day's records into one table, and return its line of the reconciliation."""
+    key = WAREHOUSE_KEYS[spec.name]
+    winners = changes.latest_versions(changes.accepted_rows(records, spec), key)
+    winners = materialize(
+        winners.withColumn("loaded_on", F.lit(day)).select(
+            *spec.columns, *changes.VERSION, F.lit(day).alias("inserted_on")
+        )
+    )
+    warehouse.merge(spec.name, winners, key, _redeliver)
+
+    is_ok = F.col("verdict") == "ok"
+    own = records.where(F.col("target_table") == spec.name)
+    rejected, accepted = own.agg(F.count_if(~is_ok), F.count_if(is_ok)).first()
+    total = F.sum(CONTROL_COLUMNS[spec.name]) if spec.name in CONTROL_COLUMNS else F.lit(0)
+    inserted, *measured = (
+        warehouse.read(spec.name, winners.schema)
+        .agg(
+            F.count_if(F.col("inserted_on") == day),
+            F.count("*"),
+            or_zero(total).cast("decimal(28,2)"),
+        )
+        .first()
+    )
+    won = winners.count()
+    return day, spec.name, rejected, accepted - won, inserted, won - inserted, *measured
+
+
+def _redeliver(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the latest row of each key, and the day on which the key came; null if it was loaded."""
+    same_key = Window.partitionBy(*key)
+    was_loaded = F.bool_or(F.col("inserted_on").isNull()).over(same_key)
+    first_day = F.when(~was_loaded, F.min("inserted_on").over(same_key))
+    return keep_latest(rows.withColumn("inserted_on", first_day), key)
+
+
 def _restate(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the latest row of each key, remembering whether the source table had that key."""
     in_source = F.max("in_source").over(Window.partitionBy(*key))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keepbook.functions.risk import is_at_risk
 from keepbook.operators import book, concentration, portfolio, quality, score_history
+from keepbook.operators.frames import digests
 from keepbook.session import side_by_side
 from keepbook.settings import AT_RISK_THRESHOLD, GROSS_MARGIN, REPORTING_DATE
 from keepbook.sources import files, scored
@@ -104,20 +105,33 @@ def score_history_publish(
 ) -> DataFrame:
     """Publish scoring runs into a dated history, and return every published run's band ladder.
 
-    Publishes the given ``dates``, again if need be, or else every run that is not there yet.
+    Publishes the given ``dates``, again if need be, or else every run that is missing or whose
+    scores or subscriptions have changed since.
     """
     output_dir = output_folder(spark, output_dir, "history")
     tables = Tables(spark, data_dir)
     history = StoredTable(spark, output_dir, "score_history", partition_by="scored_at")
     progress = Progress(spark, output_dir, history.name)
+    rows = book.priced_scores(tables["model_scores"], tables["subscriptions"])
+    rows = rows.select(*book.PRICED_COLUMNS)
+
+    def of_dates(chosen: Sequence[date]) -> DataFrame:
+        return rows.where(F.col("scored_at").isin(list(chosen)))
+
+    wanted = of_dates(dates) if dates else rows
+    inputs = digests(
+        wanted.select("scored_at", "customer_id", "mrr", "churn_probability_90d"), "scored_at"
+    )
+
+    def state(day: date) -> list:
+        return [inputs.get(day), history.partition_version(day)]
+
     if not dates:
-        runs = score_history.run_dates(tables["model_scores"])
-        dates = [day for day in runs if not progress.is_done(str(day))]
-    pending = tables["model_scores"].where(F.col("scored_at").isin(list(dates)))
-    rows = book.priced_scores(pending, tables["subscriptions"]).select(*book.PRICED_COLUMNS)
-    history.replace_partitions(rows, dates)
+        published = map(date.fromisoformat, history.partition_values())
+        dates = [d for d in sorted({*inputs, *published}) if not progress.is_done(str(d), state(d))]
+    history.replace_partitions(of_dates(dates), dates)
     for day in dates:
-        progress.mark_done(str(day))
+        progress.mark_done(str(day), state(day))
     return portfolio.band_ladders(history.read(rows.schema))
 
 

@@ -54,18 +54,24 @@ def snapshot_backfill(
 ) -> DataFrame:
     """Build the month-end snapshots that are not complete yet, and summarise all of them.
 
-    Each pass scans the sources once; fewer ``dates_per_pass`` lose less work to a stop.
+    A date is built again once source rows that it can see have changed, as late tickets do. Each
+    pass scans the sources once; fewer ``dates_per_pass`` lose less work to a stop.
     """
     output_dir = output_folder(spark, output_dir, "backfill")
     tables, table = Tables(spark, data_dir), snapshot_table(spark, output_dir)
-    progress = Progress(spark, output_dir, f"backfill-{as_of}")
+    progress = Progress(spark, output_dir, "backfill")
     dates = month_ends(as_of, months)
-    pending = [day for day in dates if not progress.is_done(str(day))]
+    inputs = features.input_digests(tables, dates, as_of)
+
+    def state(day: date) -> list:
+        return [inputs[day], table.partition_version(day)]
+
+    pending = [day for day in dates if not progress.is_done(str(day), state(day))]
     for start in range(0, len(pending), dates_per_pass):
         batch = pending[start : start + dates_per_pass]
         table.replace_partitions(features.build_snapshots(tables, batch, as_of), batch)
         for day in batch:
-            progress.mark_done(str(day))
+            progress.mark_done(str(day), state(day))
     written = table.read(SNAPSHOT_DDL).where(F.col("snapshot_date").isin(dates))
     return features.summarize_snapshots(written)
 

@@ -1,6 +1,7 @@
 """Small file operations through Hadoop's file systems, so any store that Spark reads will do."""
 
 import json
+import zlib
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def sql_source(spark: SparkSession, path: str) -> str:
+    """A Parquet file or folder as Spark SQL names it."""
+    return "parquet.`" + qualified(spark, path).replace("`", "``") + "`"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
@@ -37,6 +43,11 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in file_system.listStatus(location)}
 
 
+def listing_digest(spark: SparkSession, folder: str) -> int:
+    """A number that changes whenever Spark rewrites a folder, since its files get new names."""
+    return zlib.crc32(repr(sorted(names_in(spark, folder))).encode())
+
+
 def size_and_change_time(spark: SparkSession, path: str) -> tuple[int, int]:
     """The bytes below a file or folder, and when it last changed."""
     file_system, location = locate(spark, path)
@@ -54,16 +65,28 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that must still be free."""
+    file_system, target = locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(locate(spark, path)[1], target):
+        raise FileExistsError(f"Could not publish {new_path}; is another job writing there?")
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON document; dates and decimals become text."""
     write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a document written by :func:`write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a document written by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))

@@ -1,32 +1,18 @@
 """Merging changes into a partitioned Parquet table, exactly once even if the job is stopped."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepbook.sources import files
+from keepbook.sources.ledger import Combine
 from keepbook.sources.progress import Progress
 from keepbook.sources.stored import StoredTable
 
-IDS_PER_BLOCK = 10_000_000
-BLOCKS = 1024
-
-# Reduces the stored and the changed row of each key to one, given the rows and the key columns.
-Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
-
-
-def id_block(key: str) -> Column:
-    """A partition for tables that are merged by id.
-
-    Neighbouring ids stay together, so changes to recent rows touch few partitions, and the number
-    of partitions is bounded however scattered the ids are.
-    """
-    return F.pmod(F.floor(F.col(key) / IDS_PER_BLOCK), F.lit(BLOCKS)).cast("int")
-
 
 @dataclass(frozen=True, kw_only=True)
 class MergedTable(StoredTable):

@@ -1,5 +1,6 @@
 """A record of finished steps, which lets a stopped job carry on where it left off."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,11 @@ from keepbook.sources import files
 
 @dataclass(frozen=True)
 class Progress:
-    """One marker file per finished step of ``run``, written only after the step's output is."""
+    """One marker file per finished step of ``run``, written only after the step's output is.
+
+    A marker can hold the ``state`` of what the step read and wrote. The step then counts as done
+    only while that is the same.
+    """
 
     spark: SparkSession
     output_dir: str
@@ -18,14 +23,24 @@ class Progress:
     def has_begun(self) -> bool:
         return bool(files.names_in(self.spark, self._folder()))
 
-    def is_done(self, step: str) -> bool:
-        return files.exists(self.spark, self._marker(step))
+    def is_done(self, step: str, state: object = None) -> bool:
+        marker = self._marker(step)
+        is_marked = files.exists(self.spark, marker)
+        return is_marked and files.read_bytes(self.spark, marker) == _content(state)
+
+    def mark_done(self, step: str, state: object = None) -> None:
+        files.write_bytes(self.spark, self._marker(step), _content(state))
 
-    def mark_done(self, step: str) -> None:
-        files.write_json(self.spark, self._marker(step), {"run": self.run, "step": step})
+    def mark_begun(self, step: str) -> None:
+        """Withdraw a step's marker, before its output is replaced."""
+        files.write_json(self.spark, self._marker(step), {"done": False})
 
     def _folder(self) -> str:
         return files.join(self.output_dir, "_progress", self.run)
 
     def _marker(self, step: str) -> str:
         return files.join(self._folder(), f"{step}.json")
+
+
+def _content(state: object) -> bytes:
+    return json.dumps({"done": True, "state": state}, default=str).encode()

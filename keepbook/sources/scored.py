@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from keepbook.sources import files
 from keepbook.sources.csv_files import read_csv, write_csv
+from keepbook.sources.ledger import Ledger
 from keepbook.sources.schemas import REASONS_TYPE, SCORED_CUSTOMERS
-from keepbook.sources.stored import StoredTable
 
 CSV_FOLDER = "scored_customers.csv"
 
@@ -25,22 +25,33 @@ def read_scored_source(spark: SparkSession, source: str, scored_at: date) -> Dat
         runs = read_scored_jdbc(spark, source)
     elif source.endswith(".csv"):
         runs = read_scored_csv(spark, source)
-    elif _table(spark, source).has_partition(scored_at):
-        runs = _table(spark, source).read(SCORED_CUSTOMERS.ddl)
     else:
-        raise FileNotFoundError(f"{source} holds no accounts scored on {scored_at}.")
+        runs = read_scored(spark, source, scored_at)
     return runs.where(F.col("scored_at") == scored_at).select(*SCORED_CUSTOMERS.columns)
 
 
+def run_name(scored_at: date) -> str:
+    """The name under which a folder lists the run of one date."""
+    return f"{SCORED_CUSTOMERS.name}/{scored_at}"
+
+
 def write_scored(scored: DataFrame, output_dir: str, scored_at: date) -> DataFrame:
-    """Replace the stored run of one date, and return it as read back."""
-    return _table(scored.sparkSession, output_dir).replace_partitions(scored, [scored_at])
+    """Replace the stored run of one date at one stroke, and return it as read back.
+
+    The earlier run's files stay, so a reader that has opened it can finish.
+    """
+    ledger = Ledger(scored.sparkSession, output_dir)
+    ledger.replace(run_name(scored_at), scored)
+    ledger.commit()
+    return ledger.read(run_name(scored_at), SCORED_CUSTOMERS.ddl)
 
 
 def read_scored(spark: SparkSession, output_dir: str, scored_at: date) -> DataFrame:
     """The stored run of one date."""
-    runs = _table(spark, output_dir).read(SCORED_CUSTOMERS.ddl)
-    return runs.where(F.col("scored_at") == scored_at)
+    ledger = Ledger(spark, output_dir)
+    if run_name(scored_at) not in ledger:
+        raise FileNotFoundError(f"{output_dir} holds no accounts scored on {scored_at}.")
+    return ledger.read(run_name(scored_at), SCORED_CUSTOMERS.ddl)
 
 
 def write_scored_csv(scored: DataFrame, path: str) -> None:
@@ -82,7 +93,3 @@ def for_serving(flat: DataFrame) -> DataFrame:
         *[F.col(field.name).cast(field.type) for field in SCORED_CUSTOMERS.fields],
         F.format_string("Account-%06d", F.col("customer_id").cast("bigint")).alias("company_name"),
     )
-
-
-def _table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, output_dir, SCORED_CUSTOMERS.name, partition_by="scored_at")

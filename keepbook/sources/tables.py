@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from keepbook.sources import files
+from keepbook.sources.ledger import Ledger
 from keepbook.sources.schemas import SPECS, TableSpec
 
 Catalog = Mapping[str, DataFrame]
@@ -18,18 +19,28 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 class Tables(dict):
-    """The source tables of one folder by name, each opened when it is first asked for."""
+    """The source tables of one folder by name, each opened when it is first asked for.
+
+    In a warehouse they include the deliveries that had been merged when this object was made.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__()
         self.spark = spark
-        self._data_dir = data_dir
+        self._data_dir, self._ledger = data_dir, Ledger(spark, data_dir)
 
     def __missing__(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(SPECS[name].ddl)
-        self[name] = reader.parquet(table_path(self._data_dir, name))
+        if name in self._ledger:
+            self[name] = self._ledger.read(name, SPECS[name].ddl)
+        else:
+            self[name] = self.spark.read.schema(SPECS[name].ddl).parquet(*self.folders(name))
         return self[name]
 
+    def folders(self, name: str) -> list[str]:
+        """Where the rows of a table lie."""
+        is_listed = name in self._ledger
+        return self._ledger.folders(name) if is_listed else [table_path(self._data_dir, name)]
+
 
 def stream_table(
     spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
@@ -47,6 +58,7 @@ def fingerprint(
     spark: SparkSession, data_dir: str, specs: Iterable[TableSpec], settings: object = None
 ) -> str:
     """A short digest that changes with ``settings``, and when a table is rewritten or grows."""
-    paths = [table_path(data_dir, spec.name) for spec in specs]
+    tables = Tables(spark, data_dir)
+    paths = [path for spec in specs for path in tables.folders(spec.name)]
     versions = [(path, files.size_and_change_time(spark, path)) for path in paths]
     return hashlib.sha256(repr((versions, settings)).encode()).hexdigest()[:16]

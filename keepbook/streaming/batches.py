@@ -1,16 +1,21 @@
-"""Tables with one partition per batch, and counting each id once with their help.
+"""Tables with one partition per batch, and counting each key once however often it arrives.
 
-A resent row may follow its original after any delay, so no watermark could ever drop an id from
+A resent row may follow its original after any delay, so no watermark could ever drop a key from
 the state of a streaming ``dropDuplicates``; and that operator sends all copies of a row to one
-task. Here copies collapse before the shuffle, and the ids seen so far are a Parquet table.
+task. Here copies collapse before the shuffle, and the keys seen so far are a sorted Parquet table.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepbook.functions.lookups import any_of
 from keepbook.operators.frames import without_repeats
 from keepbook.operators.skew import BROADCAST_KEYS
+from keepbook.sources.ledger import Ledger
 from keepbook.sources.stored import StoredTable
+from keepbook.sources.workspace import materialize
 
 BATCH = "batch"
 
@@ -24,21 +29,32 @@ def store_batch(rows: DataFrame, output_dir: str, name: str, number: int) -> Dat
 
 def first_arrivals(
     rows: DataFrame,
-    key: str,
-    output_dir: str,
+    key: Sequence[str],
+    ledger: Ledger,
     name: str,
-    number: int,
     broadcast_keys: int = BROADCAST_KEYS,
 ) -> DataFrame:
-    """The rows of a batch whose ``key`` no earlier batch had, once each, as stored in ``name``."""
-    fresh = without_repeats(rows, [key])
-    table = StoredTable(rows.sparkSession, output_dir, name, partition_by=BATCH)
-    if table.exists():
-        size, lowest, highest = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
-        earlier = table.read(f"{key} bigint, {BATCH} bigint").where(F.col(BATCH) < number)
-        # Ids mostly rise with time, so the files' statistics rule out most earlier batches.
-        seen = earlier.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    """The rows whose ``key`` the table ``name`` lacks, once each; their keys are added to it.
+
+    The first column of the key is a number that mostly rises with time.
+    """
+    fresh = materialize(without_repeats(rows, key))
+    if name in ledger:
+        keys = fresh.select(*key)
+        size, highest = keys.agg(F.count("*"), F.max(key[0])).first()
+        seen = ledger.read(name, keys.schema).where(_near(keys, key[0], highest or 0))
         if size <= broadcast_keys:
-            seen = F.broadcast(seen.join(F.broadcast(rows.select(key)), key, "left_semi"))
-        fresh = fresh.join(seen, key, "left_anti")
-    return store_batch(fresh, output_dir, name, number)
+            seen = F.broadcast(seen.join(F.broadcast(keys), list(key), "left_semi"))
+        fresh = materialize(fresh.join(seen, list(key), "left_anti"))
+    ledger.append(name, fresh.select(*key), key)
+    return fresh
+
+
+def _near(keys: DataFrame, column: str, highest: int) -> Column:
+    """A filter for the scan that covers the keys with at most 65 ranges, narrow among the newest.
+
+    The files' statistics then rule out most of a sorted table, even if an old key was resent.
+    """
+    age = F.floor(F.log2(float(highest) - F.col(column) + 1))
+    bounds = keys.groupBy(age).agg(F.min(column), F.max(column)).collect()
+    return any_of(F.col(column).between(low, high) for _, low, high in bounds)

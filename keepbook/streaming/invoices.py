@@ -9,7 +9,7 @@ from keepbook.operators.book import with_customer
 from keepbook.operators.changes import add_up
 from keepbook.operators.features import BILLING_DAYS, invoice_facts
 from keepbook.settings import REPORTING_DATE
-from keepbook.sources.merging import MergedTable
+from keepbook.sources.ledger import Ledger
 from keepbook.sources.schemas import INVOICES
 from keepbook.sources.tables import Tables, stream_table
 from keepbook.sources.workspace import materialize, output_folder
@@ -20,7 +20,7 @@ STEP_DAYS = 30
 COUNTS = ["invoices", "late_invoices", "failed_invoices"]
 STORED_WINDOWS = (
     "segment string, window_end date, invoices bigint, late_invoices bigint, "
-    "failed_invoices bigint, year int"
+    "failed_invoices bigint"
 )
 
 
@@ -35,20 +35,18 @@ def stream_rolling_late_payments(
 
     One window ends on ``as_of``, which must therefore stay the same for one ``output_dir``.
     """
-    output_dir = output_folder(spark, output_dir, "late-payments")
+    ledger = Ledger(spark, output_folder(spark, output_dir, "late-payments"))
     customers = Tables(spark, data_dir)["customers"]
-    key = ["segment", "window_end"]
-    table = MergedTable(spark, output_dir, "rolling_late_payments", "year", key=key, combine=add_up)
+    table, key = "rolling_late_payments", ["segment", "window_end"]
 
-    def count(batch: DataFrame, number: int) -> None:
-        invoices = first_arrivals(batch, "invoice_id", output_dir, "counted_invoices", number)
-        counts = window_counts(invoices, customers, as_of).withColumn("year", F.year("window_end"))
-        table.merge(materialize(counts), f"batch-{number}")
+    def count(batch: DataFrame, _number: int) -> None:
+        invoices = first_arrivals(batch, INVOICES.key, ledger, "counted_invoices")
+        ledger.merge(table, materialize(window_counts(invoices, customers, as_of)), key, add_up)
 
     stream = invoice_facts(stream_table(spark, data_dir, INVOICES, files_per_batch))
-    run_available(stream, output_dir, table.name, count)
+    run_available(stream, ledger, table, count)
     rate = (F.col("late_invoices") / F.col("invoices")).alias("late_payment_rate")
-    return table.read_or_empty(STORED_WINDOWS).select(*key, *COUNTS, rate)
+    return ledger.read(table, STORED_WINDOWS).select(*key, *COUNTS, rate)
 
 
 def window_counts(invoices: DataFrame, customers: DataFrame, anchor: date) -> DataFrame:

@@ -8,6 +8,7 @@ from keepbook.operators import quotes
 from keepbook.operators.changes import add_up
 from keepbook.plans.books import open_book
 from keepbook.settings import REPORTING_DATE
+from keepbook.sources.ledger import Ledger
 from keepbook.sources.schemas import OFFER_REQUESTS
 from keepbook.sources.stored import StoredTable
 from keepbook.sources.tables import Tables, stream_table
@@ -35,11 +36,12 @@ def stream_offer_quotes(
     ``hourly_quotes``, so a batch that is repeated after a failure replaces its own rows.
     """
     output_dir = output_folder(spark, output_dir, "quote-stream")
+    ledger = Ledger(spark, output_dir)
     book = open_book(Tables(spark, data_dir), as_of, scored_source, quotes.ACCOUNT_COLUMNS)
     accounts = materialize(book) if files_per_batch else book
 
     def answer(batch: DataFrame, number: int) -> None:
-        requests = first_arrivals(batch, "request_id", output_dir, "received_requests", number)
+        requests = first_arrivals(batch, OFFER_REQUESTS.key, ledger, "received_requests")
         screened = quotes.screen(requests, accounts)
         answered = store_batch(quotes.answers(screened), output_dir, "answered_requests", number)
         rejected = store_batch(quotes.refusals(screened), output_dir, "rejected_requests", number)
@@ -47,6 +49,6 @@ def stream_offer_quotes(
         store_batch(quotes.hourly_totals(both), output_dir, "hourly_quotes", number)
 
     stream = stream_table(spark, data_dir, OFFER_REQUESTS, files_per_batch)
-    run_available(stream, output_dir, "offer_quotes", answer)
+    run_available(stream, ledger, "offer_quotes", answer)
     batches = StoredTable(spark, output_dir, "hourly_quotes", BATCH).read_or_empty(STORED_TOTALS)
     return add_up(batches, ["hour_start", "outcome"])

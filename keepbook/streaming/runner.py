@@ -1,44 +1,29 @@
 """Running a stream through everything that has arrived."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from keepbook.sources import files
-
-# No record is ever too late, so state has no watermark to bound it and must not live on the heap.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from keepbook.sources.ledger import Ledger
 
 
 def run_available(
-    stream: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame, ledger: Ledger, name: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
-    """Hand each batch of new or changed rows to ``handle``, and stop when none is left.
+    """Hand each batch of new rows to ``handle``, and stop when none is left.
 
-    After a failure the last batch is handed over again under the same number, so ``handle`` must
-    give the same result when it is repeated.
+    What ``handle`` changes in the ledger is committed together with the batch's number. So a batch
+    that Spark hands over again after a failure takes effect exactly once.
     """
-    with _state_on_disk(stream.sparkSession):
-        query = (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", files.join(output_dir, "_checkpoints", name))
-            .trigger(availableNow=True)
-            .foreachBatch(handle)
-            .start()
-        )
-    query.awaitTermination()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, unless the session has chosen a store of its own."""
-    is_unset = spark.conf.get(STATE_STORE_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(STATE_STORE_SETTING)
+    note = f"last batch of {name}"
+
+    def once(batch: DataFrame, number: int) -> None:
+        if number != ledger.notes.get(note):
+            handle(batch, number)
+            ledger.notes[note] = number
+            ledger.commit()
+
+    checkpoint = files.join(ledger.folder, "_checkpoints", name)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer.foreachBatch(once).start().awaitTermination()

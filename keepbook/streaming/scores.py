@@ -4,14 +4,15 @@ from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keepbook.operators.changes import keep_latest
-from keepbook.operators.score_history import account_states
+from keepbook.operators.score_history import RECENT_RUNS, account_states, recent_runs, single_runs
 from keepbook.settings import AT_RISK_THRESHOLD
-from keepbook.sources.merging import MergedTable, id_block
+from keepbook.sources.ledger import Ledger
 from keepbook.sources.schemas import MODEL_SCORES
 from keepbook.sources.tables import stream_table
 from keepbook.sources.workspace import materialize, output_folder
+from keepbook.streaming.batches import first_arrivals
 from keepbook.streaming.runner import run_available
 
 
@@ -22,17 +23,25 @@ def stream_account_risk_state(
     threshold: Decimal = AT_RISK_THRESHOLD,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each account's current risk and band change, and flag those that are newly at risk."""
-    output_dir = output_folder(spark, output_dir, "risk-state")
-    most_runs = partial(keep_latest, version=["runs"])
-    table = MergedTable(
-        spark, output_dir, "account_risk_state", "id_block", key=["customer_id"], combine=most_runs
-    )
+    """Keep each account's current risk and band change, and flag those that are newly at risk.
 
-    def upsert(changed: DataFrame, number: int) -> None:
-        table.merge(materialize(changed), f"batch-{number}")
+    An account's row holds only the runs that the ``threshold`` makes relevant, which must therefore
+    stay the same for one ``output_dir``.
+    """
+    ledger = Ledger(spark, output_folder(spark, output_dir, "risk-state"))
+    table, key = "account_risk_state", ["customer_id"]
+    combine = partial(recent_runs, threshold=threshold)
+    kept = ledger.notes.setdefault(f"threshold of {table}", float(threshold))
+    if kept != float(threshold):
+        raise ValueError(
+            f"{ledger.folder} keeps states for the threshold {kept}; use a new folder."
+        )
+
+    def upsert(batch: DataFrame, _number: int) -> None:
+        numbered = batch.withColumn("run", F.unix_date("scored_at"))
+        scores = first_arrivals(numbered, ["run", *key], ledger, "counted_scores")
+        ledger.merge(table, materialize(combine(single_runs(scores), key)), key, combine)
 
     scores = stream_table(spark, data_dir, MODEL_SCORES, files_per_batch)
-    states = account_states(scores, threshold).withColumn("id_block", id_block("customer_id"))
-    run_available(states, output_dir, table.name, upsert)
-    return table.read_or_empty(states.schema).drop("id_block")
+    run_available(scores.drop("driver_scores"), ledger, table, upsert)
+    return account_states(ledger.read(table, RECENT_RUNS), threshold)

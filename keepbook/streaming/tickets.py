@@ -7,11 +7,11 @@ from keepbook.functions.dates import month_of
 from keepbook.functions.numbers import ratio
 from keepbook.operators import changes
 from keepbook.operators.features import ticket_facts
-from keepbook.sources.merging import MergedTable, id_block
+from keepbook.sources.ledger import Ledger
 from keepbook.sources.schemas import CSV_RECORDS, SUPPORT_TICKETS
 from keepbook.sources.tables import Tables, stream_table
 from keepbook.sources.workspace import materialize, output_folder
-from keepbook.streaming.batches import first_arrivals, store_batch
+from keepbook.streaming.batches import first_arrivals
 from keepbook.streaming.runner import run_available
 
 # Means are stored as sums and counts, so that a batch can simply be added.
@@ -32,26 +32,23 @@ def stream_ticket_upsert(
     Every row remembers the record it came from, so an older record that arrives late changes
     nothing, and the stream itself needs no state.
     """
-    output_dir = output_folder(spark, output_dir, "tickets")
+    ledger = Ledger(spark, output_folder(spark, output_dir, "tickets"))
     tables, spec = Tables(spark, data_dir), SUPPORT_TICKETS
-    table = MergedTable(
-        spark, output_dir, spec.name, "id_block", key=spec.key, combine=changes.keep_latest
-    )
-    block = {"id_block": id_block("ticket_id")}
-    initial = changes.unversioned(tables[spec.name].distinct()).withColumns(block)
-    table.fill_once(initial)
+    if spec.name not in ledger:
+        ledger.replace(spec.name, tables[spec.name].distinct().sortWithinPartitions(spec.dated_by))
+        ledger.commit()
 
-    def merge(records: DataFrame, number: int) -> None:
+    def merge(records: DataFrame, _number: int) -> None:
         judged = changes.judge_records(records, tables, [spec])
         rejected = changes.rejected_records(judged)
-        store_batch(rejected, output_dir, f"quarantine/{spec.name}_records", number)
+        ledger.upsert(f"quarantine/{spec.name}_records", rejected, CSV_RECORDS.key)
         winners = changes.latest_versions(changes.accepted_rows(judged, spec), spec.key)
-        rows = winners.withColumns({"loaded_on": F.col("source_delivered_on"), **block})
-        table.merge(materialize(rows), f"batch-{number}")
+        rows = winners.withColumn("loaded_on", F.col("source_delivered_on"))
+        ledger.merge(spec.name, materialize(rows), spec.key, changes.keep_latest)
 
     records = stream_table(spark, data_dir, CSV_RECORDS, files_per_batch)
-    run_available(records.where(F.col("target_table") == spec.name), output_dir, spec.name, merge)
-    return table.read(initial.schema).select(*spec.columns, "source_record_id")
+    run_available(records.where(F.col("target_table") == spec.name), ledger, spec.name, merge)
+    return ledger.read(spec.name, f"{spec.ddl}, source_record_id bigint")
 
 
 def stream_support_load(
@@ -61,19 +58,16 @@ def stream_support_load(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each account's monthly support load; a ticket counts once, however late or often."""
-    output_dir = output_folder(spark, output_dir, "support-load")
-    key = ["customer_id", "month_start"]
-    table = MergedTable(
-        spark, output_dir, "support_load", "month_start", key=key, combine=changes.add_up
-    )
+    ledger = Ledger(spark, output_folder(spark, output_dir, "support-load"))
+    table, key = "support_load", ["customer_id", "month_start"]
 
-    def count(batch: DataFrame, number: int) -> None:
-        tickets = first_arrivals(batch, "ticket_id", output_dir, "counted_tickets", number)
-        table.merge(materialize(monthly_load(tickets)), f"batch-{number}")
+    def count(batch: DataFrame, _number: int) -> None:
+        tickets = first_arrivals(batch, SUPPORT_TICKETS.key, ledger, "counted_tickets")
+        ledger.merge(table, materialize(monthly_load(tickets)), key, changes.add_up)
 
     stream = ticket_facts(stream_table(spark, data_dir, SUPPORT_TICKETS, files_per_batch))
-    run_available(stream, output_dir, table.name, count)
-    return table.read_or_empty(STORED_LOAD).select(
+    run_available(stream, ledger, table, count)
+    return ledger.read(table, STORED_LOAD).select(
         *key,
         "tickets",
         "high_sev",

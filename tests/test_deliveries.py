@@ -6,13 +6,17 @@ from operator import itemgetter
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from keepbook.plans import deliveries
-from keepbook.sources.schemas import SPECS
+from keepbook.sources.ledger import Ledger
+from keepbook.sources.schemas import CHANGE_TARGETS, SPECS
+from keepbook.sources.tables import Tables
 from tests import rows
 from tests.change_rules import judged_records, merged_rows, sound_records
 from tests.comparing import assert_same_rows, by_key, records
+from tests.faults import stopped_at
 
 # Made up for the test: deliberately broken records, and sound ones that merely look odd.
 VERDICTS = [
@@ -225,3 +229,103 @@ def test_usage_months_without_records_are_not_rewritten(spark, tmp_path):
     assert before[5] and after[5] == before[5]
     assert after[6].isdisjoint(before[6])
     assert after[7] and not before[7]
+
+
+@pytest.mark.parametrize(
+    "job, target, table, written",
+    [
+        (deliveries.upsert_customers, "customers", "customers", 2),
+        (deliveries.subscription_history_merge, "subscriptions", "subscription_history", 3),
+    ],
+)
+def test_a_second_delivery_writes_its_rows_only_and_keeps_earlier_rejects(
+    spark, tmp_path, job, target, table, written
+):
+    book = STORED | {
+        "customers": [*map(rows.customer, range(50))],
+        "subscriptions": [*map(rows.subscription, range(50))],
+    }
+    for number, delivery in enumerate([[], CHANGES]):
+        delivery = [*delivery, rows.record(500 + number, target, "broken", day=7)]
+        job(
+            spark,
+            rows.write_tables(tmp_path / str(number), **book, csv_records=delivery),
+            str(tmp_path),
+        )
+    ledger = Ledger(spark, str(tmp_path))
+    assert [len(pq.read_table(path)) for path in ledger.folders(table)] == [50, written]
+    rejects = by_key(ledger.read(f"quarantine/{target}_records", "record_id bigint"), "record_id")
+    assert {500, 501} <= set(rejects)
+
+
+def replayed_warehouse(data_dir: str) -> tuple[list[dict], dict[str, dict]]:
+    """The reconciliation and the tables, from loading and then applying one record at a time."""
+    known = {
+        "customer_id": {row["customer_id"] for row in rows.read_rows(data_dir, "customers")},
+        "plan_id": {row["plan_id"] for row in rows.read_rows(data_dir, "price_plans")},
+    }
+    delivered, lines, tables = judged_records(data_dir), [], {}
+    for spec in CHANGE_TARGETS:
+        key = itemgetter(*deliveries.WAREHOUSE_KEYS[spec.name])
+        summed = deliveries.CONTROL_COLUMNS.get(spec.name)
+        stored = tables[spec.name] = {
+            key(row): row
+            for row in rows.read_rows(data_dir, spec.name)
+            if all(row[column] in known[column] for column in spec.references)
+            and all(row[f.name] in (None, *f.allowed) for f in spec.fields if f.allowed)
+        }
+        for day in sorted({record["delivered_on"] for record in delivered}):
+            own = [
+                r for r in delivered if (r["delivered_on"], r["target_table"]) == (day, spec.name)
+            ]
+            sound = [r["row"] | {"loaded_on": day} for r in own if r["verdict"] == "ok"]
+            winners = {key(row): {name: row[name] for name in spec.columns} for row in sound}
+            updated = len(winners.keys() & stored.keys())
+            stored |= winners
+            lines.append(
+                {
+                    "delivered_on": day,
+                    "table_name": spec.name,
+                    "rejected": len(own) - len(sound),
+                    "superseded": len(sound) - len(winners),
+                    "inserted": len(winners) - updated,
+                    "updated": updated,
+                    "row_count": len(stored),
+                    "control_total": sum(row.get(summed) or 0 for row in stored.values()),
+                }
+            )
+    return lines, tables
+
+
+def test_the_merged_warehouse_equals_a_replay_also_after_a_stop(spark, tiny_dir, tmp_path):
+    def is_midway(_warehouse, _records, day, spec) -> bool:
+        return (day.day, spec.name) == (8, "invoices")
+
+    lines, tables = replayed_warehouse(tiny_dir)
+    with stopped_at(deliveries, "_merge_day", is_midway):
+        deliveries.warehouse_delivery_merge(spark, tiny_dir, str(tmp_path))
+    seen = Tables(spark, str(tmp_path))
+    for line in (line for line in lines if line["delivered_on"].day == 7):
+        assert seen[line["table_name"]].count() == line["row_count"]
+
+    for _ in range(2):
+        merged = deliveries.warehouse_delivery_merge(spark, tiny_dir, str(tmp_path))
+        assert_same_rows(records(merged), lines)
+    for name, expected in tables.items():
+        assert_same_rows(records(Tables(spark, str(tmp_path))[name]), expected.values())
+
+
+def test_a_day_may_reach_the_warehouse_in_two_parts(spark, tmp_path):
+    one_day = [record | {"delivered_on": date(2026, 7, 7)} for record in CHANGES]
+    one_day += [rows.record(1, "nowhere", None, day=7)]
+    for name, part in (("first", one_day[::2]), ("second", one_day[1::2])):
+        data_dir = rows.write_tables(tmp_path / name, **STORED, csv_records=part)
+        merged = records(
+            deliveries.warehouse_delivery_merge(spark, data_dir, str(tmp_path / "out"))
+        )
+    everything = rows.write_tables(tmp_path / "all", **STORED, csv_records=one_day)
+    assert_same_rows(merged, replayed_warehouse(everything)[0])
+    rejects = Ledger(spark, str(tmp_path / "out")).read(
+        "quarantine/csv_records", "record_id bigint, verdict string"
+    )
+    assert sorted(rejects.collect()) == [(1, "unknown_table"), (51, "bad_type")]

@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 
 from keepbook.functions.dates import month_ends
-from keepbook.operators import leakage
+from keepbook.operators import features, leakage
 from keepbook.operators.features import FEATURES, SNAPSHOT_COLUMNS, SNAPSHOT_DDL, build_snapshots
+from keepbook.operators.frames import small_frame
 from keepbook.plans import snapshots
 from keepbook.settings import REPORTING_DATE, SNAPSHOT_DATES, TRAIN_DATE, VALID_DATE
 from keepbook.sources.progress import Progress
@@ -150,7 +151,7 @@ def test_a_rerun_replaces_only_its_dates_and_reports_them(spark, odd_dir, tmp_pa
 
 
 def test_a_stopped_backfill_builds_only_what_is_missing(spark, odd_dir, tmp_path):
-    with stopped_at(Progress, "mark_done", lambda _, step: step == "2026-01-31"):
+    with stopped_at(Progress, "mark_done", lambda _, step, *state: step == "2026-01-31"):
         snapshots.snapshot_backfill(spark, odd_dir, str(tmp_path), dates_per_pass=5)
     finished = set(tmp_path.glob("feature_snapshots/snapshot_date=2025*/*.parquet"))
     summary = snapshots.snapshot_backfill(spark, odd_dir, str(tmp_path))
@@ -158,6 +159,26 @@ def test_a_stopped_backfill_builds_only_what_is_missing(spark, odd_dir, tmp_path
     assert finished and all(path.exists() for path in finished)
 
 
+def test_a_late_ticket_rebuilds_the_dates_that_can_see_it(spark, tmp_path):
+    data_dir = rows.write_tables(tmp_path / "in", subscriptions=[rows.subscription()])
+    snapshots.snapshot_backfill(spark, data_dir, str(tmp_path), months=3)
+    april = set(tmp_path.glob("feature_snapshots/snapshot_date=2026-04-30/*.parquet"))
+    rows.append_rows(data_dir, "support_tickets", [rows.ticket(1, 1, date(2026, 5, 2))])
+    summary = snapshots.snapshot_backfill(spark, data_dir, str(tmp_path), months=3)
+    assert [line.t90_tickets for line in sorted(summary.collect())] == [0, 1, 1]
+    assert april and all(path.exists() for path in april)
+
+
+def test_chosen_cases_get_the_rows_of_the_whole_snapshots(spark, odd_dir):
+    chosen = sql_rows(odd_dir, "month_end_snapshots")[::7]
+    pairs = [(row["customer_id"], row["snapshot_date"]) for row in chosen] * 2
+    wanted = small_frame(
+        spark, [*pairs, (-404, date(2026, 1, 1))], "customer_id long, snapshot_date date"
+    )
+    built = records(features.build_cases(Tables(spark, odd_dir), wanted).drop(features.LABEL))
+    assert_same_rows(built, [{name: row[name] for name in built[0]} for row in chosen])
+
+
 def test_month_ends_lie_on_or_before_the_day():
     assert month_ends(date(2024, 3, 31), 2) == [date(2024, 2, 29), date(2024, 3, 31)]
     assert month_ends(date(2024, 1, 30), 2) == [date(2023, 11, 30), date(2023, 12, 31)]

@@ -6,13 +6,13 @@ from random import Random
 
 import pytest
 
-from keepbook.sources.progress import Progress
+from keepbook.operators.frames import small_frame
+from keepbook.sources.ledger import Ledger
 from keepbook.sources.schemas import SPECS
 from keepbook.sources.stored import StoredTable
 from keepbook.streaming.batches import first_arrivals
 from keepbook.streaming.invoices import stream_rolling_late_payments
 from keepbook.streaming.quotes import stream_offer_quotes
-from keepbook.streaming.runner import STATE_STORE_SETTING
 from keepbook.streaming.scores import stream_account_risk_state
 from keepbook.streaming.tickets import stream_support_load, stream_ticket_upsert
 from tests import rows
@@ -45,7 +45,7 @@ def run_in_pieces(spark, job, source_dir: str, table: str, folder: Path, crash)
     ],
 )
 def test_merging_streams_neither_lose_nor_double_rows(spark, odd_dir, tmp_path, job, table):
-    result = run_in_pieces(spark, job, odd_dir, table, tmp_path, stopped_at(Progress, "mark_done"))
+    result = run_in_pieces(spark, job, odd_dir, table, tmp_path, stopped_at(Ledger, "commit"))
     assert_same_rows(result, sql_rows(odd_dir, job.__name__))
 
 
@@ -61,10 +61,12 @@ def test_each_request_is_answered_or_rejected_once(spark, odd_dir, tmp_path):
 
 
 def test_the_latest_ticket_record_wins_whenever_it_arrives(spark, small_dir, tmp_path):
-    crash = stopped_at(Progress, "mark_done")
+    crash = stopped_at(Ledger, "commit")
     result = run_in_pieces(spark, stream_ticket_upsert, small_dir, "csv_records", tmp_path, crash)
     assert_same_rows(result, merged_rows(small_dir, "support_tickets"))
-    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine/support_tickets_records"))
+    quarantine = Ledger(spark, str(tmp_path / "out")).read(
+        "quarantine/support_tickets_records", "record_id bigint"
+    )
     assert {row.record_id for row in quarantine.collect()} == {
         record["record_id"]
         for record in judged_records(small_dir)
@@ -80,7 +82,6 @@ def test_a_run_without_new_files_changes_nothing(spark, tmp_path):
         records(stream_support_load(spark, data_dir, str(tmp_path / "out"))) for _ in range(2)
     )
     assert again == first and [row["tickets"] for row in first] == [1]
-    assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
 def test_hours_are_those_of_utc_in_any_session(spark, odd_dir):
@@ -94,13 +95,17 @@ def test_hours_are_those_of_utc_in_any_session(spark, odd_dir):
 
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_an_id_passes_once_in_small_and_large_batches(spark, tmp_path, broadcast_keys):
-    def arrive(number: int, ids: list[int]) -> list[int]:
-        batch = spark.createDataFrame([(n, n % 2) for n in ids], "id bigint, parity int")
-        fresh = first_arrivals(batch, "id", str(tmp_path), "seen", number, broadcast_keys)
+    def arrive(ids: list[int], is_committed: bool = True) -> list[int]:
+        ledger = Ledger(spark, str(tmp_path))
+        batch = small_frame(spark, [(n, n % 2) for n in ids], "id bigint, parity int")
+        fresh = first_arrivals(batch, ["id"], ledger, "seen", broadcast_keys)
+        if is_committed:
+            ledger.commit()
         return sorted(row.id for row in fresh.collect())
 
-    assert arrive(0, [1, 1, 5, 9]) == [1, 5, 9]
-    assert arrive(1, [1, 2, 2, 9]) == [2]
-    assert arrive(1, [1, 2, 2, 9]) == [2]
-    assert arrive(2, []) == []
-    assert arrive(3, [2, 3, 5]) == [3]
+    assert arrive([1, 1, 5, 9]) == [1, 5, 9]
+    assert arrive([1, 2, 2, 9], is_committed=False) == [2]
+    assert arrive([1, 2, 2, 9]) == [2]
+    assert arrive([]) == []
+    assert arrive([2, 3, 5, 2**62]) == [3, 2**62]
+    assert len(Ledger(spark, str(tmp_path)).folders("seen")) == 1
