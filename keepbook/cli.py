@@ -13,6 +13,8 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from keepbook import plans, streaming
+from keepbook.operators.worklists import MAX_PAGE_SIZE
+from keepbook.plans.accounts import NotScored
 from keepbook.session import build_session
 
 Job = Callable[..., DataFrame]
@@ -59,17 +61,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("keepbook").setLevel(logging.INFO)
     spark = build_session()
     spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "WARN"))
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except NotScored as error:
+        raise SystemExit(str(error)) from None
     if destination:
         result.write.parquet(destination)
     else:
-        result.show(truncate=40)
+        result.show(MAX_PAGE_SIZE if "limit" in options else 20, truncate=40)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     element = (get_args(kind) or [kind])[0]
-    if element in _CONVERTERS and not hasattr(parameter.default, "keys"):
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, type=_CONVERTERS[element])
+    elif element in _CONVERTERS and not hasattr(parameter.default, "keys"):
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_CONVERTERS[element],

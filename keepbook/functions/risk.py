@@ -1,6 +1,6 @@
 """From a churn probability to a yearly one, a band, a histogram bucket and money."""
 
-from decimal import Decimal
+from decimal import ROUND_CEILING, Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,7 +38,9 @@ def is_at_risk(
     probability: ColumnOrName = "churn_probability_90d",
 ) -> Column:
     """Whether the probability reaches the threshold. Exactly 0.15 is at risk, yet only 'Watch'."""
-    return as_column(probability) >= F.lit(Decimal(str(threshold)))
+    # In the type of the stored probabilities, the comparison can be left to the Parquet reader.
+    lowest = Decimal(str(threshold)).quantize(Decimal("0.0001"), ROUND_CEILING)
+    return as_column(probability) >= F.lit(lowest).cast(PROBABILITY_TYPE)
 
 
 def bucket_index(probability: ColumnOrName, bins: Column | int) -> Column:

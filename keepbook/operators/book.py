@@ -3,14 +3,16 @@
 from collections.abc import Iterable
 from datetime import date
 from decimal import Decimal
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepbook.drivers import DRIVER_ORDERS
 from keepbook.functions import reasons, risk
 from keepbook.functions.lookups import look_up
 from keepbook.operators import features
+from keepbook.operators.skew import BROADCAST_KEYS
 from keepbook.settings import GROSS_MARGIN
 from keepbook.sources.schemas import SCORED_CUSTOMERS
 from keepbook.sources.tables import Catalog
@@ -126,13 +128,24 @@ def outside_book(
     as_of: date,
     columns: Iterable[str] = tuple(SCORED_CUSTOMERS.columns),
     gross_margin: Decimal = GROSS_MARGIN,
+    only: Column | None = None,
 ) -> DataFrame:
     """The scored table from the outside model's run of ``as_of``, with accounts alive or not.
 
-    It has the priced columns and ``columns``. Only the tables that those need are joined.
+    It has the priced columns and ``columns``. Only the tables that those need are joined. ``only``
+    is a condition on the scores. If few enough pass it to broadcast their ids, the activity of all
+    other accounts is dropped before it is shuffled.
     """
     wanted, dates = {*PRICED_COLUMNS, *columns}, [as_of]
     run = scoring_run(tables["model_scores"], as_of)
+    run = run if only is None else run.where(only)
+    ids = run.select("customer_id")
+    are_few = cache(lambda: only is not None and ids.count() <= BROADCAST_KEYS)
+
+    def activity(name: str) -> DataFrame:
+        rows = tables[name]
+        return rows.join(F.broadcast(ids), "customer_id", "left_semi") if are_few() else rows
+
     if wanted & {"reasons", "primary_reason", "price_sensitivity"}:
         run = with_reasons(with_contributions(run))
     accounts = priced_scores(run, tables["subscriptions"], gross_margin)
@@ -142,13 +155,13 @@ def outside_book(
     if wanted & {"tier", *features.ENGAGEMENT, *features.MOMENTUM}:
         accounts = features.with_plan(accounts, tables["price_plans"])
     if wanted & features.MOMENTUM.keys():
-        accounts = features.with_usage(accounts, tables["usage_monthly"], dates)
+        accounts = features.with_usage(accounts, activity("usage_monthly"), dates)
     elif wanted & features.ENGAGEMENT.keys():
-        accounts = features.with_engagement(accounts, tables["usage_monthly"], dates)
+        accounts = features.with_engagement(accounts, activity("usage_monthly"), dates)
     if wanted & features.SUPPORT.keys():
-        accounts = features.with_recent_support(accounts, tables["support_tickets"], dates)
+        accounts = features.with_recent_support(accounts, activity("support_tickets"), dates)
     if wanted & features.BILLING.keys():
-        accounts = features.with_billing(accounts, tables["invoices"], dates)
+        accounts = features.with_billing(accounts, activity("invoices"), dates)
     return accounts.select([name for name in SCORED_CUSTOMERS.columns if name in wanted])
 
 

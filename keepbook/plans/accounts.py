@@ -8,13 +8,13 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepbook.functions.risk import is_at_risk
 from keepbook.operators import concentration, worklists
 from keepbook.operators.book import named_accounts, with_customer
 from keepbook.operators.frames import union_all
 from keepbook.operators.worklists import PageRequest
 from keepbook.plans.books import open_book
 from keepbook.settings import AT_RISK_THRESHOLD, REPORTING_DATE
+from keepbook.sources.schemas import SCORED_CUSTOMERS
 from keepbook.sources.tables import Tables
 from keepbook.sources.workspace import materialize
 
@@ -31,6 +31,10 @@ DEFAULT_SEARCH = "café|labs.*ltd"
 PAGE_COLUMNS = ["customer_id", "segment", "risk_band", "primary_reason", "mrr", "revenue_at_risk"]
 
 
+class NotScored(LookupError):
+    """An account that was asked for has no score."""
+
+
 def action_list(
     spark: SparkSession,
     data_dir: str,
@@ -40,7 +44,7 @@ def action_list(
 ) -> DataFrame:
     """Every at-risk account ranked by expected loss, with its name, reasons and key facts."""
     tables = Tables(spark, data_dir)
-    book = open_book(tables, as_of, scored_source, worklists.KEY_FACTS)
+    book = open_book(tables, as_of, scored_source, worklists.KEY_FACTS, threshold)
     return worklists.prioritized(book, tables["customers"], threshold)
 
 
@@ -55,10 +59,10 @@ def action_list_pages(
     """Answer named requests for pages of the at-risk accounts, sorted by any scored column."""
     tables = Tables(spark, data_dir)
     sorts = [request.sort for request in pages.values()]
-    book = open_book(tables, as_of, scored_source, [*PAGE_COLUMNS, *sorts])
+    book = open_book(tables, as_of, scored_source, [*PAGE_COLUMNS, *sorts], threshold)
     if "company_name" in sorts or any(request.search for request in pages.values()):
         book = with_customer(book, tables["customers"], "company_name")
-    at_risk = materialize(book.where(is_at_risk(threshold)))
+    at_risk = materialize(book)
     return union_all(
         worklists.page(at_risk, request).select(
             F.lit(name).alias("page_name"), "list_position", "total_matches", *PAGE_COLUMNS
@@ -67,6 +71,46 @@ def action_list_pages(
     )
 
 
+def action_list_page(
+    spark: SparkSession,
+    data_dir: str,
+    segment: str | None = None,
+    risk_band: str | None = None,
+    primary_reason: str | None = None,
+    search: str | None = None,
+    sort: str = worklists.DEFAULT_SORT,
+    offset: int = 0,
+    limit: int = 50,
+    as_of: date = REPORTING_DATE,
+    threshold: Decimal = AT_RISK_THRESHOLD,
+    scored_source: str | None = None,
+) -> DataFrame:
+    """One page of the at-risk accounts, filtered, searched and sorted as the caller chooses."""
+    request = PageRequest(segment, risk_band, primary_reason, search, sort, offset, limit)
+    tables = Tables(spark, data_dir)
+    book = open_book(tables, as_of, scored_source, [*PAGE_COLUMNS, sort], threshold)
+    named = materialize(with_customer(book, tables["customers"], "company_name"))
+    listed = worklists.page(named, request).orderBy("list_position")
+    return listed.select("list_position", "total_matches", *named.columns)
+
+
+def account_record(
+    spark: SparkSession,
+    data_dir: str,
+    customer_id: int,
+    as_of: date = REPORTING_DATE,
+    scored_source: str | None = None,
+) -> DataFrame:
+    """The whole scored record of one account, with its name; an error if it is not scored."""
+    tables = Tables(spark, data_dir)
+    book = open_book(tables, as_of, scored_source, SCORED_CUSTOMERS.columns)
+    named = with_customer(book, tables["customers"], "company_name")
+    record = materialize(worklists.accounts_by_id(named, [customer_id]))
+    if record.isEmpty():
+        raise NotScored(f"Account {customer_id} is not scored on {as_of}.")
+    return record
+
+
 def account_search(
     spark: SparkSession,
     data_dir: str,
@@ -77,8 +121,8 @@ def account_search(
 ) -> DataFrame:
     """The at-risk accounts whose company name matches a regular expression, in any case."""
     tables = Tables(spark, data_dir)
-    named = named_accounts(open_book(tables, as_of, scored_source), tables["customers"])
-    found = named.where(is_at_risk(threshold) & worklists.name_matches(pattern))
+    at_risk = open_book(tables, as_of, scored_source, at_risk_from=threshold)
+    found = named_accounts(at_risk, tables["customers"]).where(worklists.name_matches(pattern))
     return found.select("customer_id", "company_name", "churn_probability_90d", "revenue_at_risk")
 
 

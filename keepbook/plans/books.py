@@ -2,23 +2,33 @@
 
 from collections.abc import Iterable
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from keepbook.functions.risk import is_at_risk
 from keepbook.operators.book import PRICED_COLUMNS, outside_book
 from keepbook.sources.scored import read_scored_source
 from keepbook.sources.tables import Tables
 
 
 def open_book(
-    tables: Tables, as_of: date, scored_source: str | None, columns: Iterable[str] = ()
+    tables: Tables,
+    as_of: date,
+    scored_source: str | None,
+    columns: Iterable[str] = (),
+    at_risk_from: Decimal | None = None,
 ) -> DataFrame:
     """The accounts scored on ``as_of``, priced, with further ``columns`` of the scored table.
 
     They come from a scored table that was written earlier, or else from the outside model's run.
+    With ``at_risk_from`` only the accounts that reach this probability are read.
     """
     if scored_source is None:
-        return outside_book(tables, as_of, columns)
+        only = None if at_risk_from is None else is_at_risk(at_risk_from, "churn_score")
+        return outside_book(tables, as_of, columns, only=only)
     wanted = {*PRICED_COLUMNS, *columns}
     stored = read_scored_source(tables.spark, scored_source, as_of)
+    if at_risk_from is not None:
+        stored = stored.where(is_at_risk(at_risk_from))
     return stored.select([name for name in stored.columns if name in wanted])

@@ -14,6 +14,8 @@ from keepbook.operators.offers import OFFER_FACTS
 from keepbook.plans.books import open_book
 from keepbook.session import run_concurrently
 from keepbook.settings import AT_RISK_THRESHOLD, REPORTING_DATE
+from keepbook.sources import files
+from keepbook.sources.catalog import DEFAULT_DATABASE, register_folder
 from keepbook.sources.stored import StoredTable
 from keepbook.sources.tables import Catalog, Tables
 from keepbook.sources.workspace import materialize, output_folder
@@ -71,7 +73,7 @@ def churn_reasons(
     scored_source: str | None = None,
 ) -> DataFrame:
     """The at-risk accounts' revenue at risk by primary reason, ranked."""
-    book = open_book(Tables(spark, data_dir), as_of, scored_source, ["primary_reason"])
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, ["primary_reason"], threshold)
     return portfolio.reason_summary(book, threshold)
 
 
@@ -127,17 +129,33 @@ def dashboard_views_refresh(
     as_of: date = REPORTING_DATE,
     threshold: Decimal = AT_RISK_THRESHOLD,
     scored_source: str | None = None,
+    database: str = DEFAULT_DATABASE,
 ) -> DataFrame:
-    """Store the seven dashboard views of one scoring run, with a control total for each."""
+    """Store the seven dashboard views of one scoring run, with a control total for each.
+
+    Every session that shares the catalog can then query them by their names in ``database``.
+    """
     tables = Tables(spark, data_dir)
     book = materialize(open_book(tables, as_of, scored_source, worklists.KEY_FACTS))
-    return store_views(book, tables, output_folder(spark, output_dir, "views"), as_of, threshold)
+    output_dir = output_folder(spark, output_dir, "views")
+    totals = store_views(book, tables, output_dir, as_of, threshold)
+    register_views(spark, output_dir, database)
+    return totals
+
+
+def register_views(spark: SparkSession, folder: str, database: str) -> None:
+    """Name the views that are stored in ``folder`` in the catalog."""
+
+    def register(name: str) -> None:
+        register_folder(spark, database, name, files.join(folder, name))
+
+    run_concurrently(spark, register, CONTROL_COLUMNS)
 
 
 def store_views(
     scored: DataFrame, tables: Catalog, output_dir: str, as_of: date, threshold: Decimal
 ) -> DataFrame:
-    """Write the views of a stored scored table, and make each queryable in SQL by its name."""
+    """Write the views of a stored scored table, and return their control totals."""
     spark, subscriptions = scored.sparkSession, tables["subscriptions"]
     builders = {
         "v_portfolio_kpis": lambda: portfolio.kpis(scored, threshold),
@@ -151,7 +169,6 @@ def store_views(
 
     def store(name: str) -> DataFrame:
         written = StoredTable(spark, output_dir, name).replace(builders[name]())
-        written.createOrReplaceTempView(name)
         return written.agg(
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),

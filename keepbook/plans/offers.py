@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from keepbook.operators import offers, quotes
+from keepbook.operators.budget import budget_plan
 from keepbook.operators.offers import DEFAULT_DISCOUNT, DEFAULT_HORIZON_MONTHS, OFFER_FACTS
 from keepbook.plans.books import open_book
 from keepbook.session import run_concurrently
@@ -94,10 +95,27 @@ def recoverable_value(
     scored_source: str | None = None,
 ) -> DataFrame:
     """The net gain if every at-risk account that is worth an offer got its best one."""
-    book = open_book(Tables(spark, data_dir), as_of, scored_source, OFFER_FACTS)
+    book = open_book(Tables(spark, data_dir), as_of, scored_source, OFFER_FACTS, threshold)
     return offers.recoverable_total(book, threshold)
 
 
+def retention_budget_plan(
+    spark: SparkSession,
+    data_dir: str,
+    budget: int | None = None,
+    as_of: date = REPORTING_DATE,
+    threshold: Decimal = AT_RISK_THRESHOLD,
+    gross_margin: Decimal = GROSS_MARGIN,
+    scored_source: str | None = None,
+) -> DataFrame:
+    """Decide which at-risk account gets which discount, for the most net benefit within a budget.
+
+    The default budget is half of what all worthwhile best offers would cost.
+    """
+    at_risk = open_book(Tables(spark, data_dir), as_of, scored_source, OFFER_FACTS, threshold)
+    return budget_plan(at_risk, budget, gross_margin)
+
+
 def portfolio_discount_whatif(
     spark: SparkSession,
     data_dir: str,

@@ -32,3 +32,24 @@ def test_a_result_is_shown_or_saved(spark, tiny_dir, tmp_path, capsys):
     cli.main(["risk_bands", tiny_dir, "--save", str(tmp_path / "bands")])
     saved = records(spark.read.parquet(str(tmp_path / "bands")))
     assert_same_rows(saved, sql_rows(tiny_dir, "risk_bands"))
+
+
+def test_a_caller_gets_a_page_of_their_own_choosing(spark, small_dir, tmp_path):
+    options = "--segment SMB --search a --sort mrr --offset 2 --limit 3 --save".split()
+    cli.main(["action_list_page", small_dir, *options, str(tmp_path / "page")])
+    at_risk = sorted(
+        sql_rows(small_dir, "action_list"), key=lambda r: (-r["mrr"], r["customer_id"])
+    )
+    matches = [r for r in at_risk if r["segment"] == "SMB" and "a" in r["company_name"].lower()]
+    page = spark.read.parquet(str(tmp_path / "page")).collect()
+    assert sorted(row[:3] for row in page) == [
+        (place, len(matches), matches[place - 1]["customer_id"]) for place in (3, 4, 5)
+    ]
+
+
+def test_a_caller_gets_one_account_or_hears_that_it_is_not_scored(spark, tiny_dir, capsys):
+    account = sql_rows(tiny_dir, "action_list")[0]
+    cli.main(["account_record", tiny_dir, str(account["customer_id"])])
+    assert str(account["revenue_at_risk"]) in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="Account 7 is not scored"):
+        cli.main(["account_record", tiny_dir, "7"])

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from keepbook.functions.dates import month_ends
-from keepbook.operators import book, features
+from keepbook.operators import book, features, worklists
 from keepbook.plans import dashboard, history, offers, scores
-from keepbook.settings import REPORTING_DATE
+from keepbook.plans.books import open_book
+from keepbook.settings import AT_RISK_THRESHOLD, REPORTING_DATE
 from keepbook.sources.tables import Tables
 from tests.comparing import physical_plan
 
@@ -70,3 +71,12 @@ def test_reasons_need_no_shuffle(spark, tiny_dir, job):
 @pytest.mark.parametrize("job", [history.monthly_churn, history.cohort_retention])
 def test_subscriptions_are_not_joined_to_their_months(spark, tiny_dir, job):
     assert "Join" not in physical_plan(job(spark, tiny_dir))
+
+
+def test_the_action_list_reads_and_aggregates_only_accounts_at_risk(spark, tiny_dir, capsys):
+    tables = Tables(spark, tiny_dir)
+    at_risk = open_book(tables, REPORTING_DATE, None, worklists.KEY_FACTS, AT_RISK_THRESHOLD)
+    at_risk.explain("formatted")
+    scans = [node for node in capsys.readouterr().out.split("\n\n") if "/model_scores." in node]
+    assert scans and all("GreaterThanOrEqual(churn_score,0.1500)" in found for found in scans)
+    assert len(re.findall(r"BroadcastHashJoin .*LeftSemi", physical_plan(at_risk))) == 2

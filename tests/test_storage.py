@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from keepbook.operators.frames import small_frame
 from keepbook.operators.quality import InvalidScores
 from keepbook.plans import bi, dashboard, scores
 from keepbook.settings import REPORTING_DATE, VALID_DATE
-from keepbook.sources import scored, workspace
+from keepbook.sources import files, ledger, scored, workspace
 from keepbook.sources.csv_files import read_csv
+from keepbook.sources.ledger import Ledger
 from keepbook.sources.merging import MergedTable
 from keepbook.sources.progress import Progress
 from keepbook.sources.schemas import SCORED_CUSTOMERS
@@ -74,6 +76,54 @@ def test_a_merge_that_died_while_moving_files_is_repaired(spark, tmp_path, retri
     assert stored_rows(table) == [(1, 1, 11), (2, 1, 1), (3, 2, 6)]
 
 
+def test_a_merge_writes_only_the_changed_rows_until_deltas_are_folded_in(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(ledger, "MAX_DELTAS", 2)
+    tables, expected = Ledger(spark, str(tmp_path)), dict.fromkeys([None, *range(20)], 1)
+    tables.replace("counts", small_frame(spark, expected.items(), "id int, n bigint"))
+    sizes = []
+    for ids in ([3, None], [3, 99], [17], range(10)):
+        changes = small_frame(spark, [(n, 10) for n in ids], "id int, n bigint")
+        tables.merge("counts", changes, ["id"], add_up)
+        expected |= {n: expected.get(n, 0) + 10 for n in ids}
+        as_view = spark.sql(tables.statement("counts", ["id", "n"]))
+        for stored in (tables.read("counts", changes.schema), as_view):
+            assert {n: row["n"] for n, row in by_key(stored, "id").items()} == expected
+        sizes.append([len(pq.read_table(path)) for path in tables.folders("counts")])
+    assert sizes == [[21, 2], [21, 2, 2], [21, 4], [22]]
+    assert "counts" not in Ledger(spark, str(tmp_path))
+
+
+def test_readers_keep_a_whole_run_through_a_republish_and_a_stop(spark, tmp_path):
+    def publish(accounts: int) -> None:
+        run = spark.range(accounts, numPartitions=3).toDF("customer_id")
+        scored.write_scored(run, str(tmp_path), REPORTING_DATE)
+
+    def opened():
+        return scored.read_scored(spark, str(tmp_path), REPORTING_DATE)
+
+    publish(10)
+    early_reader = opened()
+    with stopped_at(files, "rename"):
+        publish(20)
+    assert opened().count() == 10
+    publish(30)
+    assert (len(early_reader.collect()), opened().count()) == (10, 30)
+
+
+def test_a_run_that_arrives_in_two_parts_is_published_whole(spark, tmp_path):
+    first_part = [rows.score(1, "0.2"), rows.score(1, "0.1", VALID_DATE)]
+    accounts = [rows.subscription(1), rows.subscription(2)]
+    data_dir = rows.write_tables(tmp_path / "in", subscriptions=accounts, model_scores=first_part)
+    scores.score_history_publish(spark, data_dir, str(tmp_path))
+    complete = set(tmp_path.glob(f"score_history/scored_at={VALID_DATE}/*.parquet"))
+    rows.append_rows(data_dir, "model_scores", [rows.score(2, "0.9")])
+    ladders = records(scores.score_history_publish(spark, data_dir, str(tmp_path)))
+    assert_same_rows(ladders, sql_rows(data_dir, "score_history_publish"))
+    assert complete and all(path.exists() for path in complete)
+
+
 def test_publishing_replaces_its_own_date_and_sets_unmatched_scores_aside(spark, tmp_path):
     run = [rows.score(1, "0.2"), rows.score(404, "0.3"), rows.score(1, "0.1", VALID_DATE)]
     data_dir = rows.write_tables(
@@ -81,9 +131,10 @@ def test_publishing_replaces_its_own_date_and_sets_unmatched_scores_aside(spark,
     )
     for day in (REPORTING_DATE, VALID_DATE, REPORTING_DATE):
         scores.publish_scored_table(spark, data_dir, str(tmp_path), day)
-    published = spark.read.parquet(str(tmp_path / "scored_customers"))
-    assert set(by_key(published, "scored_at")) == {VALID_DATE, REPORTING_DATE}
-    assert [(name, kind) for name, kind, *_ in SCORED_CUSTOMERS.fields] == published.dtypes
+    for day in (VALID_DATE, REPORTING_DATE):
+        published = spark.read.parquet(*Ledger(spark, str(tmp_path)).folders(scored.run_name(day)))
+        assert set(by_key(published, "scored_at")) == {day}
+        assert [(name, kind) for name, kind, *_ in SCORED_CUSTOMERS.fields] == published.dtypes
     unmatched = spark.read.parquet(str(tmp_path / "unmatched_scores"))
     assert set(by_key(unmatched, "customer_id")) == {404}
 
@@ -101,7 +152,7 @@ def test_the_history_is_the_same_after_stops_and_repeats(spark, odd_dir, tmp_pat
     output_dir = str(tmp_path)
     scores.score_history_publish(spark, odd_dir, output_dir, [VALID_DATE])
     first_files = set(tmp_path.glob("score_history/*/*.parquet"))
-    with stopped_at(Progress, "mark_done", lambda _, step: step == "2026-03-31"):
+    with stopped_at(Progress, "mark_done", lambda _, step, *state: step == "2026-03-31"):
         scores.score_history_publish(spark, odd_dir, output_dir)
     scores.score_history_publish(spark, odd_dir, output_dir, [REPORTING_DATE])
     for _ in range(2):
@@ -146,11 +197,15 @@ def test_database_connections_share_out_every_id_once(spark, monkeypatch):
     assert (served[100]["company_name"], served[100]["reasons"]) == ("Account-000100", [])
 
 
-def test_refreshed_views_can_be_queried_by_name(spark, odd_dir, tmp_path):
+def test_refreshed_views_can_be_queried_by_name_from_another_session(spark, odd_dir, tmp_path):
+    analyst = spark.newSession()
     for threshold in ("0.5", "0.15"):
-        dashboard.dashboard_views_refresh(spark, odd_dir, str(tmp_path), threshold=threshold)
+        dashboard.dashboard_views_refresh(
+            spark, odd_dir, str(tmp_path), threshold=threshold, database="refreshed"
+        )
+        assert analyst.table("refreshed.v_action_list").count()
     for view in dashboard.CONTROL_COLUMNS:
-        stored = records(spark.sql(f"SELECT * FROM {view}"))
+        stored = records(analyst.sql(f"SELECT * FROM refreshed.{view}"))
         assert_same_rows(stored, sql_rows(odd_dir, view.removeprefix("v_")))
 
 
