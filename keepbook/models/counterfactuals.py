@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keepbook.drivers import DRIVER_FEATURES, DRIVERS, Driver
 from keepbook.models.churn import ChurnModel
 from keepbook.models.encoding import as_input
-from keepbook.models.whatif import rescored
+from keepbook.models.whatif import with_rescores
 from keepbook.operators.book import with_economics, with_reasons
 from keepbook.settings import GROSS_MARGIN
 from keepbook.sources.schemas import SCORED_CUSTOMERS
@@ -56,10 +56,12 @@ def score_and_explain(
 
 
 def _with_probabilities(model: ChurnModel, snapshot: DataFrame) -> DataFrame:
+    healthier = [F.lit(0.0)] * model.encoding.width
+    for driver in DRIVERS:
+        slot = model.encoding.features.index(driver.feature)
+        healthier[slot] = as_input(_healthier(model, driver))
     encoded = model.encoding.encode(snapshot)
-    healthier = F.array(*[as_input(_healthier(model, driver)) for driver in DRIVERS])
-    probabilities = rescored(snapshot.sparkSession, model, DRIVER_FEATURES, healthier)
-    return encoded.withColumn("probabilities", probabilities)
+    return with_rescores(encoded, model, DRIVER_FEATURES, F.array(*healthier))
 
 
 def _healthier(model: ChurnModel, driver: Driver) -> Column:

@@ -1,80 +1,119 @@
-"""Turning snapshot rows into the numbers that tree models take."""
+"""Turning snapshot rows into the numbers that tree models take.
 
-from collections.abc import Mapping, Sequence
+A text value becomes the churn rate of the training accounts that have it, drawn towards the overall
+rate where they are few. That works alike for five values and for five million, and null is a value
+like any other. The rates are a table that is joined, with one rate for each fold's trees. No
+account's label ever reaches its own input, nor the inputs of the trees that are calibrated on it.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepbook.functions.lookups import position_in
-from keepbook.functions.numbers import or_zero
 from keepbook.operators.frames import feature_values
+from keepbook.operators.skew import salted_left_join
+from keepbook.sources.workspace import materialize
 
 # Spark's trees take no nulls. This lies below every real value, so one split sets them apart.
 MISSING = -1e30
 
-# A text feature has at most this many categories of its own, each seen this often. Rare, unseen and
-# missing values share the code 0.
-MAX_CATEGORIES = 254
-MIN_CATEGORY_ROWS = 10
+# A value's rate is worked out as if so many average accounts had that value too.
+PRIOR_ACCOUNTS = 50
+
+BROADCAST_CATEGORIES = 200_000
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """The model's features in order, and the known values of those that are text."""
+    """The model's features in order, and the ``categories`` of those that are text.
+
+    ``categories`` has a row for each ``feature`` and ``value``, with its ``accounts`` and
+    ``leavers`` in every fold. ``base_rates`` holds the churn rate outside each fold.
+    """
 
     features: Sequence[str]
-    categories: Mapping[str, Sequence[str]]
+    texts: Sequence[str]
+    base_rates: Sequence[float]
+    category_count: int
+    categories: DataFrame
 
     @classmethod
-    def learn(cls, snapshot: DataFrame, features: Sequence[str]) -> "Encoding":
-        """Take the most frequent values of each text feature as its categories."""
-        kinds = dict(snapshot.dtypes)
-        categories = {name: [] for name in features if kinds[name] == "string"}
-        if categories:
-            by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), "value")
-            frequent = (
-                feature_values(snapshot, list(categories), "string")
-                .dropna()
-                .groupBy("feature", "value")
-                .count()
-                .where(F.col("count") >= MIN_CATEGORY_ROWS)
-                .withColumn("place", F.row_number().over(by_frequency))
-                .where(F.col("place") <= MAX_CATEGORIES)
+    def learn(
+        cls, dealt: DataFrame, features: Sequence[str], label: str, base_rates: Sequence[float]
+    ) -> "Encoding":
+        """Count every value of every text feature among accounts that have a ``fold``."""
+        kinds = dict(dealt.dtypes)
+        texts = [name for name in features if kinds[name] == "string"]
+        in_fold = [F.col("fold") == fold for fold in range(len(base_rates))]
+        left = F.col(label) == 1
+        categories = materialize(
+            feature_values(dealt, texts, "string", keep=["fold", label])
+            .groupBy("feature", "value")
+            .agg(
+                F.array(*map(F.count_if, in_fold)).alias("accounts"),
+                F.array(*[F.count_if(own & left) for own in in_fold]).alias("leavers"),
             )
-            for row in sorted(frequent.collect()):
-                categories[row.feature].append(row.value)
-        return cls(list(features), categories)
+        )
+        return cls(list(features), texts, list(base_rates), categories.count(), categories)
 
     @property
-    def most_codes(self) -> int:
-        return 1 + max(map(len, self.categories.values()), default=0)
+    def width(self) -> int:
+        """The length of ``inputs``."""
+        return len(self.features) + len(self.texts) * (len(self.base_rates) - 1)
+
+    def slots(self, fold: int) -> list[int]:
+        """Where in ``inputs`` the trees of a fold find each feature."""
+        own_rates = len(self.features) + len(self.texts) * (fold - 1)
+        return [
+            own_rates + self.texts.index(name) if fold and name in self.texts else slot
+            for slot, name in enumerate(self.features)
+        ]
 
-    def encode(self, snapshot: DataFrame) -> DataFrame:
-        """Add the features as one array of doubles, ``inputs``."""
+    def encode(self, snapshot: DataFrame, own_fold: str = "-1") -> DataFrame:
+        """Add ``inputs``: the first fold's features as doubles, then the other folds' rates.
+
+        Training rows name the column with their ``own_fold``, which is then left out of the rates.
+        """
         if absent := [name for name in self.features if name not in snapshot.columns]:
             raise ValueError(f"The snapshot lacks the model's features {', '.join(absent)}.")
-        return snapshot.withColumn("inputs", F.array(*map(self._number, self.features)))
-
-    def training_vector(self) -> Column:
-        """``inputs`` as an ML vector whose metadata tells the trees which slots are categories."""
-        slots = {"numeric": [], "nominal": []}
-        for index, name in enumerate(self.features):
-            if self.categories.get(name):
-                codes = len(self.categories[name]) + 1
-                slots["nominal"].append({"idx": index, "name": name, "num_vals": codes})
-            else:
-                slots["numeric"].append({"idx": index, "name": name})
-        used = {kind: entries for kind, entries in slots.items() if entries}
-        metadata = {"ml_attr": {"attrs": used, "num_attrs": len(self.features)}}
-        return array_to_vector(F.col("inputs")).alias("_vector", metadata=metadata)
-
-    def _number(self, feature: str) -> Column:
-        if feature not in self.categories:
-            return as_input(F.col(feature))
-        known = self.categories[feature]
-        return or_zero(position_in(known, feature)).cast("double") if known else F.lit(0.0)
+        counted = snapshot
+        for name in self.texts:
+            counted = self._with_counts(counted, name)
+        numbers = {
+            slot: self._rate(name, fold, own_fold) if name in self.texts else as_input(F.col(name))
+            for fold in range(len(self.base_rates))
+            for slot, name in zip(self.slots(fold), self.features)
+            if fold == 0 or name in self.texts
+        }
+        return counted.select(*snapshot.columns, F.array(*numbers.values()).alias("inputs"))
+
+    def vector(self, fold: int) -> Column:
+        """A fold's part of ``inputs`` as the ML vector ``_vector``."""
+        own = F.expr(f"array({', '.join(f'inputs[{slot}]' for slot in self.slots(fold))})")
+        metadata = {"ml_attr": {"num_attrs": len(self.features)}}
+        return array_to_vector(own).alias("_vector", metadata=metadata)
+
+    def _with_counts(self, rows: DataFrame, feature: str) -> DataFrame:
+        counts = self.categories.select(
+            F.xxhash64("feature", "value").alias("_category"),
+            F.struct("accounts", "leavers").alias(f"_{feature}"),
+        )
+        keyed = rows.withColumn("_category", F.xxhash64(F.lit(feature), feature))
+        if self.category_count <= BROADCAST_CATEGORIES:
+            return keyed.join(F.broadcast(counts), "_category", "left")
+        return materialize(salted_left_join(keyed, counts, ["_category"], ["customer_id"]))
+
+    def _rate(self, feature: str, fold: int, own_fold: str) -> Column:
+        others = [other for other in range(len(self.base_rates)) if other != fold]
+        accounts, leavers = (
+            " + ".join(f"if({own_fold} = {n}, 0, _{feature}.{count}[{n}])" for n in others)
+            for count in ("accounts", "leavers")
+        )
+        with_prior = F.expr(f"nvl({leavers}, 0)") + PRIOR_ACCOUNTS * self.base_rates[fold]
+        return with_prior / (F.expr(f"nvl({accounts}, 0)") + PRIOR_ACCOUNTS)
 
 
 def as_input(number: Column) -> Column:

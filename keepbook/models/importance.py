@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepbook.models.churn import ChurnModel
-from keepbook.models.whatif import rescored
+from keepbook.models.whatif import with_rescores
 from keepbook.operators.evaluation import ranking_metrics
 from keepbook.operators.features import LABEL
 from keepbook.operators.frames import small_frame
@@ -28,11 +28,9 @@ def rank_features(
     spark, size = snapshot.sparkSession, snapshot.count()
     names, used = list(model.encoding.features), model.used_features()
     accounts = model.encoding.encode(snapshot).select("customer_id", LABEL, "inputs")
-    donated = F.array(*[F.col("donor")[names.index(name)] for name in used])
-    cases = (
-        with_donors(accounts, size, shuffles, seed)
-        .withColumn("scores", rescored(spark, model, used, donated))
-        .select("shuffle", LABEL, F.posexplode_outer("scores").alias("scenario", "score"))
+    scored = with_rescores(with_donors(accounts, size, shuffles, seed), model, used, F.col("donor"))
+    cases = scored.select(
+        "shuffle", LABEL, F.posexplode_outer("probabilities").alias("scenario", "score")
     )
     aucs = ranking_metrics(cases, ["scenario", "shuffle"]).groupBy("scenario").avg("roc_auc")
     mean_auc = dict(aucs.collect())

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -20,6 +22,23 @@ MAX_NEWTON_STEPS = 100
 STEP_TOLERANCE = 1e-7
 
 
+class Hazards(NamedTuple):
+    """A proportional-hazards fit.
+
+    ``weight`` is an account's hazard relative to the average training account, as a column over its
+    features. ``baseline`` is Breslow's hazard of that account on every day with exits.
+    """
+
+    ratios: Mapping[str, float]
+    weight: Column
+    baseline: Mapping[date, float]
+
+    def chance_by(self, day: date) -> Column:
+        """The chance of having left after as long as the study had lasted on ``day``."""
+        total = sum(hazard for exit_day, hazard in self.baseline.items() if exit_day <= day)
+        return -F.expm1(-total * self.weight) if total else F.lit(0.0)
+
+
 def standardized(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
     """Each value less its mean over ``rows``, per standard deviation; 0 if null or constant."""
     values = [value.cast("double") for value in values]
@@ -50,7 +69,7 @@ def odds_ratios(snapshot: DataFrame, features: Sequence[str]) -> Mapping[str, fl
     return dict(zip(terms, map(math.exp, [*model.coefficients.toArray(), model.intercept])))
 
 
-def hazard_ratios(spells: DataFrame, features: Sequence[str]) -> Mapping[str, float]:
+def fit_hazards(spells: DataFrame, features: Sequence[str]) -> Hazards:
     """Cox's proportional hazards per standard deviation, with Breslow's treatment of tied days.
 
     The stored ``spells`` all start on the same day, and have a ``last_day`` and whether they
@@ -64,7 +83,7 @@ def hazard_ratios(spells: DataFrame, features: Sequence[str]) -> Mapping[str, fl
         loss, step = _cox_newton_step(accounts, coefficients)
         for _ in range(MAX_NEWTON_STEPS):
             if np.abs(step).max() < STEP_TOLERANCE:
-                return dict(zip(features, map(math.exp, coefficients + step)))
+                return _hazards(accounts, dict(zip(features, inputs[1:])), coefficients + step)
             trial_loss, trial_step = _cox_newton_step(accounts, coefficients + step)
             if trial_loss <= loss + 1e-12:
                 coefficients, loss, step = coefficients + step, trial_loss, trial_step
@@ -73,6 +92,22 @@ def hazard_ratios(spells: DataFrame, features: Sequence[str]) -> Mapping[str, fl
     raise ArithmeticError(f"The hazards did not converge in {MAX_NEWTON_STEPS} steps.")
 
 
+def _hazards(
+    accounts: DataFrame, inputs: Mapping[str, Column], coefficients: np.ndarray
+) -> Hazards:
+    days = _daily_moments(accounts, coefficients)
+    at_risk = np.cumsum([day.moments[0] for day in days])
+    return Hazards(
+        dict(zip(inputs, map(math.exp, coefficients))),
+        F.exp(sum(value * float(beta) for value, beta in zip(inputs.values(), coefficients))),
+        {
+            day.last_day: day.exits / float(weight)
+            for day, weight in zip(days, at_risk)
+            if day.exits
+        },
+    )
+
+
 def _cox_newton_step(accounts: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray]:
     """The penalised loss at ``coefficients``, and Newton's step from there."""
     size = len(coefficients)

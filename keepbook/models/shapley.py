@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepbook.models.churn import ChurnModel
-from keepbook.models.whatif import load_forests
+from keepbook.models.whatif import if_agreeing, load_forests
 from keepbook.session import task_count
 
 # Explaining an account takes about as long as shuffling a few hundred, so small tasks pay.
@@ -24,29 +24,35 @@ def shapley_values(model: ChurnModel, snapshot: DataFrame) -> DataFrame:
     spark, features = snapshot.sparkSession, list(model.encoding.features)
     forests = load_forests(spark, model)
     baselines = [float(forest.probability(forest.mean_margin)) for forest in forests]
+    baseline = F.lit(float(np.mean(baselines or model.base_rate)))
+    width = model.encoding.width
+    slots = [model.encoding.slots(fold) for fold in range(len(forests))]
 
     @F.arrow_udf("array<double>")
     def explain(rows: pa.Array) -> pa.Array:
-        inputs = rows.flatten().to_numpy().reshape(-1, len(features)).T
-        values = np.zeros(inputs.shape)
-        for forest in forests:
-            values += forest.as_probability(forest.shapley(inputs)) / len(forests)
+        inputs = rows.flatten().to_numpy().reshape(-1, width).T
+        values = np.zeros((len(features), len(rows)))
+        for forest, own in zip(forests, slots):
+            values += forest.as_probability(forest.shapley(inputs[own])) / len(forests)
         return pa.array(list(values.T), pa.list_(pa.float64()))
 
     tasks = task_count(spark, snapshot.count(), MIN_ACCOUNTS_PER_TASK)
     accounts = model.encoding.encode(snapshot).select("customer_id", "inputs")
     entries = F.arrays_zip(F.col("values").alias("value"), F.lit(features).alias("feature"))
     largest_first = F.posexplode_outer(F.sort_array(entries, asc=False)).alias("place", "entry")
+    explained = F.aggregate("values", baseline, lambda total, value: total + value)
+    probability = if_agreeing(explained, F.col("probability"), F.col("probability"))
     return (
         model.predict_inputs(accounts.repartition(tasks, "customer_id"), "probability")
         .withColumn("values", explain("inputs"))
+        .withColumn("probability", probability)
         .select("customer_id", "probability", largest_first)
         .select(
             "customer_id",
             F.col("entry.feature"),
             F.col("entry.value").alias("shapley_value"),
             (F.col("place") + 1).alias("reason_rank"),
-            F.lit(float(np.mean(baselines or model.base_rate))).alias("baseline_probability"),
+            baseline.alias("baseline_probability"),
             "probability",
         )
     )

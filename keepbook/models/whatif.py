@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepbook.models.churn import ChurnModel, part_path
@@ -12,15 +12,17 @@ from keepbook.models.forest import Forest
 from keepbook.session import run_concurrently
 from keepbook.sources import files
 
+TOLERANCE = 1e-6
+
 
 def load_forests(spark: SparkSession, model: ChurnModel) -> list[Forest]:
     """Every fold of a saved model as lookup tables, from the node table that Spark saves."""
-    if model.folds_dir is None:
-        raise ValueError("Only a saved model can explain its scores; call save() first.")
+    if model.version_dir is None:
+        raise ValueError("Only a written model can explain its scores; call write() first.")
 
     def load(index: int) -> Forest:
         trees, calibration = model.folds[index]
-        saved = spark.read.parquet(files.join(part_path(model.folds_dir, index, "trees"), "data"))
+        saved = spark.read.parquet(files.join(part_path(model.version_dir, index, "trees"), "data"))
         nodes = [{} for _ in range(trees.getNumTrees)]
         for row in saved.toArrow().to_pylist():
             nodes[row["treeID"]][row["nodeData"]["id"]] = row["nodeData"]
@@ -30,24 +32,42 @@ def load_forests(spark: SparkSession, model: ChurnModel) -> list[Forest]:
     return run_concurrently(spark, load, range(len(model.folds)))
 
 
-def rescored(
-    spark: SparkSession, model: ChurnModel, features: Sequence[str], replacements: Column
-) -> Column:
-    """An array of probabilities for rows with encoded ``inputs``.
+def with_rescores(
+    rows: DataFrame, model: ChurnModel, features: Sequence[str], other_inputs: Column
+) -> DataFrame:
+    """Add the array ``probabilities`` to rows with encoded ``inputs``.
 
     The first is that of the unchanged row. Then follows one for each of ``features``, with that
-    feature alone set to its entry in ``replacements``. A change that moves the account to no other
-    leaf gives exactly the unchanged probability.
+    feature alone taken from ``other_inputs``. A change that moves the account to no other leaf
+    gives exactly the unchanged probability.
     """
-    forests, base_rate = load_forests(spark, model), model.base_rate
-    slots = [model.encoding.features.index(name) for name in features]
-    width = len(model.encoding.features)
+    forests = load_forests(rows.sparkSession, model)
+    base_rate, encoding = model.base_rate, model.encoding
+    changed = [encoding.features.index(name) for name in features]
+    width, slots = encoding.width, [np.array(encoding.slots(fold)) for fold in range(len(forests))]
 
     @F.arrow_udf("array<double>")
-    def rescore(rows: pa.Array) -> pa.Array:
-        columns = rows.flatten().to_numpy().reshape(-1, width + len(slots)).T
-        by_fold = [forest.rescore(columns[:width], slots, columns[width:]) for forest in forests]
-        mean = np.mean(by_fold or [np.full((1 + len(slots), len(rows)), base_rate)], axis=0)
+    def rescore(both: pa.Array) -> pa.Array:
+        own, other = np.split(both.flatten().to_numpy().reshape(-1, 2 * width).T, 2)
+        by_fold = [
+            tables.rescore(own[at], changed, other[at[changed]])
+            for tables, at in zip(forests, slots)
+        ]
+        mean = np.mean(by_fold or [np.full((1 + len(changed), len(both)), base_rate)], axis=0)
         return pa.array(list(mean.T), pa.list_(pa.float64()))
 
-    return rescore(F.concat("inputs", replacements))
+    rescored = rows.withColumn("probabilities", rescore(F.concat("inputs", other_inputs)))
+    probabilities = F.col("probabilities")
+    checked = if_agreeing(probabilities[0], F.col("_by_spark"), probabilities)
+    return model.predict_inputs(rescored, "_by_spark").select(
+        *rows.columns, checked.alias("probabilities")
+    )
+
+
+def if_agreeing(by_tables: Column, by_spark: Column, result: Column) -> Column:
+    """``result``, or a failed job where the lookup tables and Spark's own model disagree.
+
+    The tables are read from Spark's saved nodes, whose layout a new release might change.
+    """
+    fault = F.raise_error("The lookup tables of the churn model disagree with its trees.")
+    return F.when(F.abs(by_tables - by_spark) <= TOLERANCE, result).otherwise(fault)

@@ -2,12 +2,13 @@
 
 Jobs that need the model load it from ``model_dir`` and train it first if none is saved there. The
 default is a folder in the application's work area that is tied to the state of the source tables,
-so a model is never reused for other data.
+the dates and the settings, so a model is never taken for one that was trained otherwise.
 """
 
 from collections.abc import Sequence
-from datetime import date
-from decimal import Decimal
+from dataclasses import asdict
+from datetime import date, timedelta
+from decimal import ROUND_HALF_EVEN, Decimal
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from keepbook.drivers import DRIVER_FEATURES
 from keepbook.models import counterfactuals, importance, linear, shapley
-from keepbook.models.churn import ChurnModel, TrainingSettings
+from keepbook.models.churn import ChurnModel, TrainingSettings, current_version_dir, deal_folds
 from keepbook.operators import evaluation
 from keepbook.operators.features import LABEL, SNAPSHOT_KEY, build_snapshots
-from keepbook.operators.frames import small_frame, union_all
+from keepbook.operators.frames import as_schema, small_frame, union_all
 from keepbook.session import run_concurrently, side_by_side
-from keepbook.settings import GROSS_MARGIN, REPORTING_DATE, TRAIN_DATE, VALID_DATE
+from keepbook.settings import GROSS_MARGIN, HORIZON_DAYS, REPORTING_DATE, TRAIN_DATE, VALID_DATE
 from keepbook.sources import files
 from keepbook.sources.csv_files import write_csv
 from keepbook.sources.schemas import WAREHOUSE_TABLES
@@ -37,6 +38,16 @@ VALIDATION_REPORTS = (
 )
 BACKTEST_DATES = (date(2025, 6, 30), date(2025, 9, 30), date(2025, 12, 31), date(2026, 3, 31))
 
+PUBLISHED_METRICS = (
+    "train_snapshot date, valid_snapshot date, n_train bigint, n_valid bigint, base_rate double, "
+    "roc_auc double, pr_auc double, brier double, lift array<struct<decile:int, accounts:bigint, "
+    "avg_score:double, actual_churn:double, lift:double, share_of_all_churn:double>>, "
+    "calibration array<struct<bin_no:int, accounts:bigint, predicted:double, actual:double>>, "
+    "importance array<struct<feature:string, importance:double>>"
+)
+# Published figures have four decimal places, but for these.
+PUBLISHED_PLACES = {"lift": 2, "share_of_all_churn": 3, "brier": 5}
+
 
 def train_churn_model(
     spark: SparkSession,
@@ -51,8 +62,9 @@ def train_churn_model(
 
     The split is by time: a random one would put nearly the same account on both sides.
     """
+    require_labels([train_date, valid_date], as_of)
     snapshots = _snapshots(spark, data_dir, [train_date, valid_date], as_of)
-    model_dir = _model_folder(spark, data_dir, model_dir)
+    model_dir = model_dir or _default_folder(spark, data_dir, train_date, valid_date, settings)
     _, predictions = train_and_validate(snapshots, model_dir, train_date, valid_date, settings)
     return predictions.withColumnRenamed("score", "churn_probability")
 
@@ -64,27 +76,114 @@ def train_and_validate(
     valid_date: date,
     settings: TrainingSettings = TrainingSettings(),
 ) -> tuple[ChurnModel, DataFrame]:
-    """Fit and save a model from stored snapshots; return it with its validation cases."""
-    spark = snapshots.sparkSession
-    model = ChurnModel.fit(_on(snapshots, train_date), settings)
+    """Fit a model from stored snapshots and publish it with its metrics and feature ranking.
+
+    Until all of that is written, the earlier model stays the current one, with its own metrics.
+    Returns the model and its validation cases.
+    """
+    refuse_hindsight(train_date, valid_date)
+    spark, validation = snapshots.sparkSession, _on(snapshots, valid_date)
+    fitted = ChurnModel.fit(_on(snapshots, train_date), settings)
 
-    def validate() -> DataFrame:
-        predictions = model.predict(_on(snapshots, valid_date), "score")
+    def validate() -> tuple:
+        predictions = fitted.predict(validation, "score")
         cases = materialize(predictions.select(*SNAPSHOT_KEY, LABEL, "score"))
-        [figures], lift, reliability = run_concurrently(
+        return cases, *run_concurrently(
             spark, lambda report: _as_records(report(cases)), VALIDATION_REPORTS
         )
-        figures |= {
-            "train_snapshot": train_date,
-            "valid_snapshot": valid_date,
-            "n_train": model.training_accounts,
-            "n_valid": figures.pop("accounts"),
-        }
-        document = {"metrics": figures, "lift": lift, "reliability": reliability}
-        files.write_json(spark, files.join(model_dir, METRICS_DOCUMENT), document)
-        return cases
 
-    return side_by_side(spark, lambda: model.save(spark, model_dir), validate)
+    def write_and_rank() -> tuple:
+        written = fitted.write(spark, model_dir)
+        ranking = importance.rank_features(written, validation)
+        write_csv(ranking.coalesce(1), files.join(written.version_dir, "feature_importance.csv"))
+        return written, _as_records(ranking.select("importance_rank", "feature", "importance"))
+
+    (model, ranking), (
+        cases, [figures], lift, reliability
+    ) = side_by_side(spark, write_and_rank, validate)
+    figures |= {
+        "train_snapshot": train_date,
+        "valid_snapshot": valid_date,
+        "n_train": model.training_accounts,
+        "n_valid": figures.pop("accounts"),
+    }
+    document = {
+        "settings": asdict(settings),
+        "metrics": figures,
+        "lift": lift,
+        "reliability": reliability,
+        "importance": ranking[:FEATURES_IN_DOCUMENT],
+    }
+    files.write_json(spark, files.join(model.version_dir, METRICS_DOCUMENT), document)
+    model.publish(spark)
+    return model, cases
+
+
+def require_labels(dates: Sequence[date], as_of: date) -> None:
+    """Fail unless it is known by ``as_of`` who left soon after each of the ``dates``."""
+    if max(dates) + timedelta(days=HORIZON_DAYS) > as_of:
+        raise ValueError(f"The snapshot of {max(dates)} has no labels yet; choose an earlier date.")
+
+
+def refuse_hindsight(train_date: date, day: date) -> None:
+    """Fail if a model trained on ``train_date`` knows of exits that lay ahead on ``day``."""
+    if (matured := train_date + timedelta(days=HORIZON_DAYS)) > day:
+        raise ValueError(f"A model that learns from exits up to {matured} cannot judge {day}.")
+
+
+def model_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    train_date: date = TRAIN_DATE,
+    valid_date: date = VALID_DATE,
+    as_of: date = REPORTING_DATE,
+) -> DataFrame:
+    """The saved model's validation figures, lift, calibration and most important features.
+
+    The dates only matter where there is no model yet, which is then trained first.
+    """
+    model_dir = model_dir or _default_folder(spark, data_dir, train_date, valid_date)
+    if not current_version_dir(spark, model_dir):
+        train_churn_model(spark, data_dir, model_dir, train_date, valid_date, as_of)
+    document = read_metrics(spark, model_dir)
+    figures = document["metrics"]
+    published = {
+        **_rounded(figures),
+        **{day: date.fromisoformat(figures[day]) for day in ("train_snapshot", "valid_snapshot")},
+        "lift": [*map(_rounded, document["lift"])],
+        "calibration": [*map(_rounded, document["reliability"])],
+        "importance": document["importance"],
+    }
+    row = [published[name] for name in as_schema(PUBLISHED_METRICS).names]
+    return small_frame(spark, [row], PUBLISHED_METRICS)
+
+
+def read_metrics(spark: SparkSession, model_dir: str) -> dict:
+    """The metrics document of the current model."""
+    version_dir = current_version_dir(spark, model_dir)
+    if not version_dir:
+        raise FileNotFoundError(f"No metrics at {model_dir}; train the model first.")
+    return files.read_json(spark, files.join(version_dir, METRICS_DOCUMENT))
+
+
+def calibration_folds(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Each training account's fold, and its score from the other folds, raw and calibrated."""
+    model_dir = model_dir or _default_folder(spark, data_dir)
+    if not current_version_dir(spark, model_dir):
+        train_churn_model(spark, data_dir, model_dir)
+    document = read_metrics(spark, model_dir)
+    train_date = date.fromisoformat(document["metrics"]["train_snapshot"])
+    snapshot = _snapshots(spark, data_dir, [train_date], date.max)
+    dealt = deal_folds(snapshot, TrainingSettings(**document["settings"]))
+    return (
+        ChurnModel.load(spark, model_dir)
+        .predict_out_of_fold(dealt)
+        .withColumn("fold", F.col("fold") + 1)
+        .select("customer_id", LABEL, "fold", "raw_probability", "calibrated_probability")
+    )
 
 
 def score_customers(
@@ -118,23 +217,12 @@ def shapley_reasons(
 def permutation_importance(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, valid_date: date = VALID_DATE
 ) -> DataFrame:
-    """Rank the features by the validation AUC lost when each is shuffled, and file that too."""
-    model_dir = _model_folder(spark, data_dir, model_dir)
-    ranking = importance.rank_features(*_model_and_snapshot(spark, data_dir, model_dir, valid_date))
-    write_csv(ranking.coalesce(1), files.join(model_dir, "feature_importance.csv"))
-    top = ranking.where(F.col("importance_rank") <= FEATURES_IN_DOCUMENT)
-    listed = _as_records(top.select("importance_rank", "feature", "importance"))
-    document = read_metrics(spark, model_dir) | {"importance": listed}
-    files.write_json(spark, files.join(model_dir, METRICS_DOCUMENT), document)
-    return ranking
-
+    """Rank the features by the AUC lost when each is shuffled among the accounts of one date.
 
-def read_metrics(spark: SparkSession, model_dir: str) -> dict:
-    """The metrics document of the last training run."""
-    path = files.join(model_dir, METRICS_DOCUMENT)
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"No metrics at {path}; train the model first.")
-    return files.read_json(spark, path)
+    Training files this ranking for its own validation date with every model, as CSV and in the
+    metrics document.
+    """
+    return importance.rank_features(*_model_and_snapshot(spark, data_dir, model_dir, valid_date))
 
 
 def rolling_retrain_backtest(
@@ -181,7 +269,43 @@ def time_to_churn_hazards(
     spark: SparkSession, data_dir: str, train_date: date = TRAIN_DATE, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """How much each driver hastens or delays churn between ``train_date`` and ``as_of``."""
+    ratios = _hazards(Tables(spark, data_dir), train_date, as_of).ratios
+    return small_frame(spark, ratios.items(), "feature string, hazard_ratio double")
+
+
+def churn_timing_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    train_date: date = TRAIN_DATE,
+    as_of: date = REPORTING_DATE,
+    step_days: int = 30,
+) -> DataFrame:
+    """When may each of today's accounts leave, and how much monthly revenue is gone by then?
+
+    The horizons are all multiples of ``step_days`` that the time since ``train_date`` covers.
+    """
+    horizons = range(step_days, (as_of - train_date).days + 1, step_days)
+    if not horizons:
+        raise ValueError(f"{train_date} lies less than {step_days} days before {as_of}.")
     tables = Tables(spark, data_dir)
+    hazards = _hazards(tables, train_date, as_of)
+    weighed = build_snapshots(tables, [as_of], as_of).withColumn("weight", hazards.weight)
+    by_weight = hazards._replace(weight=F.col("weight"))
+    forecasts = [
+        F.struct(
+            F.lit(days).alias("horizon_days"),
+            by_weight.chance_by(train_date + timedelta(days=days)).alias("churn_probability"),
+        )
+        for days in horizons
+    ]
+    return (
+        weighed.select("customer_id", "mrr", F.inline_outer(F.array(*forecasts)))
+        .withColumn("expected_mrr_lost", F.col("mrr") * F.col("churn_probability"))
+        .drop("mrr")
+    )
+
+
+def _hazards(tables: Tables, train_date: date, as_of: date) -> linear.Hazards:
     spells = (
         build_snapshots(tables, [train_date], as_of)
         .join(tables["churn_events"], "customer_id", "left")
@@ -191,8 +315,19 @@ def time_to_churn_hazards(
             (F.col("churn_date") <= as_of).eqNullSafe(True).alias("exited"),
         )
     )
-    ratios = linear.hazard_ratios(materialize(spells), DRIVER_FEATURES)
-    return small_frame(spark, ratios.items(), "feature string, hazard_ratio double")
+    return linear.fit_hazards(materialize(spells), DRIVER_FEATURES)
+
+
+def _rounded(figures: dict) -> dict:
+    """Figures as they are published, with halves going to the even neighbour."""
+
+    def rounded(name: str, value: float) -> float:
+        step = Decimal(10) ** -PUBLISHED_PLACES.get(name, 4)
+        return float(Decimal(f"{value:.14g}").quantize(step, ROUND_HALF_EVEN))
+
+    return {
+        n: rounded(n, value) if isinstance(value, float) else value for n, value in figures.items()
+    }
 
 
 def _as_records(report: DataFrame) -> list[dict]:
@@ -208,23 +343,31 @@ def _on(snapshots: DataFrame, day: date) -> DataFrame:
     return snapshots.where(F.col("snapshot_date") == day)
 
 
-def _model_folder(spark: SparkSession, data_dir: str, model_dir: str | None) -> str:
-    if model_dir:
-        return model_dir
-    return files.join(work_root(spark), f"model-{fingerprint(spark, data_dir, WAREHOUSE_TABLES)}")
+def _default_folder(
+    spark: SparkSession,
+    data_dir: str,
+    train_date: date = TRAIN_DATE,
+    valid_date: date = VALID_DATE,
+    settings: TrainingSettings = TrainingSettings(),
+) -> str:
+    inputs = fingerprint(spark, data_dir, WAREHOUSE_TABLES, (train_date, valid_date, settings))
+    return files.join(work_root(spark), f"model-{inputs}")
 
 
 def _model_and_snapshot(
     spark: SparkSession, data_dir: str, model_dir: str | None, day: date
 ) -> tuple[ChurnModel, DataFrame]:
     """The saved model, or a newly trained one, and the snapshot to apply it to."""
-    model_dir = _model_folder(spark, data_dir, model_dir)
-    if ChurnModel.is_saved(spark, model_dir):
+    model_dir = model_dir or _default_folder(spark, data_dir)
+    if current_version_dir(spark, model_dir):
+        train_date = read_metrics(spark, model_dir)["metrics"]["train_snapshot"]
+        refuse_hindsight(date.fromisoformat(train_date), day)
         return side_by_side(
             spark,
             lambda: ChurnModel.load(spark, model_dir),
             lambda: _snapshots(spark, data_dir, [day], date.max),
         )
+    refuse_hindsight(TRAIN_DATE, day)
     snapshots = _snapshots(spark, data_dir, [TRAIN_DATE, VALID_DATE, day], date.max)
     model, _ = train_and_validate(snapshots, model_dir, TRAIN_DATE, VALID_DATE)
     return model, _on(snapshots, day)

@@ -4,18 +4,18 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepbook.functions.numbers import or_zero, whole
 from keepbook.functions.risk import MONEY_TYPE
-from keepbook.models.churn import ChurnModel, TrainingSettings
+from keepbook.models.churn import ChurnModel, TrainingSettings, current_version_dir
 from keepbook.models.counterfactuals import score_and_explain
 from keepbook.operators.features import SNAPSHOT_DDL
-from keepbook.operators.frames import union_all
+from keepbook.operators.frames import small_frame, union_all
 from keepbook.plans import bi, dashboard, modelling, snapshots
+from keepbook.session import side_by_side
 from keepbook.settings import (
     AT_RISK_THRESHOLD,
     GROSS_MARGIN,
@@ -24,10 +24,12 @@ from keepbook.settings import (
     VALID_DATE,
 )
 from keepbook.sources import files
+from keepbook.sources.catalog import DEFAULT_DATABASE, register_folder
 from keepbook.sources.csv_files import read_csv
+from keepbook.sources.ledger import Ledger
 from keepbook.sources.progress import Progress
-from keepbook.sources.schemas import WAREHOUSE_TABLES
-from keepbook.sources.scored import read_scored, write_scored
+from keepbook.sources.schemas import SCORED_CUSTOMERS, WAREHOUSE_TABLES
+from keepbook.sources.scored import read_scored, run_name, write_scored
 from keepbook.sources.tables import Tables, fingerprint
 from keepbook.sources.workspace import output_folder
 
@@ -39,7 +41,8 @@ class Night:
     """The refresh of one reporting date.
 
     Stages hand over only through what they write, and each replaces its own output, so a night can
-    stop anywhere and be run again. If the source tables or a setting have changed, it starts over.
+    stop anywhere and be run again. A stage's marker names the night that its output belongs to: the
+    date, the settings and the state of the source tables. Any other night runs that stage anew.
     """
 
     spark: SparkSession
@@ -51,6 +54,7 @@ class Night:
     threshold: Decimal = AT_RISK_THRESHOLD
     gross_margin: Decimal = GROSS_MARGIN
     settings: TrainingSettings = TrainingSettings()
+    database: str = DEFAULT_DATABASE
 
     def run(self, stop_after: str | None = None) -> list[str]:
         """Run the stages that have not finished yet, and return their names."""
@@ -63,13 +67,17 @@ class Night:
         }
         if stop_after not in (None, *stages):
             raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(stages)}.")
-        progress = self._progress()
-        ran = []
+        modelling.require_labels([self.train_date, self.valid_date], self.as_of)
+        dates = self.as_of, self.train_date, self.valid_date
+        chosen = dates, self.threshold, self.gross_margin, self.settings
+        owner = fingerprint(self.spark, self.data_dir, WAREHOUSE_TABLES, chosen)
+        progress, ran = Progress(self.spark, self.output_dir, "night"), []
         for name, stage in stages.items():
-            if not progress.is_done(name):
+            if not progress.is_done(name, [owner, self._version_of(name)]):
                 log.info("Running stage %s of %s", name, self.as_of)
+                progress.mark_begun(name)
                 stage()
-                progress.mark_done(name)
+                progress.mark_done(name, [owner, self._version_of(name)])
                 ran.append(name)
             if name == stop_after:
                 break
@@ -80,7 +88,7 @@ class Night:
         return self.spark.read.parquet(self._path("views", "v_portfolio_kpis"))
 
     def control_totals(self) -> DataFrame:
-        """Accounts and yearly revenue in the main outputs; today's four must agree."""
+        """Accounts and yearly revenue in the main outputs; an error unless today's four agree."""
         outputs = {
             "features_train": self._snapshots(self.train_date),
             "features_valid": self._snapshots(self.valid_date),
@@ -91,26 +99,37 @@ class Night:
         arr = whole(F.sum(F.col("arr").cast(MONEY_TYPE)))
         totals = {name: rows.agg(F.count("*"), arr) for name, rows in outputs.items()}
         totals["v_portfolio_kpis"] = self.summary().select("active_customers", "active_arr")
-        return union_all(
+        lines = union_all(
             total.toDF("accounts", "arr").select(
                 F.lit(name).alias("output_name"), "accounts", or_zero("arr").alias("arr")
             )
             for name, total in totals.items()
-        )
-
-    def _progress(self) -> Progress:
-        """The record of this date's latest attempt, or of a new one if that had other inputs."""
-        chosen = self.train_date, self.valid_date, self.threshold, self.gross_margin, self.settings
-        inputs = f"inputs-{fingerprint(self.spark, self.data_dir, WAREHOUSE_TABLES, chosen)}"
-
-        def attempt(number: int) -> Progress:
-            return Progress(self.spark, self.output_dir, f"night-{self.as_of}-attempt-{number}")
-
-        unused = next(number for number in count(1) if not attempt(number).has_begun())
-        if attempt(unused - 1).is_done(inputs):
-            return attempt(unused - 1)
-        attempt(unused).mark_done(inputs)
-        return attempt(unused)
+        ).collect()
+        todays = [
+            line for line in lines if line.output_name not in ("features_train", "features_valid")
+        ]
+        if len({(line.accounts, line.arr) for line in todays}) > 1:
+            raise RuntimeError(f"The outputs in {self.output_dir} disagree: {todays}")
+        return small_frame(self.spark, lines, "output_name string, accounts bigint, arr bigint")
+
+    def register(self) -> None:
+        """Name the scored table and the views in the catalog."""
+        [scored] = self._version_of("scores")
+        register_folder(self.spark, self.database, SCORED_CUSTOMERS.name, scored)
+        dashboard.register_views(self.spark, self._path("views"), self.database)
+
+    def _version_of(self, stage: str) -> object:
+        """What shows that a stage's output is still its own, where other jobs write too."""
+        if stage == "snapshots":
+            table = snapshots.snapshot_table(self.spark, self.output_dir)
+            return [*map(table.partition_version, (self.train_date, self.valid_date, self.as_of))]
+        if stage == "model":
+            return current_version_dir(self.spark, self._path("model"))
+        if stage == "scores":
+            ledger, run = Ledger(self.spark, self.output_dir), run_name(self.as_of)
+            return ledger.folders(run) if run in ledger else None
+        tables = sorted(files.names_in(self.spark, self._path(stage)))
+        return [files.listing_digest(self.spark, self._path(stage, table)) for table in tables]
 
     def _build_snapshots(self) -> None:
         dates = [self.train_date, self.valid_date, self.as_of]
@@ -155,16 +174,18 @@ def nightly_refresh(
     valid_date: date = VALID_DATE,
     threshold: Decimal = AT_RISK_THRESHOLD,
     gross_margin: Decimal = GROSS_MARGIN,
+    database: str = DEFAULT_DATABASE,
 ) -> DataFrame:
     """Run or resume the whole night, and return the control totals of what it wrote.
 
     The night stops after training and starts afresh from what is on disk, so scores always come
     from the saved model, and the path that recovers from a failure is the one taken every night.
+    The scored table and the views are named in ``database``.
     """
     output_dir = output_folder(spark, output_dir, "night")
-    night = Night(
-        spark, data_dir, output_dir, as_of, train_date, valid_date, threshold, gross_margin
-    )
+    dates = as_of, train_date, valid_date
+    night = Night(spark, data_dir, output_dir, *dates, threshold, gross_margin, database=database)
     night.run(stop_after="model")
     night.run()
-    return night.control_totals()
+    totals, _ = side_by_side(spark, night.control_totals, night.register)
+    return totals

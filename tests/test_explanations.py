@@ -3,6 +3,7 @@
 import math
 import subprocess
 import sys
+from datetime import date
 from itertools import permutations
 
 import numpy as np
@@ -10,16 +11,17 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from keepbook.models import importance, whatif
+from keepbook.models import churn, counterfactuals, encoding, importance, whatif
 from keepbook.models.churn import ChurnModel, TrainingSettings
 from keepbook.models.forest import Forest
-from keepbook.operators.features import LABEL, build_snapshots
+from keepbook.operators.features import FEATURES, LABEL, build_snapshots
 from keepbook.plans import modelling
 from keepbook.settings import REPORTING_DATE, TRAIN_DATE
 from keepbook.sources.tables import Tables
 from keepbook.sources.workspace import materialize
 from tests import rows
 from tests.comparing import by_key, records
+from tests.faults import stopped_at
 
 
 @pytest.fixture(scope="module")
@@ -38,18 +40,24 @@ def snapshot(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def model(spark, snapshot, tmp_path_factory) -> ChurnModel:
-    settings = TrainingSettings(max_trees=4, max_depth=6, min_leaf_rows=2, feature_share=0.8)
-    return ChurnModel.fit(snapshot, settings).save(spark, str(tmp_path_factory.mktemp("model")))
+    settings = TrainingSettings(max_trees=4, max_depth=6, min_leaf_rows=2)
+    return ChurnModel.fit(snapshot, settings).write(spark, str(tmp_path_factory.mktemp("model")))
 
 
 def test_rescoring_equals_predicting_the_changed_row(spark, model, snapshot):
     features = model.encoding.features
     accounts = importance.with_donors(model.encoding.encode(snapshot), 1, shuffles=1, seed=1)
-    scores = whatif.rescored(spark, model, features, F.col("donor"))
-    scenarios = accounts.withColumn("scores", scores).select(
-        "inputs", "donor", F.posexplode("scores").alias("scenario", "rescored")
+    scenarios = whatif.with_rescores(accounts, model, features, F.col("donor")).select(
+        "inputs", "donor", F.posexplode("probabilities").alias("scenario", "rescored")
+    )
+    held = {slot: n for fold in range(4) for n, slot in enumerate(model.encoding.slots(fold), 1)}
+    scenario_of = F.lit([held[slot] for slot in sorted(held)])
+    changed = F.transform(
+        "inputs",
+        lambda own, at: F.when(
+            scenario_of[at] == F.col("scenario"), F.col("donor")[at]
+        ).otherwise(own),
     )
-    changed = F.expr("transform(inputs, (own, at) -> if(at + 1 = scenario, donor[at], own))")
     both = model.predict_inputs(scenarios.withColumn("inputs", changed), "predicted")
     pairs = both.select("rescored", "predicted").toPandas()
     assert pairs.predicted.nunique() > 20
@@ -86,11 +94,73 @@ def test_a_snapshot_whose_horizon_is_still_open_cannot_be_learnt_from(spark, tin
         modelling.train_churn_model(spark, tiny_dir, as_of=TRAIN_DATE)
 
 
-def test_a_text_feature_may_differ_for_every_account(snapshot):
-    few = snapshot.where(F.col("customer_id") < 2000)
-    named = few.withColumn("industry", F.col("customer_id").cast("string"))
+def test_a_text_feature_that_differs_for_every_account_leaks_no_label(snapshot):
+    named = snapshot.withColumn("industry", F.col("customer_id").cast("string"))
     model = ChurnModel.fit(named, TrainingSettings(max_trees=1), explainable=False)
-    assert model.folds and model.encoding.categories["industry"] == []
+    assert model.folds and "industry" not in model.used_features()
+    assert model.encoding.categories.where("feature = 'industry'").count() == snapshot.count()
+
+
+def test_the_rarest_of_many_categories_and_null_keep_their_signal(spark, snapshot, monkeypatch):
+    number = F.col("customer_id")
+    industry = F.when(number >= 25, (number % 450).cast("string")).when(number < 9, "rare")
+    accounts = spark.range(9_000).select(
+        F.col("id").alias("customer_id"), *[
+            F.lit(0).cast(kind).alias(n) for n, kind in FEATURES.items()
+        ]
+    )
+    accounts = materialize(
+        accounts.withColumns({"industry": industry, LABEL: (number < 25).cast("int")})
+    )
+    model = ChurnModel.fit(
+        accounts, TrainingSettings(max_trees=1, min_leaf_rows=3), explainable=False
+    )
+    monkeypatch.setattr(encoding, "BROADCAST_CATEGORIES", 0)
+    risks = dict(model.predict(accounts).groupBy("industry").avg("probability").collect())
+    assert risks.pop("rare") > 0.9 and risks.pop(None) > 0.9
+    assert len(risks) == 450 and max(risks.values()) < 0.01
+
+
+def test_the_model_does_not_depend_on_the_layout_or_the_parallelism(spark, snapshot, monkeypatch):
+    monkeypatch.setattr(churn, "TRAINING_ROWS_PER_TASK", 400)
+
+    def predictions(tasks: int) -> dict:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", tasks)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        accounts = materialize(session.createDataFrame(snapshot.toArrow()).repartition(tasks))
+        settings = TrainingSettings(max_trees=2, min_leaf_rows=5, max_training_accounts=1_000)
+        scored = ChurnModel.fit(accounts, settings, explainable=False).predict(accounts)
+        return dict(scored.select("customer_id", "probability").collect())
+
+    assert predictions(2) == pytest.approx(predictions(7), abs=1e-9)
+
+
+def test_lookup_tables_that_disagree_with_the_trees_fail_the_job(
+    spark, model, snapshot, monkeypatch
+):
+    tampered = whatif.load_forests(spark, model)
+    tampered[0].payouts *= -1
+    monkeypatch.setattr(whatif, "load_forests", lambda *_: tampered)
+    with pytest.raises(Exception, match="disagree with its trees"):
+        counterfactuals.score_and_explain(model, snapshot).collect()
+
+
+def test_models_keep_to_their_dates_and_survive_a_failed_save(spark, tmp_path):
+    data_dir = rows.write_tables(tmp_path / "in", subscriptions=[rows.subscription()])
+    trial = {"train_date": date(2025, 12, 31), "valid_date": date(2026, 3, 31)}
+    modelling.train_churn_model(spark, data_dir, **trial)
+    assert modelling.model_metrics(spark, data_dir).first().train_snapshot == TRAIN_DATE
+
+    model_dir = str(tmp_path / "model")
+    modelling.train_churn_model(spark, data_dir, model_dir, **trial)
+    with stopped_at(ChurnModel, "publish"):
+        modelling.train_churn_model(spark, data_dir, model_dir)
+    assert modelling.read_metrics(spark, model_dir)["metrics"]["train_snapshot"] == "2025-12-31"
+    with pytest.raises(ValueError, match="cannot judge 2025-12-31"):
+        modelling.permutation_importance(spark, data_dir, model_dir)
+    with pytest.raises(ValueError, match="cannot judge 2025-10-31"):
+        modelling.score_customers(spark, data_dir, as_of=date(2025, 10, 31))
 
 
 @pytest.mark.parametrize("accounts", [0, 3])

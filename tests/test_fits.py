@@ -13,7 +13,7 @@ from keepbook.drivers import DRIVER_FEATURES
 from keepbook.plans import campaigns, evaluation, modelling
 from keepbook.settings import REPORTING_DATE, TRAIN_DATE, VALID_DATE
 from tests import rows
-from tests.comparing import records, sql_rows
+from tests.comparing import assert_same_rows, records, sql_rows
 
 TABLES = pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 
@@ -58,6 +58,35 @@ def test_the_partial_likelihood_is_flat_at_the_hazard_ratios(spark, request, tab
     assert np.abs(slope).max() < 1e-10
 
 
+def test_the_timing_forecast_follows_breslows_baseline(spark, odd_dir):
+    ratios = dict(modelling.time_to_churn_hazards(spark, odd_dir).collect())
+    coefficients = np.log([ratios[name] for name in DRIVER_FEATURES])
+    accounts, inputs = training_accounts(odd_dir)
+    exits = exit_dates(odd_dir)
+    days = np.array(
+        [(exits[n] - TRAIN_DATE).days if n in exits else 999 for n in accounts.customer_id]
+    )
+    steps = 1 / ((days >= days[:, None]) @ np.exp(inputs @ coefficients))
+
+    snapshots = pd.DataFrame(sql_rows(odd_dir, "feature_snapshots"))
+    today = snapshots[snapshots.snapshot_date == REPORTING_DATE]
+    then, now = (part[list(DRIVER_FEATURES)].astype(float) for part in (accounts, today))
+    weights = np.exp(((now - then.mean()) / then.std(ddof=0)).fillna(0) @ coefficients)
+    expected = [
+        {
+            "customer_id": n,
+            "horizon_days": t,
+            "churn_probability": p,
+            "expected_mrr_lost": float(mrr) * p,
+        }
+        for t in range(30, 271, 30)
+        for n, mrr, p in zip(
+            today.customer_id, today.mrr, -np.expm1(-steps[days <= t].sum() * weights)
+        )
+    ]
+    assert_same_rows(records(modelling.churn_timing_forecast(spark, odd_dir)), expected)
+
+
 @pytest.mark.parametrize("accounts", [0, 3])
 def test_without_leavers_there_are_no_odds_and_no_hazards(spark, tmp_path, accounts):
     data_dir = rows.write_tables(tmp_path, subscriptions=[*map(rows.subscription, range(accounts))])
@@ -65,6 +94,8 @@ def test_without_leavers_there_are_no_odds_and_no_hazards(spark, tmp_path, accou
     assert odds == dict.fromkeys([*DRIVER_FEATURES, "intercept"])
     hazards = dict(modelling.time_to_churn_hazards(spark, data_dir).collect())
     assert hazards == dict.fromkeys(DRIVER_FEATURES, 1)
+    forecast = modelling.churn_timing_forecast(spark, data_dir).collect()
+    assert [row.churn_probability for row in forecast] == [0] * 9 * accounts
 
 
 @TABLES

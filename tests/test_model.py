@@ -135,10 +135,42 @@ def test_importance_finds_real_drivers_and_is_filed_with_the_model(spark, medium
     names = [row["feature"] for row in ranking]
     assert sorted(names) == sorted(FEATURES)
     assert [row["feature"] for row in document["importance"]] == names[:20]
-    [written] = Path(training.model_dir).glob("feature_importance.csv/*.csv")
+    [written] = Path(training.model_dir).glob("version-*/feature_importance.csv/*.csv")
     assert pd.read_csv(written).feature.tolist() == names
 
 
+def test_published_metrics_come_from_the_saved_document_alone(spark, training, tmp_path):
+    [published] = modelling.model_metrics(
+        spark, str(tmp_path / "no tables"), training.model_dir
+    ).collect()
+    risk, left = training.validation.churn_probability, training.validation.churned_90d
+    assert (published.train_snapshot, published.valid_snapshot) == (TRAIN_DATE, VALID_DATE)
+    assert published.roc_auc == round(roc_auc(risk, left), 4)
+    assert published.brier == round(((risk - left) ** 2).mean(), 5)
+    assert published.pr_auc > 2 * published.base_rate and published.lift[0].lift > 2
+    assert [line.decile for line in published.lift] == list(range(1, 11))
+    assert sum(line.accounts for line in published.calibration) == published.n_valid
+    assert len(published.importance) == 20
+
+
+def test_folds_are_stratified_and_calibrated_on_their_own_rows(
+    spark, medium_dir, training, snapshots
+):
+    accounts = modelling.calibration_folds(spark, medium_dir, training.model_dir).toPandas()
+    assert sorted(accounts.customer_id) == list(snapshots[TRAIN_DATE].index)
+    sizes = pd.crosstab(accounts.fold, accounts.churned_90d)
+    assert list(sizes.index) == [1, 2, 3, 4] and (sizes.max() - sizes.min() <= 1).all()
+    folds = [fold for _, fold in accounts.sort_values("raw_probability").groupby("fold")]
+    assert np.mean([roc_auc(fold.raw_probability, fold.churned_90d) for fold in folds]) >= 0.69
+    for fold in folds:
+        # The best rising fit never owes leavers to lower scores, and owes none where it steps.
+        owed = (fold.churned_90d - fold.calibrated_probability).groupby(fold.raw_probability).sum()
+        levels = fold.groupby(fold.calibrated_probability.round(9)).churned_90d.mean()
+        assert fold.calibrated_probability.round(9).is_monotonic_increasing
+        assert owed.cumsum().min() > -1e-6
+        np.testing.assert_allclose(levels, levels.index, atol=1e-8)
+
+
 def test_retraining_holds_up_in_every_quarter(spark, medium_dir, training, snapshots):
     quarters = by_key(modelling.rolling_retrain_backtest(spark, medium_dir), "train_date")
     assert len(quarters) == 3

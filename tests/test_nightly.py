@@ -1,16 +1,17 @@
 """The whole night, stopped and resumed."""
 
 import logging
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from keepbook.models.churn import TrainingSettings
-from keepbook.plans import bi
+from keepbook.plans import bi, serving
 from keepbook.plans.nightly import Night, nightly_refresh
 from tests import rows
-from tests.comparing import assert_same_rows, records, sql_rows
+from tests.comparing import assert_same_rows, by_key, records, sql_rows
 from tests.faults import stopped_at
 
 
@@ -52,6 +53,46 @@ def test_a_night_starts_over_when_its_inputs_change(spark, tmp_path):
     assert builds_snapshots("0.1")
 
 
+def test_going_back_to_a_date_takes_the_shared_outputs_back(spark, tmp_path):
+    accounts = [rows.subscription(1), rows.subscription(2, start_date=date(2026, 5, 5))]
+    data_dir = rows.write_tables(tmp_path / "in", subscriptions=accounts)
+    june, april = (Night(spark, data_dir, str(tmp_path), date(2026, month, 30)) for month in (6, 4))
+    june.run()
+    april.run()
+    with pytest.raises(RuntimeError, match="disagree"):
+        june.control_totals()
+    june.run()
+    assert [line.accounts for line in june.control_totals().collect()] == [1, 1, 2, 2, 2, 2]
+
+
+def test_a_delivery_reaches_the_action_list_of_another_session(spark, tmp_path):
+    data_dir = rows.write_tables(
+        tmp_path / "in",
+        price_plans=[rows.plan()],
+        customers=[*map(rows.customer, (1, 2, 3))],
+        subscriptions=[*map(rows.subscription, (1, 2, 3, 404))],
+        churn_events=[rows.exit_event(3, date(2025, 11, 1))],
+    )
+
+    def ranks() -> dict:
+        served = serving.delivery_to_dashboard(spark, data_dir, str(tmp_path / "out"), "served")
+        return {n: row["priority_rank"] for n, row in by_key(served, "customer_id").items()}
+
+    assert ranks() == {1: 1, 2: 2}
+    delivery = [
+        rows.record(1, "subscriptions", "77,2,1,2024-01-01,,Active,5000,0,Annual,9"),
+        rows.record(2, "customers", "2,Renamed,2024-01-01,SMB,,,,"),
+    ]
+    rows.append_rows(data_dir, "csv_records", delivery)
+    assert ranks() == {1: 2, 2: 1}
+
+    assert serving.register_tables(spark, str(tmp_path / "out"), "again").count() == 15
+    analyst = spark.newSession()
+    top = analyst.sql("SELECT company_name, mrr FROM again.v_action_list WHERE priority_rank = 1")
+    assert top.collect() == [("Renamed", 5000)]
+    assert set(by_key(analyst.table("served.subscriptions"), "subscription_id")) == {1001, 77, 1003}
+
+
 def test_an_unknown_stage_is_refused(spark, empty_dir, tmp_path):
     with pytest.raises(ValueError, match="Unknown stage"):
         Night(spark, empty_dir, str(tmp_path)).run(stop_after="breakfast")
