@@ -19,13 +19,13 @@ from keepbook.sources.schemas import SCORED_CUSTOMERS
 
 def swap_drivers(model: ChurnModel, snapshot: DataFrame) -> DataFrame:
     """One row per account and driver, re-scored with only that driver at its healthy value."""
-    probability = F.col("probabilities")[0]
+    probability = F.col("probability")
     scenarios = [
         F.struct(
             F.lit(driver.feature).alias("feature"),
             F.col(driver.feature).cast("double").alias("current_value"),
             _healthier(model, driver).alias("swapped_value"),
-            probability.alias("probability"),
+            probability,
             F.col("probabilities")[order].alias("swapped_probability"),
         )
         for order, driver in enumerate(DRIVERS, start=1)
@@ -41,16 +41,14 @@ def score_and_explain(
     model: ChurnModel, snapshot: DataFrame, gross_margin: Decimal | float = GROSS_MARGIN
 ) -> DataFrame:
     """The scored table for the accounts of one snapshot."""
-    probability = F.col("probabilities")[0]
+    probability = F.col("probability")
     contributions = F.transform(
         F.slice("probabilities", 2, len(DRIVERS)),
         lambda swapped, at: F.struct(
             (at + 1).alias("driver_order"), (probability - swapped).alias("contribution")
         ),
     )
-    scored = _with_probabilities(model, snapshot).withColumns(
-        {"probability": probability, "contributions": contributions}
-    )
+    scored = _with_probabilities(model, snapshot).withColumn("contributions", contributions)
     priced = with_economics(with_reasons(scored), "probability", gross_margin)
     return priced.withColumnRenamed("snapshot_date", "scored_at").select(*SCORED_CUSTOMERS.columns)
 
@@ -60,8 +58,8 @@ def _with_probabilities(model: ChurnModel, snapshot: DataFrame) -> DataFrame:
     for driver in DRIVERS:
         slot = model.encoding.features.index(driver.feature)
         healthier[slot] = as_input(_healthier(model, driver))
-    encoded = model.encoding.encode(snapshot)
-    return with_rescores(encoded, model, DRIVER_FEATURES, F.array(*healthier))
+    predicted = model.predict_inputs(model.encoding.encode(snapshot), "probability")
+    return with_rescores(predicted, model, DRIVER_FEATURES, F.array(*healthier))
 
 
 def _healthier(model: ChurnModel, driver: Driver) -> Column:

@@ -27,7 +27,8 @@ def rank_features(
     """
     spark, size = snapshot.sparkSession, snapshot.count()
     names, used = list(model.encoding.features), model.used_features()
-    accounts = model.encoding.encode(snapshot).select("customer_id", LABEL, "inputs")
+    encoded = model.encoding.encode(snapshot).select("customer_id", LABEL, "inputs")
+    accounts = model.predict_inputs(encoded, "probability")
     scored = with_rescores(with_donors(accounts, size, shuffles, seed), model, used, F.col("donor"))
     cases = scored.select(
         "shuffle", LABEL, F.posexplode_outer("probabilities").alias("scenario", "score")

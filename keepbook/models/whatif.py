@@ -35,7 +35,7 @@ def load_forests(spark: SparkSession, model: ChurnModel) -> list[Forest]:
 def with_rescores(
     rows: DataFrame, model: ChurnModel, features: Sequence[str], other_inputs: Column
 ) -> DataFrame:
-    """Add the array ``probabilities`` to rows with encoded ``inputs``.
+    """Add the array ``probabilities`` to rows with encoded ``inputs`` and their ``probability``.
 
     The first is that of the unchanged row. Then follows one for each of ``features``, with that
     feature alone taken from ``other_inputs``. A change that moves the account to no other leaf
@@ -57,11 +57,10 @@ def with_rescores(
         return pa.array(list(mean.T), pa.list_(pa.float64()))
 
     rescored = rows.withColumn("probabilities", rescore(F.concat("inputs", other_inputs)))
-    probabilities = F.col("probabilities")
-    checked = if_agreeing(probabilities[0], F.col("_by_spark"), probabilities)
-    return model.predict_inputs(rescored, "_by_spark").select(
-        *rows.columns, checked.alias("probabilities")
-    )
+    by_tables, by_spark = F.col("probabilities")[0], F.col("probability")
+    # The two differ in their last bits, which would break ties between accounts.
+    aligned = F.transform("probabilities", lambda p: F.when(p == by_tables, by_spark).otherwise(p))
+    return rescored.withColumn("probabilities", if_agreeing(by_tables, by_spark, aligned))
 
 
 def if_agreeing(by_tables: Column, by_spark: Column, result: Column) -> Column:

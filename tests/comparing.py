@@ -1,8 +1,9 @@
 """Running the plain SQL statements, and comparing results regardless of row order."""
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepbook import plain_sql
-from keepbook.sources.schemas import SPECS
 
 # Settings for the plans of large tables: nothing is broadcast unasked, and no tasks are merged.
 AS_IF_LARGE = {
@@ -33,6 +33,21 @@ def by_key(frame: DataFrame, *key: str) -> dict:
     return keyed
 
 
+def as_documented(name: str, frame: DataFrame) -> list[dict]:
+    """A job's result as dictionaries, after checking its documented columns, types and key."""
+    listing = (Path(__file__).parents[1] / "docs" / "RESULTS.md").read_text()
+    key, columns = re.search(rf"^\| `{name}` \| (.*) \| `(.*)` \|$", listing, re.MULTILINE).groups()
+    assert ", ".join(map(" ".join, frame.dtypes)) == columns
+    rows, key_columns = records(frame), re.findall(r"\w+", key)
+    assert len({tuple(map(row.get, key_columns)) for row in rows}) == len(rows), f"{key} repeats"
+    return rows
+
+
+def run_job(job: Callable[..., DataFrame], *arguments) -> list[dict]:
+    """Run a job, and return its result :func:`as_documented`."""
+    return as_documented(job.__name__, job(*arguments))
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The operators that Spark runs, as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
@@ -47,9 +62,8 @@ def largest_share(frame: DataFrame) -> float:
 def duck(data_dir: str, query: str) -> list[dict]:
     """The result of a DuckDB query over the source tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SPECS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if (name := path.stem) in query:
                 source = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
         result = connection.execute(query)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from keepbook.plans.offers import retention_budget_plan
-from tests.comparing import by_key, sql_rows
+from tests.comparing import run_job, sql_rows
 
 
 def paying_options(data_dir: str) -> dict[int, dict]:
@@ -40,7 +40,9 @@ def best_common_rate_benefit(options: dict[int, dict], budget: int) -> int:
 )
 def test_the_plan_keeps_to_the_budget_and_beats_every_common_rate(spark, request, tables, budget):
     data_dir = request.getfixturevalue(tables)
-    plan = by_key(retention_budget_plan(spark, data_dir, budget), "customer_id")
+    plan = {
+        row["customer_id"]: row for row in run_job(retention_budget_plan, spark, data_dir, budget)
+    }
     options = paying_options(data_dir)
     if budget is None:
         best = [row for row in sql_rows(data_dir, "best_offer") if row["customer_id"] in options]

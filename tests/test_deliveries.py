@@ -15,7 +15,7 @@ from keepbook.sources.schemas import CHANGE_TARGETS, SPECS
 from keepbook.sources.tables import Tables
 from tests import rows
 from tests.change_rules import judged_records, merged_rows, sound_records
-from tests.comparing import assert_same_rows, by_key, records
+from tests.comparing import assert_same_rows, by_key, records, run_job
 from tests.faults import stopped_at
 
 # Made up for the test: deliberately broken records, and sound ones that merely look odd.
@@ -165,14 +165,14 @@ def test_randomly_damaged_records_are_judged_and_stored_by_the_rules(spark, tmp_
 def test_verdicts_on_the_given_records(spark, small_dir):
     columns = ["record_id", "target_table", "verdict"]
     expected = [{name: record[name] for name in columns} for record in judged_records(small_dir)]
-    assert_same_rows(records(deliveries.csv_record_validation(spark, small_dir)), expected)
+    assert_same_rows(run_job(deliveries.csv_record_validation, spark, small_dir), expected)
 
 
 @MERGES
 @pytest.mark.parametrize("tables", ["small_dir", "empty_dir"])
 def test_a_merge_equals_replaying_the_records(spark, request, job, expected, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(records(job(spark, data_dir)), expected(data_dir))
+    assert_same_rows(run_job(job, spark, data_dir), expected(data_dir))
 
 
 @MERGES
@@ -214,8 +214,8 @@ def test_revenue_movements_bridge_the_stored_and_the_merged_table(spark, small_d
         sum(row["mrr"] for row in read(small_dir, "subscriptions") if row["status"] == "Active")
         for read in (rows.read_rows, merged_rows)
     )
-    movements = deliveries.mrr_movements(spark, small_dir).collect()
-    assert before + sum(movement.mrr_change for movement in movements) == after != before
+    movements = run_job(deliveries.mrr_movements, spark, small_dir)
+    assert before + sum(movement["mrr_change"] for movement in movements) == after != before
 
 
 def test_usage_months_without_records_are_not_rewritten(spark, tmp_path):
@@ -309,8 +309,8 @@ def test_the_merged_warehouse_equals_a_replay_also_after_a_stop(spark, tiny_dir,
         assert seen[line["table_name"]].count() == line["row_count"]
 
     for _ in range(2):
-        merged = deliveries.warehouse_delivery_merge(spark, tiny_dir, str(tmp_path))
-        assert_same_rows(records(merged), lines)
+        merged = run_job(deliveries.warehouse_delivery_merge, spark, tiny_dir, str(tmp_path))
+        assert_same_rows(merged, lines)
     for name, expected in tables.items():
         assert_same_rows(records(Tables(spark, str(tmp_path))[name]), expected.values())
 

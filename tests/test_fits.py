@@ -13,7 +13,7 @@ from keepbook.drivers import DRIVER_FEATURES
 from keepbook.plans import campaigns, evaluation, modelling
 from keepbook.settings import REPORTING_DATE, TRAIN_DATE, VALID_DATE
 from tests import rows
-from tests.comparing import assert_same_rows, records, sql_rows
+from tests.comparing import assert_same_rows, run_job, sql_rows
 
 TABLES = pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 
@@ -84,15 +84,17 @@ def test_the_timing_forecast_follows_breslows_baseline(spark, odd_dir):
             today.customer_id, today.mrr, -np.expm1(-steps[days <= t].sum() * weights)
         )
     ]
-    assert_same_rows(records(modelling.churn_timing_forecast(spark, odd_dir)), expected)
+    assert_same_rows(run_job(modelling.churn_timing_forecast, spark, odd_dir), expected)
 
 
 @pytest.mark.parametrize("accounts", [0, 3])
 def test_without_leavers_there_are_no_odds_and_no_hazards(spark, tmp_path, accounts):
     data_dir = rows.write_tables(tmp_path, subscriptions=[*map(rows.subscription, range(accounts))])
-    odds = dict(modelling.logistic_baseline(spark, data_dir).collect())
+    odds = dict(row.values() for row in run_job(modelling.logistic_baseline, spark, data_dir))
     assert odds == dict.fromkeys([*DRIVER_FEATURES, "intercept"])
-    hazards = dict(modelling.time_to_churn_hazards(spark, data_dir).collect())
+    hazards = dict(
+        row.values() for row in run_job(modelling.time_to_churn_hazards, spark, data_dir)
+    )
     assert hazards == dict.fromkeys(DRIVER_FEATURES, 1)
     forecast = modelling.churn_timing_forecast(spark, data_dir).collect()
     assert [row.churn_probability for row in forecast] == [0] * 9 * accounts
@@ -120,8 +122,8 @@ def test_the_calibration_is_the_best_rising_fit(spark, request, tables, tmp_path
 
 def test_without_matured_cases_nothing_is_calibrated(spark, tmp_path):
     data_dir = rows.write_tables(tmp_path, model_scores=[rows.score(1, "0.2")])
-    [row] = evaluation.isotonic_calibration(spark, data_dir).collect()
-    assert row.calibrated_score is None
+    [row] = run_job(evaluation.isotonic_calibration, spark, data_dir)
+    assert row["calibrated_score"] is None
 
 
 def test_validation_metrics_are_also_written_as_a_document(spark, odd_dir, tmp_path):
@@ -159,5 +161,5 @@ def test_no_other_discount_response_is_more_likely(spark, request, tables):
 
 
 def test_without_offers_there_is_no_response(spark, empty_dir):
-    [fit] = records(campaigns.discount_response_fit(spark, empty_dir))
+    [fit] = run_job(campaigns.discount_response_fit, spark, empty_dir)
     assert list(fit.values()) == [0, 0, None, None, None, None]

@@ -14,7 +14,7 @@ from keepbook.operators.features import FEATURES, build_snapshots
 from keepbook.plans import modelling
 from keepbook.settings import REPORTING_DATE, TRAIN_DATE, VALID_DATE
 from keepbook.sources.tables import Tables
-from tests.comparing import by_key, records, sql_rows
+from tests.comparing import as_documented, run_job, sql_rows
 
 
 class Training(NamedTuple):
@@ -30,7 +30,7 @@ def roc_auc(scores: pd.Series, left: pd.Series) -> float:
 @pytest.fixture(scope="module")
 def training(spark, medium_dir, tmp_path_factory) -> Training:
     model_dir = str(tmp_path_factory.mktemp("model"))
-    predictions = modelling.train_churn_model(spark, medium_dir, model_dir).toPandas()
+    predictions = pd.DataFrame(run_job(modelling.train_churn_model, spark, medium_dir, model_dir))
     return Training(model_dir, predictions.set_index("customer_id").sort_index())
 
 
@@ -42,7 +42,9 @@ def snapshots(medium_dir) -> dict:
 
 @pytest.fixture(scope="module")
 def swaps(spark, medium_dir, training) -> pd.DataFrame:
-    return modelling.counterfactual_contributions(spark, medium_dir, training.model_dir).toPandas()
+    return pd.DataFrame(
+        run_job(modelling.counterfactual_contributions, spark, medium_dir, training.model_dir)
+    )
 
 
 def test_the_model_ranks_and_is_calibrated_on_a_later_quarter(training, snapshots):
@@ -94,7 +96,7 @@ def test_scores_are_priced_and_explained_by_the_swaps(spark, medium_dir, trainin
     run = modelling.score_customers(
         spark, medium_dir, str(tmp_path), training.model_dir, gross_margin=Decimal("0.5")
     )
-    scored = by_key(run, "customer_id")
+    scored = {row["customer_id"]: row for row in as_documented("score_customers", run)}
     risks = swaps.groupby("customer_id").probability.max().to_dict()
     parts = swaps.pivot(index="customer_id", columns="feature", values="contribution")
     assert set(scored) == set(risks)
@@ -117,7 +119,7 @@ def test_scores_are_priced_and_explained_by_the_swaps(spark, medium_dir, trainin
 
 
 def test_shapley_values_add_up_to_the_prediction(spark, small_dir, training):
-    values = modelling.shapley_reasons(spark, small_dir, training.model_dir).toPandas()
+    values = pd.DataFrame(run_job(modelling.shapley_reasons, spark, small_dir, training.model_dir))
     accounts = values.sort_values("reason_rank").groupby("customer_id")
     explained = accounts.baseline_probability.first() + accounts.shapley_value.sum()
     np.testing.assert_allclose(explained, accounts.probability.first(), atol=1e-9)
@@ -126,7 +128,7 @@ def test_shapley_values_add_up_to_the_prediction(spark, small_dir, training):
 
 
 def test_importance_finds_real_drivers_and_is_filed_with_the_model(spark, medium_dir, training):
-    ranking = records(modelling.permutation_importance(spark, medium_dir, training.model_dir))
+    ranking = run_job(modelling.permutation_importance, spark, medium_dir, training.model_dir)
     document = modelling.read_metrics(spark, training.model_dir)
     assert ranking == sorted(ranking, key=lambda row: (-row["importance"], row["feature"]))
     assert [row["importance_rank"] for row in ranking] == list(range(1, 41))
@@ -140,9 +142,9 @@ def test_importance_finds_real_drivers_and_is_filed_with_the_model(spark, medium
 
 
 def test_published_metrics_come_from_the_saved_document_alone(spark, training, tmp_path):
-    [published] = modelling.model_metrics(
-        spark, str(tmp_path / "no tables"), training.model_dir
-    ).collect()
+    metrics = modelling.model_metrics(spark, str(tmp_path / "no tables"), training.model_dir)
+    assert len(as_documented("model_metrics", metrics)) == 1
+    published = metrics.first()
     risk, left = training.validation.churn_probability, training.validation.churned_90d
     assert (published.train_snapshot, published.valid_snapshot) == (TRAIN_DATE, VALID_DATE)
     assert published.roc_auc == round(roc_auc(risk, left), 4)
@@ -156,7 +158,9 @@ def test_published_metrics_come_from_the_saved_document_alone(spark, training, t
 def test_folds_are_stratified_and_calibrated_on_their_own_rows(
     spark, medium_dir, training, snapshots
 ):
-    accounts = modelling.calibration_folds(spark, medium_dir, training.model_dir).toPandas()
+    accounts = pd.DataFrame(
+        run_job(modelling.calibration_folds, spark, medium_dir, training.model_dir)
+    )
     assert sorted(accounts.customer_id) == list(snapshots[TRAIN_DATE].index)
     sizes = pd.crosstab(accounts.fold, accounts.churned_90d)
     assert list(sizes.index) == [1, 2, 3, 4] and (sizes.max() - sizes.min() <= 1).all()
@@ -172,7 +176,8 @@ def test_folds_are_stratified_and_calibrated_on_their_own_rows(
 
 
 def test_retraining_holds_up_in_every_quarter(spark, medium_dir, training, snapshots):
-    quarters = by_key(modelling.rolling_retrain_backtest(spark, medium_dir), "train_date")
+    backtest = run_job(modelling.rolling_retrain_backtest, spark, medium_dir)
+    quarters = {row["train_date"]: row for row in backtest}
     assert len(quarters) == 3
     for quarter in quarters.values():
         rate = quarter["valid_rate"]

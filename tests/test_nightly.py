@@ -11,14 +11,14 @@ from keepbook.models.churn import TrainingSettings
 from keepbook.plans import bi, serving
 from keepbook.plans.nightly import Night, nightly_refresh
 from tests import rows
-from tests.comparing import assert_same_rows, by_key, records, sql_rows
+from tests.comparing import assert_same_rows, by_key, records, run_job, sql_rows
 from tests.faults import stopped_at
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_the_outputs_of_a_night_agree(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    totals = records(nightly_refresh(spark, data_dir))
+    totals = run_job(nightly_refresh, spark, data_dir)
     assert_same_rows(totals, sql_rows(data_dir, "nightly_refresh"))
 
 
@@ -75,8 +75,10 @@ def test_a_delivery_reaches_the_action_list_of_another_session(spark, tmp_path):
     )
 
     def ranks() -> dict:
-        served = serving.delivery_to_dashboard(spark, data_dir, str(tmp_path / "out"), "served")
-        return {n: row["priority_rank"] for n, row in by_key(served, "customer_id").items()}
+        served = run_job(
+            serving.delivery_to_dashboard, spark, data_dir, str(tmp_path / "out"), "served"
+        )
+        return {row["customer_id"]: row["priority_rank"] for row in served}
 
     assert ranks() == {1: 1, 2: 2}
     delivery = [

@@ -11,7 +11,14 @@ from keepbook import plain_sql
 from keepbook.cli import jobs
 from keepbook.plans.scores import publish_scored_table
 from keepbook.sources.schemas import SPECS
-from tests.comparing import AS_IF_LARGE, assert_same_rows, physical_plan, records, sql_rows
+from tests.comparing import (
+    AS_IF_LARGE,
+    as_documented,
+    assert_same_rows,
+    physical_plan,
+    records,
+    sql_rows,
+)
 from tests.rows import read_rows, write_tables
 
 JOBS = jobs()
@@ -33,7 +40,7 @@ def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
 
     def run(name: str, tables: str, data_dir: str) -> tuple[list[dict], str]:
         result = JOBS[name](spread_out if tables == "odd_dir" else spark, data_dir)
-        return records(result), physical_plan(result)
+        return as_documented(name, result), physical_plan(result)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])

@@ -17,7 +17,7 @@ from keepbook.streaming.scores import stream_account_risk_state
 from keepbook.streaming.tickets import stream_support_load, stream_ticket_upsert
 from tests import rows
 from tests.change_rules import judged_records, merged_rows
-from tests.comparing import assert_same_rows, records, sql_rows
+from tests.comparing import as_documented, assert_same_rows, records, sql_rows
 from tests.faults import stopped_at
 
 
@@ -33,7 +33,7 @@ def run_in_pieces(spark, job, source_dir: str, table: str, folder: Path, crash)
     rows.append_rows(data_dir, table, arrivals[2::3] + arrivals[:90])
     with crash:
         job(spark, data_dir, output_dir, files_per_batch=1)
-    return records(job(spark, data_dir, output_dir, files_per_batch=1))
+    return as_documented(job.__name__, job(spark, data_dir, output_dir, files_per_batch=1))
 
 
 @pytest.mark.parametrize(

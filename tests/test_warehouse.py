@@ -11,7 +11,7 @@ from keepbook.sources.csv_files import read_csv, read_delivery, write_csv
 from keepbook.sources.schemas import CUSTOMERS, WAREHOUSE_TABLES
 from keepbook.sources.tables import Tables
 from tests import rows
-from tests.comparing import by_key, largest_share, records
+from tests.comparing import by_key, largest_share, records, run_job
 from tests.odd_book import AWKWARD_TEXT
 
 # Made up for the test: most of these records are deliberately broken.
@@ -42,7 +42,7 @@ def loaded(spark, tmp_path_factory):
         header = ",".join(f"any name {n}" for n in range(len(spec.fields)))
         lines = [header, *DELIVERY.get(spec.name, [])]
         (csv_dir / f"{spec.name}.csv").write_text("\n".join(lines) + "\n")
-    reports = [records(load_warehouse(spark, str(csv_dir), output_dir)) for _ in range(2)]
+    reports = [run_job(load_warehouse, spark, str(csv_dir), output_dir) for _ in range(2)]
     return reports, output_dir
 
 
