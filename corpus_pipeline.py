@@ -55,8 +55,9 @@ def _shortened(cleaned: DataFrame, removed: str, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` for the rows that were not emptied, with ``n_chars`` up to date."""
     rows = cleaned.where((F.col(removed) == 0) | F.col("text").rlike(WORD))
     if "n_chars" in docs.columns:
+        size = shelved_name(docs, "n_chars")
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rows = rows.withColumn(shelved_name(docs, "n_chars"), length)
+        rows = rows.withColumn(size, F.when(F.col(removed) > 0, length).otherwise(F.col(size)))
     return unshelve(rows, docs)
 
 

@@ -6,7 +6,8 @@ carries the rest as its deficit. The tokens sent form one stream, which is cut i
 
 What a queue has sent after any number of cycles follows from its quantum and its length alone. So
 a task that knows where its documents stand in their queues can take up the schedule there, with the
-deficits that all earlier partitions left, and no token is shuffled.
+deficits that all earlier partitions left. That takes one number per task and source, and tokens are
+shuffled only if these are too many to broadcast.
 """
 
 from collections import Counter
