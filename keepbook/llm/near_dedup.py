@@ -3,8 +3,8 @@
 Documents that agree in a band of their signatures share a bucket, and all buckets with the same
 smallest id, their pivot, form one group. No pairs are listed: a task gets a group's texts, compares
 them exactly and returns a spanning set of links. A large group is first cut into blocks, each with
-the pivot, which joins up a flood of copies in linear work. Only members that then lie outside the
-group's main class are compared with the other blocks, so no link within a bucket is lost.
+the pivot, which joins up a flood of copies in linear work. Its blocks then meet each other wherever
+that could still add a link, so none within a bucket is lost.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,17 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepbook.llm import darts
+from keepbook.llm import count_min, darts
 from keepbook.llm.arrays import GOLDEN, changes, mix
-from keepbook.llm.columns import shelve, unshelve
+from keepbook.llm.chunks import ChunkedCorpus
+from keepbook.llm.columns import shelve, text_or_empty, unshelve
 from keepbook.llm.components import LINKS, connected_components, spanning_links
 from keepbook.llm.joins import attach, tiles_of
 from keepbook.llm.tasks import blocks, ship_package
-from keepbook.llm.texts import Texts
 from keepbook.operators.skew import salted_left_join
 from keepbook.sources.workspace import materialize
 
-_SKETCHES = "doc_id long, bytes long, content long, bands array<long>"
+_SKETCHES = "doc_id long, version long, content long, bands array<long>"
 _SKETCHED_AT_ONCE = 2**18
 _ROUNDING = 1e-12
 
@@ -47,6 +47,10 @@ class NearDuplicates:
     block_documents: int = 512
     block_bytes: int = 2**21
 
+    def regions(self, rows: pa.RecordBatch | pa.Table) -> darts.Regions:
+        """The weighted shingles of some rows' texts."""
+        return darts.shingle_regions(rows["text"], self.shingle_words, self.weighting)
+
 
 def near_duplicate_classes(docs: DataFrame, search: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Add ``class_id``, the smallest ``doc_id`` that a chain of near duplicates leads to.
@@ -57,8 +61,8 @@ def near_duplicate_classes(docs: DataFrame, search: NearDuplicates = NearDuplica
     """
     rows = shelve(docs)
     classes = _components(rows, search).toDF("doc_id", "parent")
-    labelled = rows.join(classes, "doc_id", "left")
-    return unshelve(labelled.withColumn("class_id", F.coalesce("parent", "doc_id")), docs, "class_id")
+    class_id = F.coalesce("parent", "doc_id").alias("class_id")
+    return unshelve(rows.join(classes, "doc_id", "left").select("*", class_id), docs, "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, search: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -78,29 +82,28 @@ def drop_near_duplicates(docs: DataFrame, search: NearDuplicates = NearDuplicate
 def _components(rows: DataFrame, search: NearDuplicates) -> DataFrame:
     ship_package(rows.sparkSession)
     texts = rows.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    members = materialize(_groups(texts, search))
+    texts = texts.withColumn("version", F.xxhash64("text"))
+    members = materialize(_groups(texts, search).join(texts, ["doc_id", "version"]).distinct())
     sizes = members.groupBy("pivot").agg(F.ceil(_load(search)).alias("blocks"))
     members = attach(members, sizes.where(F.col("blocks") > 1), ["pivot"], ["doc_id"])
 
     count = F.coalesce("blocks", F.lit(1))
     own_blocks = F.when(F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), count - 1))
     own_blocks = own_blocks.otherwise(F.array(F.pmod(F.xxhash64("doc_id"), count)))
-    dealt = members.select("pivot", "doc_id", F.explode(own_blocks).alias("low"))
-    found = connected_components(_verified(dealt.withColumn("high", F.col("low")), texts, search))
+    dealt = members.withColumn("low", F.explode(own_blocks)).withColumn("high", F.col("low"))
+    found = connected_components(_verified(dealt, search))
 
     split = members.where(F.col("blocks") > 1).drop("blocks")
     if split.isEmpty():
         return found
-    remaining = materialize(_remaining_tiles(split, found, search))
-    if remaining.isEmpty():
-        return found
-    return connected_components(found.unionByName(_verified(remaining, texts, search)))
+    further = _verified(_remaining_tiles(split, found, search), search)
+    return connected_components(found.unionByName(further))
 
 
 def _groups(texts: DataFrame, search: NearDuplicates) -> DataFrame:
     """Every document with the ``pivot`` of each bucket that it shares with another."""
     sketches = materialize(texts.mapInArrow(lambda batches: _sketches(batches, search), _SKETCHES))
-    # Copies get a bucket to themselves as well, so they are linked whatever else shares their bands.
+    # Copies also get a bucket to themselves, so they are linked whatever shares their bands.
     keys = F.explode(F.array_append("bands", F.col("content")))
     banded = sketches.select("doc_id", keys.alias("bucket"))
     shared = (
@@ -118,9 +121,11 @@ def _groups(texts: DataFrame, search: NearDuplicates) -> DataFrame:
     return members.join(sketches.drop("bands").distinct(), "doc_id")
 
 
-def _sketches(batches: Iterable[pa.RecordBatch], search: NearDuplicates) -> Iterator[pa.RecordBatch]:
+def _sketches(
+    batches: Iterable[pa.RecordBatch], search: NearDuplicates
+) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, _SKETCHED_AT_ONCE):
-        regions = darts.shingle_regions(block["text"], search.shingle_words, search.weighting)
+        regions = search.regions(block)
         signatures = darts.signatures(regions, search.bands * search.band_size)
         bands = np.arange(search.bands, dtype=np.uint64) * GOLDEN
         for coordinates in np.split(signatures, search.band_size, axis=1):
@@ -130,7 +135,7 @@ def _sketches(batches: Iterable[pa.RecordBatch], search: NearDuplicates) -> Iter
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
-                "bytes": np.diff(Texts.of(block["text"]).offsets),
+                "version": block["version"],
                 "content": content.view(np.int64),
                 "bands": pa.ListArray.from_arrays(offsets, bands.ravel().view(np.int64)),
             }
@@ -139,54 +144,84 @@ def _sketches(batches: Iterable[pa.RecordBatch], search: NearDuplicates) -> Iter
 
 def _load(search: NearDuplicates) -> Column:
     """An aggregate: how many blocks some documents fill."""
-    share = F.greatest(F.lit(1 / search.block_documents), F.col("bytes") / search.block_bytes)
-    return F.sum(F.least(share, F.lit(1.0)))
+    by_size = F.least(F.octet_length(text_or_empty()) / search.block_bytes, F.lit(1.0))
+    return F.sum(F.greatest(by_size, F.lit(1 / search.block_documents)))
 
 
 def _remaining_tiles(members: DataFrame, found: DataFrame, search: NearDuplicates) -> DataFrame:
-    """Tiles in which each member outside its group's main class meets all of the group.
+    """Tiles in which all members of a large group meet that could still be linked.
 
-    Copies are in one class by now, so one of them stands for all. Outsiders fill a group's first
-    blocks, and the blocks of the main class meet only those.
+    Copies are in one class by now, so one stands for all. The group's main class need not meet
+    itself. Nor need its loose members, those with too much text of their own to match each other,
+    like pages from one template. Blocks are numbered in the order main, other, loose.
     """
     distinct = members.groupBy("pivot", "content").agg(
-        F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes")
+        F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")
     )
+    slack = (1 - search.threshold) / search.threshold + 1e-9
+    class_id = F.when(F.col("novelty") <= slack / 2, F.coalesce("parent", "doc_id"))
     labelled = materialize(
-        distinct.join(found.toDF("doc_id", "parent"), "doc_id", "left").select(
-            "pivot", "doc_id", "bytes", F.coalesce("parent", "doc_id").alias("class_id")
-        )
+        distinct.join(_novelty(distinct, search).where(F.col("novelty") <= slack), "content")
+        .join(found.toDF("doc_id", "parent"), "doc_id", "left")
+        .select("pivot", "doc_id", "text", class_id.alias("class_id"))
     )
-    per_class = labelled.groupBy("pivot", "class_id").agg(_load(search).alias("load"))
+
+    is_loose, load = F.col("class_id").isNull(), F.col("load")
+    in_class = F.when(is_loose, 0.0).otherwise(load)
     layouts = (
-        per_class.groupBy("pivot")
+        labelled.groupBy("pivot", "class_id")
+        .agg(_load(search).alias("load"))
+        .groupBy("pivot")
         .agg(
-            F.max_by("class_id", F.struct("load", "class_id")).alias("main"),
-            F.ceil(F.max("load")).alias("inner"),
-            F.ceil(F.sum("load") - F.max("load")).alias("outer"),
+            F.max_by("class_id", F.struct(in_class, "class_id")).alias("main_class"),
+            F.ceil(F.max(in_class)).alias("main"),
+            F.ceil(F.sum(in_class) - F.max(in_class)).alias("other"),
+            F.ceil(F.sum(load - in_class)).alias("loose"),
         )
-        .where(F.col("outer") > 0)
     )
-    inside, draw = F.col("class_id") == F.col("main"), F.xxhash64("doc_id")
-    outer, inner = F.col("outer"), F.col("inner")
-    block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    last_partner = F.when(inside, outer).otherwise(outer + inner) - 1
+    main, other, loose, draw = F.col("main"), F.col("other"), F.col("loose"), F.xxhash64("doc_id")
+    is_main = F.col("class_id") == F.col("main_class")
+    block = (
+        F.when(is_main, F.pmod(draw, main))
+        .when(is_loose, main + other + F.pmod(draw, loose))
+        .otherwise(main + F.pmod(draw, other))
+    )
+    first_partner = F.when(is_main, main).otherwise(0)
+    last_partner = main + other + F.when(is_loose, 0).otherwise(loose) - 1
     return (
         attach(labelled, layouts, ["pivot"], ["doc_id"])
-        .where(outer.isNotNull())
-        .select("pivot", "doc_id", tiles_of(block, F.lit(0), last_partner))
+        .where(first_partner <= last_partner)
+        .select("*", tiles_of(block, first_partner, last_partner))
+    )
+
+
+def _novelty(members: DataFrame, search: NearDuplicates) -> DataFrame:
+    """For each ``content``, at most: its weight that no other has, over its weight that one has.
+
+    Two texts cannot be more similar than ``1 / (1 + their summed novelty)``.
+    """
+    texts = members.select("content", "text").dropDuplicates(["content"])
+    corpus = ChunkedCorpus(texts, search.block_bytes)
+    estimates = count_min.estimate_counts(
+        corpus, lambda chunk: search.regions(chunk).cell, search.block_bytes
     )
 
+    def novelty(chunk: pa.Table, counts: np.ndarray) -> pa.Table:
+        regions = search.regions(chunk)
+        is_own = count_min.look_up(regions.cell, counts) < 2
+        own = np.bincount(regions.text, regions.width * is_own)
+        shared = np.maximum(regions.weights() - own, _ROUNDING)
+        return pa.table({"content": chunk["content"], "novelty": own / shared})
+
+    return corpus.rewrite(novelty, "content long, novelty double", estimates)
+
 
-def _verified(tiles: DataFrame, texts: DataFrame, search: NearDuplicates) -> DataFrame:
+def _verified(tiles: DataFrame, search: NearDuplicates) -> DataFrame:
     """Links that connect all near duplicates within each tile."""
 
     def links(tile: pa.Table) -> pa.Table:
-        regions = darts.shingle_regions(tile["text"], search.shingle_words, search.weighting)
-        similar = darts.similarities(regions) >= search.threshold - _ROUNDING
+        similar = darts.similarities(search.regions(tile)) >= search.threshold - _ROUNDING
         return spanning_links(tile["doc_id"].to_numpy(), *np.nonzero(np.triu(similar, 1)))
 
-    places = tiles.groupBy("doc_id").agg(F.collect_set(F.struct("pivot", "low", "high")).alias("tiles"))
-    wanted = texts.join(places, "doc_id").dropDuplicates(["doc_id", "text"])
-    filled = wanted.select("doc_id", "text", F.inline("tiles"))
-    return filled.groupBy("pivot", "low", "high").applyInArrow(links, LINKS)
+    tile = ["pivot", "low", "high"]
+    return tiles.select(*tile, "doc_id", "text").groupBy(*tile).applyInArrow(links, LINKS)

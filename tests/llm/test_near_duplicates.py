@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from keepbook.llm import darts
+from keepbook.llm import darts, near_dedup
 from keepbook.llm.components import LINKS, connected_components
 from keepbook.llm.embedding_dedup import CollisionSearch, collision_counts, near_duplicate_vectors
 from keepbook.llm.near_dedup import NearDuplicates, drop_near_duplicates, near_duplicate_classes
@@ -85,6 +85,22 @@ def test_classes_equal_brute_force(spark, block_documents):
     assert tally(found, "doc_id", "class_id") == Counter(smallest_reachable(weights, pairs).items())
 
 
+def test_floods_of_copies_and_of_one_template_take_linear_work(spark, monkeypatch):
+    texts = [prose(1, 60)] * 400 + [f"{prose(2, 200)} {n}" for n in range(400)]
+    texts += [f"{prose(3, 100)} {prose(10 + n, 20)}" for n in range(400)]
+    texts.append(f"{texts[-1]} again")
+    verified, compared = near_dedup._verified, []
+    monkeypatch.setattr(
+        near_dedup, "_verified", lambda *given: compared.append(
+            given[0].count()
+        ) or verified(*given)
+    )
+    docs = documents(spark, list(enumerate(texts)))
+    found = near_duplicate_classes(docs, NearDuplicates(block_documents=20))
+    assert tally(found, "class_id") == Counter(zip([*[0, 400] * 400, *range(800, 1_200), 1_199]))
+    assert compared[1] < 3 * len(texts)
+
+
 def test_odd_documents_get_classes_and_one_of_each_stays(spark):
     rows = odd_documents() + [(950, edited(prose(904, 30_000), 1, 100), "web")]
     docs = corpora.with_clashing_columns(documents(spark, rows), "class_id")
@@ -117,7 +133,9 @@ def test_vector_links_equal_brute_force(spark, cell_vectors):
     first = smallest_reachable(ids, ids[np.argwhere(linked)])
 
     rows = small_frame(spark, zip(ids.tolist(), matrix.tolist(), labels.tolist()), VECTORS)
-    found = near_duplicate_vectors(rows, CollisionSearch(recall=1 - 1e-7, cell_vectors=cell_vectors))
+    found = near_duplicate_vectors(
+        rows, CollisionSearch(recall=1 - 1e-7, cell_vectors=cell_vectors)
+    )
     assert tally(found, "vec_id", "n_links", "component_id", "kept") == Counter(
         (n, links - 1, first[n], first[n] == n) for n, links in zip(ids, linked.sum(axis=1))
     )
