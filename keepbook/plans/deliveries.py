@@ -18,6 +18,7 @@ from keepbook.operators.changes import keep_latest
 from keepbook.operators.frames import small_frame
 from keepbook.plans.warehouse import DELIVERY_LOG, RECONCILIATION, load_tables
 from keepbook.session import run_concurrently
+from keepbook.sources import files
 from keepbook.sources.ledger import Ledger
 from keepbook.sources.merging import MergedTable
 from keepbook.sources.schemas import (
@@ -59,14 +60,19 @@ def warehouse_delivery_merge(
     A warehouse that has not been loaded is first filled from the tables of ``data_dir``. Readers
     see a day in all tables or in none. Rejects stay in ``quarantine/csv_records``. A day is merged
     again only if more of its records arrive, and a row never gives way to an older record.
+    References are checked against the customers and plans of ``data_dir``, or against those of the
+    warehouse where a delivery brings only ``csv_records``.
     """
     tables = Tables(spark, data_dir)
     warehouse = Ledger(spark, output_folder(spark, output_dir, "warehouse"))
     if not warehouse.notes.get("loaded"):
+        if files.qualified(spark, data_dir) == files.qualified(spark, warehouse.folder):
+            raise ValueError(f"{data_dir} is no loaded warehouse; name another output folder.")
         parsed = F.lit(None).cast("string")
         load_tables(warehouse, lambda spec: tables[spec.name].withColumn("unparsed", parsed))
 
-    log = _logged_records(warehouse, tables)
+    referred_to = tables if tables.holds("customers") else Tables(spark, warehouse.folder)
+    log = _logged_records(warehouse, tables["csv_records"], referred_to)
     for day in _pending_days(warehouse, log):
         merge = partial(_merge_day, warehouse, log.where(F.col("delivered_on") == day), day)
         merged = run_concurrently(spark, merge, CHANGE_TARGETS)
@@ -179,9 +185,8 @@ def _winners(spec: TableSpec, key: Sequence[str], tables: Catalog, ledger: Ledge
     return changes.latest_versions(changes.accepted_rows(judged, spec), key)
 
 
-def _logged_records(warehouse: Ledger, tables: Catalog) -> DataFrame:
+def _logged_records(warehouse: Ledger, records: DataFrame, tables: Catalog) -> DataFrame:
     """Judge and log the records that are new, and return all that were ever delivered."""
-    records = tables["csv_records"]
     known = warehouse.matching(DELIVERY_LOG, "record_id bigint", records.select("record_id"))
     judged = changes.judge_records(records.join(known, "record_id", "left_anti"), tables)
     if not judged.isEmpty():

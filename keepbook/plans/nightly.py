@@ -15,7 +15,7 @@ from keepbook.models.counterfactuals import score_and_explain
 from keepbook.operators.features import SNAPSHOT_DDL
 from keepbook.operators.frames import small_frame, union_all
 from keepbook.plans import bi, dashboard, modelling, snapshots
-from keepbook.session import side_by_side
+from keepbook.session import run_concurrently, side_by_side
 from keepbook.settings import (
     AT_RISK_THRESHOLD,
     GROSS_MARGIN,
@@ -35,6 +35,9 @@ from keepbook.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+# The last stages only read the scores, and not each other.
+SIDE_BY_SIDE = ("views", "marts")
+
 
 @dataclass(frozen=True)
 class Night:
@@ -71,17 +74,22 @@ class Night:
         dates = self.as_of, self.train_date, self.valid_date
         chosen = dates, self.threshold, self.gross_margin, self.settings
         owner = fingerprint(self.spark, self.data_dir, WAREHOUSE_TABLES, chosen)
-        progress, ran = Progress(self.spark, self.output_dir, "night"), []
-        for name, stage in stages.items():
-            if not progress.is_done(name, [owner, self._version_of(name)]):
-                log.info("Running stage %s of %s", name, self.as_of)
-                progress.mark_begun(name)
-                stage()
-                progress.mark_done(name, [owner, self._version_of(name)])
-                ran.append(name)
-            if name == stop_after:
-                break
-        return ran
+        progress = Progress(self.spark, self.output_dir, "night")
+
+        def run_stage(name: str) -> str | None:
+            if progress.is_done(name, [owner, self._version_of(name)]):
+                return None
+            log.info("Running stage %s of %s", name, self.as_of)
+            progress.mark_begun(name)
+            stages[name]()
+            progress.mark_done(name, [owner, self._version_of(name)])
+            return name
+
+        names = list(stages)
+        wanted = names[: names.index(stop_after or names[-1]) + 1]
+        ran = [run_stage(name) for name in wanted if name not in SIDE_BY_SIDE]
+        ran += run_concurrently(self.spark, run_stage, [n for n in wanted if n in SIDE_BY_SIDE])
+        return [name for name in ran if name]
 
     def summary(self) -> DataFrame:
         """The stored headline row of the portfolio."""

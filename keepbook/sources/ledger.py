@@ -3,12 +3,13 @@
 Data files are never overwritten. A job writes new folders and then publishes a small numbered
 document that lists the folders of every table. Whoever opened a table before keeps a whole one, and
 a job that stops on the way has changed nothing. Changed rows go into a delta beside a table's base,
-and deltas are folded in once they are many or large. A folder has one writer at a time.
+and deltas are folded in once they are many or large. A table has one writer at a time.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from copy import deepcopy
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,9 +59,9 @@ class Ledger:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._versions = files.join(folder, "_ledger")
-        state = current_version(spark, self._versions) or {}
-        self._tables: dict[str, dict] = state.get("tables", {})
-        self.notes: dict[str, Any] = state.get("notes", {})
+        self._committed = self._published()
+        self._tables: dict[str, dict] = deepcopy(self._committed["tables"])
+        self.notes: dict[str, Any] = deepcopy(self._committed["notes"])
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -156,8 +157,22 @@ class Ledger:
         layers += newest
 
     def commit(self) -> None:
-        """Publish all changes so far, and the notes, at once."""
-        publish_version(self.spark, self._versions, {"tables": self._tables, "notes": self.notes})
+        """Publish all changes so far at once; fail if another job has changed the same table."""
+        latest, own = self._published(), {"tables": self._tables, "notes": self.notes}
+        for part, after in own.items():
+            before, theirs = self._committed[part], latest[part]
+            changed = {name for name in (*before, *after) if after.get(name) != before.get(name)}
+            if clashes := sorted(name for name in changed if theirs.get(name) != before.get(name)):
+                raise RuntimeError(
+                    f"Another job has changed {', '.join(clashes)} in {self.folder}."
+                )
+            latest[part] = {name: entry for name, entry in theirs.items() if name not in changed}
+            latest[part] |= {name: entry for name, entry in after.items() if name in changed}
+        publish_version(self.spark, self._versions, latest)
+        self._committed = deepcopy(own)
+
+    def _published(self) -> dict:
+        return current_version(self.spark, self._versions) or {"tables": {}, "notes": {}}
 
     def _write(self, name: str, rows: DataFrame) -> dict:
         path = f"{name}/{uuid.uuid4().hex[:12]}"

@@ -36,6 +36,10 @@ class Tables(dict):
             self[name] = self.spark.read.schema(SPECS[name].ddl).parquet(*self.folders(name))
         return self[name]
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has this table."""
+        return files.exists(self.spark, self.folders(name)[0])
+
     def folders(self, name: str) -> list[str]:
         """Where the rows of a table lie."""
         is_listed = name in self._ledger

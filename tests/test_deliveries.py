@@ -318,11 +318,11 @@ def test_the_merged_warehouse_equals_a_replay_also_after_a_stop(spark, tiny_dir,
 def test_a_day_may_reach_the_warehouse_in_two_parts(spark, tmp_path):
     one_day = [record | {"delivered_on": date(2026, 7, 7)} for record in CHANGES]
     one_day += [rows.record(1, "nowhere", None, day=7)]
-    for name, part in (("first", one_day[::2]), ("second", one_day[1::2])):
-        data_dir = rows.write_tables(tmp_path / name, **STORED, csv_records=part)
-        merged = records(
-            deliveries.warehouse_delivery_merge(spark, data_dir, str(tmp_path / "out"))
-        )
+    rows.write_tables(tmp_path / "with tables", **STORED, csv_records=one_day[::2])
+    rows.append_rows(tmp_path / "records only", "csv_records", one_day[1::2])
+    for part in ("with tables", "records only"):
+        folders = str(tmp_path / part), str(tmp_path / "out")
+        merged = records(deliveries.warehouse_delivery_merge(spark, *folders))
     everything = rows.write_tables(tmp_path / "all", **STORED, csv_records=one_day)
     assert_same_rows(merged, replayed_warehouse(everything)[0])
     rejects = Ledger(spark, str(tmp_path / "out")).read(

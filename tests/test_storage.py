@@ -95,6 +95,18 @@ def test_a_merge_writes_only_the_changed_rows_until_deltas_are_folded_in(
     assert "counts" not in Ledger(spark, str(tmp_path))
 
 
+def test_writers_may_share_a_folder_but_not_a_table(spark, tmp_path):
+    first, second, third = (Ledger(spark, str(tmp_path)) for _ in range(3))
+    for writer, name in ((first, "a"), (second, "b"), (third, "a")):
+        writer.replace(name, spark.range(1))
+    first.commit()
+    second.commit()
+    with pytest.raises(RuntimeError, match="Another job has changed a"):
+        third.commit()
+    reader = Ledger(spark, str(tmp_path))
+    assert [reader.folders("a"), reader.folders("b")] == [first.folders("a"), second.folders("b")]
+
+
 def test_readers_keep_a_whole_run_through_a_republish_and_a_stop(spark, tmp_path):
     def publish(accounts: int) -> None:
         run = spark.range(accounts, numPartitions=3).toDF("customer_id")
