@@ -2,25 +2,26 @@
 
 Span deduplication has a record for every word, or for every few bytes. A Spark row for each would
 shuffle many times the corpus. So documents are stored in chunks of a few megabytes, and the records
-that one chunk has for one range of keys, a shard, travel in one row. Spark groups these rows by
-shard, and cogroups the answers with the chunks. A chunk asks about each key once, so a key that is
-in every document weighs no more in its shard than one record per chunk.
+that one chunk has for one range of keys, a shard, travel compressed in one row. Spark groups these
+rows by shard, and cogroups the answers with the chunks. A chunk asks about each key once, so a key
+that is in every document weighs no more in its shard than one record per chunk.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keepbook.llm.arrays import changes, scaled
+from keepbook.llm.arrays import changes, offsets_of, scaled
 from keepbook.llm.tasks import arrow_schema, blocks, ship_package
-from keepbook.llm.texts import Texts
 from keepbook.operators.frames import union_all
 from keepbook.sources.workspace import materialize
 
@@ -67,15 +68,14 @@ class ChunkedCorpus:
             keys, records = question(*inputs)
             shard = scaled(keys, shards)
             firsts = np.flatnonzero(changes(shard))
-            parcels = _parcels(records, np.append(firsts, len(keys)), record)
+            parcels = _parcels(records, np.append(firsts, len(keys)))
             return pa.table(
                 {"chunk": np.full(len(firsts), chunk), "shard": shard[firsts], "records": parcels}
             )
 
         def send_back(parcels: pa.Table) -> pa.Table:
-            data, offsets = Texts.of(parcels["records"])
-            replies = _parcels(answer(np.frombuffer(data, record)), offsets // record.itemsize, reply)
-            return parcels.set_column(2, "records", replies)
+            records, offsets = _opened(parcels, record)
+            return parcels.set_column(2, "records", _parcels(answer(records), offsets))
 
         sent = self._each_chunk(send, _PARCELS, known)
         return Answers(sent.groupBy("shard").applyInArrow(send_back, _PARCELS), reply)
@@ -118,10 +118,17 @@ def _packed(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
         yield pa.record_batch({"text_bytes": [text_bytes], "rows": [sink.getvalue().to_pybytes()]})
 
 
-def _parcels(records: np.ndarray, offsets: np.ndarray, kind: np.dtype) -> pa.Array:
-    return Texts(np.frombuffer(records.tobytes(), np.uint8), offsets * kind.itemsize).to_arrow()
+def _parcels(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(records[a:b].tobytes()) for a, b in pairwise(offsets)], pa.binary())
+
+
+def _opened(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of all parcels, and where those of each begin."""
+    contents = list(map(zstandard.ZstdDecompressor().decompress, parcels["records"].to_pylist()))
+    sizes = np.array([len(content) // kind.itemsize for content in contents], np.int64)
+    return np.frombuffer(b"".join(contents), kind), offsets_of(sizes)
 
 
 def _replies(parcels: pa.Table, topic: int, kind: np.dtype) -> np.ndarray:
-    own = parcels.filter(pc.equal(parcels["topic"], topic)).sort_by("shard")
-    return np.frombuffer(Texts.of(own["records"]).data, kind)
+    return _opened(parcels.filter(pc.equal(parcels["topic"], topic)).sort_by("shard"), kind)[0]

@@ -32,7 +32,9 @@ from keepbook.llm.texts import Texts
 MAX_MIN_BYTES = 512
 
 _ADDED = "n_bytes long, removed_spans array<struct<start:long,end:long>>, kept_bytes binary"
-_CHUNKS_PER_SKETCH_SHARD = 8
+_CHUNKS_PER_SKETCH_SHARD = 4
+_CHUNKS_PER_SUFFIX_SHARD = 2
+_SORTED_AT_ONCE = 2**15
 _SCANNED_AT_ONCE = 2**15
 _POSITION_BITS = np.uint64(2**32 - 1)
 
@@ -40,7 +42,7 @@ _POSITION_BITS = np.uint64(2**32 - 1)
 def remove_repeated_bytes(
     docs: DataFrame,
     min_bytes: int = 50,
-    chunk_bytes: int = 2 * 2**20,
+    chunk_bytes: int = 4 * 2**20,
     frequent_anchor: int = 20_000,
 ) -> DataFrame:
     """Remove every byte covered by ``min_bytes`` that also occur in a document of smaller id.
@@ -63,7 +65,8 @@ def remove_repeated_bytes(
     estimates = count_min.estimate_counts(
         corpus, search.anchors, _CHUNKS_PER_SKETCH_SHARD * chunk_bytes
     )
-    beaten = corpus.ask(search.claims, search.beaten, search.kinds, chunk_bytes, estimates)
+    shard_bytes = _CHUNKS_PER_SUFFIX_SHARD * chunk_bytes
+    beaten = corpus.ask(search.claims, search.beaten, search.kinds, shard_bytes, estimates)
     added = StructType.fromDDL(_ADDED)
     schema = StructType(rows.schema.fields + added.fields)
     return unshelve(corpus.rewrite(search.cut, schema, estimates, beaten), docs, *added.names)
@@ -135,7 +138,15 @@ class _Search:
         return distinct.bucket, claims
 
     def beaten(self, claims: np.ndarray) -> np.ndarray:
-        """For every suffix of the claimed segments, whether an earlier document has its beginning.
+        """For each suffix of the claimed segments, whether an earlier document begins one alike."""
+        parts = math.ceil(len(claims) / _SORTED_AT_ONCE)
+        part_of, replies = claims["bucket"] % parts, np.empty(len(claims), self.kinds[1])
+        for part in range(parts):
+            replies[part_of == part] = self._beaten_in_buckets(claims[part_of == part])
+        return replies
+
+    def _beaten_in_buckets(self, claims: np.ndarray) -> np.ndarray:
+        """Sort the suffixes of some whole buckets, and find the first document of each string.
 
         First suffixes are sorted to their segment's end, which lines up equal segments. Of these
         only one need take part when all suffixes are sorted to a depth of ``min_bytes``.
