@@ -63,12 +63,28 @@ def read_delivery(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of every ``record`` after the header of each file, line breaks in quotes included.
 
-    Spark's own reader would give a whole file to one task, and alter those line breaks. Here the
-    files are split into lines. Each line says whether it ends inside quotes for either way that it
-    may begin. Chaining that within the splits, and then over them, shows where records start.
+    Spark's multi-line reader would give a whole file to one task, and alter those line breaks.
+    Where a first scan finds none, every line is a record and nothing is shuffled.
+    """
+    line, lines = F.col("value"), spark.read.text(path, lineSep="\n")
+    if lines.where(ends_inside_quotes(line)).isEmpty():
+        never = uuid.uuid4().hex
+        as_lines = {**_DIALECT, "quote": "", "sep": never, "nullValue": never, "lineSep": "\n"}
+        records = spark.read.options(**as_lines).schema("value string").csv(path)
+    else:
+        records = _joined_lines(lines)
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.where(line.rlike(r"[^\x00-\x20]")).select(bare.alias("record"))
+
+
+def _joined_lines(text: DataFrame) -> DataFrame:
+    """The lines after each file's header, with those of one record joined.
+
+    Each line says whether it ends inside quotes, for either way that it may begin. Chaining that
+    within the splits of a file, and then over them, shows where records start.
     """
     line = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = text.select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.pmod(F.monotonically_increasing_id(), F.lit(2**33)).alias("place"),
@@ -106,9 +122,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         )
         .where(~F.col("is_header"))
     )
-    records = placed.where(is_whole & ~is_header).select(line).union(joined.select(line))
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.where(~line.isin("", "\r")).select(bare.alias("record"))
+    return placed.where(is_whole & ~is_header).select(line).union(joined.select(line))
 
 
 def _chained(parts: DataFrame, order: WindowSpec) -> DataFrame:

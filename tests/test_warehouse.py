@@ -90,11 +90,13 @@ def test_the_warehouse_serves_as_the_source_of_other_jobs(spark, loaded):
     assert records(Tables(spark, loaded[1])["customers"]) == [expected]
 
 
-def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path):
+@pytest.mark.parametrize("line_feeds", [True, False])
+def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path, line_feeds):
     texts = [None, *AWKWARD_TEXT, "\r", "\n", "\r\n", '\\"', "\ufeffmark", "nul\0", "\0", '",']
     written = {
         n: rows.customer(n, company_name=text, industry=text, state=text)
         for n, text in enumerate(texts)
+        if line_feeds or "\n" not in (text or "")
     }
     path = str(tmp_path / "customers.csv")
     write_csv(spark.createDataFrame(list(written.values()), CUSTOMERS.ddl), path)
