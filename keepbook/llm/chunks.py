@@ -5,6 +5,9 @@ shuffle many times the corpus. So documents are stored in chunks of a few megaby
 that one chunk has for one range of keys, a shard, travel compressed in one row. Spark groups these
 rows by shard, and cogroups the answers with the chunks. A chunk asks about each key once, so a key
 that is in every document weighs no more in its shard than one record per chunk.
+
+In a very large corpus a chunk has hardly a record for each shard. Its records then go to regions of
+many shards, where relays pool those of many chunks and pass them on, so that rows stay full.
 """
 
 import math
@@ -25,6 +28,8 @@ from keepbook.llm.tasks import arrow_schema, blocks, ship_package
 from keepbook.operators.frames import union_all
 from keepbook.sources.workspace import materialize
 
+MAX_DIRECT_SHARDS = 20_000
+
 _PARCELS = "chunk long, shard long, records binary"
 _ZSTD = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
 
@@ -62,23 +67,27 @@ class ChunkedCorpus:
         ``shard_bytes`` of text. ``kinds`` are the types of a record and of a reply.
         """
         shards = max(math.ceil(self._text_bytes / shard_bytes), 1)
+        region_size = 1 if shards <= MAX_DIRECT_SHARDS else math.isqrt(shards)
         record, reply = kinds
 
         def send(chunk: int, *inputs) -> pa.Table:
             keys, records = question(*inputs)
-            shard = scaled(keys, shards)
-            firsts = np.flatnonzero(changes(shard))
-            parcels = _parcels(records, np.append(firsts, len(keys)))
-            return pa.table(
-                {"chunk": np.full(len(firsts), chunk), "shard": shard[firsts], "records": parcels}
-            )
+            region, place = np.divmod(scaled(keys, shards), region_size)
+            if region_size > 1:
+                records = np.rec.fromarrays([place, records], dtype=_with_place(record))
+            return _addressed(chunk, region, records)
 
         def send_back(parcels: pa.Table) -> pa.Table:
             records, offsets = _opened(parcels, record)
             return parcels.set_column(2, "records", _parcels(answer(records), offsets))
 
+        def answered(parcels: DataFrame) -> DataFrame:
+            return parcels.groupBy("shard").applyInArrow(send_back, _PARCELS)
+
         sent = self._each_chunk(send, _PARCELS, known)
-        return Answers(sent.groupBy("shard").applyInArrow(send_back, _PARCELS), reply)
+        if region_size == 1:
+            return Answers(answered(sent), reply)
+        return Answers(_relayed(sent, answered, region_size, kinds), reply)
 
     def rewrite(
         self, step: Callable[..., pa.Table], schema: StructType | str, *known: Answers
@@ -118,6 +127,50 @@ def _packed(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
         yield pa.record_batch({"text_bytes": [text_bytes], "rows": [sink.getvalue().to_pybytes()]})
 
 
+def _relayed(
+    sent: DataFrame,
+    answered: Callable[[DataFrame], DataFrame],
+    region_size: int,
+    kinds: tuple[np.dtype, np.dtype],
+) -> DataFrame:
+    """The answers to parcels for regions. A relay is as large as a shard, and asks like a chunk."""
+    record, reply = _with_place(kinds[0]), kinds[1]
+
+    def pooled(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        records, offsets = _opened(parcels.sort_by("chunk"), record)
+        return records, offsets, np.argsort(records["place"], kind="stable")
+
+    def pass_on(parcels: pa.Table) -> pa.Table:
+        records, _, order = pooled(parcels)
+        shard = parcels["shard"][0].as_py() * region_size + records["place"][order].astype(np.int64)
+        return _addressed(parcels["relay"][0].as_py(), shard, records["record"][order])
+
+    def pass_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        _, offsets, order = pooled(parcels)
+        replies = np.empty(len(order), reply)
+        replies[order] = _opened(answers.sort_by("shard"), reply)[0]
+        senders = parcels.select(["chunk", "shard"]).sort_by("chunk")
+        return senders.append_column("records", _parcels(replies, offsets))
+
+    relay = F.col("shard") * region_size + F.pmod(F.xxhash64("chunk"), F.lit(region_size))
+    at_relays = sent.withColumn("relay", relay).groupBy("relay")
+    answers = answered(at_relays.applyInArrow(pass_on, _PARCELS))
+    return at_relays.cogroup(answers.groupBy("chunk")).applyInArrow(pass_back, _PARCELS)
+
+
+def _with_place(record: np.dtype) -> np.dtype:
+    """The type of a record that also says for which shard of its region it is."""
+    return np.dtype([("place", "<u2"), ("record", record)])
+
+
+def _addressed(sender: int, shard: np.ndarray, records: np.ndarray) -> pa.Table:
+    """One parcel for each shard, from records in the order of their shards."""
+    firsts = np.flatnonzero(changes(shard))
+    parcels = _parcels(records, np.append(firsts, len(shard)))
+    senders = np.full(len(firsts), sender)
+    return pa.table({"chunk": senders, "shard": shard[firsts], "records": parcels})
+
+
 def _parcels(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=1).compress
     return pa.array([compress(records[a:b].tobytes()) for a, b in pairwise(offsets)], pa.binary())

@@ -10,11 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keepbook.llm import count_min
+from keepbook.llm import chunks, count_min
 from keepbook.llm.arrays import mix
 from keepbook.llm.substring_dedup import remove_repeated_windows
 from keepbook.llm.suffix_dedup import remove_repeated_bytes
 from keepbook.llm.suffix_sort import PrefixHashes, sort_suffixes
+from tests.comparing import physical_plan
 from tests.llm import corpora
 from tests.llm.corpora import documents, odd_documents, prose, tally
 
@@ -101,6 +102,16 @@ def test_byte_removal_equals_brute_force(spark, size, chunk_bytes, frequent):
     corpora.assert_clashing_columns_survive(result)
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_windows, remove_repeated_bytes])
+def test_relays_for_very_large_corpora_change_no_result(spark, monkeypatch, remove):
+    docs = documents(spark, collage(3, 300))
+    direct = tally(remove(docs), "doc_id", "text")
+    monkeypatch.setattr(chunks, "MAX_DIRECT_SHARDS", 1)
+    relayed = remove(docs, chunk_bytes=2_000)
+    assert physical_plan(relayed).count("pass_back") >= 2
+    assert tally(relayed, "doc_id", "text") == direct != tally(docs, "doc_id", "text")
+
+
 def test_a_character_that_a_span_cuts_leaves_the_text_whole(spark):
     docs = documents(spark, [(1, "abcdé"), (2, "-abcdè!")])
     second = remove_repeated_bytes(docs, 4).where("doc_id = 2").first()
