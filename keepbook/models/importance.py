@@ -8,33 +8,40 @@ from pyspark.sql import functions as F
 from keepbook.models.churn import ChurnModel
 from keepbook.models.whatif import with_rescores
 from keepbook.operators.evaluation import ranking_metrics
-from keepbook.operators.features import LABEL
+from keepbook.operators.features import LABEL, SNAPSHOT_KEY
 from keepbook.operators.frames import small_frame
 from keepbook.session import task_count
 from keepbook.settings import SEED
+from keepbook.sources.workspace import materialize
 
 SHUFFLES = 4
 ACCOUNTS_PER_RING = 500
 
 
+def predicted_cases(model: ChurnModel, snapshot: DataFrame) -> DataFrame:
+    """The accounts of a labelled snapshot with their ``inputs`` and ``probability``, stored."""
+    encoded = model.encoding.encode(snapshot).select(*SNAPSHOT_KEY, LABEL, "inputs")
+    return materialize(model.predict_inputs(encoded, "probability"))
+
+
 def rank_features(
-    model: ChurnModel, snapshot: DataFrame, shuffles: int = SHUFFLES, seed: int = SEED
+    model: ChurnModel, predicted: DataFrame, shuffles: int = SHUFFLES, seed: int = SEED
 ) -> DataFrame:
-    """Every feature's mean loss of ROC AUC, over all accounts of a stored, labelled snapshot.
+    """Every feature's mean loss of ROC AUC, over all accounts of :func:`predicted_cases`.
 
     All features and shuffles are scored in one job and measured by one grouped AUC. A feature on
     which no tree splits cannot change a prediction, so it gets 0 without being scored.
     """
-    spark, size = snapshot.sparkSession, snapshot.count()
+    spark, size = predicted.sparkSession, predicted.count()
     names, used = list(model.encoding.features), model.used_features()
-    encoded = model.encoding.encode(snapshot).select("customer_id", LABEL, "inputs")
-    accounts = model.predict_inputs(encoded, "probability")
-    scored = with_rescores(with_donors(accounts, size, shuffles, seed), model, used, F.col("donor"))
+    scored = with_rescores(
+        with_donors(predicted, size, shuffles, seed), model, used, F.col("donor")
+    )
     cases = scored.select(
         "shuffle", LABEL, F.posexplode_outer("probabilities").alias("scenario", "score")
     )
-    aucs = ranking_metrics(cases, ["scenario", "shuffle"]).groupBy("scenario").avg("roc_auc")
-    mean_auc = dict(aucs.collect())
+    aucs = ranking_metrics(cases, ["scenario", "shuffle"], group_size=size)
+    mean_auc = dict(aucs.groupBy("scenario").avg("roc_auc").collect())
 
     baseline = mean_auc.get(0)
     losses = dict.fromkeys(names, None if baseline is None else 0.0)

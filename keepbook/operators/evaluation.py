@@ -4,6 +4,7 @@ Cases have a ``customer_id``, a ``score`` and the label ``churned_90d``. All fig
 cases are counted per distinct score, never binned or sampled.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -17,6 +18,9 @@ from keepbook.operators.features import LABEL
 from keepbook.operators.ranking import with_rank, with_running_sums, with_windowed_sums
 from keepbook.settings import HORIZON_DAYS
 
+# A group with no more distinct scores than this is summed up within one task.
+SCORES_PER_TASK = 500_000
+
 
 def with_outcome(rows: DataFrame, day: str) -> DataFrame:
     """Of rows with a ``churn_date``, those still there on ``day``, labelled by what came next."""
@@ -36,12 +40,15 @@ def count_by_score(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ranking_metrics(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def ranking_metrics(
+    cases: DataFrame, by: Sequence[str] = (), group_size: float = math.inf
+) -> DataFrame:
     """ROC AUC with ties counting half, average precision, Brier score and base rate.
 
-    Spark's evaluator bins scores and interpolates the precision curve, so it is not used.
+    Spark's evaluator bins scores and interpolates the precision curve, so it is not used. A known
+    ``group_size``, the most cases in any group, allows a shorter plan if it is small.
     """
-    scores = _accumulated(count_by_score(cases, by), by, F.desc("score"))
+    scores = _accumulated(count_by_score(cases, by), by, F.desc("score"), group_size)
     score, leavers = F.col("score").cast("double"), F.col("leavers")
     stayers = F.col("accounts") - leavers
     pairs_won = stayers * (F.col("running_leavers") - leavers / 2)
@@ -171,9 +178,11 @@ def reasons_against_exits(leavers: DataFrame) -> DataFrame:
     return pairs.withColumn("share_of_exit_reason", F.col("accounts") / same_exit)
 
 
-def _accumulated(scores: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
+def _accumulated(
+    scores: DataFrame, by: Sequence[str], order: Column, group_size: float = math.inf
+) -> DataFrame:
     """Running counts over distinct scores. Four decimals allow only 10,001 of them per group."""
     kind = scores.schema["score"].dataType
-    are_few = isinstance(kind, DecimalType) and kind.scale <= 4
+    are_few = group_size <= SCORES_PER_TASK or (isinstance(kind, DecimalType) and kind.scale <= 4)
     accumulate = with_windowed_sums if are_few else with_running_sums
     return accumulate(scores, by, [order], ["accounts", "leavers"])

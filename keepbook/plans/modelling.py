@@ -82,25 +82,25 @@ def train_and_validate(
     Returns the model and its validation cases.
     """
     refuse_hindsight(train_date, valid_date)
-    spark, validation = snapshots.sparkSession, _on(snapshots, valid_date)
-    fitted = ChurnModel.fit(_on(snapshots, train_date), settings)
+    spark, fitted = snapshots.sparkSession, ChurnModel.fit(_on(snapshots, train_date), settings)
+    model, predicted = side_by_side(
+        spark,
+        lambda: fitted.write(spark, model_dir),
+        lambda: importance.predicted_cases(fitted, _on(snapshots, valid_date)),
+    )
+    cases = predicted.select(*SNAPSHOT_KEY, LABEL, F.col("probability").alias("score"))
+
+    def rank() -> list[dict]:
+        ranked = importance.rank_features(model, predicted)
+        write_csv(ranked.coalesce(1), files.join(model.version_dir, "feature_importance.csv"))
+        return _as_records(ranked.select("importance_rank", "feature", "importance"))
 
-    def validate() -> tuple:
-        predictions = fitted.predict(validation, "score")
-        cases = materialize(predictions.select(*SNAPSHOT_KEY, LABEL, "score"))
-        return cases, *run_concurrently(
+    def validate() -> list[list[dict]]:
+        return run_concurrently(
             spark, lambda report: _as_records(report(cases)), VALIDATION_REPORTS
         )
 
-    def write_and_rank() -> tuple:
-        written = fitted.write(spark, model_dir)
-        ranking = importance.rank_features(written, validation)
-        write_csv(ranking.coalesce(1), files.join(written.version_dir, "feature_importance.csv"))
-        return written, _as_records(ranking.select("importance_rank", "feature", "importance"))
-
-    (model, ranking), (
-        cases, [figures], lift, reliability
-    ) = side_by_side(spark, write_and_rank, validate)
+    ranking, ([figures], lift, reliability) = side_by_side(spark, rank, validate)
     figures |= {
         "train_snapshot": train_date,
         "valid_snapshot": valid_date,
@@ -222,7 +222,8 @@ def permutation_importance(
     Training files this ranking for its own validation date with every model, as CSV and in the
     metrics document.
     """
-    return importance.rank_features(*_model_and_snapshot(spark, data_dir, model_dir, valid_date))
+    model, snapshot = _model_and_snapshot(spark, data_dir, model_dir, valid_date)
+    return importance.rank_features(model, importance.predicted_cases(model, snapshot))
 
 
 def rolling_retrain_backtest(

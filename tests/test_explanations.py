@@ -65,7 +65,8 @@ def test_rescoring_equals_predicting_the_changed_row(spark, model, snapshot):
 
 
 def test_importance_goes_to_the_features_behind_the_label(model, snapshot):
-    ranking = by_key(importance.rank_features(model, snapshot), "feature")
+    predicted = importance.predicted_cases(model, snapshot)
+    ranking = by_key(importance.rank_features(model, predicted), "feature")
     assert {ranking[name]["importance_rank"] for name in ("segment", "tenure_months")} == {1, 2}
     assert ranking["p180_late"]["importance"] == 0
 
