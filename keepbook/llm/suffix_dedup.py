@@ -84,13 +84,34 @@ class _Segments(NamedTuple):
         return _Segments(*(field[chosen] for field in self))
 
 
+class _Copies(NamedTuple):
+    """Segments with the equal ones put together.
+
+    ``distinct`` are in the order of their buckets, each with the ``first_doc`` that has it. Of the
+    given segments, ``copy_of`` says which that is, and ``is_later`` whether in a later document.
+    """
+
+    distinct: _Segments
+    first_doc: np.ndarray
+    copy_of: np.ndarray
+    is_later: np.ndarray
+
+    def spread(self, lost: np.ndarray) -> np.ndarray:
+        """From the suffixes that each distinct segment has lost, those that each given one has."""
+        return lost[self.copy_of] | self.is_later[:, None]
+
+
 class _Candidates(NamedTuple):
-    """A chunk's segments that may repeat. Equal ones share a claim, made with one example."""
+    """A chunk's segments that may repeat, and the parts of the distinct ones that travel.
+
+    A part is the whole segment ``part_of``, or only its suffix number ``place``.
+    """
 
     segments: _Segments
-    docs: np.ndarray
-    claim_of: np.ndarray
-    examples: np.ndarray
+    copies: _Copies
+    part_of: np.ndarray
+    place: np.ndarray
+    parts: _Copies
 
 
 @dataclass(frozen=True)
@@ -125,14 +146,13 @@ class _Search:
     def claims(self, chunk: pa.Table, estimates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The buckets and claims of a chunk's distinct segments that may repeat."""
         texts = Texts.of(chunk["text"])
-        found = self._candidates(texts, precedence(chunk), estimates)
-        distinct = found.segments.only(found.examples)
+        distinct, first_doc, *_ = self._candidates(texts, precedence(chunk), estimates).parts
         padded = np.concatenate([texts.data, np.zeros(self.width, np.uint8)])
         content = np.lib.stride_tricks.sliding_window_view(padded, self.width)[distinct.start]
 
-        claims = np.empty(len(found.examples), self.kinds[0])
+        claims = np.empty(len(first_doc), self.kinds[0])
         claims["bucket"] = distinct.bucket.astype(np.uint32)
-        claims["doc"] = smallest_by(found.claim_of, found.docs)
+        claims["doc"] = first_doc
         claims["count"], claims["lead"] = distinct.count, distinct.lead
         claims["bytes"] = content * (np.arange(self.width) < self._sizes(distinct.count)[:, None])
         return distinct.bucket, claims
@@ -154,10 +174,9 @@ class _Search:
         hashes = PrefixHashes(claims["bytes"].ravel())
         fields = (claims[name].astype(np.int64) for name in ("count", "lead", "bucket"))
         segments = _Segments(np.arange(len(claims)) * self.width, *fields)
-        copy_of, examples = self._equal_segments(hashes, segments)
-        first_doc = np.repeat(smallest_by(copy_of, claims["doc"])[:, None], self.reach, axis=1)
+        copies = self._copies(hashes, segments, claims["doc"])
 
-        distinct = segments.only(examples)
+        distinct = copies.distinct
         opens = changes(distinct.bucket)
         counts = np.where(opens & np.roll(opens, -1), 0, distinct.count)
         segment, place = owners(counts), ranges(0, counts)
@@ -169,18 +188,20 @@ class _Search:
             distance,
             distinct.bucket[segment] * self.reach + distance,
         )
-        string, _ = self._equal_segments(hashes, suffixes)
-        first_doc[segment, place] = smallest_by(string, first_doc[segment, place])[string]
-        return np.packbits(first_doc[copy_of] < claims["doc"][:, None], axis=1)
+        lost = np.zeros((len(counts), self.reach), bool)
+        lost[segment, place] = self._copies(hashes, suffixes, copies.first_doc[segment]).is_later
+        return np.packbits(copies.spread(lost), axis=1)
 
     def cut(self, chunk: pa.Table, estimates: np.ndarray, beaten: np.ndarray) -> pa.Table:
         """The chunk's rows less the strings that lost to an earlier document, here or elsewhere."""
         texts = Texts.of(chunk["text"])
-        segments, docs, claim_of, _ = self._candidates(texts, precedence(chunk), estimates)
-        lost = np.unpackbits(beaten, axis=1, count=self.reach).view(bool)[claim_of]
-        lost |= (docs > smallest_by(claim_of, docs)[claim_of])[:, None]
-        segment, place = np.nonzero(lost & (np.arange(self.reach) < segments.count[:, None]))
-        repeats = np.sort(segments.start[segment] + place)
+        found = self._candidates(texts, precedence(chunk), estimates)
+        by_part = found.parts.spread(np.unpackbits(beaten, axis=1, count=self.reach).view(bool))
+        by_segment = by_part[found.place == 0]
+        by_segment[found.part_of, found.place] = by_part[:, 0]
+        exists = np.arange(self.reach) < found.segments.count[:, None]
+        segment, place = np.nonzero(found.copies.spread(by_segment) & exists)
+        repeats = found.segments.start[segment] + place
         starts, ends = texts.merged(repeats, repeats + self.min_bytes)
 
         origin = texts.offsets[texts.text_at(starts)]
@@ -224,21 +245,27 @@ class _Search:
         hashes = PrefixHashes(texts.data)
         segments = self._segments(texts, hashes)
         occurrences = count_min.look_up(segments.bucket, estimates)
-        frequent = occurrences >= self.frequent_anchor
-        start = ranges(segments.start[frequent], segments.count[frequent])
-        singles = _Segments(
-            start, np.ones_like(start), np.zeros_like(start), mix(hashes.at(start, self.min_bytes))
-        )
-        whole = segments.only((occurrences > 1) & ~frequent)
-        segments = _Segments(*map(np.concatenate, zip(whole, singles)))
-        docs = ids[texts.text_at(segments.start)]
-        return _Candidates(segments, docs, *self._equal_segments(hashes, segments))
-
-    def _equal_segments(self, hashes: PrefixHashes, segments: _Segments):
-        """Classes of equal segments, in the order of their buckets, and an example of each."""
+        frequent_buckets = segments.bucket[occurrences >= self.frequent_anchor]
+        segments = segments.only(occurrences > 1)
+        copies = self._copies(hashes, segments, ids[texts.text_at(segments.start)])
+
+        is_frequent = np.isin(copies.distinct.bucket, frequent_buckets)
+        counts = np.where(is_frequent, copies.distinct.count, 1)
+        part_of, place = owners(counts), ranges(0, counts)
+        parts, is_single = copies.distinct.only(part_of), is_frequent[part_of]
+        parts.start[is_single] += place[is_single]
+        parts.count[is_single], parts.lead[is_single] = 1, 0
+        parts.bucket[is_single] = mix(hashes.at(parts.start[is_single], self.min_bytes))
+        travelling = self._copies(hashes, parts, copies.first_doc[part_of])
+        return _Candidates(segments, copies, part_of, place, travelling)
+
+    def _copies(self, hashes: PrefixHashes, segments: _Segments, docs: np.ndarray) -> _Copies:
+        """Sort the segments' first suffixes, and read the equal segments off the LCP array."""
         sizes = self._sizes(segments.count)
         order, common = sort_suffixes(hashes, segments.start, sizes, segments.bucket)
-        return classes_of(order, common < sizes[order])
+        copy_of, examples = classes_of(order, common < sizes[order])
+        first_doc = smallest_by(copy_of, docs)
+        return _Copies(segments.only(examples), first_doc, copy_of, docs > first_doc[copy_of])
 
     def _sizes(self, counts: np.ndarray) -> np.ndarray:
         return counts + self.min_bytes - 1

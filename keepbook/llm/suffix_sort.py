@@ -85,14 +85,19 @@ class _Suffixes:
         self.hashes, self.starts, self.sizes = hashes, starts, sizes
 
     def mergesort(self, order: np.ndarray, bounds: np.ndarray) -> None:
-        """Sort ``order`` in place within each range between two neighbouring ``bounds``."""
+        """Sort ``order`` in place within each range between two neighbouring ``bounds``.
+
+        Runs that are in order already are left alone, so equal suffixes cost one comparison each.
+        """
         firsts, ends, width = bounds[:-1], bounds[1:], 1
         while (unsorted := ends - firsts > width).any():
             firsts, ends = firsts[unsorted], ends[unsorted]
             merges = (ends - firsts + width - 1) // (2 * width)
             bucket = owners(merges)
             lefts = firsts[bucket] + 2 * width * ranges(0, merges)
-            self._merge(order, lefts, width, np.minimum(ends[bucket] - lefts - width, width))
+            counts = np.minimum(ends[bucket] - lefts - width, width)
+            _, last, first = self._compare(order[lefts + width - 1], order[lefts + width])
+            self._merge(order, lefts[last > first], width, counts[last > first])
             width *= 2
 
     def _merge(self, order: np.ndarray, lefts: np.ndarray, width: int, counts: np.ndarray) -> None:
