@@ -31,7 +31,7 @@ from keepbook.sources.workspace import materialize
 MAX_DIRECT_SHARDS = 20_000
 
 _PARCELS = "chunk long, shard long, records binary"
-_ZSTD = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+_ZSTD = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 2), use_threads=False)
 
 
 class Answers(NamedTuple):
@@ -172,15 +172,26 @@ def _addressed(sender: int, shard: np.ndarray, records: np.ndarray) -> pa.Table:
 
 
 def _parcels(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(records[a:b].tobytes()) for a, b in pairwise(offsets)], pa.binary())
+    """Runs of records, each laid out field after field, which compresses far better."""
+    compress, fields = zstandard.ZstdCompressor(level=1).compress, _fields(records)
+    contents = (b"".join(field[a:b].tobytes() for field in fields) for a, b in pairwise(offsets))
+    return pa.array(map(compress, contents), pa.binary())
 
 
 def _opened(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of all parcels, and where those of each begin."""
     contents = list(map(zstandard.ZstdDecompressor().decompress, parcels["records"].to_pylist()))
     sizes = np.array([len(content) // kind.itemsize for content in contents], np.int64)
-    return np.frombuffer(b"".join(contents), kind), offsets_of(sizes)
+    records, start = np.empty(sizes.sum(), kind), 0
+    for field in _fields(records):
+        end = start + field[:1].nbytes
+        values = b"".join(content[n * start : n * end] for content, n in zip(contents, sizes))
+        field[:], start = np.frombuffer(values, field.dtype).reshape(field.shape), end
+    return records, offsets_of(sizes)
+
+
+def _fields(records: np.ndarray) -> list[np.ndarray]:
+    return [records[name] for name in records.dtype.names] if records.dtype.names else [records]
 
 
 def _replies(parcels: pa.Table, topic: int, kind: np.dtype) -> np.ndarray:
