@@ -93,7 +93,7 @@ def train_toxicity_model(
         raise ValueError("The prior must lie between 0 and 1.")
     ship_package(docs.sparkSession)
     sample = materialize(_sample(docs.select("doc_id", "text"), confirmed, training))
-    features = _telling_features(sample, training)
+    features = _telling_features(sample, prior, training)
     index = pd.Index(features, dtype=np.int64)
 
     def with_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +220,13 @@ def _sample(texts: DataFrame, confirmed: DataFrame, training: Training) -> DataF
     )
 
 
-def _telling_features(sample: DataFrame, training: Training) -> list[int]:
-    """The features that positive texts have far more often than chance; copies count once."""
+def _telling_features(sample: DataFrame, prior: float, training: Training) -> list[int]:
+    """The features that positive texts have far more often than chance; copies count once.
+
+    A neutral feature is as common among positives as elsewhere, and a purely toxic one at least
+    ``1 / prior`` times as common. A telling one is at least halfway there, on a logarithmic scale:
+    in a large sample even everyday words differ significantly.
+    """
     share = sample.agg(F.avg(F.signum("positive"))).first()[0]
     if not share or share == 1:
         return []
@@ -235,7 +240,8 @@ def _telling_features(sample: DataFrame, training: Training) -> list[int]:
         F.when(seen > 0, seen * F.log(seen / (texts * chance))).otherwise(0)
         for seen, chance in ((hits, share), (texts - hits, 1 - share))
     )
-    telling = counts.where((hits > texts * share) & (evidence >= training.min_evidence))
+    is_enriched = hits / share * prior**0.5 > (texts - hits) / (1 - share)
+    telling = counts.where(is_enriched & (evidence >= training.min_evidence))
     best = telling.orderBy(F.desc(evidence), "feature").take(training.max_features)
     return [row.feature for row in best]
 
