@@ -46,7 +46,8 @@ def model(spark, snapshot, tmp_path_factory) -> ChurnModel:
 
 def test_rescoring_equals_predicting_the_changed_row(spark, model, snapshot):
     features = model.encoding.features
-    accounts = importance.with_donors(model.encoding.encode(snapshot), 1, shuffles=1, seed=1)
+    predicted = importance.predicted_cases(model, snapshot)
+    accounts = importance.with_donors(predicted, 1, shuffles=1, seed=1)
     scenarios = whatif.with_rescores(accounts, model, features, F.col("donor")).select(
         "inputs", "donor", F.posexplode("probabilities").alias("scenario", "rescored")
     )
