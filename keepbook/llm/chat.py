@@ -5,6 +5,7 @@ hash of the conversation so far, and an anti-join drops every conversation whose
 of an earlier turn in another. Only hashes are compared; texts move once, to be rendered.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from keepbook.llm.columns import fingerprint, text_or_empty
 from keepbook.llm.joins import attach
-from keepbook.operators.ranking import with_running_sums
+from keepbook.operators.ranking import with_running_sums, with_windowed_sums
+from keepbook.operators.skew import flag_keys
 from keepbook.sources.workspace import materialize
 
 UNKNOWN_ROLE = "unknown"
@@ -54,11 +56,12 @@ def render_maximal_conversations(
         role.alias("role"),
         text_or_empty().alias("text"),
     )
-    prefixes = materialize(prefix_hashes(rows.select(*_TURN).distinct()))
-    later_parts = prefixes.where(F.col("place") > part_turns).select(
+    short, long = _prefixes_by_length(rows.select(*_TURN), part_turns)
+    prefixes = materialize(short.unionByName(long).drop("turn", "message"))
+    later_parts = long.where(F.col("place") > part_turns).select(
         *_TURN, F.floor((F.col("place") - 1) / part_turns).alias("part")
     )
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "message", "role", "text")))
+    in_order = _in_order(F.collect_set(F.struct("turn", "role", "text")))
     parts = (
         attach(rows, later_parts, _TURN, _TURN)
         .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
@@ -78,14 +81,29 @@ def render_maximal_conversations(
     )
 
 
-def prefix_hashes(turns: DataFrame) -> DataFrame:
+def _prefixes_by_length(turns: DataFrame, short_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The :func:`prefix_hashes` of conversations with at most ``short_rows``, and of the others.
+
+    A short conversation is hashed in one task, after a single shuffle. Both ways give the same
+    hashes, so a short snapshot is also recognised as the beginning of a long conversation.
+    """
+    long_ids = turns.groupBy("conv_id").count().where(F.col("count") > short_rows).drop("count")
+    marked = flag_keys(turns, long_ids, "is_long")
+    short = marked.where(~F.col("is_long")).select(*_TURN).repartition("conv_id").distinct()
+    long = marked.where("is_long").select(*_TURN).distinct()
+    return prefix_hashes(short, with_windowed_sums), materialize(prefix_hashes(long))
+
+
+def prefix_hashes(
+    turns: DataFrame, with_sums: Callable[..., DataFrame] = with_running_sums
+) -> DataFrame:
     """Each turn's ``place`` from 1, whether it ``is_last``, and the hash of its ``prefix``.
 
     The hash adds up two 64-bit hashes of every message with its place. Being a running sum, it
     rolls across tasks, so one conversation may hold any share of the rows.
     """
     counted = turns.withColumn("turns", F.lit(1))
-    placed = with_running_sums(counted, ["conv_id"], ["turn", "message"], ["turns"])
+    placed = with_sums(counted, ["conv_id"], ["turn", "message"], ["turns"])
     term = fingerprint("running_turns", "message")
     terms = placed.select(
         *_TURN,
@@ -93,7 +111,7 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
         (F.col("running_turns") == F.col("total_turns")).alias("is_last"),
         *[term[half].cast("decimal(20,0)").alias(half) for half in ("high", "low")],
     )
-    return with_running_sums(terms, ["conv_id"], ["place"], ["high", "low"]).select(
+    return with_sums(terms, ["conv_id"], ["place"], ["high", "low"]).select(
         *_TURN, "place", "is_last", fingerprint("running_high", "running_low").alias("prefix")
     )
 
@@ -105,6 +123,16 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return firsts.join(continued, ["prefix", "place"], "left_anti")
 
 
+def _in_order(turns: Column) -> Column:
+    """Turns in the order of their prefixes. Hashing again is cheaper than shuffling the hashes."""
+
+    def keyed(turn: Column) -> Column:
+        number, role, text = (turn[name].alias(name) for name in ("turn", "role", "text"))
+        return F.struct(number, fingerprint(role, text).alias("message"), role, text)
+
+    return F.sort_array(F.transform(turns, keyed))
+
+
 def _header(turn: Column, template: ChatTemplate) -> Column:
     return F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator))
 

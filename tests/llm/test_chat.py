@@ -34,6 +34,18 @@ def test_snapshots_collapse_as_by_brute_force(spark):
     )
 
 
+def test_short_and_long_conversations_are_compared_with_each_other(spark):
+    log = [("user", f"question {n}") for n in range(7)]
+    logs = {1: log[:4], 2: log[:5], 3: log, 4: log[1:4], 5: log[1:4], 6: log[1:3]}
+    rows = [(n, at, *turn) for n, turns in logs.items() for at, turn in enumerate(turns)]
+    # Resent rows make these two look long, though they have fewer turns than a part.
+    rows += [row for row in rows if row[0] in (5, 6)] * 3
+    found = render_maximal_conversations(small_frame(spark, rows, TURNS), part_turns=4)
+    assert tally(found, "conv_id", "part", "n_copies", "text") == Counter(
+        [(3, 0, 1, chatml(log[:4])), (3, 1, 1, chatml(log[4:])), (4, 0, 2, chatml(log[1:4]))]
+    )
+
+
 def test_odd_turns_and_loss_spans(spark):
     long_answer = "é😀" * 100_000
     rows = [(1, 0, None, "Hi"), (1, None, "assistant", None), (1, 5, "assistant", long_answer)] * 2
