@@ -5,6 +5,7 @@ import subprocess
 import sys
 from datetime import date
 from itertools import permutations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from keepbook.models import churn, counterfactuals, encoding, importance, whatif
 from keepbook.models.churn import ChurnModel, TrainingSettings
 from keepbook.models.forest import Forest
+from keepbook.operators import evaluation
 from keepbook.operators.features import FEATURES, LABEL, build_snapshots
 from keepbook.plans import modelling
 from keepbook.settings import REPORTING_DATE, TRAIN_DATE
@@ -72,6 +74,27 @@ def test_importance_goes_to_the_features_behind_the_label(model, snapshot):
     assert ranking["p180_late"]["importance"] == 0
 
 
+def test_importance_from_packed_inputs_and_tallies_equals_that_from_rows(
+    model, snapshot, monkeypatch
+):
+    predicted, used = importance.predicted_cases(model, snapshot), model.used_features()
+    accounts = importance.with_donors(predicted, predicted.count(), shuffles=2, seed=1)
+    cases = whatif.with_rescores(accounts, model, used, F.col("donor")).select(
+        "shuffle", LABEL, F.posexplode("probabilities").alias("scenario", "score")
+    )
+    aucs = evaluation.ranking_metrics(cases, ["scenario", "shuffle"])
+    auc = dict(aucs.groupBy("scenario").avg("roc_auc").collect())
+
+    monkeypatch.setattr(evaluation, "SCORES_PER_TASK", 200)
+    monkeypatch.setattr(importance, "task_count", lambda *_, **__: 3)
+    with patch.object(importance, "with_donors", wraps=importance.with_donors) as shuffle:
+        ranking = by_key(importance.rank_features(model, predicted, shuffles=2, seed=1), "feature")
+    assert shuffle.call_args.args[0].select(F.length("inputs")).first()[0] == model.encoding.width
+    for scenario, name in enumerate(used, start=1):
+        assert ranking[name]["baseline_auc"] == pytest.approx(auc[0], abs=1e-12)
+        assert ranking[name]["importance"] == pytest.approx(auc[0] - auc[scenario], abs=1e-12)
+
+
 def test_a_shuffle_hands_on_every_value_exactly_once(spark):
     accounts = spark.range(1200).selectExpr("id AS customer_id", "array(double(id)) AS inputs")
     shuffled = importance.with_donors(accounts, 1200, shuffles=2, seed=1)
@@ -148,6 +171,12 @@ def test_lookup_tables_that_disagree_with_the_trees_fail_the_job(
         counterfactuals.score_and_explain(model, snapshot).collect()
 
 
+def test_lookup_tables_that_disagree_with_the_trees_fail_the_ranking(model, snapshot):
+    mistaken = importance.predicted_cases(model, snapshot).withColumn("probability", F.lit(0.5))
+    with pytest.raises(Exception, match="disagree with its trees"):
+        importance.rank_features(model, mistaken)
+
+
 def test_models_keep_to_their_dates_and_survive_a_failed_save(spark, tmp_path):
     data_dir = rows.write_tables(tmp_path / "in", subscriptions=[rows.subscription()])
     trial = {"train_date": date(2025, 12, 31), "valid_date": date(2026, 3, 31)}
