@@ -182,3 +182,15 @@ def test_chosen_cases_get_the_rows_of_the_whole_snapshots(spark, odd_dir):
 def test_month_ends_lie_on_or_before_the_day():
     assert month_ends(date(2024, 3, 31), 2) == [date(2024, 2, 29), date(2024, 3, 31)]
     assert month_ends(date(2024, 1, 30), 2) == [date(2023, 11, 30), date(2023, 12, 31)]
+
+
+def test_many_dates_are_shared_among_as_many_tasks_as_their_rows_need(spark, odd_dir, monkeypatch):
+    tables, dates = Tables(spark, odd_dir), month_ends(REPORTING_DATE, 12)
+    expected = records(build_snapshots(tables, dates, REPORTING_DATE))
+    monkeypatch.setattr(features, "CASES_PER_TASK", tables["subscriptions"].count())
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "20")
+    shared = build_snapshots(Tables(session, odd_dir), dates, REPORTING_DATE)
+    assert_same_rows(records(shared), expected)
+    assert shared.rdd.getNumPartitions() == len(dates)
