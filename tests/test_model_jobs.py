@@ -7,7 +7,7 @@ import pytest
 from keepbook.models import importance
 from keepbook.plans import modelling
 from tests import rows
-from tests.comparing import run_job
+from tests.comparing import assert_same_rows, run_job
 
 
 @pytest.fixture
@@ -20,3 +20,10 @@ def test_a_new_model_has_its_features_ranked_once(spark, data_dir):
         with_training = run_job(modelling.permutation_importance, spark, data_dir)
     assert rank.call_count == 1
     assert with_training == run_job(modelling.permutation_importance, spark, data_dir)
+
+
+def test_the_folds_of_a_new_model_come_from_the_snapshot_it_was_trained_on(spark, data_dir):
+    with patch.object(modelling, "build_snapshots", wraps=modelling.build_snapshots) as build:
+        with_training = run_job(modelling.calibration_folds, spark, data_dir)
+    assert build.call_count == 1 and len(with_training) == 3
+    assert_same_rows(with_training, run_job(modelling.calibration_folds, spark, data_dir))
