@@ -5,6 +5,7 @@ from datetime import date
 from operator import itemgetter
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -329,3 +330,29 @@ def test_a_day_may_reach_the_warehouse_in_two_parts(spark, tmp_path):
         "quarantine/csv_records", "record_id bigint, verdict string"
     )
     assert sorted(rejects.collect()) == [(1, "unknown_table"), (51, "bad_type")]
+
+
+@pytest.mark.parametrize("stored, whole_reads", [(40, 1), (8, 3)])
+def test_days_are_merged_without_reading_the_whole_table_for_each(
+    spark, tmp_path, stored, whole_reads
+):
+    """The smaller table is folded into a new base on the way, which is then measured anew."""
+    # Made up for the test: invoices that are restated, added, and restated again.
+    invoices_by_day = [(1, 0), (2, 1), (2, 100), (3, 100), (3, 2), (4, 1), (4, 101)]
+    delivered = [
+        rows.record(number, "invoices", f"{invoice},1,2026-07-01,{number}.25,0,Paid", day=day)
+        for number, (day, invoice) in enumerate(invoices_by_day, start=1)
+    ]
+    invoices = [rows.invoice(number, 1, date(2026, 6, 1)) for number in range(stored)]
+    tables = {"customers": [rows.customer(1)], "invoices": invoices}
+    first = rows.write_tables(tmp_path / "first", **tables, csv_records=delivered[:1])
+    later = rows.write_tables(tmp_path / "later", **tables, csv_records=delivered)
+    output_dir = str(tmp_path / "out")
+    deliveries.warehouse_delivery_merge(spark, first, output_dir)
+    with patch.object(Ledger, "read", autospec=True, side_effect=Ledger.read) as read:
+        merged = records(deliveries.warehouse_delivery_merge(spark, later, output_dir))
+
+    lines, expected = replayed_warehouse(later)
+    assert_same_rows(merged, lines)
+    assert_same_rows(records(Tables(spark, output_dir)["invoices"]), expected["invoices"].values())
+    assert [call.args[1] for call in read.call_args_list].count("invoices") == whole_reads
