@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from keepbook.models import importance
-from keepbook.plans import modelling
+from keepbook.plans import modelling, nightly
 from tests import rows
 from tests.comparing import assert_same_rows, run_job
 
@@ -27,3 +27,18 @@ def test_the_folds_of_a_new_model_come_from_the_snapshot_it_was_trained_on(spark
         with_training = run_job(modelling.calibration_folds, spark, data_dir)
     assert build.call_count == 1 and len(with_training) == 3
     assert_same_rows(with_training, run_job(modelling.calibration_folds, spark, data_dir))
+
+
+def test_a_night_scores_on_every_core_however_small_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(nightly, "MIN_ACCOUNTS_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    book = rows.write_tables(tmp_path / "in", subscriptions=[*map(rows.subscription, range(90))])
+    with (
+        patch.object(importance, "predicted_cases", wraps=importance.predicted_cases) as validate,
+        patch.object(nightly, "score_and_explain", wraps=nightly.score_and_explain) as score,
+    ):
+        nightly.Night(spark, book, str(tmp_path / "out")).run(stop_after="scores")
+    for step in (validate, score):
+        tasks = step.call_args.args[1].selectExpr("spark_partition_id() AS task").groupBy("task")
+        sizes = [size for _, size in tasks.count().collect()]
+        assert len(sizes) == 3 and sum(sizes) == 90 and max(sizes) < 45
