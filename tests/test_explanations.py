@@ -257,6 +257,32 @@ def test_shapley_values_are_mean_marginal_contributions():
     assert forest.mean_margin == pytest.approx(margin(accounts[0], ()))
 
 
+def test_rescoring_gives_the_very_same_number_as_scoring_the_changed_account():
+    chance = np.random.default_rng(5)
+    trees = [random_tree(chance, depth) for depth in (0, 1, 3, 6) * 5]
+    forest = Forest(trees, chance.random(20) / 4, (np.array([0, 1]), np.array([0, 1])), features=4)
+    own, other = chance.integers(4, size=(2, 4, 700)).astype(float)
+    for slot, scores in enumerate(forest.rescore(own, range(4), other)[1:]):
+        changed = np.where(np.arange(4)[:, None] == slot, other, own)
+        assert scores.tolist() == forest.rescore(changed, [], other[:0])[0].tolist()
+
+
+def test_rescoring_looks_up_only_the_trees_in_which_an_account_changes_its_leaf():
+    def stump(feature: int) -> dict:
+        split = {"featureIndex": feature, "numCategories": -1, "leftCategoriesOrThreshold": [0.5]}
+        return {
+            0: {"leftChild": 1, "rightChild": 2, "split": split, "rawCount": 2},
+            1: {"leftChild": -1, "prediction": 0.0, "rawCount": 1},
+            2: {"leftChild": -1, "prediction": 1.0, "rawCount": 1},
+        }
+
+    forest = Forest([*map(stump, range(40))], [1] * 40, (np.array([0, 1]),) * 2, features=40)
+    with patch.object(np, "bitwise_count", wraps=np.bitwise_count) as find_leaves:
+        scores = forest.rescore(np.zeros((40, 1)), range(40), np.ones((40, 1)))
+    np.testing.assert_allclose(scores[:, 0], forest.probability(np.array([0] + [1] * 40)))
+    assert sum(call.args[0].size for call in find_leaves.call_args_list) == 40 + 40
+
+
 def test_parts_that_cancel_keep_their_signs_and_stay_within_the_calibration():
     one_step = np.array([0.5, 0.500001]), np.array([0.1, 0.3])
     forest = Forest([{0: {"leftChild": -1, "prediction": 0.0}}], [1], one_step, features=3)
