@@ -283,6 +283,34 @@ def test_rescoring_looks_up_only_the_trees_in_which_an_account_changes_its_leaf(
     assert sum(call.args[0].size for call in find_leaves.call_args_list) == 40 + 40
 
 
+def staircase(steps: int) -> Forest:
+    """Stumps on one feature, each paying 1/512 to values above its own number."""
+    split = {"featureIndex": 0, "numCategories": -1}
+    root = {"leftChild": 1, "rightChild": 2, "rawCount": 2}
+    leaves = {n: {"leftChild": -1, "prediction": (n - 1) / 512, "rawCount": 1} for n in (1, 2)}
+    trees = [
+        {0: root | {"split": split | {"leftCategoriesOrThreshold": [step]}}, **leaves}
+        for step in range(steps)
+    ]
+    return Forest(trees, [1] * steps, (np.array([0, 1]),) * 2, features=1)
+
+
+@pytest.mark.parametrize("trees, pieces", [(10, 1), (60, 3), (400, 17)])
+def test_fewer_trees_are_rescored_in_fewer_pieces(trees, pieces):
+    forest, accounts = staircase(trees), np.zeros((1, 5_000))
+    with patch.object(forest, "_rescore", wraps=forest._rescore) as rescore_piece:
+        assert forest.rescore(accounts, [0], accounts).shape == (2, 5_000)
+    assert rescore_piece.call_count == pieces
+
+
+@pytest.mark.parametrize("steps", [1, 31, 255, 300])
+def test_rescoring_places_values_on_between_and_beyond_the_cuts(steps):
+    forest, values = staircase(steps), np.array([-np.inf, *np.arange(-1, steps + 1, 0.5), np.inf])
+    expected = forest.probability(np.ceil(values).clip(0, steps) / 512).tolist()
+    scores = forest.rescore(values[None], [0], values[None, ::-1])
+    assert scores.tolist() == [expected, expected[::-1]]
+
+
 def test_parts_that_cancel_keep_their_signs_and_stay_within_the_calibration():
     one_step = np.array([0.5, 0.500001]), np.array([0.1, 0.3])
     forest = Forest([{0: {"leftChild": -1, "prediction": 0.0}}], [1], one_step, features=3)
